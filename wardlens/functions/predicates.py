@@ -1,0 +1,15 @@
+"""Conditions as SQL text, so that rules can be declared before a session exists."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def quoted(text: str) -> str:
+    """The SQL string literal for a piece of text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_of(column: str, labels: Iterable[str]) -> str:
+    """The condition that a column holds one of the labels; null for a null value."""
+    return f"`{column}` IN ({', '.join(map(quoted, labels))})"
