@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
 from wardlens.sql_twins import sql_twin
 
@@ -19,6 +20,12 @@ def run_twin(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def twin_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """A named result in pandas, as the input of a direct calculation."""
+    columns, rows = run_twin(name, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def _same(actual, expected) -> bool:
     if actual is None or expected is None:
         return actual is expected

@@ -1,10 +1,14 @@
-"""The Spark session and the sample data that all tests share."""
+"""The Spark session and the data sets that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests import made_up
+from wardlens.operators import neighbours, ordering
+from wardlens.operators.encoding import CategoryCodes
 from wardlens.session import build_session
 
 
@@ -13,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # A zone with daylight saving, so that any accidental use of it on zoneless times shows.
+        "spark.sql.session.timeZone": "America/Toronto",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -22,24 +28,43 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_data(samples) -> str:
-    return str(samples / "sf0.001")
+def odd_data(tmp_path_factory) -> str:
+    return made_up.data_folder(
+        tmp_path_factory.mktemp("odd"),
+        admissions=made_up.odd_admissions(),
+        visits=made_up.odd_visits(),
+        figures=made_up.odd_figures(),
+        requests=made_up.odd_requests(),
+        lines=made_up.odd_lines(),
+    )
 
 
 @pytest.fixture(scope="session")
-def medium_data(samples) -> str:
-    return str(samples / "sf0.01")
+def empty_data(tmp_path_factory) -> str:
+    return made_up.data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@contextmanager
+def treated_as_large(spark):
+    """Make small data take the routes of huge data: many slices and cells, no broadcasts, joined codes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 3)
+        patch.setattr(ordering, "SAMPLED_ROWS_PER_SLICE", 2)
+        patch.setattr(neighbours, "FEWEST_ROWS_PER_CELL", 2)
+        patch.setattr(CategoryCodes, "MOST_INLINED", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield

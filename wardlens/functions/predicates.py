@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """The SQL string literal for a piece of text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The SQL string literal for any text. Braces are escaped too, or ``${...}`` would be substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def one_of(column: str, labels: Iterable[str]) -> str:
     """The condition that a column holds one of the labels; null for a null value."""
     return f"`{column}` IN ({', '.join(map(quoted, labels))})"
+
+
+def filled(*columns: str) -> str:
+    """The condition that none of the columns is null. Unlike ``dropna``, the optimiser can take it apart."""
+    return " AND ".join(f"`{column}` IS NOT NULL" for column in columns)

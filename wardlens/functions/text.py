@@ -2,75 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import one_of
+from wardlens.functions.predicates import one_of, quoted
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-_TIDY_WORDS = r"^[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
-_PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
+_TIDY_WORDS = r"^[A-Z][a-z]*+(?:[ &',.-]++[A-Z][a-z]*+)*+\z"
 
 
-def stripped(text: Column | str) -> Column:
-    """The text without surrounding Unicode white space; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+def trimmed(text: Column | str) -> Column:
+    """The text without surrounding Unicode white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters, so that ``o'neil-SMITH`` gives ``O'Neil-Smith``.
 
-    ``initcap`` only starts a word after a space, so each run is lent one for the occasion.
+    ``initcap`` only starts a word after a space, so the text is first cut at all other non-letters.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L} ]++|[^\p{L} ]++"), 0)
+    return F.array_join(F.transform(pieces, F.initcap), "")
 
 
-def tidy_text(column: str) -> Column:
-    """Strip and title-case a column; blank gives null. Plain words take a cheaper route."""
-    return (
-        F.when(F.rlike(column, F.lit(_TIDY_WORDS)), F.col(column))
-        .when(F.rlike(column, F.lit(_PLAIN_WORDS)), F.initcap(column))
-        .otherwise(title_case(stripped(column)))
-    )
-
-
-def unless_usual(column: str, usual: Sequence[str], repaired: Column) -> Column:
-    """Keep a value that is one of the usual labels, and pay for ``repaired`` only on other rows."""
-    return F.when(F.expr(one_of(column, usual)), F.col(column)).otherwise(repaired)
+def mapped(key: Column | str, mapping: Mapping[str, str | int]) -> Column:
+    """The value that a small fixed mapping gives the key; null if it has none."""
+    items = (quoted(item) if isinstance(item, str) else str(item) for pair in mapping.items() for item in pair)
+    return F.try_element_at(F.expr(f"map({', '.join(items)})"), key)
 
 
-def tidy_label(column: str, usual: Sequence[str]) -> Column:
-    """:func:`tidy_text` for a column in which most rows already hold one of a few tidy labels."""
-    return unless_usual(column, usual, title_case(stripped(column)))
+def _unless_usual(column: str, usual: Sequence[str], repaired: Column) -> Column:
+    """Null for blank text, the text itself if it is a usual label, and only otherwise the costly repair.
 
+    The outer case is the only source of nulls, so the optimiser can answer ``IS NULL`` from it alone.
+    """
+    has_text = F.expr(rf"(`{column}` >= '!' AND `{column}` < '~') OR `{column}` RLIKE r'\P{{IsWhite_Space}}'")
+    value = F.call_function("if", F.expr(one_of(column, usual)), column, repaired) if usual else repaired
+    return F.when(has_text, F.coalesce(value, F.lit("")))
 
-def mapped(key: Column | str, mapping: Mapping[str, object]) -> Column:
-    """The value that a small fixed mapping gives the key; null if it has none."""
-    pairs = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
-    return F.try_element_at(pairs, key)
 
+def tidy_text(
+    column: str, usual: Sequence[str] = (), respell: Callable[[Column], Column] = lambda titled: titled
+) -> Column:
+    """Trim and title-case a column; blank gives null.
 
-def respelled(text: Column, spellings: Mapping[str, str]) -> Column:
-    """Replace text that exactly equals a key of ``spellings``; keep all other text."""
-    return F.coalesce(mapped(text, spellings), text)
+    ``usual`` lists labels that most rows hold and that need no work. ``respell`` amends what
+    title-casing gets wrong in all other values.
+    """
+    titled = F.call_function("if", F.rlike(column, F.lit(_TIDY_WORDS)), column, title_case(trimmed(column)))
+    return _unless_usual(column, usual, respell(titled))
 
 
 def canonical_label(column: str, labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> Column:
-    """Strip a column and spell it like the label or alias it equals, ignoring case; others stay."""
+    """Trim a column and spell it like the label or alias it equals, ignoring case; others stay, blank gives null."""
     spellings = {label: label for label in labels} | dict(aliases or {})
-    text = stripped(column)
+    text = trimmed(column)
     known = mapped(F.lower(text), {written.lower(): label for written, label in spellings.items()})
-    return unless_usual(column, labels, F.coalesce(known, text))
+    return _unless_usual(column, labels, F.coalesce(known, text))
 
 
 def snake_case(header: Column | str) -> Column:
     """Turn a header such as `` Date of Admission*`` into the name ``date_of_admission``."""
-    words = F.lower(F.btrim(header, F.lit(WHITE_SPACE)))
-    return F.regexp_replace(F.translate(words, " ", "_"), "[^a-z0-9_]", "")
+    return F.regexp_replace(F.translate(F.lower(trimmed(header)), " ", "_"), "[^a-z0-9_]", "")

@@ -55,7 +55,8 @@ class CategoryCodes:
     def encode(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace each feature's text by its code; null if it is null or unknown. ``key`` identifies a row."""
         if self._inlined is not None:
-            return rows.withColumns({name: F.try_element_at(F.expr(codes), name) for name, codes in self._inlined.items()})
+            maps = self._inlined.items()
+            return rows.withColumns({name: F.try_element_at(F.expr(codes), name) for name, codes in maps})
 
         table = materialize(self.table)
         tables = {

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.sampling import SEED
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, output_folder
 
 ROWS_WORTH_A_TASK = 25_000
 MOST_ROWS_PER_TASK = 1_000_000
@@ -43,6 +43,9 @@ class TreeSettings:
         }
 
 
+STANDARD_TREES = TreeSettings()
+
+
 @dataclass(frozen=True)
 class Term:
     """A feature of a linear model. The coefficient applies to the standardised value."""
@@ -109,7 +112,7 @@ class TrainingSet:
     def fit_logistic(self) -> LinearModel:
         """Class-balanced logistic regression that adds half the squared coefficients to the summed loss."""
         estimator = LogisticRegression(
-            weightCol="weight", regParam=1 / self.size, standardization=False, maxIter=1000, tol=1e-10
+            weightCol="weight", regParam=1 / self.size, standardization=False, maxIter=1000, tol=1e-7
         )
         return self._fit_linear(estimator, self._balanced_weights())
 
@@ -127,7 +130,12 @@ class TrainingSet:
         estimator = RandomForestClassifier(
             weightCol="weight", numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed
         )
-        return self._fit_trees(estimator, self._balanced_weights())
+        fitted = self._fit_trees(estimator, self._balanced_weights()).fitted
+        # A fresh forest carries a training summary that holds the session, which cannot always be sent to
+        # executors. A forest that is loaded back has none.
+        folder = output_folder(self.rows.sparkSession, None)
+        fitted.save(folder)
+        return TreeModel(type(fitted).load(folder), self.features)
 
     def fit_boosted_regressor(self, settings: TreeSettings) -> TreeModel:
         """Boosted trees with squared error."""

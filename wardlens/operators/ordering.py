@@ -41,60 +41,51 @@ class Slices:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Slices:
-        """Cut at keys of actual rows. The sample's size follows the shuffle setting, not the data."""
-        keyed = rows.select(*keys)
-        total = keyed.count()
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Slices:
+        """Cut at the keys of sampled rows. The sample is bounded by the shuffle setting, whatever the data's size.
+
+        Rows are drawn by a hash of their keys, or better of a stored ``row_id``: that test moves down to
+        the scan, so that derived keys are only computed for the rows drawn.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * SLICES_PER_PARTITION, MOST_SLICES, total // FEWEST_ROWS_PER_SLICE)
-        cuts = _sampled_cuts(keyed, total, wanted) if wanted > 1 else []
-        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keyed.schema), _LOSSLESS_JSON)
+        size = min(partitions * SLICES_PER_PARTITION, MOST_SLICES) * SAMPLED_ROWS_PER_SLICE
+        luck = f"xxhash64({row_id or ', '.join(keys)})"
+        lucky = -(2**63) + 2**64 * SAMPLED_ROWS_PER_SLICE // FEWEST_ROWS_PER_SLICE
+        drawn = (
+            rows.where(f"{luck} <= {min(lucky, 2**63 - 1)}L")
+            .groupBy(F.expr(f"pmod({luck}, {size})"))
+            .agg(F.expr(f"min_by(struct({', '.join(keys)}), {luck}) AS key"))
+        )
+        sample = drawn.orderBy("key").limit(size).select(F.to_json("key", _LOSSLESS_JSON)).collect()
+        cuts = [key for (key,) in sample[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]]
+        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(drawn.schema["key"].dataType), _LOSSLESS_JSON)
         return cls(tuple(keys), F.sort_array(literal), len(cuts) + 1)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by binary search among the cuts."""
-        rows = rows.select("*", F.struct(*self.keys).alias("_key"), self.cuts.alias("_cuts"), F.lit(0).alias(SLICE))
+        steps, found = [], "0"
         for bit in reversed(range(max(self.count - 1, 1).bit_length())):
-            step = f"{SLICE} + IF(get(_cuts, {SLICE} + {2**bit - 1}) <= _key, {2**bit}, 0)"
-            rows = rows.withColumn(SLICE, F.expr(step))
-        return rows.drop("_key", "_cuts")
-
-
-def _sampled_cuts(keyed: DataFrame, total: int, slices: int) -> list[str]:
-    """Evenly spaced distinct keys of a sorted sample, as JSON."""
-    size = slices * SAMPLED_ROWS_PER_SLICE
-    drawn = keyed.sample(min(1.0, size / total), seed=0).orderBy(*keyed.columns).limit(2 * size)
-    sample = [row[0] for row in drawn.select(F.to_json(F.struct(*keyed.columns), _LOSSLESS_JSON)).collect()]
-    picked = (sample[len(sample) * cut // slices] for cut in range(1, slices) if sample)
-    return list(dict.fromkeys(picked))
-
-
-@dataclass(frozen=True)
-class Numbering:
-    """Gapless numbers for a fixed set of rows: their slices and how many rows precede each."""
+            steps.append(f"{found} + IF(get(_cuts, {found} + {2**bit - 1}) <= _key, {2**bit}, 0) AS _from_bit_{bit}")
+            found = f"_from_bit_{bit}"
+        searching = rows.withColumns({"_key": F.struct(*self.keys), "_cuts": self.cuts}).selectExpr("*", *steps)
+        return searching.selectExpr(*(f"`{column}`" for column in rows.columns), f"{found} AS {SLICE}")
 
-    slices: Slices
-    rows_before: tuple[int, ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], guide: DataFrame | None = None) -> Numbering:
-        """Count the rows per slice. ``guide`` is a cheaper frame with similar keys to take the cuts from."""
-        slices = Slices.of(rows if guide is None else guide, order)
-        if slices.count == 1:
-            return cls(slices, (0,))
-        sizes = dict(slices.assign(rows.select(*order)).groupBy(SLICE).count().collect())
-        return cls(slices, tuple(accumulate((sizes.get(at, 0) for at in range(slices.count - 1)), initial=0)))
-
-    def apply(self, rows: DataFrame, name: str, first: int = 1) -> DataFrame:
-        """Put the numbers in a first column. ``rows`` must be the counted rows, with any columns."""
-        offsets = F.from_json(F.lit(json.dumps([first - 1 + size for size in self.rows_before])), "array<bigint>")
-        in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.slices.keys))
-        return self.slices.assign(rows).select((F.get(offsets, SLICE) + in_slice).alias(name), *rows.columns)
 
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, guide: DataFrame | None = None
+) -> DataFrame:
+    """Number all rows without gaps by a unique ``order``, in a new first column.
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows without gaps by a unique ``order``. Materialize ``rows`` if they are costly."""
-    return Numbering.of(rows, order).apply(rows, name, first)
+    The rows are counted per slice beforehand, so materialize them if they are costly. ``guide`` is a
+    cheaper frame with similar keys to take the cuts from.
+    """
+    slices = Slices.of(rows if guide is None else guide, order)
+    sliced = slices.assign(rows)
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
+    before = accumulate((sizes.get(at, 0) for at in range(slices.count - 1)), initial=first - 1)
+    offsets = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    return sliced.select((F.get(offsets, SLICE) + in_slice).alias(name), "*").drop(SLICE)
 
 
 def running_totals(
@@ -149,16 +140,13 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return running_totals(rows, by, order, {name: "1"})
 
 
-def with_next_row(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, slices: Slices | None = None
-) -> DataFrame:
+def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, row_id: str) -> DataFrame:
     """Add a struct with the ``order`` columns of the group's next row; null for its last row.
 
-    ``order`` must be unique within a group. The row after a slice's last one is the very row at which
-    the next slice was cut, so one shuffle is enough. ``slices`` may be given if they have already
-    been taken from these same rows.
+    ``order`` must include the unique ``row_id``. The row after a slice's last one is the very row at
+    which the next slice was cut, so one shuffle is enough.
     """
-    slices = slices or Slices.of(rows, [*by, *order])
+    slices = Slices.of(rows, [*by, *order], row_id)
     in_slice = F.lead(F.struct(*order)).over(Window.partitionBy(*by, SLICE).orderBy(*order))
     cut = F.get(slices.cuts, SLICE)
     group_goes_on = cut.isNotNull() & (F.struct(*(cut[key].alias(key) for key in by)) == F.struct(*by))

@@ -30,6 +30,17 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly values that later filters test.
+
+    The optimiser would copy their expressions into each of those filters. Coming out of a one-row
+    generator they are computed once, and only for rows that pass the filters on other columns.
+    """
+    generated = rows.select("*", as_rows([record(**{f"_{name}": value for name, value in columns.items()})]))
+    names = dict.fromkeys([*rows.columns, *columns])
+    return generated.selectExpr(*(f"`_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names))
+
+
 def summary_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     """One row per record of aggregates over all rows, from a single pass, even if there are no rows."""
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.importance import mean_absolute_ranking
-from wardlens.operators.learners import TrainingSet, TreeSettings
+from wardlens.operators.learners import STANDARD_TREES, TrainingSet, TreeSettings
 from wardlens.operators.metrics import regression_errors
 from wardlens.operators.sampling import holdout
 from wardlens.operators.shaping import record, summary_rows
@@ -27,7 +27,7 @@ RESIDUAL_BAND_MINUTES = 30
 class WaitStudy:
     """Feature rows split 80/20. Every model is fitted on the training part; without one it predicts null."""
 
-    def __init__(self, features: DataFrame, settings: TreeSettings = TreeSettings()):
+    def __init__(self, features: DataFrame, settings: TreeSettings = STANDARD_TREES):
         stored = materialize(features)
         self.settings = settings
         self.rows = stored.withColumn("is_test", holdout(stored, KEY))
@@ -81,8 +81,8 @@ class WaitStudy:
         return self.rows.withColumns({"baseline": F.lit(baseline).cast("double"), "shapley": values})
 
 
-def _study(spark: SparkSession, data_dir: str) -> WaitStudy:
-    return WaitStudy(er_wait_features(spark, data_dir))
+def _study(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> WaitStudy:
+    return WaitStudy(er_wait_features(spark, data_dir), trees)
 
 
 def er_wait_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +90,14 @@ def er_wait_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).predictions("linear_model")
 
 
-def er_wait_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def er_wait_boosted_trees(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Predicted against actual waits under boosted trees."""
-    return _study(spark, data_dir).predictions("boosted_trees")
+    return _study(spark, data_dir, trees).predictions("boosted_trees")
 
 
-def er_wait_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def er_wait_model_comparison(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The whole study: encode, split, train both models and compare their test errors."""
-    return _study(spark, data_dir).comparison()
+    return _study(spark, data_dir, trees).comparison()
 
 
 def er_wait_residual_summary(spark: SparkSession, data_dir: str, model: str = "linear_model") -> DataFrame:
@@ -105,9 +105,11 @@ def er_wait_residual_summary(spark: SparkSession, data_dir: str, model: str = "l
     return _study(spark, data_dir).residuals(model)
 
 
-def er_wait_tree_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def er_wait_tree_attribution(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: TreeSettings = STANDARD_TREES
+) -> DataFrame:
     """Store the features' mean absolute Shapley values, in minutes and over all visits, marking the strongest."""
     shares = {feature: f"shapley.{feature}" for feature in FEATURES}
-    ranking = mean_absolute_ranking(_study(spark, data_dir).attributions(), shares)
+    ranking = mean_absolute_ranking(_study(spark, data_dir, trees).attributions(), shares)
     labelled = ranking.withColumns({"model": F.lit(MODEL_NAME), "is_top_feature": F.col("importance_rank") == 1})
     return Table(spark, out_dir, "er_wait_importance").replace(labelled)

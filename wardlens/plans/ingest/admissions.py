@@ -11,8 +11,9 @@ from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, to_money
 from wardlens.functions.clinical import age_group
 from wardlens.functions.parsing import parse_date
-from wardlens.functions.text import stripped, tidy_label, tidy_text, title_case, unless_usual
-from wardlens.operators.ordering import Numbering
+from wardlens.functions.text import tidy_text
+from wardlens.operators.ordering import number_rows
+from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import ADMISSIONS
 from wardlens.sources.tables import Table
 
@@ -24,27 +25,39 @@ _NEGATIVE_STAY = "(length_of_stay_days < 0) IS TRUE"
 _NEGATIVE_BILLING = "(billing_amount < 0) IS TRUE"
 
 
-def parse_admissions(raw: DataFrame) -> DataFrame:
-    """Tidy the labels, type the dates and the bill, and add stay length and age group to every row."""
-    blood_type = F.replace(title_case(stripped("blood_type")), F.lit("Ab"), F.lit("AB"))
-    typed = raw.withColumns(
+def _restore_group_ab(blood_type: Column) -> Column:
+    return F.replace(blood_type, F.lit("Ab"), F.lit("AB"))
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    typed = with_columns_once(
+        raw,
+        date_of_admission=parse_date("date_of_admission"),
+        discharge_date=parse_date("discharge_date"),
+        billing_amount=to_money(F.col("billing_amount")),
+    )
+    return typed.withColumn("length_of_stay_days", F.datediff("discharge_date", "date_of_admission"))
+
+
+def _tidied(typed: DataFrame) -> DataFrame:
+    return typed.withColumns(
         {
             "name": tidy_text("name"),
-            "gender": tidy_label("gender", domain.GENDERS),
-            "blood_type": unless_usual("blood_type", domain.BLOOD_TYPES, blood_type),
-            "medical_condition": tidy_label("medical_condition", domain.CONDITIONS),
-            "date_of_admission": parse_date("date_of_admission"),
+            "gender": tidy_text("gender", domain.GENDERS),
+            "blood_type": tidy_text("blood_type", domain.BLOOD_TYPES, _restore_group_ab),
+            "medical_condition": tidy_text("medical_condition", domain.CONDITIONS),
             "insurance_provider": tidy_text("insurance_provider"),
-            "billing_amount": to_money(F.col("billing_amount")),
-            "admission_type": tidy_label("admission_type", domain.ADMISSION_TYPES),
-            "discharge_date": parse_date("discharge_date"),
+            "admission_type": tidy_text("admission_type", domain.ADMISSION_TYPES),
             "medication": tidy_text("medication"),
-            "test_results": tidy_label("test_results", domain.TEST_RESULTS),
+            "test_results": tidy_text("test_results", domain.TEST_RESULTS),
+            "age_group": age_group("age"),
         }
     )
-    return typed.withColumns(
-        {"length_of_stay_days": F.datediff("discharge_date", "date_of_admission"), "age_group": age_group("age")}
-    )
+
+
+def parse_admissions(raw: DataFrame) -> DataFrame:
+    """Type the dates and the bill, tidy the labels, and add stay length and age group to every row."""
+    return _tidied(_typed(raw))
 
 
 def is_possible_stay() -> Column:
@@ -62,15 +75,10 @@ def read_clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_admissions(ADMISSIONS.read(spark, data_dir))
 
 
-def admission_numbering(raw: DataFrame, clean: DataFrame) -> Numbering:
-    """The numbering behind ``admission_id``: the kept rows in source order."""
-    return Numbering.of(clean, ["source_row"], guide=raw)
-
-
 def admissions_table(raw: DataFrame) -> DataFrame:
-    """The rows and columns of the clean table."""
-    clean = clean_admissions(raw).drop("received_at")
-    return admission_numbering(raw, clean).apply(clean, "admission_id")
+    """The rows and columns of the clean table, with ``admission_id`` counting them in source order."""
+    kept = _typed(raw).where(is_possible_stay()).drop("received_at")
+    return _tidied(number_rows(kept, ["source_row"], "admission_id", guide=raw))
 
 
 def ingest_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from wardlens import domain
 from wardlens.functions.arithmetic import percent
 from wardlens.functions.clinical import meets_triage_benchmark, wait_category
 from wardlens.functions.parsing import parse_local_time
-from wardlens.functions.text import tidy_label
+from wardlens.functions.text import tidy_text
+from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import ER_VISITS
 from wardlens.sources.tables import Table
 
@@ -39,10 +40,9 @@ _USUAL_LABELS = {
 
 def _parse(raw: DataFrame) -> DataFrame:
     """Every raw row typed and enriched, with a flag for each wait that was negative and is now null."""
-    typed = raw.withColumns(
+    typed = with_columns_once(raw, visit_datetime=parse_local_time("visit_datetime")).withColumns(
         {
-            "visit_datetime": parse_local_time("visit_datetime"),
-            **{column: tidy_label(column, usual) for column, usual in _USUAL_LABELS.items()},
+            **{column: tidy_text(column, usual) for column, usual in _USUAL_LABELS.items()},
             **{wait: F.expr(f"IF({wait} >= 0, {wait}, NULL)") for wait in WAIT_COLUMNS},
             **{flag: F.expr(f"{wait} < 0") for wait, flag in WAIT_COLUMNS.items()},
         }

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import percent
 from wardlens.functions.parsing import parse_figure, parse_year
-from wardlens.functions.text import canonical_label, respelled, tidy_label, tidy_text, unless_usual
-from wardlens.operators.ordering import Numbering
+from wardlens.functions.text import canonical_label, mapped, tidy_text
+from wardlens.operators.ordering import number_rows
+from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import WAIT_TIMES
 from wardlens.sources.tables import Table
 
@@ -23,16 +24,22 @@ CLEAN_TABLE = "wait_times_clean"
 ACRONYMS = {"Cabg": "CABG", "Ct Scan": "CT Scan", "Mri Scan": "MRI Scan"}
 
 
-def _parse(raw: DataFrame) -> DataFrame:
-    procedure = respelled(tidy_text("indicator"), ACRONYMS)
-    return raw.drop("extra_1", "extra_2").withColumns(
+def _restore_acronyms(procedure: Column) -> Column:
+    return F.coalesce(mapped(procedure, ACRONYMS), procedure)
+
+
+def _with_year(raw: DataFrame) -> DataFrame:
+    return with_columns_once(raw.drop("extra_1", "extra_2"), data_year=parse_year("data_year"))
+
+
+def _tidied(figures: DataFrame) -> DataFrame:
+    return figures.withColumns(
         {
-            "reporting_level": tidy_label("reporting_level", domain.REPORTING_LEVELS),
+            "reporting_level": tidy_text("reporting_level", domain.REPORTING_LEVELS),
             "province": tidy_text("province"),
             "region": F.coalesce(tidy_text("region"), F.lit("Provincial")),
-            "indicator": unless_usual("indicator", [*domain.JOINT_REPLACEMENTS, *ACRONYMS.values()], procedure),
+            "indicator": tidy_text("indicator", [*domain.JOINT_REPLACEMENTS, *ACRONYMS.values()], _restore_acronyms),
             "metric": canonical_label("metric", domain.METRICS),
-            "data_year": parse_year("data_year"),
             "unit_of_measurement": canonical_label("unit_of_measurement", domain.UNITS, {"%": "Percent"}),
             "indicator_result": parse_figure("indicator_result"),
         }
@@ -44,7 +51,7 @@ def clean_wait_times(raw: DataFrame) -> DataFrame:
 
     Fiscal years and quarters overlap the calendar years, so they go, as do note rows and blank rows.
     """
-    return _parse(raw).where(F.isnotnull("data_year"))
+    return _tidied(_with_year(raw).where(F.isnotnull("data_year")))
 
 
 def read_clean_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +60,9 @@ def read_clean_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_times_table(raw: DataFrame) -> DataFrame:
-    """The rows and columns of the clean table."""
-    clean = clean_wait_times(raw).drop("received_at")
-    return Numbering.of(clean, ["source_row"], guide=raw).apply(clean, "wait_time_id")
+    """The rows and columns of the clean table, with ``wait_time_id`` counting them in source order."""
+    kept = _with_year(raw).where(F.isnotnull("data_year")).drop("received_at")
+    return _tidied(number_rows(kept, ["source_row"], "wait_time_id", guide=raw))
 
 
 def ingest_wait_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +85,7 @@ def wait_times_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw sheet row in one row: drops, years, coverage and suppressed results."""
     kept = F.isnotnull("data_year")
     suppressed = F.count_if(kept & F.isnull("indicator_result"))
-    return _parse(WAIT_TIMES.read(spark, data_dir)).agg(
+    return _tidied(_with_year(WAIT_TIMES.read(spark, data_dir))).agg(
         F.count("*").alias("rows_in"),
         F.count_if(~kept).alias("rows_dropped"),
         F.count_if(kept).alias("rows_out"),

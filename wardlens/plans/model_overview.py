@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.predicates import filled
 from wardlens.operators.encoding import CategoryCodes
+from wardlens.operators.learners import STANDARD_TREES, TreeSettings
 from wardlens.operators.shaping import union_labelled
 from wardlens.plans.er_wait import features as er_wait
 from wardlens.plans.er_wait.study import er_wait_tree_attribution
@@ -19,9 +21,10 @@ from wardlens.sources.tables import Table
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries from category to code of both models."""
+    complete_stays = read_clean_admissions(spark, data_dir).where(filled(*readmission.FEATURES))
     stays, visits = run_together(
         spark,
-        lambda: readmission.fit_codes(read_clean_admissions(spark, data_dir)).table,
+        lambda: CategoryCodes.fit(complete_stays, readmission.CATEGORIES).table,
         lambda: CategoryCodes.fit(er_wait.complete_visits(spark, data_dir), er_wait.CATEGORIES).table,
     )
     return union_labelled({"readmission": stays, "er_wait": visits}, "model")
@@ -33,12 +36,14 @@ def combine_importances(waits: DataFrame, readmissions: DataFrame) -> DataFrame:
     return both.where(F.col("importance_rank") <= EXPORTED_FEATURES)
 
 
-def combined_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def combined_feature_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: TreeSettings = STANDARD_TREES
+) -> DataFrame:
     """Store both models' most important features as one dashboard table."""
     out_dir = output_folder(spark, out_dir)
     rankings = run_together(
         spark,
-        lambda: er_wait_tree_attribution(spark, data_dir, out_dir),
+        lambda: er_wait_tree_attribution(spark, data_dir, out_dir, trees),
         lambda: readmission_feature_importance(spark, data_dir, out_dir),
     )
     return Table(spark, out_dir, "feature_importance").replace(combine_importances(*rankings))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.predicates import filled
 from wardlens.operators.checks import max_length, non_negative, not_null, run_checks
 from wardlens.operators.keys import match_counts, repeated_rows
 from wardlens.operators.shaping import union_all, union_labelled
@@ -40,7 +41,8 @@ COLUMN_RULES = {
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean rows that break the column rules which the fifty checks leave out."""
-    results = {dataset: run_checks(rows, COLUMN_RULES[dataset]) for dataset, rows in clean_rows(spark, data_dir).items()}
+    clean = clean_rows(spark, data_dir)
+    results = {dataset: run_checks(clean[dataset], rules) for dataset, rules in COLUMN_RULES.items()}
     return union_labelled(results, "dataset").withColumnRenamed("check_kind", "rule_kind").drop("extreme_found")
 
 
@@ -78,14 +80,13 @@ def wait_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("indicator_result").alias("max_result"),
         )
         .where("row_count > 1")
-        .dropna(subset=WAIT_GRAIN)
+        .where(filled(*WAIT_GRAIN))
     )
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
-    return repeated_rows(rows, key).select(
-        F.lit(",".join(key)).alias("column_name"), F.lit(kind).alias("check_kind"), F.col("repeated_rows").alias("bad_rows")
-    )
+    rule = {"column_name": F.lit(",".join(key)), "check_kind": F.lit(kind)}
+    return repeated_rows(rows, key).toDF("bad_rows").withColumns(rule)
 
 
 def _table_integrity(warehouse: Warehouse, table: StarTable) -> DataFrame:

@@ -1,8 +1,10 @@
 -- One row per clean admission and check: whether it is broken, and the value judged.
 -- uses: ingest_admissions
-SELECT source_row, verdicts.*
+SELECT source_row, verdicts.* REPLACE (broken AND source_row IS NOT NULL AS broken)
 FROM (
     SELECT *, row_number() OVER (PARTITION BY admission_id ORDER BY source_row) AS occurrence FROM ingest_admissions
+    UNION ALL BY NAME
+    SELECT NULL AS source_row  -- keeps the checks listed when there are no rows
 ), LATERAL (VALUES
     ('admission_id', 'not_null', admission_id IS NULL, NULL, NULL),
     ('name', 'not_null', name IS NULL, NULL, NULL),

@@ -1,8 +1,10 @@
 -- One row per clean visit and check: whether it is broken, and the value judged.
 -- uses: ingest_er_visits
-SELECT source_row, verdicts.*
+SELECT source_row, verdicts.* REPLACE (broken AND source_row IS NOT NULL AS broken)
 FROM (
     SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY source_row) AS occurrence FROM ingest_er_visits
+    UNION ALL BY NAME
+    SELECT NULL AS source_row  -- keeps the checks listed when there are no rows
 ), LATERAL (VALUES
     ('visit_id', 'not_null', visit_id IS NULL, NULL, NULL),
     ('urgency_level', 'not_null', urgency_level IS NULL, NULL, NULL),

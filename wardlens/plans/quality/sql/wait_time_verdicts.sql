@@ -1,8 +1,10 @@
 -- One row per clean figure and check: whether it is broken, and the value judged.
 -- uses: ingest_wait_times
-SELECT source_row, verdicts.*
+SELECT source_row, verdicts.* REPLACE (broken AND source_row IS NOT NULL AS broken)
 FROM (
     SELECT *, row_number() OVER (PARTITION BY wait_time_id ORDER BY source_row) AS occurrence FROM ingest_wait_times
+    UNION ALL BY NAME
+    SELECT NULL AS source_row  -- keeps the checks listed when there are no rows
 ), LATERAL (VALUES
     ('wait_time_id', 'not_null', wait_time_id IS NULL, NULL, NULL),
     ('province', 'not_null', province IS NULL, NULL, NULL),

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.predicates import filled
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.operators.oversampling import NEIGHBOURS, synthetic_minority
 from wardlens.operators.sampling import holdout, random_sample
-from wardlens.plans.ingest.admissions import admission_numbering, clean_admissions
+from wardlens.plans.ingest.admissions import admissions_table
 from wardlens.plans.readmission.labels import LABEL, with_readmission_label
-from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS
 from wardlens.sources.scratch import materialize
 
@@ -39,34 +39,27 @@ NUMBERS = ("age", "length_of_stay_days", "billing_amount")
 CATEGORIES = tuple(feature for feature in FEATURES if feature not in NUMBERS)
 
 
-def complete(admissions: DataFrame) -> DataFrame:
-    """The rows that have every feature. Label first: an incomplete stay can still be a readmission."""
-    return admissions.dropna(subset=FEATURES)
+def labelled_cases(admissions: DataFrame) -> DataFrame:
+    """The labelled admissions that have every feature. An incomplete stay still counts as a return."""
+    marked = admissions.withColumn("_complete", F.expr(filled(*FEATURES)))
+    return with_readmission_label(marked).where("_complete").drop("_complete")
 
 
-def fit_codes(admissions: DataFrame) -> CategoryCodes:
-    """The category codes of the complete clean admissions."""
-    return CategoryCodes.fit(complete(admissions), CATEGORIES)
+def encoded_cases(admissions: DataFrame, key: str) -> tuple[DataFrame, CategoryCodes]:
+    """The key, numeric features and label of the complete admissions, ready for many passes; and the codes used."""
+    cases = materialize(labelled_cases(admissions).select(key, *FEATURES, LABEL))
+    codes = CategoryCodes.fit(cases, CATEGORIES)
+    return codes.encode(cases, key), codes
 
 
 def readmission_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric table that the readmission models learn from: eleven features and the label."""
-    raw = ADMISSIONS.read(spark, data_dir)
-    admissions = clean_admissions(raw)
-    labelled, numbering, codes = run_together(
-        spark,
-        lambda: with_readmission_label(admissions),
-        lambda: admission_numbering(raw, admissions),
-        lambda: fit_codes(admissions),
-    )
-    encoded = codes.encode(labelled.select("source_row", *FEATURES, LABEL), "source_row")
-    return complete(numbering.apply(encoded, KEY)).drop("source_row")
-
-
-def split(rows: DataFrame) -> DataFrame:
-    """Store feature rows and mark a fifth of each class with ``is_test``; report both sets."""
-    stored = materialize(rows)
-    marked = stored.withColumn("is_test", holdout(stored, KEY, LABEL))
+    return encoded_cases(admissions_table(ADMISSIONS.read(spark, data_dir)), KEY)[0]
+
+
+def split(cases: DataFrame) -> DataFrame:
+    """Mark a fifth of each class with ``is_test``, and report both sets."""
+    marked = cases.withColumn("is_test", holdout(cases, KEY, LABEL))
     for is_test, size, rate in marked.groupBy("is_test").agg(F.count("*"), F.avg(LABEL)).collect():
         log.info("%s set: %d rows, %.2f%% readmitted", "Test" if is_test else "Training", size, 100 * rate)
     return marked
@@ -74,15 +67,8 @@ def split(rows: DataFrame) -> DataFrame:
 
 def readmission_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the admissions 80/20, keeping the rare readmissions equally frequent on both sides."""
-    raw = ADMISSIONS.read(spark, data_dir)
-    admissions = clean_admissions(raw)
-    is_complete = F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))
-    labelled, numbering = run_together(
-        spark,
-        lambda: with_readmission_label(admissions.withColumn("is_complete", is_complete)),
-        lambda: admission_numbering(raw, admissions),
-    )
-    return split(numbering.apply(labelled, KEY).where("is_complete").select(KEY, LABEL))
+    cases = labelled_cases(admissions_table(ADMISSIONS.read(spark, data_dir)))
+    return split(materialize(cases.select(KEY, LABEL)))
 
 
 def explanation_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
@@ -98,4 +84,4 @@ def readmission_minority_neighbours(spark: SparkSession, data_dir: str) -> DataF
 
 def readmission_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic readmitted cases that would balance the classes of the whole feature table."""
-    return synthetic_minority(materialize(readmission_features(spark, data_dir)), KEY, FEATURES, LABEL)
+    return synthetic_minority(readmission_features(spark, data_dir), KEY, FEATURES, LABEL)

@@ -9,8 +9,7 @@ from wardlens.functions.arithmetic import percent
 from wardlens.functions.clinical import is_readmission
 from wardlens.operators.metrics import class_counts
 from wardlens.operators.ordering import with_next_row
-from wardlens.plans.ingest.admissions import admission_numbering, clean_admissions, read_clean_admissions
-from wardlens.session import run_together
+from wardlens.plans.ingest.admissions import admissions_table, read_clean_admissions
 from wardlens.sources.raw import ADMISSIONS
 
 LABEL = "readmitted_30d"
@@ -23,7 +22,7 @@ def with_readmission_label(admissions: DataFrame, patient: str = "name") -> Data
     name is the only identity the data has; pass another ``patient`` column where there is a better one.
     """
     dated = admissions.withColumn("_undated", F.isnull("date_of_admission"))
-    followed = with_next_row(dated, [patient], ["_undated", "date_of_admission", "source_row"], "_next")
+    followed = with_next_row(dated, [patient], ["_undated", "date_of_admission", "source_row"], "_next", "source_row")
     returned = F.when(F.isnotnull(patient), F.col("_next.date_of_admission"))
     gap = F.datediff(returned, "discharge_date")
     return followed.withColumns(
@@ -33,12 +32,9 @@ def with_readmission_label(admissions: DataFrame, patient: str = "name") -> Data
 
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every clean admission by whether the patient was admitted again within 30 days of discharge."""
-    raw = ADMISSIONS.read(spark, data_dir)
-    stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
-    labelled, numbering = run_together(
-        spark, lambda: with_readmission_label(stays), lambda: admission_numbering(raw, stays)
-    )
-    return numbering.apply(labelled, "admission_id").drop("source_row")
+    labelled = with_readmission_label(admissions_table(ADMISSIONS.read(spark, data_dir)))
+    stay = ("admission_id", "name", "date_of_admission", "discharge_date")
+    return labelled.select(*stay, "next_admission_date", "days_to_readmission", LABEL)
 
 
 def readmission_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

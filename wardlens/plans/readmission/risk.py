@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import finite
 from wardlens.functions.clinical import age_group, band
+from wardlens.functions.predicates import filled
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.importance import mean_absolute_ranking, strongest
 from wardlens.operators.learners import LinearModel, Term, TrainingSet
 from wardlens.operators.shaping import literal_rows
 from wardlens.plans.ingest.admissions import read_clean_admissions
-from wardlens.plans.readmission.features import CATEGORIES, FEATURES, NUMBERS, complete
-from wardlens.plans.readmission.labels import LABEL, with_readmission_label
+from wardlens.plans.readmission.features import CATEGORIES, FEATURES, NUMBERS, encoded_cases
+from wardlens.plans.readmission.labels import LABEL
 from wardlens.session import run_together
 from wardlens.sources import folders
 from wardlens.sources.raw import SCORING_REQUESTS
@@ -95,7 +96,7 @@ class RiskModel:
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """The features that moved each scored request most; a positive contribution raises the risk."""
-        scored = self.score(requests).dropna(subset="probability")
+        scored = self.score(requests).where(filled("probability"))
         ranked = strongest(scored, "request_id", self.contributions(), EXPLAINED_FEATURES)
         return ranked.withColumnRenamed("rank", "driver_rank")
 
@@ -109,9 +110,7 @@ def _stored_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFr
 
 def fit_risk_model(admissions: DataFrame) -> tuple[RiskModel, DataFrame]:
     """Fit the class-balanced logistic model on all complete clean admissions; also return them, encoded."""
-    labelled = materialize(complete(with_readmission_label(admissions)).select("source_row", *FEATURES, LABEL))
-    codes = CategoryCodes.fit(labelled, CATEGORIES)
-    encoded = codes.encode(labelled, "source_row")
+    encoded, codes = encoded_cases(admissions, "source_row")
     training = TrainingSet(encoded, FEATURES, LABEL, "source_row")
     return RiskModel(codes, training.fit_logistic() if training.has_both_classes else None), encoded
 

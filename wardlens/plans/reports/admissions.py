@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, exact_percent
+from wardlens.functions.predicates import filled
 from wardlens.operators.checks import passes
 from wardlens.operators.lookup import lookup
 from wardlens.operators.shaping import with_overall
@@ -115,7 +116,7 @@ def patient_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     admissions = read_clean_admissions(spark, data_dir)
     age_groups = materialize(patients(admissions, ("age_group",)).withColumnRenamed("patient_name", "name"))
     candidates = admissions.where(passes(entry_checks(FACT_ADMISSIONS))).drop("age_group")
-    stays = lookup(candidates, {"name": age_groups}, spread_by="source_row").dropna(subset="age_group")
+    stays = lookup(candidates, {"name": age_groups}, spread_by="source_row").where(filled("age_group"))
     return risk_by_age_and_type(stays)
 
 
@@ -125,7 +126,7 @@ def condition_top_medication(spark: SparkSession, data_dir: str) -> DataFrame:
         read_clean_admissions(spark, data_dir)
         .groupBy("medical_condition", "medication")
         .agg(F.count("*").alias("admissions"), F.count("medication").alias("prescribed"))
-        .dropna(subset="medical_condition")
+        .where(filled("medical_condition"))
     )
     return pairs.groupBy("medical_condition").agg(
         F.min_by("medication", F.struct(-F.col("prescribed"), "medication")).alias("top_medication"),

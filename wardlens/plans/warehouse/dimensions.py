@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
+from wardlens.functions.predicates import filled
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.ordering import number_rows
@@ -51,15 +52,17 @@ def describes_patient() -> Column:
 
 def patients(admissions: DataFrame, attributes: tuple[str, ...] = PATIENT_ATTRIBUTES) -> DataFrame:
     """One row per name, the only patient identity there is, as its first plausible record describes it."""
-    described = admissions.where(describes_patient()).select(F.col("name").alias("patient_name"), "source_row", *attributes)
-    return first_per_key(described.dropna(subset="patient_name"), ["patient_name"], ["source_row"]).drop("source_row")
+    records = admissions.where(filled("name")).where(describes_patient())
+    described = records.selectExpr("name AS patient_name", "source_row", *attributes)
+    return first_per_key(described, ["patient_name"], ["source_row"]).drop("source_row")
 
 
 def hospitals(admissions: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per hospital name with where it was seen. Only visits tell its region and size."""
     admitting = admissions.selectExpr("hospital AS hospital_name", "true AS admits").dropna().distinct()
-    described = visits.dropna(subset="hospital_name").select("hospital_name", "source_row", "region", "facility_beds")
-    return admitting.join(first_per_key(described, ["hospital_name"], ["source_row"]), "hospital_name", "full").selectExpr(
+    described = visits.where(filled("hospital_name")).select("hospital_name", "source_row", "region", "facility_beds")
+    first_visits = first_per_key(described, ["hospital_name"], ["source_row"])
+    return admitting.join(first_visits, "hospital_name", "full").selectExpr(
         "hospital_name",
         "region",
         "IF(facility_beds >= 0, facility_beds, NULL) AS facility_beds",
@@ -71,7 +74,7 @@ def conditions(admissions: DataFrame) -> DataFrame:
     """One row per medical condition, with the medication of its first admission."""
     pairs = (
         admissions.selectExpr("medical_condition AS condition_name", "medication AS typical_medication", "source_row")
-        .dropna(subset="condition_name")
+        .where(filled("condition_name"))
         .groupBy("condition_name", "typical_medication")
         .agg(F.min("source_row").alias("source_row"))
     )

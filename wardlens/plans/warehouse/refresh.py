@@ -43,15 +43,19 @@ class Warehouse:
         tables = {key.column: key.pairs(self.read(key.dimension)) for key in keys}
         return lookup(self.read(fact), tables, spread_by=fact.primary_key)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables by name, dimensions before facts."""
+        return {table.name: self.read(table) for table in schema.TABLES}
+
     def row_counts(self) -> DataFrame:
         """The number of stored rows of each table."""
-        counts = {table.name: self.read(table).selectExpr("count(*) AS row_count") for table in schema.TABLES}
+        counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in self.tables().items()}
         return union_labelled(counts, "table_name")
 
     def create_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
-        for table in schema.TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
 
 
 def refresh(spark: SparkSession, clean: CleanTables, out_dir: str) -> DataFrame:

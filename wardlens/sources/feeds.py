@@ -17,6 +17,7 @@ from wardlens.functions.csv_lines import field_value, split_record
 from wardlens.functions.parsing import parse_double_field, parse_int_field
 from wardlens.functions.text import snake_case
 from wardlens.operators.lookup import lookup
+from wardlens.operators.shaping import with_columns_once
 from wardlens.sources import folders, raw
 from wardlens.sources.scratch import materialize
 
@@ -137,16 +138,13 @@ def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines below their file's header, with their ``fields`` and whether they are ``readable``."""
     below = lookup(lines, {"file_name": headers}, spread_by="line_id").where("line_id > header_line")
-    # The generator keeps the optimiser from repeating the split in every filter on its result.
-    split = below.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
+    split = with_columns_once(below, fields=split_record(F.col("line_text")))
     return split.withColumn("readable", F.expr("(missing_columns = '' AND size(fields) = width) IS TRUE"))
 
 
 def typed_records(split: DataFrame, feed: Feed, kept: list[str]) -> DataFrame:
     """The readable rows of :func:`data_lines` in the raw table's types, after the ``kept`` columns."""
-    fields = split.where("readable").selectExpr(
-        *kept, *(f"get(fields, positions[{at}] - 1) AS {column}" for at, column in enumerate(feed.headers))
-    )
-    return fields.withColumns(
-        {column: _PARSERS[feed.table.columns[column]](field_value(F.col(column))) for column in feed.headers}
-    )
+    wanted = F.transform("positions", lambda position: field_value(F.element_at("fields", position)))
+    texts = with_columns_once(split.where("readable"), texts=wanted)
+    typed = (_PARSERS[feed.table.columns[name]](F.get("texts", at)).alias(name) for at, name in enumerate(feed.headers))
+    return texts.select(*kept, *typed)

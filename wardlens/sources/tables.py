@@ -96,6 +96,9 @@ class Table:
             self._write(rows, _ADDED)
         elif batch > self._last_batch():
             self._write(rows, f"batch{batch}-{_ADDED}")
+        else:
+            # A stream saves its state only as a batch is computed, so even a repeat has to be.
+            rows.write.format("noop").mode("append").save()
 
     def _last_batch(self) -> int:
         labels = (re.search(rf"-batch(\d+)-{_ADDED}$", folder) for folder in self._versions.finished())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import is_readmission
+from wardlens.functions.predicates import filled
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup
@@ -65,7 +66,7 @@ def _verdicts(stays: DataFrame, batch: int) -> DataFrame:
     ``stays`` holds every stay, old or new, of the patients concerned. A new stay that is no alert
     needs no verdict; an old one always does, as it may have been an alert until now.
     """
-    followed = with_next_row(stays, ["name"], ["date_of_admission", "source_row", "batch"], "next")
+    followed = with_next_row(stays, ["name"], ["date_of_admission", "source_row", "batch"], "next", "source_row")
     gap = F.datediff("next.date_of_admission", "discharge_date")
     changed = F.when(F.col("batch") == batch, is_readmission(gap)).otherwise(F.col("next.batch") == batch)
     return followed.where(changed).select(
@@ -97,7 +98,7 @@ def maintain_alerts(raw: DataFrame, folder: str) -> DataFrame:
         alerts.upsert(_verdicts(materialize(concerned), batch), batch)
 
     stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
-    catch_up(stays.dropna(subset=["name", "date_of_admission"]), revise, folder, "readmission_alerts")
+    catch_up(stays.where(filled("name", "date_of_admission")), revise, folder, "readmission_alerts")
     return alerts.read().where(is_readmission(F.col("days_to_readmission"))).drop("batch")
 
 
