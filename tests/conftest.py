@@ -55,6 +55,7 @@ def treated_as_large(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 3)
         patch.setattr(ordering, "SAMPLED_ROWS_PER_SLICE", 2)
+        patch.setattr(ordering, "MOST_LITERAL_ITEMS", 50)
         patch.setattr(neighbours, "FEWEST_ROWS_PER_CELL", 2)
         patch.setattr(CategoryCodes, "MOST_INLINED", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

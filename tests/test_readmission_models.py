@@ -76,8 +76,18 @@ def test_a_fifth_of_each_class_is_held_out(cases):
         assert 0.15 < members.is_test[: len(members) // 2].mean() < 0.25
 
 
-def test_the_explanation_sample_comes_from_the_test_rows(spark, sample_data, cases):
-    drawn = by_key(features.explanation_sample(spark, sample_data))
+@pytest.fixture(scope="module")
+def drawn(spark, sample_data):
+    return by_key(features.explanation_sample(spark, sample_data))
+
+
+def test_the_sample_is_explained_by_the_model_of_the_training_rows(spark, sample_data, cases, drawn):
+    dots = study.readmission_sample_contributions(spark, sample_data).toPandas()
+    expected = ExactLogistic(cases[~cases.is_test]).contributions(cases.loc[sorted(drawn[KEY])])
+    np.testing.assert_allclose(dots.pivot(index=KEY, columns="feature").contribution[FEATURES], expected, atol=1e-4)
+
+
+def test_the_explanation_sample_comes_from_the_test_rows(cases, drawn):
     assert list(drawn.index) == list(range(1, 501)) and drawn[KEY].is_unique
     assert cases.is_test[drawn[KEY]].all() and list(cases[LABEL][drawn[KEY]]) == list(drawn[LABEL])
     assert 0.4 < (drawn[KEY] < np.median(cases.index[cases.is_test])).mean() < 0.6

@@ -26,6 +26,12 @@ def test_a_missing_input_is_named(spark, tmp_path):
         ADMISSIONS.read(spark, str(tmp_path))
 
 
+def test_an_input_folder_without_files_is_missing_too(spark, tmp_path):
+    Path(ADMISSIONS.location(tmp_path)).mkdir()
+    with pytest.raises(MissingInputError, match="no readable Parquet files"):
+        ADMISSIONS.read(spark, str(tmp_path))
+
+
 def test_missing_columns_are_named(spark, odd_data, tmp_path):
     ADMISSIONS.read(spark, odd_data).drop("age", "doctor").write.parquet(ADMISSIONS.location(tmp_path))
     with pytest.raises(MissingColumnsError, match="age, doctor"):

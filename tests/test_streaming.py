@@ -88,3 +88,15 @@ def test_late_stays_revise_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after((1, 10, 14), (2, 28, 29)) == [(1, 2, 14)]
     assert alerts_after((3, 20, 21)) == [(1, 3, 6), (3, 2, 7)]
     assert alerts_after((4, 12, 25)) == [(3, 2, 7)]
+
+
+def test_a_long_stay_is_revised_but_not_past_a_short_one_within_it(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path / "raw"), str(tmp_path / "out")
+    long_stay = {"date_of_admission": "2021-01-01", "discharge_date": "2023-01-30"}
+    within = admission(3, name="Two", date_of_admission="2021-06-01", discharge_date="2021-06-02")
+    known = [admission(1, name="One", **long_stay), admission(2, name="Two", **long_stay), within]
+    deliver(raw.ADMISSIONS, known, data_dir)
+    stream_readmission_alerts(spark, data_dir, out_dir)
+    deliver(raw.ADMISSIONS, [admission(4, name="One"), admission(5, name="Two")], data_dir)
+    alerts = stream_readmission_alerts(spark, data_dir, out_dir).collect()
+    assert [(alert.source_row, alert.days_to_readmission) for alert in alerts] == [(1, 30)]

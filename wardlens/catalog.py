@@ -77,6 +77,7 @@ from wardlens.plans.readmission.study import (
     readmission_logistic,
     readmission_model_comparison,
     readmission_random_forest,
+    readmission_sample_contributions,
 )
 from wardlens.plans.reports.admissions import (
     billing_by_condition,
@@ -194,6 +195,7 @@ AREAS = {
         readmission_boosted_oversampled,
         readmission_model_export,
         readmission_feature_importance,
+        readmission_sample_contributions,
         readmission_risk_scoring,
         readmission_score_explanations,
         readmission_threshold_sweep,

@@ -35,12 +35,13 @@ def parse_year(text: Column | str) -> Column:
     return _padded(text, r"\d\d\d\d").try_cast("int")
 
 
-def parse_figure(text: Column | str) -> Column:
+def parse_figure(column: str) -> Column:
     """A published figure as ``decimal(10,2)``, halves away from zero. Suppression markers give null."""
-    number = _padded(text, _DECIMAL)
+    number = _padded(column, _DECIMAL)
     # Rescaling a decimal with an absurd exponent is very slow, so vanishing values are settled first.
     vanishes = F.abs(number.try_cast("double")) < 0.001
-    return F.when(vanishes, F.lit("0")).otherwise(number).try_cast("decimal(10,2)")
+    plain = F.rlike(column, F.lit(r"^\d++\.?\d*+\z"))
+    return F.when(plain, F.col(column)).when(vanishes, F.lit("0")).otherwise(number).try_cast("decimal(10,2)")
 
 
 def parse_int_field(text: Column | str) -> Column:

@@ -14,7 +14,8 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-_TIDY_WORDS = r"^[A-Z][a-z]*+(?:[ &',.-]++[A-Z][a-z]*+)*+\z"
+_TIDY_WORDS = r"^\p{Lu}\p{Ll}*+(?:[ &',.-]++\p{Lu}\p{Ll}*+)*+\z"
+_PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -31,7 +32,7 @@ def title_case(text: Column | str) -> Column:
     return F.array_join(F.transform(pieces, F.initcap), "")
 
 
-def mapped(key: Column | str, mapping: Mapping[str, str | int]) -> Column:
+def mapped(key: Column | str, mapping: Mapping[str | int, str | int]) -> Column:
     """The value that a small fixed mapping gives the key; null if it has none."""
     items = (quoted(item) if isinstance(item, str) else str(item) for pair in mapping.items() for item in pair)
     return F.try_element_at(F.expr(f"map({', '.join(items)})"), key)
@@ -55,7 +56,11 @@ def tidy_text(
     ``usual`` lists labels that most rows hold and that need no work. ``respell`` amends what
     title-casing gets wrong in all other values.
     """
-    titled = F.call_function("if", F.rlike(column, F.lit(_TIDY_WORDS)), column, title_case(trimmed(column)))
+    titled = F.coalesce(
+        F.when(F.rlike(column, F.lit(_TIDY_WORDS)), F.col(column)),
+        F.when(F.rlike(column, F.lit(_PLAIN_WORDS)), F.initcap(column)),
+        title_case(trimmed(column)),
+    )
     return _unless_usual(column, usual, respell(titled))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.predicates import filled
+from wardlens.operators.lookup import lookup
 from wardlens.operators.ordering import running_totals
 from wardlens.sources.scratch import materialize
 
@@ -63,14 +64,14 @@ def describe(counts: DataFrame, group: str, quantiles: Mapping[str, float] = QUA
 def box_plot(counts: DataFrame, group: str) -> DataFrame:
     """Quartiles, whiskers and the number of values more than 1.5 quartile ranges outside the box."""
     counts = counts.where(filled("value"))
-    boxes = describe(counts, group).select(group, "value_count", *QUARTILES)
+    boxes = materialize(describe(counts, group).select(group, "value_count", *QUARTILES))
     # Quartiles of two-place values have at most four places, so in decimal the fences are exact.
     q1, q3 = (F.col(name).cast("decimal(15,4)") for name in ("q1", "q3"))
     reach = (q3 - q1) * F.lit(Decimal("1.5"))
     inside = F.col("value").between(q1 - reach, q3 + reach)
     within = F.when(inside, F.col("value").cast("double"))
     return (
-        counts.join(boxes, group)
+        lookup(counts, {group: boxes}, spread_by="value")
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(within), "q1").alias("lower_whisker"),

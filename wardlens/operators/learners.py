@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from wardlens.operators.sampling import SEED
 from wardlens.sources.scratch import materialize, output_folder
 
-ROWS_WORTH_A_TASK = 25_000
+ROWS_WORTH_A_TASK = 30_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# A forest grows fastest when the split statistics of one pass fit the processor's cache.
+FOREST_STATISTICS_MB = 2
+
 ClassWeights = tuple[float, float]
 _UNWEIGHTED = (1.0, 1.0)
 
@@ -128,7 +131,11 @@ class TrainingSet:
     def fit_forest(self, settings: TreeSettings) -> TreeModel:
         """A class-balanced random forest."""
         estimator = RandomForestClassifier(
-            weightCol="weight", numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed
+            weightCol="weight",
+            numTrees=settings.trees,
+            maxDepth=settings.forest_depth,
+            seed=settings.seed,
+            maxMemoryInMB=FOREST_STATISTICS_MB,
         )
         fitted = self._fit_trees(estimator, self._balanced_weights()).fitted
         # A fresh forest carries a training summary that holds the session, which cannot always be sent to

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import json
+import math
 import re
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.session import run_together
+from wardlens.functions.text import mapped
+from wardlens.session import run_together, shuffle_partitions
 
 SALTED_KEYS = 512
+SALTS_PER_PARTITION = 32
 KEY_SAMPLE_FRACTION = 0.02
 FEWEST_SAMPLED_ROWS_TO_SALT = 5
 
@@ -31,24 +33,30 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str) ->
 
 
 def _prepare_join(rows: DataFrame, key: str, table: DataFrame, spread_by: str) -> Callable[[DataFrame], DataFrame]:
-    spark = rows.sparkSession
-    if size_in_bytes(table) <= _broadcast_threshold(spark):
+    if size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return lambda left: left.join(F.broadcast(table), key, "left")
 
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frequent = _frequent_key_hashes(rows, key)
-    is_frequent = F.expr(f"xxhash64(`{key}`) IN ({json.dumps(frequent)[1:-1]})") if frequent else F.lit(False)
-    own_salt = F.when(is_frequent, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
+    salts = _salts_per_key(rows, key)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    own_salt = F.pmod(F.hash(spread_by), salts)
     return lambda left: left.withColumn("_salt", own_salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def _frequent_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys, null included, that a sample shows to be the most frequent."""
-    counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
+def _salts_per_key(rows: DataFrame, key: str) -> Column:
+    """Into how many parts to split a key: 1, but for those that a sample shows to be the most frequent.
+
+    These, null included, share a fixed number of parts by frequency, which bounds the copies of table rows.
+    """
+    counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key)).count()
     top = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS_TO_SALT).orderBy(F.desc("count")).limit(SALTED_KEYS)
-    return [row["hash"] for row in top.collect()]
+    frequent = dict(top.collect())
+    parts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    total = sum(frequent.values())
+    split = {hashed: math.ceil(parts * count / total) for hashed, count in frequent.items() if parts * count > total}
+    if not split:
+        return F.lit(1)
+    is_split = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, split))})")
+    return F.when(is_split, mapped(F.xxhash64(key), split)).otherwise(1)
 
 
 def size_in_bytes(table: DataFrame) -> int:

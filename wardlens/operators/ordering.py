@@ -8,22 +8,24 @@ ones they replace. Orders are ascending with nulls first.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from wardlens.operators.shaping import record
+from wardlens.session import shuffle_partitions
+from wardlens.sources.scratch import materialize
 
 SLICE = "_slice"
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 MOST_SLICES = 65_536
 FEWEST_ROWS_PER_SLICE = 2_000
 SAMPLED_ROWS_PER_SLICE = 20
+MOST_LITERAL_ITEMS = 256
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 _LOSSLESS_JSON = {
@@ -47,8 +49,7 @@ class Slices:
         Rows are drawn by a hash of their keys, or better of a stored ``row_id``: that test moves down to
         the scan, so that derived keys are only computed for the rows drawn.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        size = min(partitions * SLICES_PER_PARTITION, MOST_SLICES) * SAMPLED_ROWS_PER_SLICE
+        size = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MOST_SLICES) * SAMPLED_ROWS_PER_SLICE
         luck = f"xxhash64({row_id or ', '.join(keys)})"
         lucky = -(2**63) + 2**64 * SAMPLED_ROWS_PER_SLICE // FEWEST_ROWS_PER_SLICE
         drawn = (
@@ -58,17 +59,26 @@ class Slices:
         )
         sample = drawn.orderBy("key").limit(size).select(F.to_json("key", _LOSSLESS_JSON)).collect()
         cuts = [key for (key,) in sample[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]]
-        literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(drawn.schema["key"].dataType), _LOSSLESS_JSON)
-        return cls(tuple(keys), F.sort_array(literal), len(cuts) + 1)
+        key_type = drawn.schema["key"].dataType
+        return cls(tuple(keys), _sorted_constants(rows.sparkSession, cuts, key_type), len(cuts) + 1)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by binary search among the cuts."""
-        steps, found = [], "0"
+        steps, found = {"_key": F.struct(*self.keys)}, "0"
         for bit in reversed(range(max(self.count - 1, 1).bit_length())):
-            steps.append(f"{found} + IF(get(_cuts, {found} + {2**bit - 1}) <= _key, {2**bit}, 0) AS _from_bit_{bit}")
-            found = f"_from_bit_{bit}"
-        searching = rows.withColumns({"_key": F.struct(*self.keys), "_cuts": self.cuts}).selectExpr("*", *steps)
-        return searching.selectExpr(*(f"`{column}`" for column in rows.columns), f"{found} AS {SLICE}")
+            reaches_cut = F.get(self.cuts, F.expr(f"{found} + {2**bit - 1}")) <= F.expr("_key")
+            step = F.call_function("if", reaches_cut, F.expr(f"{found} + {2**bit}"), F.expr(found))
+            found = f"_down_to_bit_{bit}" if bit else SLICE
+            steps[found] = step
+        return rows.select("*", *(step.alias(name) for name, step in steps.items())).drop(*steps.keys() - {SLICE})
+
+
+def _sorted_constants(spark: SparkSession, items: Sequence[str], kind: DataType) -> Column:
+    """JSON values as a sorted array. A long one comes from a subquery, which tasks receive once and compactly."""
+    array = F.sort_array(F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(kind), _LOSSLESS_JSON))
+    if len(items) <= MOST_LITERAL_ITEMS:
+        return array
+    return materialize(spark.range(0, 1, 1, 1).select(array.alias("items"))).scalar()
 
 
 def number_rows(
@@ -83,7 +93,7 @@ def number_rows(
     sliced = slices.assign(rows)
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
     before = accumulate((sizes.get(at, 0) for at in range(slices.count - 1)), initial=first - 1)
-    offsets = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")
+    offsets = _sorted_constants(rows.sparkSession, list(map(str, before)), LongType())
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
     return sliced.select((F.get(offsets, SLICE) + in_slice).alias(name), "*").drop(SLICE)
 

@@ -15,7 +15,7 @@ from wardlens.operators.sampling import holdout, random_sample
 from wardlens.plans.ingest.admissions import admissions_table
 from wardlens.plans.readmission.labels import LABEL, with_readmission_label
 from wardlens.sources.raw import ADMISSIONS
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def labelled_cases(admissions: DataFrame) -> DataFrame:
 
 def encoded_cases(admissions: DataFrame, key: str) -> tuple[DataFrame, CategoryCodes]:
     """The key, numeric features and label of the complete admissions, ready for many passes; and the codes used."""
-    cases = materialize(labelled_cases(admissions).select(key, *FEATURES, LABEL))
+    cases = stage(labelled_cases(admissions).select(key, *FEATURES, LABEL))
     codes = CategoryCodes.fit(cases, CATEGORIES)
     return codes.encode(cases, key), codes
 
@@ -71,9 +71,14 @@ def readmission_stratified_split(spark: SparkSession, data_dir: str) -> DataFram
     return split(materialize(cases.select(KEY, LABEL)))
 
 
-def explanation_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
-    """A repeatable random sample of test cases, few enough to draw in an explanation chart."""
-    return random_sample(readmission_stratified_split(spark, data_dir).where("is_test").drop("is_test"), KEY, size)
+def sample_to_explain(marked: DataFrame, size: int = 500) -> DataFrame:
+    """A repeatable random sample of the test part of split rows."""
+    return random_sample(marked.where("is_test").drop("is_test"), KEY, size)
+
+
+def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of 500 test cases, few enough to draw in an explanation chart."""
+    return sample_to_explain(readmission_stratified_split(spark, data_dir))
 
 
 def readmission_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

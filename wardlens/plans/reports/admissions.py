@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.arithmetic import exact_mean, exact_percent
-from wardlens.functions.predicates import filled
-from wardlens.operators.checks import passes
-from wardlens.operators.lookup import lookup
-from wardlens.operators.shaping import with_overall
+from wardlens.functions.arithmetic import exact_mean, exact_percent, exact_ratio
+from wardlens.functions.predicates import filled, quoted
+from wardlens.operators.shaping import record, with_overall
 from wardlens.plans.ingest.admissions import read_clean_admissions
 from wardlens.plans.warehouse.dimensions import patients
-from wardlens.plans.warehouse.facts import accepted_admissions, entry_checks
-from wardlens.plans.warehouse.schema import FACT_ADMISSIONS
-from wardlens.sources.scratch import materialize
+from wardlens.plans.warehouse.facts import accepted_admissions, with_entry_flags
 
 HIGH_RISK_POINTS = 5
 
+_RISK_MEASURES = {
+    "stays": "1",
+    "abnormal": "CAST(test_results = 'Abnormal' AS int)",
+    "cents": "CAST(billing_amount * 100 AS bigint)",
+    "days": "length_of_stay_days",
+}
+
 
 def _average_billing() -> Column:
     return exact_mean("billing_amount").cast("decimal(12,2)").alias("avg_billing_cad")
@@ -65,17 +68,44 @@ def ranked_billing(stays: DataFrame) -> DataFrame:
     )
 
 
-def risk_by_age_and_type(stays: DataFrame, fewest_admissions: int = 100) -> DataFrame:
+def with_risk_measures(stays: DataFrame) -> DataFrame:
+    """Add what each stay contributes to the totals behind :func:`risk_by_age_and_type`."""
+    return stays.selectExpr("*", *(f"{value} AS {name}" for name, value in _RISK_MEASURES.items()))
+
+
+def _totals_per_patient(admissions: DataFrame) -> DataFrame:
+    """Each known patient's age group, and their totals per admission type, from one aggregation by name."""
+    first_records = (
+        F.expr(f"min(IF(plausible AND age_group = {quoted(group)}, source_row, NULL))") for group in domain.AGE_GROUPS
+    )
+
+    def totals(kind: str) -> Column:
+        counted = f"valid AND admission_type = {quoted(kind)}"
+        sums = {name: F.expr(f"sum(IF({counted}, {name}, NULL))") for name in _RISK_MEASURES}
+        return record(admission_type=kind, **sums)
+
+    patients = (
+        with_risk_measures(with_entry_flags(admissions))
+        .groupBy("name")
+        .agg(F.array(*first_records).alias("firsts"), F.array(*map(totals, domain.ADMISSION_TYPES)).alias("totals"))
+    )
+    first = F.array_min("firsts")
+    age_group = F.get(F.lit(list(domain.AGE_GROUPS)), F.array_position("firsts", first).cast("int") - 1)
+    known = patients.where(first.isNotNull())
+    return known.select(age_group.alias("age_group"), F.inline("totals")).where(filled("stays"))
+
+
+def risk_by_age_and_type(totals: DataFrame, fewest_admissions: int = 100) -> DataFrame:
     """Abnormal-test rate per age group and admission type, tiered against the rate over all stays.
 
     Small groups count towards the overall rate but are not shown, as their own rate is mostly noise.
     Tiers compare the rounded rates, so that they agree with the figures a reader sees.
     """
-    groups = stays.groupBy("age_group", "admission_type").agg(
-        F.count("*").alias("total_patients"),
-        _with_result("Abnormal").alias("abnormal_count"),
-        _average_billing(),
-        _average_stay(),
+    groups = totals.groupBy("age_group", "admission_type").agg(
+        F.sum("stays").alias("total_patients"),
+        F.sum("abnormal").alias("abnormal_count"),
+        exact_ratio(F.sum("cents"), F.sum("stays") * 100).cast("decimal(12,2)").alias("avg_billing_cad"),
+        exact_ratio(F.sum("days"), F.sum("stays")).cast("decimal(10,1)").alias("avg_los_days"),
     )
     overall = exact_percent(F.sum("abnormal_count"), F.sum("total_patients"))
     rate = exact_percent(F.col("abnormal_count"), F.col("total_patients"))
@@ -113,11 +143,7 @@ def billing_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of patients have more abnormal tests than average. The age group is the patient's own."""
-    admissions = read_clean_admissions(spark, data_dir)
-    age_groups = materialize(patients(admissions, ("age_group",)).withColumnRenamed("patient_name", "name"))
-    candidates = admissions.where(passes(entry_checks(FACT_ADMISSIONS))).drop("age_group")
-    stays = lookup(candidates, {"name": age_groups}, spread_by="source_row").where(filled("age_group"))
-    return risk_by_age_and_type(stays)
+    return risk_by_age_and_type(_totals_per_patient(read_clean_admissions(spark, data_dir)))
 
 
 def condition_top_medication(spark: SparkSession, data_dir: str) -> DataFrame:

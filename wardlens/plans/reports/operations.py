@@ -12,7 +12,7 @@ from wardlens.plans.ingest.admissions import read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.readmission.labels import LABEL, with_readmission_label
 from wardlens.plans.warehouse import dimensions
-from wardlens.plans.warehouse.facts import accepted_admissions, accepted_visits
+from wardlens.plans.warehouse.facts import accepted_admissions, accepted_visits, of_known_patients, with_entry_flags
 from wardlens.sources.scratch import materialize
 
 
@@ -65,11 +65,11 @@ def patient_flow(calendar: DataFrame, stays: DataFrame, visits: DataFrame) -> Da
 def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare hospitals on volume, billing, readmissions (wherever the patient returned) and emergency waits."""
     admissions, visits = read_clean_admissions(spark, data_dir), read_clean_er_visits(spark, data_dir)
-    unused = ("doctor", "insurance_provider", "room_number", "medication", "age_group", "received_at")
-    labelled = materialize(with_readmission_label(admissions.drop(*unused)))
+    needed = ("source_row", "name", "hospital", "billing_amount", "valid", "plausible", LABEL)
+    labelled = materialize(with_readmission_label(with_entry_flags(admissions)).select(*needed))
     return scorecard(
         dimensions.hospitals(labelled, visits),
-        accepted_admissions(labelled),
+        of_known_patients(labelled),
         accepted_visits(visits, ["hospital_name", "total_wait_time_min", "benchmark_met"]),
     )
 

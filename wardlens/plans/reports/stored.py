@@ -14,7 +14,8 @@ from wardlens.plans.warehouse.schema import DIM_DATE, DIM_PATIENT, FACT_ADMISSIO
 
 def _patient_risk_profile(warehouse: Warehouse) -> DataFrame:
     age_groups = {"patient_id": warehouse.read(DIM_PATIENT).select("patient_id", "age_group")}
-    return admissions.risk_by_age_and_type(lookup(warehouse.read(FACT_ADMISSIONS), age_groups, "admission_id"))
+    stays = lookup(warehouse.read(FACT_ADMISSIONS), age_groups, spread_by="admission_id")
+    return admissions.risk_by_age_and_type(admissions.with_risk_measures(stays))
 
 
 def _daily_patient_flow(warehouse: Warehouse) -> DataFrame:

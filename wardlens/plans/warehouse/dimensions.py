@@ -59,10 +59,10 @@ def patients(admissions: DataFrame, attributes: tuple[str, ...] = PATIENT_ATTRIB
 
 def hospitals(admissions: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per hospital name with where it was seen. Only visits tell its region and size."""
-    admitting = admissions.selectExpr("hospital AS hospital_name", "true AS admits").dropna().distinct()
+    admitting = admissions.where(filled("hospital")).selectExpr("hospital AS hospital_name").distinct()
     described = visits.where(filled("hospital_name")).select("hospital_name", "source_row", "region", "facility_beds")
     first_visits = first_per_key(described, ["hospital_name"], ["source_row"])
-    return admitting.join(first_visits, "hospital_name", "full").selectExpr(
+    return admitting.withColumn("admits", F.lit(True)).join(first_visits, "hospital_name", "full").selectExpr(
         "hospital_name",
         "region",
         "IF(facility_beds >= 0, facility_beds, NULL) AS facility_beds",
@@ -83,13 +83,13 @@ def conditions(admissions: DataFrame) -> DataFrame:
 
 def provinces(wait_times: DataFrame) -> DataFrame:
     """The region members that come from the wait-time data."""
-    names = wait_times.select("province").dropna().distinct()
+    names = wait_times.select("province").where(filled("province")).distinct()
     return names.select(F.col("province").alias("region_name"), "province", F.lit(domain.COUNTRY).alias("country"))
 
 
 def regions(visits: DataFrame, wait_times: DataFrame) -> DataFrame:
     """The provinces, and the emergency visits' regions, which belong to no province."""
-    visited = visits.selectExpr("region AS region_name").dropna().distinct()
+    visited = visits.where(filled("region")).selectExpr("region AS region_name").distinct()
     return provinces(wait_times).unionByName(
         visited.withColumn("country", F.lit(domain.COUNTRY)), allowMissingColumns=True
     )
@@ -97,7 +97,7 @@ def regions(visits: DataFrame, wait_times: DataFrame) -> DataFrame:
 
 def procedures(wait_times: DataFrame) -> DataFrame:
     """One row per procedure. Its benchmark and category are left for manual entry."""
-    names = wait_times.select("indicator").dropna().distinct()
+    names = wait_times.select("indicator").where(filled("indicator")).distinct()
     return names.selectExpr(
         "indicator AS procedure_name",
         "CAST(NULL AS int) AS benchmark_days",

@@ -17,7 +17,7 @@ from wardlens.operators.checks import Check, broken_checks, not_null, passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup
 from wardlens.operators.ordering import number_rows
-from wardlens.plans.ingest.admissions import admissions_table
+from wardlens.plans.ingest.admissions import admissions_table, clean_admissions
 from wardlens.plans.ingest.clean_tables import CleanTables, clean_rows
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
@@ -25,7 +25,7 @@ from wardlens.plans.warehouse import dimensions, schema
 from wardlens.plans.warehouse.schema import FACT_ADMISSIONS, FACT_ER_VISITS, FACT_WAIT_TIMES, StarTable
 from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS
-from wardlens.sources.scratch import materialize, output_folder
+from wardlens.sources.scratch import materialize, output_folder, stage
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,19 +49,27 @@ def level_preference() -> Column:
     return F.coalesce(mapped("reporting_level", ranks), F.lit(len(ranks)))
 
 
-def accepted_admissions(admissions: DataFrame) -> DataFrame:
-    """The clean admissions that the fact holds, for reports that need no keys.
+def with_entry_flags(admissions: DataFrame) -> DataFrame:
+    """Add whether a clean admission is ``valid`` in itself, and whether it is a ``plausible`` patient record."""
+    flags = {"valid": passes(entry_checks(FACT_ADMISSIONS)), "plausible": dimensions.describes_patient()}
+    return admissions.withColumns(flags)
+
 
-    A plausible record proves by itself that its patient is in the dimension. Only the few others
-    are looked up, and only among the names that have both kinds of record.
+def of_known_patients(flagged: DataFrame) -> DataFrame:
+    """The valid rows of :func:`with_entry_flags` whose patient is in the dimension.
+
+    A plausible record proves that by itself. Only the few others are looked up, and only among the
+    names that have both kinds of record.
     """
-    plausible = dimensions.describes_patient()
-    records = admissions.groupBy("name").agg((F.max(plausible) > F.min(plausible)).alias("vouched_for"))
-    vouched = materialize(records.where("vouched_for"))
-    candidates = admissions.where(passes(entry_checks(FACT_ADMISSIONS)))
-    doubtful = admissions.where(~plausible).where(passes(entry_checks(FACT_ADMISSIONS)))
-    rescued = lookup(doubtful, {"name": vouched}, spread_by="source_row").where("vouched_for")
-    return candidates.where(plausible).unionByName(rescued.drop("vouched_for"))
+    names = flagged.groupBy("name").agg(F.expr("max(plausible) > min(plausible) AS vouched_for"))
+    vouched = materialize(names.where("vouched_for"))
+    doubtful = lookup(flagged.where("NOT plausible AND valid"), {"name": vouched}, spread_by="source_row")
+    return flagged.where("plausible AND valid").unionByName(doubtful.where("vouched_for").drop("vouched_for"))
+
+
+def accepted_admissions(admissions: DataFrame) -> DataFrame:
+    """The clean admissions that the fact holds, for reports that need no keys."""
+    return of_known_patients(with_entry_flags(admissions))
 
 
 def accepted_visits(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,7 +113,7 @@ def _resolve(fact: StarTable, clean: DataFrame, keyed: Dimensions, also: Sequenc
     # The visits carry a hospital_id of their source system, which the warehouse's own replaces.
     own = clean.drop(*(key.column for key in fact.foreign_keys))
     tables = {key.source: key.pairs(keyed[key.dimension.name]) for key in fact.foreign_keys}
-    judged = materialize(
+    judged = stage(
         lookup(own, tables, spread_by="source_row").withColumn(
             "failed_checks", broken_checks([*entry_checks(fact), *also])
         )
@@ -155,9 +163,12 @@ def _dimensions_of(spark: SparkSession, fact: StarTable, clean: CleanTables) ->
 
 def load_fact_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the admissions fact, with patient, hospital, condition and both dates as keys."""
-    admissions = admissions_table(ADMISSIONS.read(spark, data_dir))
-    clean = {"admissions": admissions, "er_visits": read_clean_er_visits(spark, data_dir)}
-    return store_admissions_fact(admissions, _dimensions_of(spark, FACT_ADMISSIONS, clean), out_dir)
+    raw = ADMISSIONS.read(spark, data_dir)
+    clean = {"admissions": clean_admissions(raw), "er_visits": read_clean_er_visits(spark, data_dir)}
+    numbered, keyed = run_together(
+        spark, lambda: admissions_table(raw), lambda: _dimensions_of(spark, FACT_ADMISSIONS, clean)
+    )
+    return store_admissions_fact(numbered, keyed, out_dir)
 
 
 def load_fact_er_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import MissingColumnsError, MissingInputError
@@ -36,7 +37,10 @@ class RawTable:
         location = self.location(data_dir)
         if not folders.exists(spark, location):
             raise MissingInputError(f"Input {self.name} was not found at {location}.")
-        present = {column.lower() for column in spark.read.parquet(location).columns}
+        try:
+            present = {column.lower() for column in spark.read.parquet(location).columns}
+        except AnalysisException as unreadable:
+            raise MissingInputError(f"Input {location} holds no readable Parquet files.") from unreadable
         missing = [column for column in self.columns if column not in present]
         if missing:
             raise MissingColumnsError(f"Input {location} lacks required columns: {', '.join(missing)}.")

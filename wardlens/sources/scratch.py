@@ -41,6 +41,13 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, for a result that several passes will read."""
+    """Compute rows once into a checkpoint, for a narrow or summarised result that several passes read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet in the shared folder, for a wide table whose passes each read a few columns."""
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.domain import READMISSION_DAYS
 from wardlens.functions.clinical import is_readmission
 from wardlens.functions.predicates import filled
 from wardlens.operators.checks import passes
@@ -60,11 +61,26 @@ def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
     return first_per_key(verdicts, ["source_row"], [-F.col("batch")])
 
 
+def _stays_concerned(history: DataFrame, batch: int) -> DataFrame:
+    """The stays of the batch's patients, as far back as a verdict can change.
+
+    A stay that ended over 30 days before the batch's earliest admission cannot be affected. The date
+    filters skip old files, so the work follows how late the batch is and not how long the history.
+    """
+    arrived = history.where(F.col("batch") == batch)
+    since = arrived.agg(F.min(F.unix_date("date_of_admission"))).first()[0] or 0
+    open_then = history.where(F.col("discharge_date") >= F.date_from_unix_date(F.lit(since - READMISSION_DAYS)))
+    since = open_then.agg(F.least(F.min(F.unix_date("date_of_admission")), F.lit(since))).first()[0]
+    recent = history.where(F.col("date_of_admission") >= F.date_from_unix_date(F.lit(since)))
+    mentioned = materialize(arrived.select("name").distinct().withColumn("mentioned", F.lit(True)))
+    return materialize(lookup(recent, {"name": mentioned}, spread_by="source_row").where("mentioned"))
+
+
 def _verdicts(stays: DataFrame, batch: int) -> DataFrame:
     """Judge the stays that are new in this batch or have got a new next stay.
 
-    ``stays`` holds every stay, old or new, of the patients concerned. A new stay that is no alert
-    needs no verdict; an old one always does, as it may have been an alert until now.
+    A new stay that is no alert needs no verdict; an old one always does, as it may have been an alert
+    until now.
     """
     followed = with_next_row(stays, ["name"], ["date_of_admission", "source_row", "batch"], "next", "source_row")
     gap = F.datediff("next.date_of_admission", "discharge_date")
@@ -92,10 +108,7 @@ def maintain_alerts(raw: DataFrame, folder: str) -> DataFrame:
 
     def revise(arrived: DataFrame, batch: int) -> None:
         history.append(arrived.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        stays = history.read()
-        mentioned = stays.where(F.col("batch") == batch).selectExpr("name", "true AS mentioned").distinct()
-        concerned = lookup(stays, {"name": materialize(mentioned)}, spread_by="source_row").where("mentioned")
-        alerts.upsert(_verdicts(materialize(concerned), batch), batch)
+        alerts.upsert(_verdicts(_stays_concerned(history.read(), batch), batch), batch)
 
     stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
     catch_up(stays.where(filled("name", "date_of_admission")), revise, folder, "readmission_alerts")
