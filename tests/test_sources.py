@@ -100,6 +100,10 @@ def test_imported_rows_keep_file_order_when_a_file_is_read_in_blocks(spark, tmp_
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [int(row.indicator_result) for row in imported.orderBy("source_row").collect()] == list(range(320))
 
+    extended = deliveries.import_files(spark, "wait_times", str(tmp_path / "csv" / "b.csv"), str(tmp_path))
+    results = [int(row.indicator_result) for row in extended.orderBy("source_row").collect()]
+    assert results == [*range(320), *range(300, 320)]
+
 
 def test_refused_files_and_malformed_lines_are_reported(spark, odd_data, caplog):
     caplog.set_level("INFO", "wardlens")

@@ -5,12 +5,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from tests import made_up
 from tests.comparing import twin_frame
 from wardlens.errors import LeakageError
 from wardlens.operators.learners import TrainingSet, TreeSettings
-from wardlens.operators.shapley import shapley_values
+from wardlens.operators.shapley import with_shapley_values
 from wardlens.plans.er_wait import features, study
 from wardlens.plans.er_wait.features import KEY, TARGET
 from wardlens.plans.model_overview import combined_feature_importance
@@ -84,12 +86,22 @@ def test_residuals_per_half_hour(results):
     np.testing.assert_allclose(summary.bias_min, errors.mean())
 
 
+def test_merging_alike_rows_does_not_change_the_boosted_model(spark):
+    rows = spark.range(3000).selectExpr("id", "pmod(hash(id, 1), 5) AS a", "pmod(hash(id, 2), 7) AS b")
+    rows = rows.selectExpr("*", "a * b + pmod(hash(id, 3), 20) AS y")
+    settings = TreeSettings(trees=4)
+    merged = TrainingSet(rows, ["a", "b"], "y", "id").fit_boosted_regressor(settings).predict(rows, "merged")
+    one_by_one = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(merged)
+    both = GBTRegressor(labelCol="y", **settings.boosting(3000)).fit(one_by_one).transform(one_by_one)
+    assert both.where("abs(prediction - merged) > 1e-9").count() == 0
+
+
 def test_shapley_values_equal_the_average_over_all_feature_orders(spark):
     names = ["a", "b", "c", "unused"]
     drawn = spark.range(400).selectExpr("id", *(f"pmod(hash(id, '{name}'), 6) AS {name}" for name in "abc"))
     rows = drawn.selectExpr("*", "1 AS unused", "a * b + IF(c > 2, a * a, 0) AS y")
     model = TrainingSet(rows, names, "y", "id").fit_boosted_regressor(TreeSettings(trees=3))
-    training = rows.select(*names).toPandas().to_numpy()
+    training = model.bins.assign(rows).orderBy("id").select(*model.bins.columns.values()).toPandas().to_numpy()
 
     def plain(node, reaching):
         """A fitted node as a number, or as its test, its left share of the training rows and its children."""
@@ -112,13 +124,12 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(spark):
     def worth(point, known):
         return np.dot(model.fitted.treeWeights, [expectation(root, point, known) for root in roots])
 
-    baseline, values = shapley_values(spark, model)
-    for row in model.predict(rows.where("id < 20"), "predicted").withColumn("shares", values).collect():
-        point, expected = [row[name] for name in names], np.zeros(len(names))
+    for row in with_shapley_values(model.predict(rows.where("id < 20"), "predicted"), model).collect():
+        point, expected = training[row.id], np.zeros(len(names))
         for order in itertools.permutations(range(len(names))):
             expected[list(order)] += np.diff([worth(point, order[:size]) for size in range(len(names) + 1)])
-        np.testing.assert_allclose(row.shares, expected / math.factorial(len(names)), atol=1e-9)
-        assert baseline + sum(row.shares) == pytest.approx(row.predicted)
+        np.testing.assert_allclose(row.shapley, expected / math.factorial(len(names)), atol=1e-9)
+        assert row.baseline + sum(row.shapley) == pytest.approx(row.predicted)
 
 
 def test_the_dashboard_table_holds_both_rankings_with_urgency_first(spark, odd_data, tmp_path):

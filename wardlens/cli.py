@@ -37,7 +37,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _import(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Create a raw table from delivered CSV files."""
+    """Add delivered CSV files to a raw table."""
     return import_files(spark, given.feed, given.files, given.data)
 
 

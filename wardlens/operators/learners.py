@@ -3,45 +3,59 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import PredictionModel, Predictor
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.sampling import SEED
+from wardlens.operators.sampling import SEED, uniform
 from wardlens.sources.scratch import materialize, output_folder
 
+MOST_BINS = 32
+ROWS_TO_PLACE_BINS = 20_000
+BOOTSTRAP_LOTS = 64
 ROWS_WORTH_A_TASK = 30_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 # A forest grows fastest when the split statistics of one pass fit the processor's cache.
-FOREST_STATISTICS_MB = 2
-
-ClassWeights = tuple[float, float]
-_UNWEIGHTED = (1.0, 1.0)
+FOREST_PASS_MB = 2
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the tree ensembles."""
+    """The size of the tree ensembles.
+
+    MLlib does not shrink the values of small leaves, so boosting would learn single rows by heart. A leaf
+    must therefore weigh as much as ``leaf_rows`` average rows or, on little data, ``leaf_share`` of it.
+    """
 
     trees: int = 200
     boosting_depth: int = 4
     learning_rate: float = 0.1
+    leaf_rows: int = 200
+    leaf_share: float = 0.02
     forest_depth: int = 6
     seed: int = SEED
 
-    def boosting(self) -> dict[str, float]:
+    def boosting(self, training_rows: int) -> dict[str, float]:
         """The settings as MLlib's boosting parameters."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.boosting_depth,
             "stepSize": self.learning_rate,
+            "minWeightFractionPerNode": min(self.leaf_rows / training_rows, self.leaf_share),
             "seed": self.seed,
         }
 
@@ -80,21 +94,51 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
+@dataclass(frozen=True)
+class Bins:
+    """Each feature's range in at most ``MOST_BINS`` bins. Trees only ever split between bins."""
+
+    bucketizer: Bucketizer
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], key: str, size: int) -> Bins:
+        """Place the edges at quantiles of a repeatable sample of bounded size, or between its few values."""
+        lucky = rows.where(uniform(key, "bins") < ROWS_TO_PLACE_BINS / size).orderBy(key).limit(2 * ROWS_TO_PLACE_BINS)
+        sample = lucky.select(*(F.col(name).cast("double") for name in features)).toArrow()
+        splits = []
+        for values in map(np.asarray, sample.columns):
+            starts = np.unique(values)
+            if len(starts) > MOST_BINS:
+                starts = np.unique(np.quantile(values, np.arange(MOST_BINS) / MOST_BINS, method="lower"))
+            splits.append([-math.inf, *(starts[1:] if len(starts) > 1 else starts).tolist(), math.inf])
+        outputs = [f"_bin_{name}" for name in features]
+        return cls(Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outputs))
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """For each feature, the column in which :meth:`assign` puts its bin."""
+        return dict(zip(self.bucketizer.getInputCols(), self.bucketizer.getOutputCols()))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin number."""
+        return self.bucketizer.transform(rows)
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble and the columns that it reads."""
+    """A tree ensemble fitted on binned features."""
 
     fitted: PredictionModel
-    features: Sequence[str]
+    bins: Bins
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's chance of label 1, or a regressor's prediction."""
-        scored = self.fitted.transform(rows.withColumn("features", _vector(self.features)))
+        binned = self.bins.assign(rows).withColumn("features", _vector(self.bins.columns.values()))
         result = vector_to_array("probability")[1] if self.fitted.hasParam("probabilityCol") else F.col("prediction")
-        return scored.select(*rows.columns, result.alias(name))
+        return self.fitted.transform(binned).select(*rows.columns, result.alias(name))
 
 
-def _vector(values: Sequence[str]) -> Column:
+def _vector(values: Iterable[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
 
 
@@ -117,59 +161,63 @@ class TrainingSet:
         estimator = LogisticRegression(
             weightCol="weight", regParam=1 / self.size, standardization=False, maxIter=1000, tol=1e-7
         )
-        return self._fit_linear(estimator, self._balanced_weights())
+        return self._fit_linear(estimator, self._balancing_weight())
 
     def fit_least_squares(self) -> LinearModel:
         """Ordinary least squares, from normal equations gathered in one pass."""
-        return self._fit_linear(LinearRegression(solver="normal", maxIter=1000, tol=1e-14))
+        return self._fit_linear(LinearRegression(solver="normal", maxIter=1000, tol=1e-14), F.lit(1.0))
 
     def fit_boosted_classifier(self, settings: TreeSettings, weighted: bool = True) -> TreeModel:
         """Boosted trees with log loss. If ``weighted``, all positives together weigh as much as the negatives."""
-        weights = (1.0, (self.size - self.positives) / self.positives) if weighted else _UNWEIGHTED
-        return self._fit_trees(GBTClassifier(weightCol="weight", **settings.boosting()), weights)
+        weight = self._class_weight(1.0, (self.size - self.positives) / self.positives if weighted else 1.0)
+        return self._fit_trees(GBTClassifier(**settings.boosting(self.size)), weight, F.col(self.label))
+
+    def fit_boosted_regressor(self, settings: TreeSettings) -> TreeModel:
+        """Boosted trees with squared error."""
+        return self._fit_trees(GBTRegressor(**settings.boosting(self.size)), F.lit(1.0))
 
     def fit_forest(self, settings: TreeSettings) -> TreeModel:
-        """A class-balanced random forest."""
+        """A class-balanced random forest. Rows that are alike enter its bootstrap in many separate lots."""
         estimator = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=settings.trees,
-            maxDepth=settings.forest_depth,
-            seed=settings.seed,
-            maxMemoryInMB=FOREST_STATISTICS_MB,
+            numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed, maxMemoryInMB=FOREST_PASS_MB
         )
-        fitted = self._fit_trees(estimator, self._balanced_weights()).fitted
+        lot = F.floor(uniform(self.key, "lot", settings.seed) * BOOTSTRAP_LOTS)
+        model = self._fit_trees(estimator, self._balancing_weight(), F.col(self.label), lot)
         # A fresh forest carries a training summary that holds the session, which cannot always be sent to
         # executors. A forest that is loaded back has none.
         folder = output_folder(self.rows.sparkSession, None)
-        fitted.save(folder)
-        return TreeModel(type(fitted).load(folder), self.features)
-
-    def fit_boosted_regressor(self, settings: TreeSettings) -> TreeModel:
-        """Boosted trees with squared error."""
-        return self._fit_trees(GBTRegressor(**settings.boosting()))
+        model.fitted.save(folder)
+        return replace(model, fitted=RandomForestClassificationModel.load(folder))
 
-    def _balanced_weights(self) -> ClassWeights:
-        return self.size / (2 * (self.size - self.positives)), self.size / (2 * self.positives)
+    def _class_weight(self, of_negatives: float, of_positives: float) -> Column:
+        return F.when(F.col("label") == 1, of_positives).otherwise(of_negatives)
 
-    def _instances(self, rows: DataFrame, values: Sequence[str], weights: ClassWeights) -> DataFrame:
-        return rows.select(
-            _vector(values).alias("features"),
-            F.expr(f"double(`{self.label}`) AS label"),
-            F.expr(f"IF(`{self.label}` = 1, {weights[1]!r}D, {weights[0]!r}D) AS weight"),
-        )
+    def _balancing_weight(self) -> Column:
+        return self._class_weight(self.size / (2 * (self.size - self.positives)), self.size / (2 * self.positives))
 
-    def _fit_linear(self, estimator: Predictor, weights: ClassWeights = _UNWEIGHTED) -> LinearModel:
-        values = [term.contribution() for term in self._standardised]
-        fitted = estimator.fit(self._instances(self.rows, values, weights))
+    def _fit_linear(self, estimator: Predictor, weight: Column) -> LinearModel:
+        values = _vector(term.contribution() for term in self._standardised)
+        instances = self.rows.select(values.alias("features"), F.col(self.label).cast("double").alias("label"))
+        fitted = estimator.fit(instances.withColumn("weight", weight))
         pairs = zip(self._standardised, fitted.coefficients.toArray().tolist())
         return LinearModel(fitted.intercept, tuple(replace(term, coefficient=size) for term, size in pairs))
 
-    def _fit_trees(self, estimator: Predictor, weights: ClassWeights = _UNWEIGHTED) -> TreeModel:
-        """Trees sample rows by position, so the layout is fixed by key to make fits repeatable.
+    def _fit_trees(self, estimator: Predictor, weight: Column, *kept_apart_by: Column) -> TreeModel:
+        """Fit on one weighted row per combination of bins, which gives the same splits as the rows themselves.
 
-        They also pass over the rows hundreds of times, so small sets get few tasks.
+        Trees pass over their input hundreds of times, and the number of combinations stops growing long
+        before the data does. MLlib samples by position, so the layout is fixed to make fits repeatable.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(self.size / ROWS_WORTH_A_TASK), cores), math.ceil(self.size / MOST_ROWS_PER_TASK))
-        laid_out = self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return TreeModel(estimator.fit(materialize(self._instances(laid_out, self.features, weights))), self.features)
+        bins = Bins.fit(self.rows, self.features, self.key, self.size)
+        apart = (column.alias(f"apart_{at}") for at, column in enumerate(kept_apart_by))
+        alike = bins.assign(self.rows).groupBy(*bins.columns.values(), *apart)
+        merged = materialize(alike.agg(F.avg(self.label).alias("label"), F.count("*").alias("rows")))
+
+        size, cores = merged.count(), self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(math.ceil(size / ROWS_WORTH_A_TASK), cores), math.ceil(size / MOST_ROWS_PER_TASK))
+        instances = (
+            merged.repartition(tasks, *merged.columns)
+            .sortWithinPartitions(*merged.columns)
+            .select(_vector(bins.columns.values()).alias("features"), "label", (weight * F.col("rows")).alias("weight"))
+        )
+        return TreeModel(estimator.setWeightCol("weight").setMaxBins(MOST_BINS).fit(materialize(instances)), bins)

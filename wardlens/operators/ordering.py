@@ -28,6 +28,7 @@ SAMPLED_ROWS_PER_SLICE = 20
 MOST_LITERAL_ITEMS = 256
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_LOWEST_KEY = "{}"  # all fields null
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,7 +37,7 @@ _LOSSLESS_JSON = {
 
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of a sort order. Slice ``i + 1`` begins with the key ``cuts[i]``."""
+    """Consecutive ranges of a sort order, numbered from 1. ``cuts`` holds the key at which each begins."""
 
     keys: tuple[str, ...]
     cuts: Column
@@ -58,14 +59,14 @@ class Slices:
             .agg(F.expr(f"min_by(struct({', '.join(keys)}), {luck}) AS key"))
         )
         sample = drawn.orderBy("key").limit(size).select(F.to_json("key", _LOSSLESS_JSON)).collect()
-        cuts = [key for (key,) in sample[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]]
+        cuts = [_LOWEST_KEY, *(key for (key,) in sample[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE])]
         key_type = drawn.schema["key"].dataType
-        return cls(tuple(keys), _sorted_constants(rows.sparkSession, cuts, key_type), len(cuts) + 1)
+        return cls(tuple(keys), _sorted_constants(rows.sparkSession, cuts, key_type), len(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, found by binary search among the cuts."""
         steps, found = {"_key": F.struct(*self.keys)}, "0"
-        for bit in reversed(range(max(self.count - 1, 1).bit_length())):
+        for bit in reversed(range(self.count.bit_length())):
             reaches_cut = F.get(self.cuts, F.expr(f"{found} + {2**bit - 1}")) <= F.expr("_key")
             step = F.call_function("if", reaches_cut, F.expr(f"{found} + {2**bit}"), F.expr(found))
             found = f"_down_to_bit_{bit}" if bit else SLICE
@@ -92,10 +93,10 @@ def number_rows(
     slices = Slices.of(rows if guide is None else guide, order)
     sliced = slices.assign(rows)
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
-    before = accumulate((sizes.get(at, 0) for at in range(slices.count - 1)), initial=first - 1)
+    before = accumulate((sizes.get(at, 0) for at in range(1, slices.count)), initial=first - 1)
     offsets = _sorted_constants(rows.sparkSession, list(map(str, before)), LongType())
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.select((F.get(offsets, SLICE) + in_slice).alias(name), "*").drop(SLICE)
+    return sliced.select((F.try_element_at(offsets, SLICE) + in_slice).alias(name), "*").drop(SLICE)
 
 
 def running_totals(

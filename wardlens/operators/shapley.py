@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.learners import TreeModel
@@ -46,8 +46,8 @@ def _leaves(spark: SparkSession, model: TreeModel) -> Iterator[tuple[float, dict
             feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
             above, up_to, share = path.get(feature, _Range())
             left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
-            lower = _Range(above, min(up_to, threshold), share * left.rawCount / node.rawCount)
-            upper = _Range(max(above, threshold), up_to, share * right.rawCount / node.rawCount)
+            lower = _Range(above, min(up_to, threshold), share * left.impurityStats[0] / node.impurityStats[0])
+            upper = _Range(max(above, threshold), up_to, share * right.impurityStats[0] / node.impurityStats[0])
             pending += [(left, path | {feature: lower}), (right, path | {feature: upper})]
 
 
@@ -69,17 +69,18 @@ def _credits(value: float, path: dict[int, _Range]) -> np.ndarray:
     return np.ascontiguousarray((value * reaches @ weights).T)
 
 
-def shapley_values(spark: SparkSession, model: TreeModel) -> tuple[float, Column]:
-    """The average training prediction, and a struct with each feature's share of a row's difference from it."""
+def with_shapley_values(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``baseline``, the average training prediction, and a struct ``shapley`` that shares out the rest."""
+    spark = rows.sparkSession
     leaves = list(_leaves(spark, model))
     baseline = sum(value * math.prod(tested.share for tested in path.values()) for value, path in leaves)
     tables = spark.sparkContext.broadcast(
         [([(at, *tested[:2]) for at, tested in path.items()], _credits(value, path)) for value, path in leaves if path]
     )
-    features = list(model.features)
+    features = list(model.bins.columns)
 
-    def explain(rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.ascontiguousarray(rows.to_numpy(dtype=float).T)
+    def explain(batch: pd.DataFrame) -> pd.DataFrame:
+        values = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
         shares = np.zeros_like(values)
         passes = cache(lambda at, above, up_to: ((above < values[at]) & (values[at] <= up_to)).astype(np.uint16))
         for tests, credits in tables.value:
@@ -88,5 +89,6 @@ def shapley_values(spark: SparkSession, model: TreeModel) -> tuple[float, Column
                 shares[at] += credit[pattern]
         return pd.DataFrame(shares.T, columns=features)
 
-    inputs = F.struct(*(F.col(name).cast("double").alias(name) for name in features))
-    return baseline, F.pandas_udf(explain, ", ".join(f"`{name}` double" for name in features))(inputs)
+    shares = F.pandas_udf(explain, ", ".join(f"`{name}` double" for name in features))
+    added = F.lit(baseline).alias("baseline"), shares(F.struct(*model.bins.columns.values())).alias("shapley")
+    return model.bins.assign(rows).select(*rows.columns, *added)

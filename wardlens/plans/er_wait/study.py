@@ -12,7 +12,7 @@ from wardlens.operators.learners import STANDARD_TREES, TrainingSet, TreeSetting
 from wardlens.operators.metrics import regression_errors
 from wardlens.operators.sampling import holdout
 from wardlens.operators.shaping import record, summary_rows
-from wardlens.operators.shapley import shapley_values
+from wardlens.operators.shapley import with_shapley_values
 from wardlens.plans.er_wait.features import FEATURES, KEY, TARGET, er_wait_features
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
@@ -74,11 +74,9 @@ class WaitStudy:
     def attributions(self) -> DataFrame:
         """All rows with ``baseline`` and a struct ``shapley``, which add up to the boosted model's prediction."""
         if self.training.size == 0:
-            baseline, values = None, F.struct(*(F.lit(None).cast("double").alias(name) for name in FEATURES))
-        else:
-            model = self.training.fit_boosted_regressor(self.settings)
-            baseline, values = shapley_values(self.rows.sparkSession, model)
-        return self.rows.withColumns({"baseline": F.lit(baseline).cast("double"), "shapley": values})
+            unknown = F.lit(None).cast("double")
+            return self.rows.withColumns({"baseline": unknown, "shapley": record(**dict.fromkeys(FEATURES, unknown))})
+        return with_shapley_values(self.rows, self.training.fit_boosted_regressor(self.settings))
 
 
 def _study(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> WaitStudy:

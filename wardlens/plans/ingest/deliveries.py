@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import union_labelled
 from wardlens.session import run_together
-from wardlens.sources import feeds
+from wardlens.sources import feeds, folders
 from wardlens.sources.feeds import Feed
 from wardlens.sources.raw import LANDING_LINES
 from wardlens.sources.scratch import materialize
@@ -97,16 +97,17 @@ def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_files(spark: SparkSession, feed_name: str, files: str, data_dir: str) -> DataFrame:
-    """Create a feed's raw table in ``data_dir`` from CSV files. The table must not exist yet.
+    """Add a delivery of CSV files to a feed's raw table in ``data_dir``; return the whole table.
 
-    ``source_row`` follows the order of the file names and of the lines within them.
+    ``source_row`` continues after earlier deliveries, in the order of the file names and their lines.
     """
     feed = feeds.FEEDS[feed_name]
-    numbered = number_rows(materialize(feeds.file_lines(spark, files)), ["file_name", "block", "line"], "line_id")
-    records = read_feed(materialize(numbered.drop("block", "line")), feed).withColumnRenamed("line_id", "source_row")
-    columns = (
-        column if column in records.columns else F.lit(None).cast(kind).alias(column)
-        for column, kind in feed.table.columns.items()
-    )
-    records.select(*columns).write.parquet(feed.table.location(data_dir))
-    return feed.table.read(spark, data_dir)
+    table, last_row = feed.table, 0
+    if folders.exists(spark, table.location(data_dir)):
+        last_row = table.read(spark, data_dir).agg(F.max("source_row")).first()[0] or 0
+    lines = materialize(feeds.file_lines(spark, files))
+    numbered = number_rows(lines, ["file_name", "block", "line"], "line_id", first=last_row + 1).drop("block", "line")
+    records = read_feed(materialize(numbered), feed).withColumnRenamed("line_id", "source_row")
+    unfilled = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in records.columns}
+    records.withColumns(unfilled).select(*table.columns).write.mode("append").parquet(table.location(data_dir))
+    return table.read(spark, data_dir)
