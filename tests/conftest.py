@@ -53,11 +53,11 @@ def empty_data(tmp_path_factory) -> str:
 def treated_as_large(spark):
     """Make small data take the routes of huge data: many slices and cells, no broadcasts, joined codes."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 3)
+        patch.setattr(ordering, "MIN_ROWS_PER_SLICE", 3)
         patch.setattr(ordering, "SAMPLED_ROWS_PER_SLICE", 2)
-        patch.setattr(ordering, "MOST_LITERAL_ITEMS", 50)
-        patch.setattr(neighbours, "FEWEST_ROWS_PER_CELL", 2)
-        patch.setattr(CategoryCodes, "MOST_INLINED", 0)
+        patch.setattr(ordering, "MAX_LITERAL_ITEMS", 50)
+        patch.setattr(neighbours, "MIN_ROWS_PER_CELL", 2)
+        patch.setattr(CategoryCodes, "MAX_INLINED", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

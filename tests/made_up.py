@@ -160,84 +160,84 @@ _ODD_FIGURES = {
 }
 
 
-def _spoiled(rows: list[dict], oddities: dict[str, list], luck: random.Random) -> list[dict]:
+def _spoiled(rows: list[dict], oddities: dict[str, list], rng: random.Random) -> list[dict]:
     """Put each odd value into three random rows, and shuffle the rows."""
     for column, values in oddities.items():
         for value in values * 3:
-            luck.choice(rows)[column] = value
-    return luck.sample(rows, len(rows))
+            rng.choice(rows)[column] = value
+    return rng.sample(rows, len(rows))
 
 
 def odd_admissions(count: int = 1500) -> list[dict]:
     """Admissions of which a third have one name and a third one hospital, with repeats and odd values."""
-    luck, rows = random.Random(1), []
+    rng, rows = random.Random(1), []
     for at in range(count):
-        admitted = date(2022, 11, 1) + timedelta(days=luck.randrange(500))
-        discharged = admitted + timedelta(days=luck.randrange(-1, 12))
+        admitted = date(2022, 11, 1) + timedelta(days=rng.randrange(500))
+        discharged = admitted + timedelta(days=rng.randrange(-1, 12))
         fresh = admission(
             0,
-            name=luck.choice(["Unknown Patient", *[f"Pat {luck.choice('ABCDEFGHIJ')} No {luck.randrange(30)}"] * 2]),
-            age=luck.randrange(30, 90),
-            gender=luck.choice(domain.GENDERS),
-            medical_condition=luck.choice(domain.CONDITIONS),
+            name=rng.choice(["Unknown Patient", *[f"Pat {rng.choice('ABCDEFGHIJ')} No {rng.randrange(30)}"] * 2]),
+            age=rng.randrange(30, 90),
+            gender=rng.choice(domain.GENDERS),
+            medical_condition=rng.choice(domain.CONDITIONS),
             date_of_admission=str(admitted),
             discharge_date=str(discharged),
-            hospital=luck.choice(["North Clinic", *[f"Clinic {luck.randrange(40)}"] * 2]),
-            billing_amount=luck.lognormvariate(8, 1),
-            admission_type=luck.choice(domain.ADMISSION_TYPES),
-            medication=luck.choice(["Calmexin", "Dolorin"]),
-            test_results=luck.choice(domain.TEST_RESULTS),
+            hospital=rng.choice(["North Clinic", *[f"Clinic {rng.randrange(40)}"] * 2]),
+            billing_amount=rng.lognormvariate(8, 1),
+            admission_type=rng.choice(domain.ADMISSION_TYPES),
+            medication=rng.choice(["Calmexin", "Dolorin"]),
+            test_results=rng.choice(domain.TEST_RESULTS),
         )
-        received = datetime(2023, 12, 25) + timedelta(hours=luck.randrange(336))
-        repeat = rows and luck.random() < 0.05
-        rows.append((luck.choice(rows) if repeat else fresh) | {"source_row": 3 * at + 1, "received_at": received})
+        received = datetime(2023, 12, 25) + timedelta(hours=rng.randrange(336))
+        repeat = rows and rng.random() < 0.05
+        rows.append((rng.choice(rows) if repeat else fresh) | {"source_row": 3 * at + 1, "received_at": received})
     never_plausible = admission(2**40, name="Never Plausible", age=None)
-    return [*_spoiled(rows, _ODD_ADMISSIONS, luck), never_plausible]
+    return [*_spoiled(rows, _ODD_ADMISSIONS, rng), never_plausible]
 
 
 def odd_visits(count: int = 900) -> list[dict]:
     """Visit reports of which a third have one visit id, with corrections and odd values."""
-    luck, rows = random.Random(2), []
+    rng, rows = random.Random(2), []
     for at in range(count):
-        arrived = datetime(2023, 2, 20) + timedelta(minutes=luck.randrange(30_000))
-        urgency = luck.randrange(4)
+        arrived = datetime(2023, 2, 20) + timedelta(minutes=rng.randrange(30_000))
+        urgency = rng.randrange(4)
         rows.append(
             visit(
                 2 * at + 5,
-                visit_id=luck.choice(["V0", *[f"V{luck.randrange(2000)}"] * 2]),
-                hospital_name=f"Clinic {luck.randrange(30, 50)}",
-                region=luck.choice(domain.VISIT_REGIONS),
+                visit_id=rng.choice(["V0", *[f"V{rng.randrange(2000)}"] * 2]),
+                hospital_name=f"Clinic {rng.randrange(30, 50)}",
+                region=rng.choice(domain.VISIT_REGIONS),
                 visit_datetime=str(arrived),
                 day_of_week=domain.WEEKDAYS[min(arrived.weekday(), 5)],
-                time_of_day=luck.choice(domain.TIMES_OF_DAY),
+                time_of_day=rng.choice(domain.TIMES_OF_DAY),
                 urgency_level=domain.URGENCY_LEVELS[urgency],
-                facility_beds=luck.randrange(50, 500),
-                time_to_doctor_min=luck.randrange(70),
-                total_wait_time_min=50 * urgency + luck.randrange(30),
-                received_at=datetime(2023, 4, 1 + luck.randrange(3)),
+                facility_beds=rng.randrange(50, 500),
+                time_to_doctor_min=rng.randrange(70),
+                total_wait_time_min=50 * urgency + rng.randrange(30),
+                received_at=datetime(2023, 4, 1 + rng.randrange(3)),
             )
         )
-    return _spoiled(rows, _ODD_VISITS, luck)
+    return _spoiled(rows, _ODD_VISITS, rng)
 
 
 def odd_figures(count: int = 1200) -> list[dict]:
     """Published waits of which a third restate one figure, with gaps, rival levels and odd values."""
-    luck, rows = random.Random(3), []
+    rng, rows = random.Random(3), []
     for at in range(count):
-        province = luck.choice(["Eastmark", "Westmark", "Canada", f"Shire {luck.randrange(20)}"])
+        province = rng.choice(["Eastmark", "Westmark", "Canada", f"Shire {rng.randrange(20)}"])
         series = {
             "province": province,
-            "reporting_level": "National" if province == "Canada" else luck.choice(["Provincial", "Regional"]),
-            "indicator": luck.choice([*domain.JOINT_REPLACEMENTS * 2, "CABG", "Cardiac Repair"]),
-            "metric": luck.choice([*[domain.MEDIAN_METRIC] * 4, "Volume"]),
-            "data_year": str(luck.choice([2008, 2024, *range(2008, 2025)])),
+            "reporting_level": "National" if province == "Canada" else rng.choice(["Provincial", "Regional"]),
+            "indicator": rng.choice([*domain.JOINT_REPLACEMENTS * 2, "CABG", "Cardiac Repair"]),
+            "metric": rng.choice([*[domain.MEDIAN_METRIC] * 4, "Volume"]),
+            "data_year": str(rng.choice([2008, 2024, *range(2008, 2025)])),
         }
         release = {
-            "indicator_result": f"{luck.uniform(40, 240):.1f}",
-            "received_at": datetime(luck.randrange(2019, 2023), 1, 1),
+            "indicator_result": f"{rng.uniform(40, 240):.1f}",
+            "received_at": datetime(rng.randrange(2019, 2023), 1, 1),
         }
-        rows.append(figure(5 * at, **release, **(series if luck.random() > 1 / 3 else {})))
-    return _spoiled(rows, _ODD_FIGURES, luck)
+        rows.append(figure(5 * at, **release, **(series if rng.random() > 1 / 3 else {})))
+    return _spoiled(rows, _ODD_FIGURES, rng)
 
 
 def odd_requests() -> list[dict]:
@@ -249,7 +249,7 @@ def odd_requests() -> list[dict]:
 
 def odd_lines() -> list[dict]:
     """For each feed, files with shuffled, repeated, missing and broken headers, and damaged records."""
-    luck, lines = random.Random(4), []
+    rng, lines = random.Random(4), []
     cells = ["7", "-12", "3.50", " 4", "1234567890", "", '""', '"a,b"', '"say ""hi"""', "n/a", "é"]
     for feed in FEEDS.values():
         titles = list(feed.headers.values())
@@ -257,14 +257,14 @@ def odd_lines() -> list[dict]:
             titles = [f" {title.replace('_', ' ').title()}* " for title in titles]
         headers = {
             "plain.csv": titles,
-            "shuffled.csv": [*(f'"{title}"' for title in luck.sample(titles, len(titles))), "", "Extra", titles[0]],
+            "shuffled.csv": [*(f'"{title}"' for title in rng.sample(titles, len(titles))), "", "Extra", titles[0]],
             "short.csv": titles[2:],
             "shouting.csv": [title.upper() for title in titles],
             "unclosed.csv": ['"' + titles[0], *titles[1:]],
         }
         files = {"null header.csv": [None, None, "1,2"], "one line.csv": [",".join(titles)]}
         for name, header in headers.items():
-            records = [",".join(luck.choices(cells, k=len(header))) for _ in range(12)]
+            records = [",".join(rng.choices(cells, k=len(header))) for _ in range(12)]
             damaged = [None, "", records[0] + ",1", "1,2", '"open' + records[1].replace('"', ""), records[2] + 'x"y']
             blank = "," * (len(header) - 1)
             files[name] = ['"A title'] * feed.title_lines + [",".join(header), *records, *damaged, blank]
@@ -272,4 +272,4 @@ def odd_lines() -> list[dict]:
             lines += [(at, {"feed": feed.name, "file_name": name, "line_text": text}) for at, text in enumerate(texts)]
     interleaved = sorted(lines, key=lambda line: line[0])
     rows = [line | {"line_id": 2 * at} for at, (_, line) in enumerate(interleaved)]
-    return luck.sample(rows, len(rows))
+    return rng.sample(rows, len(rows))

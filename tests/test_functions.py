@@ -77,9 +77,9 @@ def test_figures(spark):
 
 
 def test_money_rounds_the_written_number_half_to_even(spark):
-    luck = random.Random(0)
-    dollars = [luck.randrange(-(10**digits), 10**digits) for digits in range(8) for _ in range(20)]
-    halves = [float(f"{whole}.{luck.randrange(100):02}5") for whole in dollars]
+    rng = random.Random(0)
+    dollars = [rng.randrange(-(10**digits), 10**digits) for digits in range(8) for _ in range(20)]
+    halves = [float(f"{whole}.{rng.randrange(100):02}5") for whole in dollars]
     amounts = [beside for half in halves for beside in (half, math.nextafter(half, 1e9), math.nextafter(half, -1e9))]
     expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for amount in amounts]
     assert evaluate(spark, arithmetic.to_money(F.col("x")), amounts, "double") == expected

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from wardlens.operators.neighbours import Halving, nearest_neighbours
+from wardlens.operators.neighbours import KdPartition, nearest_neighbours
 from wardlens.operators.oversampling import synthetic_minority
 from wardlens.plans.readmission import features as readmission
 from wardlens.plans.readmission.features import FEATURES, KEY
@@ -34,8 +34,8 @@ def search(spark, values, k=5):
 
 
 def test_search_is_exact_when_a_third_of_the_rows_are_identical(spark):
-    luck = np.random.default_rng(0)
-    scattered = np.column_stack([luck.lognormal(2, 1, 3000), luck.integers(0, 20, 3000), luck.integers(0, 2, 3000)])
+    rng = np.random.default_rng(0)
+    scattered = np.column_stack([rng.lognormal(2, 1, 3000), rng.integers(0, 20, 3000), rng.integers(0, 2, 3000)])
     assert_exact(*search(spark, np.vstack([scattered, np.tile([7.0, 10, 1], (1500, 1))])), k=5)
 
 
@@ -46,7 +46,7 @@ def test_search_is_exact_when_cells_have_fewer_rows_than_neighbours_wanted(spark
 
 def test_identical_rows_are_spread_evenly_and_visit_no_other_part():
     points, ties = np.ones((4096, 3)), np.random.default_rng(0).random(4096)
-    parts = Halving(points, ties, 4)
+    parts = KdPartition(points, ties, 4)
     assert set(Counter(parts.part_of(points, ties)).values()) == {256}
     assert len(parts.parts_within(points, np.zeros(4096))[0]) == 0
 

@@ -24,9 +24,9 @@ def largest_share(rows, part):
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """Rows of ``team, id, amount`` and the same in sort order. One team has half of them, and one is null."""
-    luck = random.Random(0)
+    rng = random.Random(0)
     teams = ["big"] * 5 + [None, "", "é", "zz", 'q"\\']
-    rows = [(luck.choice(teams), key, luck.randrange(-5, 50)) for key in luck.sample(range(-(10**15), 10**15), 400)]
+    rows = [(rng.choice(teams), key, rng.randrange(-5, 50)) for key in rng.sample(range(-(10**15), 10**15), 400)]
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1]))
     return spark.createDataFrame(rows, "team string, id bigint, amount int").checkpoint(), in_order
 
@@ -106,9 +106,9 @@ def test_random_sample_is_repeatable_and_even(spark):
     assert sampling.random_sample(spark.range(3), "id", 500).count() == 3
 
 
-@pytest.mark.parametrize("most_inlined", [0, 500])
-def test_codes_follow_code_points_and_leave_strangers_null(spark, monkeypatch, most_inlined):
-    monkeypatch.setattr(CategoryCodes, "MOST_INLINED", most_inlined)
+@pytest.mark.parametrize("max_inlined", [0, 500])
+def test_codes_follow_code_points_and_leave_strangers_null(spark, monkeypatch, max_inlined):
+    monkeypatch.setattr(CategoryCodes, "MAX_INLINED", max_inlined)
     known = ["${x}", "Zed", "a\\b", "it's", "é", chr(0xFF21), chr(0x1F600)]
     rows = spark.createDataFrame(list(enumerate([*known, "new", None])), "id bigint, label string")
     encoded = CategoryCodes.fit(rows.where("label != 'new'"), ["label"]).encode(rows, "id")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wardlens.catalog import JOBS
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.plans.ingest.admissions import admissions_table, read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.sources.raw import ADMISSIONS
@@ -34,7 +34,7 @@ def test_cleaning_needs_no_shuffle_and_numbering_one(spark, sample_data, plan_of
 
 
 def test_filters_do_not_repeat_costly_cleaning(spark, sample_data, plan_of):
-    named = read_clean_admissions(spark, sample_data).where(filled("name", "discharge_date"))
+    named = read_clean_admissions(spark, sample_data).where(all_present("name", "discharge_date"))
     plan = plan_of(named.select("discharge_date"))
     assert plan.count("regexp_extract(discharge_date") == 1
     assert "initcap" not in plan

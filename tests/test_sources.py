@@ -57,7 +57,7 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
 
 
 def test_upserts_are_applied_once_and_folded_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "FEWEST_CHANGES_TO_FOLD", 2)
+    monkeypatch.setattr(UpsertTable, "MIN_CHANGES_TO_FOLD", 2)
     totals = UpsertTable(Table(spark, tmp_path, "totals"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     for batch in (0, 1, 1, 2, 2, 3):
         totals.upsert(spark.range(0, 2, 1, 1).selectExpr("id", "1L AS n"), batch)

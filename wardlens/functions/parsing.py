@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_PADDING = r"\p{IsWhite_Space}*+"
 
 
-def _padded(text: Column | str, pattern: str) -> Column:
-    """The text without its padding if it then matches the pattern in full, else empty text."""
-    return F.regexp_extract(text, rf"^{_PADDING}({pattern}){_PADDING}\z", 1)
+def _matched(text: Column | str, pattern: str, padding: str = "") -> Column:
+    """The text without its padding if it then matches the pattern in full, else null.
+
+    A failed ``try_cast`` costs an exception inside Spark, so misfits must not reach it as text.
+    """
+    return F.nullif(F.regexp_extract(text, rf"^{padding}({pattern}){padding}\z", 1), F.lit(""))
 
 
-def _bare(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"^{pattern}\z", 0)
+def _padded(text: Column | str, pattern: str) -> Column:
+    return _matched(text, pattern, r"\p{IsWhite_Space}*+")
 
 
 def parse_date(text: Column | str) -> Column:
@@ -46,9 +48,9 @@ def parse_figure(column: str) -> Column:
 
 def parse_int_field(text: Column | str) -> Column:
     """A CSV field of an optional minus and one to nine digits, without padding."""
-    return _bare(text, r"-?\d{1,9}").try_cast("int")
+    return _matched(text, r"-?\d{1,9}").try_cast("int")
 
 
 def parse_double_field(text: Column | str) -> Column:
     """A CSV field of an optional minus, digits and an optional fraction, without padding."""
-    return _bare(text, r"-?\d++(?:\.\d++)?").try_cast("double")
+    return _matched(text, r"-?\d++(?:\.\d++)?").try_cast("double")

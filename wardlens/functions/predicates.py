@@ -16,6 +16,6 @@ def one_of(column: str, labels: Iterable[str]) -> str:
     return f"`{column}` IN ({', '.join(map(quoted, labels))})"
 
 
-def filled(*columns: str) -> str:
+def all_present(*columns: str) -> str:
     """The condition that none of the columns is null. Unlike ``dropna``, the optimiser can take it apart."""
     return " AND ".join(f"`{column}` IS NOT NULL" for column in columns)

@@ -14,6 +14,7 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+# Shortcuts for most texts: those that are tidy already, and those that ``initcap`` alone gets right.
 _TIDY_WORDS = r"^\p{Lu}\p{Ll}*+(?:[ &',.-]++\p{Lu}\p{Ll}*+)*+\z"
 _PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
 

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.lookup import lookup
 from wardlens.operators.ordering import running_totals
 from wardlens.sources.scratch import materialize
@@ -26,7 +26,7 @@ def frequencies(rows: DataFrame, group: str, value: str, **also: Column) -> Data
     """``group, value, rows`` for every distinct value, null included, plus any further aggregates."""
     others = (aggregate.alias(name) for name, aggregate in also.items())
     counted = rows.groupBy(group, F.col(value).alias("value")).agg(F.count("*").alias("rows"), *others)
-    return materialize(counted).where(filled(group))
+    return materialize(counted).where(all_present(group))
 
 
 def describe(counts: DataFrame, group: str, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -63,7 +63,7 @@ def describe(counts: DataFrame, group: str, quantiles: Mapping[str, float] = QUA
 
 def box_plot(counts: DataFrame, group: str) -> DataFrame:
     """Quartiles, whiskers and the number of values more than 1.5 quartile ranges outside the box."""
-    counts = counts.where(filled("value"))
+    counts = counts.where(all_present("value"))
     boxes = materialize(describe(counts, group).select(group, "value_count", *QUARTILES))
     # Quartiles of two-place values have at most four places, so in decimal the fences are exact.
     q1, q3 = (F.col(name).cast("decimal(15,4)") for name in ("q1", "q3"))
@@ -86,7 +86,7 @@ def kernel_density(counts: DataFrame, group: str, points: int = 100) -> DataFram
 
     The grid runs from two bandwidths below the lowest value to two above the highest.
     """
-    counts = counts.where(filled("value"))
+    counts = counts.where(all_present("value"))
     grids = describe(counts, group, {}).where("highest > lowest")
     grids = grids.selectExpr(
         group,

@@ -21,7 +21,7 @@ class CategoryCodes:
     Few categories are written into the encoding expression; any number of them are joined.
     """
 
-    MOST_INLINED = 500
+    MAX_INLINED = 500
 
     def __init__(self, features: Sequence[str], categories: DataFrame):
         """``categories`` has the columns ``feature, category, row_count`` and should be stored."""
@@ -42,8 +42,8 @@ class CategoryCodes:
     @cached_property
     def _inlined(self) -> dict[str, str] | None:
         """Each feature's codes as an SQL map, unless there are too many."""
-        known = self.categories.orderBy("category").limit(self.MOST_INLINED + 1).collect()
-        if len(known) > self.MOST_INLINED:
+        known = self.categories.orderBy("category").limit(self.MAX_INLINED + 1).collect()
+        if len(known) > self.MAX_INLINED:
             return None
         by_feature = {name: [row.category for row in known if row.feature == name] for name in self.features}
         entries = {

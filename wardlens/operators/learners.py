@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -23,11 +22,11 @@ from pyspark.sql import functions as F
 from wardlens.operators.sampling import SEED, uniform
 from wardlens.sources.scratch import materialize, output_folder
 
-MOST_BINS = 32
-ROWS_TO_PLACE_BINS = 20_000
+MAX_BINS = 32
+BIN_SAMPLE_ROWS = 20_000
 BOOTSTRAP_LOTS = 64
-ROWS_WORTH_A_TASK = 30_000
-MOST_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 30_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 # A forest grows fastest when the split statistics of one pass fit the processor's cache.
 FOREST_PASS_MB = 2
@@ -96,21 +95,24 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Bins:
-    """Each feature's range in at most ``MOST_BINS`` bins. Trees only ever split between bins."""
+    """Each feature's range in at most ``MAX_BINS`` bins. Trees only ever split between bins."""
 
     bucketizer: Bucketizer
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], key: str, size: int) -> Bins:
         """Place the edges at quantiles of a repeatable sample of bounded size, or between its few values."""
-        lucky = rows.where(uniform(key, "bins") < ROWS_TO_PLACE_BINS / size).orderBy(key).limit(2 * ROWS_TO_PLACE_BINS)
-        sample = lucky.select(*(F.col(name).cast("double") for name in features)).toArrow()
-        splits = []
-        for values in map(np.asarray, sample.columns):
-            starts = np.unique(values)
-            if len(starts) > MOST_BINS:
-                starts = np.unique(np.quantile(values, np.arange(MOST_BINS) / MOST_BINS, method="lower"))
-            splits.append([-math.inf, *(starts[1:] if len(starts) > 1 else starts).tolist(), math.inf])
+        drawn = rows.where(uniform(key, "bins") < BIN_SAMPLE_ROWS / size)
+        sample = drawn.orderBy(key).limit(2 * BIN_SAMPLE_ROWS)
+        shares = ", ".join(f"{at / MAX_BINS}D" for at in range(MAX_BINS))
+        starts = (
+            f"IF(size(collect_set({value})) <= {MAX_BINS}, collect_set({value}), "
+            f"percentile_approx({value}, array({shares})))"
+            for value in (f"double(`{name}`)" for name in features)
+        )
+        distinct = (sorted(set(values)) for values in sample.selectExpr(*starts).first())
+        # The first bin needs no lower edge, but a constant feature must still have two bins.
+        splits = [[-math.inf, *(edges[1:] or edges), math.inf] for edges in distinct]
         outputs = [f"_bin_{name}" for name in features]
         return cls(Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outputs))
 
@@ -214,10 +216,10 @@ class TrainingSet:
         merged = materialize(alike.agg(F.avg(self.label).alias("label"), F.count("*").alias("rows")))
 
         size, cores = merged.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / ROWS_WORTH_A_TASK), cores), math.ceil(size / MOST_ROWS_PER_TASK))
+        tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
         instances = (
             merged.repartition(tasks, *merged.columns)
             .sortWithinPartitions(*merged.columns)
             .select(_vector(bins.columns.values()).alias("features"), "label", (weight * F.col("rows")).alias("weight"))
         )
-        return TreeModel(estimator.setWeightCol("weight").setMaxBins(MOST_BINS).fit(materialize(instances)), bins)
+        return TreeModel(estimator.setWeightCol("weight").setMaxBins(MAX_BINS).fit(materialize(instances)), bins)

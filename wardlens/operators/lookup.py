@@ -16,7 +16,7 @@ from wardlens.session import run_together, shuffle_partitions
 SALTED_KEYS = 512
 SALTS_PER_PARTITION = 32
 KEY_SAMPLE_FRACTION = 0.02
-FEWEST_SAMPLED_ROWS_TO_SALT = 5
+MIN_SAMPLED_ROWS_TO_SALT = 5
 
 _BYTES_PER_VALUE = 8
 
@@ -48,7 +48,7 @@ def _salts_per_key(rows: DataFrame, key: str) -> Column:
     These, null included, share a fixed number of parts by frequency, which bounds the copies of table rows.
     """
     counts = rows.select(key).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key)).count()
-    top = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS_TO_SALT).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    top = counts.where(F.col("count") >= MIN_SAMPLED_ROWS_TO_SALT).orderBy(F.desc("count")).limit(SALTED_KEYS)
     frequent = dict(top.collect())
     parts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     total = sum(frequent.values())

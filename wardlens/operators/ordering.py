@@ -22,10 +22,10 @@ from wardlens.sources.scratch import materialize
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 16
-MOST_SLICES = 65_536
-FEWEST_ROWS_PER_SLICE = 2_000
+MAX_SLICES = 65_536
+MIN_ROWS_PER_SLICE = 2_000
 SAMPLED_ROWS_PER_SLICE = 20
-MOST_LITERAL_ITEMS = 256
+MAX_LITERAL_ITEMS = 256
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 _LOWEST_KEY = "{}"  # all fields null
@@ -50,13 +50,14 @@ class Slices:
         Rows are drawn by a hash of their keys, or better of a stored ``row_id``: that test moves down to
         the scan, so that derived keys are only computed for the rows drawn.
         """
-        size = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MOST_SLICES) * SAMPLED_ROWS_PER_SLICE
-        luck = f"xxhash64({row_id or ', '.join(keys)})"
-        lucky = -(2**63) + 2**64 * SAMPLED_ROWS_PER_SLICE // FEWEST_ROWS_PER_SLICE
+        size = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
+        hashed = f"xxhash64({row_id or ', '.join(keys)})"
+        highest_hash = -(2**63) + (2**64 - 1) * SAMPLED_ROWS_PER_SLICE // MIN_ROWS_PER_SLICE
+        # A fixed share of the rows competes for ``size`` places, so no count of the rows is needed.
         drawn = (
-            rows.where(f"{luck} <= {min(lucky, 2**63 - 1)}L")
-            .groupBy(F.expr(f"pmod({luck}, {size})"))
-            .agg(F.expr(f"min_by(struct({', '.join(keys)}), {luck}) AS key"))
+            rows.where(f"{hashed} <= {highest_hash}L")
+            .groupBy(F.expr(f"pmod({hashed}, {size})"))
+            .agg(F.expr(f"min_by(struct({', '.join(keys)}), {hashed}) AS key"))
         )
         sample = drawn.orderBy("key").limit(size).select(F.to_json("key", _LOSSLESS_JSON)).collect()
         cuts = [_LOWEST_KEY, *(key for (key,) in sample[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE])]
@@ -64,7 +65,7 @@ class Slices:
         return cls(tuple(keys), _sorted_constants(rows.sparkSession, cuts, key_type), len(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search among the cuts."""
+        """Add each row's slice number, by a binary search among the cuts that settles one bit per column."""
         steps, found = {"_key": F.struct(*self.keys)}, "0"
         for bit in reversed(range(self.count.bit_length())):
             reaches_cut = F.get(self.cuts, F.expr(f"{found} + {2**bit - 1}")) <= F.expr("_key")
@@ -77,7 +78,7 @@ class Slices:
 def _sorted_constants(spark: SparkSession, items: Sequence[str], kind: DataType) -> Column:
     """JSON values as a sorted array. A long one comes from a subquery, which tasks receive once and compactly."""
     array = F.sort_array(F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(kind), _LOSSLESS_JSON))
-    if len(items) <= MOST_LITERAL_ITEMS:
+    if len(items) <= MAX_LITERAL_ITEMS:
         return array
     return materialize(spark.range(0, 1, 1, 1).select(array.alias("items"))).scalar()
 

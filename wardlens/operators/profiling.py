@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import number_within
-from wardlens.operators.shaping import as_rows, listed, record, summary_rows
+from wardlens.operators.shaping import as_rows, label_rows, record, summary_rows, with_columns_once
 from wardlens.sources.scratch import materialize
 
 # 2^15 registers give a standard error of 0.6%.
@@ -53,23 +53,24 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.expr("count(value) AS distinct_values"),
         )
     )
-    columns = listed(rows.sparkSession, rows.columns, "column_name", "at")
-    profile = columns.join(per_column, "at", "left").drop("at").fillna(0)
+    columns = label_rows(rows.sparkSession, rows.columns, "column_name", "at")
+    profile = columns.join(F.broadcast(per_column), "at", "left").drop("at").fillna(0)
     return profile.withColumn("all_null", F.col("distinct_values") == 0)
 
 
 def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """``column_name, non_null_rows, approx_distinct`` for every column. Only fixed-size sketches are shuffled."""
-
-    def estimate(value: Column) -> Column:
-        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-
+    # Sketches evaluate their input without generated code, so the hashes are computed beforehand.
+    hashes = {column: F.when(F.isnotnull(value), F.xxhash64(value)) for column, value in _values(rows).items()}
     estimates = (
-        record(column_name=column, non_null_rows=F.count(value), approx_distinct=estimate(value))
-        for column, value in _values(rows).items()
+        record(
+            column_name=column,
+            non_null_rows=F.count(column),
+            approx_distinct=F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS)),
+        )
+        for column in hashes
     )
-    return summary_rows(rows, estimates)
+    return summary_rows(with_columns_once(rows, **hashes), estimates)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

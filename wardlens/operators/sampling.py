@@ -1,6 +1,6 @@
 """Repeatable random splits and samples.
 
-A row's luck is a hash of its id, so a draw does not depend on how rows are stored, partitioned or
+A row's random draw is a hash of its id, so it does not depend on how rows are stored, partitioned or
 retried. The hash of a 64-bit id is one-to-one, so unique ids never tie.
 """
 
@@ -22,14 +22,14 @@ TEST_SHARE = Fraction(1, 5)
 _BITS_PER_PASS = 12
 
 
-def luck(key: str, purpose: str, seed: int = SEED) -> Column:
+def draw(key: str, purpose: str, seed: int = SEED) -> Column:
     """A pseudo-random 64-bit number per id. Draws for different purposes are independent."""
     return F.xxhash64(F.lit(f"{purpose}-{seed}"), F.col(key).cast("bigint"))
 
 
 def uniform(key: str, purpose: str, seed: int = SEED) -> Column:
     """A pseudo-random number from 0 up to, but not including, 1."""
-    return F.shiftrightunsigned(luck(key, purpose, seed), 11) / float(2**53)
+    return F.shiftrightunsigned(draw(key, purpose, seed), 11) / float(2**53)
 
 
 def _any_of(conditions: Iterable[Column]) -> Column:
@@ -44,9 +44,10 @@ def holdout(
     The rows with the lowest hashes are held out. Their limit is found without a sort or shuffle of the
     rows. Materialize ``rows`` if they are costly. The label must have few values and no nulls.
     """
-    draw, stratum = luck(key, "holdout", seed), F.lit(0) if label is None else F.col(label)
-    limits = _draw_limits(rows.select(stratum.alias("stratum"), draw.alias("draw")), share)
-    return _any_of((stratum == value) & (draw <= limit) for value, limit in limits.items())
+    own_draw = draw(key, "holdout", seed)
+    stratum = F.lit(0) if label is None else F.col(label)
+    limits = _draw_limits(rows.select(stratum.alias("stratum"), own_draw.alias("draw")), share)
+    return _any_of((stratum == value) & (own_draw <= limit) for value, limit in limits.items())
 
 
 def _draw_limits(drawn: DataFrame, share: Fraction) -> dict[object, int]:
@@ -77,7 +78,7 @@ def _draw_limits(drawn: DataFrame, share: Fraction) -> dict[object, int]:
 
 
 def random_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """``size`` rows, each equally likely, numbered by ``draw_number``. Every task keeps only its luckiest."""
-    drawn = rows.select(luck(key, "sample", seed).alias("_luck"), "*").orderBy("_luck").limit(size)
+    """``size`` rows, each equally likely, numbered by ``draw_number``. Every task keeps only its lowest draws."""
+    drawn = rows.select(draw(key, "sample", seed).alias("_draw"), "*").orderBy("_draw").limit(size)
     in_order = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows")).select(F.posexplode("rows"))
-    return in_order.select((F.col("pos") + 1).alias("draw_number"), "col.*").drop("_luck")
+    return in_order.select((F.col("pos") + 1).alias("draw_number"), "col.*").drop("_draw")

@@ -61,7 +61,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], sche
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
-def listed(spark: SparkSession, labels: Sequence[str], name: str, position: str, first: int = 0) -> DataFrame:
+def label_rows(spark: SparkSession, labels: Sequence[str], name: str, position: str, first: int = 0) -> DataFrame:
     """Fixed labels with their positions, to left-join results to so that absent groups still get a row."""
     rows = ({name: label, position: at} for at, label in enumerate(labels, first))
     return literal_rows(spark, rows, f"{name} string, {position} int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.distributions import QUARTILES, box_plot, describe, frequencies, histogram
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import with_overall
@@ -47,7 +47,7 @@ def approx_billing_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     cents = F.expr("CAST(billing_amount * 100 AS bigint)")
     sketched = (
         read_clean_admissions(spark, data_dir)
-        .where(filled("hospital", "billing_amount"))
+        .where(all_present("hospital", "billing_amount"))
         .groupBy("hospital")
         .agg(
             F.count("*").alias("bills"),

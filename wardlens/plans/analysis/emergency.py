@@ -9,7 +9,7 @@ from wardlens import domain
 from wardlens.functions.arithmetic import percent
 from wardlens.operators.distributions import describe, frequencies, kernel_density
 from wardlens.operators.inference import welch_test
-from wardlens.operators.shaping import listed
+from wardlens.operators.shaping import label_rows
 from wardlens.plans.ingest.er_visits import WAIT_COLUMNS, read_clean_er_visits
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -23,7 +23,7 @@ def er_wait_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of each of the four wait measures."""
     waits = read_clean_er_visits(spark, data_dir).unpivot([], list(WAIT_COLUMNS), "column_name", "minutes")
     described = describe(frequencies(waits, "column_name", "minutes"), "column_name")
-    measures = listed(spark, list(WAIT_COLUMNS), "column_name", "position")
+    measures = label_rows(spark, list(WAIT_COLUMNS), "column_name", "position")
     return measures.join(F.broadcast(described), "column_name", "left").selectExpr(
         "column_name",
         "coalesce(value_count, 0) AS value_count",
@@ -43,7 +43,7 @@ def er_wait_by_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("rows").alias("visits"), percent(F.sum("on_time"), F.sum("rows")).alias("pct_benchmark_met")
     )
     return (
-        listed(spark, domain.URGENCY_LEVELS, "urgency_level", "clinical_order", first=1)
+        label_rows(spark, domain.URGENCY_LEVELS, "urgency_level", "clinical_order", first=1)
         .join(F.broadcast(volumes), "urgency_level", "left")
         .join(F.broadcast(describe(counts, "urgency_level", {"median": 0.5})), "urgency_level", "left")
         .selectExpr(

@@ -1,5 +1,7 @@
 WITH admissions AS (
-    SELECT * EXCLUDE (source_row, received_at) REPLACE (IF(isnan(billing_amount), NULL, billing_amount) AS billing_amount)
+    -- NaN is found by its text: Parquet statistics leave it out, so DuckDB may skip a test on the number.
+    SELECT * EXCLUDE (source_row, received_at)
+        REPLACE (IF(CAST(billing_amount AS VARCHAR) LIKE '%nan', NULL, billing_amount) AS billing_amount)
     FROM admissions_raw
 ), counted AS (
     SELECT 'admissions_raw' AS table_name, [count(*), count(COLUMNS('(.*)')), count(DISTINCT COLUMNS('(.*)'))] AS '\1'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, percent
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.inference import yearly_forecast, yearly_slopes
 from wardlens.operators.ordering import number_within
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
@@ -41,7 +41,7 @@ def is_province() -> Column:
 
 def _medians(wait_times: DataFrame, level: str, among: Column) -> DataFrame:
     reported = wait_times.where(is_median() & (F.col("reporting_level") == level) & among)
-    return reported.where(filled("indicator", "indicator_result")).selectExpr(
+    return reported.where(all_present("indicator", "indicator_result")).selectExpr(
         "source_row", "indicator", "province", "data_year", "indicator_result AS p50_wait_days"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import LeakageError
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.inference import correlations
 from wardlens.operators.metrics import regression_errors
@@ -37,7 +37,7 @@ def refuse_leaks(features: Sequence[str]) -> None:
 def complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean visits that have every feature and the target, their categories still as text."""
     refuse_leaks(FEATURES)
-    return read_clean_er_visits(spark, data_dir).select(KEY, *FEATURES, TARGET).where(filled(*FEATURES, TARGET))
+    return read_clean_er_visits(spark, data_dir).select(KEY, *FEATURES, TARGET).where(all_present(*FEATURES, TARGET))
 
 
 def er_wait_features(spark: SparkSession, data_dir: str) -> DataFrame:

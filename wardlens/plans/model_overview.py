@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.learners import STANDARD_TREES, TreeSettings
 from wardlens.operators.shaping import union_labelled
@@ -21,7 +21,7 @@ from wardlens.sources.tables import Table
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries from category to code of both models."""
-    complete_stays = read_clean_admissions(spark, data_dir).where(filled(*readmission.FEATURES))
+    complete_stays = read_clean_admissions(spark, data_dir).where(all_present(*readmission.FEATURES))
     stays, visits = run_together(
         spark,
         lambda: CategoryCodes.fit(complete_stays, readmission.CATEGORIES).table,

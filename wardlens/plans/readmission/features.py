@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.operators.oversampling import NEIGHBOURS, synthetic_minority
@@ -41,7 +41,7 @@ CATEGORIES = tuple(feature for feature in FEATURES if feature not in NUMBERS)
 
 def labelled_cases(admissions: DataFrame) -> DataFrame:
     """The labelled admissions that have every feature. An incomplete stay still counts as a return."""
-    marked = admissions.withColumn("_complete", F.expr(filled(*FEATURES)))
+    marked = admissions.withColumn("_complete", F.expr(all_present(*FEATURES)))
     return with_readmission_label(marked).where("_complete").drop("_complete")
 
 

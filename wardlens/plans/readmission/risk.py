@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import finite
 from wardlens.functions.clinical import age_group, band
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.importance import mean_absolute_ranking, strongest
 from wardlens.operators.learners import LinearModel, Term, TrainingSet
@@ -96,7 +96,7 @@ class RiskModel:
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """The features that moved each scored request most; a positive contribution raises the risk."""
-        scored = self.score(requests).where(filled("probability"))
+        scored = self.score(requests).where(all_present("probability"))
         ranked = strongest(scored, "request_id", self.contributions(), EXPLAINED_FEATURES)
         return ranked.withColumnRenamed("rank", "driver_rank")
 

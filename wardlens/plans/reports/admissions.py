@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, exact_percent, exact_ratio
-from wardlens.functions.predicates import filled, quoted
+from wardlens.functions.predicates import all_present, quoted
 from wardlens.operators.shaping import record, with_overall
 from wardlens.plans.ingest.admissions import read_clean_admissions
 from wardlens.plans.warehouse.dimensions import patients
@@ -92,10 +92,10 @@ def _totals_per_patient(admissions: DataFrame) -> DataFrame:
     first = F.array_min("firsts")
     age_group = F.get(F.lit(list(domain.AGE_GROUPS)), F.array_position("firsts", first).cast("int") - 1)
     known = patients.where(first.isNotNull())
-    return known.select(age_group.alias("age_group"), F.inline("totals")).where(filled("stays"))
+    return known.select(age_group.alias("age_group"), F.inline("totals")).where(all_present("stays"))
 
 
-def risk_by_age_and_type(totals: DataFrame, fewest_admissions: int = 100) -> DataFrame:
+def risk_by_age_and_type(totals: DataFrame, min_admissions: int = 100) -> DataFrame:
     """Abnormal-test rate per age group and admission type, tiered against the rate over all stays.
 
     Small groups count towards the overall rate but are not shown, as their own rate is mostly noise.
@@ -114,7 +114,7 @@ def risk_by_age_and_type(totals: DataFrame, fewest_admissions: int = 100) -> Dat
     # At most five age groups times three admission types.
     return (
         with_overall(groups, overall_pct_abnormal=overall)
-        .where(F.col("total_patients") >= fewest_admissions)
+        .where(F.col("total_patients") >= min_admissions)
         .select(
             "age_group",
             "admission_type",
@@ -152,7 +152,7 @@ def condition_top_medication(spark: SparkSession, data_dir: str) -> DataFrame:
         read_clean_admissions(spark, data_dir)
         .groupBy("medical_condition", "medication")
         .agg(F.count("*").alias("admissions"), F.count("medication").alias("prescribed"))
-        .where(filled("medical_condition"))
+        .where(all_present("medical_condition"))
     )
     return pairs.groupBy("medical_condition").agg(
         F.min_by("medication", F.struct(-F.col("prescribed"), "medication")).alias("top_medication"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, exact_percent
-from wardlens.operators.shaping import listed
+from wardlens.operators.shaping import label_rows
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.warehouse.facts import accepted_visits
 
@@ -51,7 +51,7 @@ def wait_grid(visits: DataFrame) -> DataFrame:
         .groupBy("day_of_week")
         .agg(*cells, F.count(wait).alias("measured_visits"))
     )
-    week = listed(visits.sparkSession, domain.WEEKDAYS, "day_of_week", "day_order")
+    week = label_rows(visits.sparkSession, domain.WEEKDAYS, "day_of_week", "day_order")
     return week.join(F.broadcast(grid), "day_of_week", "left").fillna(0, "measured_visits")
 
 

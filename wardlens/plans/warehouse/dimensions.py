@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.ordering import number_rows
@@ -52,16 +52,16 @@ def describes_patient() -> Column:
 
 def patients(admissions: DataFrame, attributes: tuple[str, ...] = PATIENT_ATTRIBUTES) -> DataFrame:
     """One row per name, the only patient identity there is, as its first plausible record describes it."""
-    records = admissions.where(filled("name")).where(describes_patient())
+    records = admissions.where(all_present("name")).where(describes_patient())
     described = records.selectExpr("name AS patient_name", "source_row", *attributes)
     return first_per_key(described, ["patient_name"], ["source_row"]).drop("source_row")
 
 
 def hospitals(admissions: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per hospital name with where it was seen. Only visits tell its region and size."""
-    admitting = admissions.where(filled("hospital")).selectExpr("hospital AS hospital_name").distinct()
-    described = visits.where(filled("hospital_name")).select("hospital_name", "source_row", "region", "facility_beds")
-    first_visits = first_per_key(described, ["hospital_name"], ["source_row"])
+    admitting = admissions.where(all_present("hospital")).selectExpr("hospital AS hospital_name").distinct()
+    described = visits.select("hospital_name", "source_row", "region", "facility_beds")
+    first_visits = first_per_key(described.where(all_present("hospital_name")), ["hospital_name"], ["source_row"])
     return admitting.withColumn("admits", F.lit(True)).join(first_visits, "hospital_name", "full").selectExpr(
         "hospital_name",
         "region",
@@ -74,7 +74,7 @@ def conditions(admissions: DataFrame) -> DataFrame:
     """One row per medical condition, with the medication of its first admission."""
     pairs = (
         admissions.selectExpr("medical_condition AS condition_name", "medication AS typical_medication", "source_row")
-        .where(filled("condition_name"))
+        .where(all_present("condition_name"))
         .groupBy("condition_name", "typical_medication")
         .agg(F.min("source_row").alias("source_row"))
     )
@@ -83,13 +83,13 @@ def conditions(admissions: DataFrame) -> DataFrame:
 
 def provinces(wait_times: DataFrame) -> DataFrame:
     """The region members that come from the wait-time data."""
-    names = wait_times.select("province").where(filled("province")).distinct()
+    names = wait_times.select("province").where(all_present("province")).distinct()
     return names.select(F.col("province").alias("region_name"), "province", F.lit(domain.COUNTRY).alias("country"))
 
 
 def regions(visits: DataFrame, wait_times: DataFrame) -> DataFrame:
     """The provinces, and the emergency visits' regions, which belong to no province."""
-    visited = visits.where(filled("region")).selectExpr("region AS region_name").distinct()
+    visited = visits.where(all_present("region")).selectExpr("region AS region_name").distinct()
     return provinces(wait_times).unionByName(
         visited.withColumn("country", F.lit(domain.COUNTRY)), allowMissingColumns=True
     )
@@ -97,7 +97,7 @@ def regions(visits: DataFrame, wait_times: DataFrame) -> DataFrame:
 
 def procedures(wait_times: DataFrame) -> DataFrame:
     """One row per procedure. Its benchmark and category are left for manual entry."""
-    names = wait_times.select("indicator").where(filled("indicator")).distinct()
+    names = wait_times.select("indicator").where(all_present("indicator")).distinct()
     return names.selectExpr(
         "indicator AS procedure_name",
         "CAST(NULL AS int) AS benchmark_days",

@@ -18,7 +18,7 @@ from wardlens.plans.warehouse.schema import StarTable
 from wardlens.session import run_together
 from wardlens.sources import folders
 from wardlens.sources.raw import ADMISSIONS
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import materialize, output_folder
 from wardlens.sources.tables import Table, Versions
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def refresh(spark: SparkSession, clean: CleanTables, out_dir: str) -> DataFrame:
             lambda: facts.store_visits_fact(clean["er_visits"], keyed, edition),
             lambda: facts.store_wait_times_fact(clean["wait_times"], keyed, edition),
         )
-    counts = Warehouse(spark, out_dir).row_counts()
+    counts = materialize(Warehouse(spark, out_dir).row_counts())
     for empty in (table for table in counts.collect() if table.row_count == 0):
         log.warning("%s had no rows to load", empty.table_name)
     return counts

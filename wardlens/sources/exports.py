@@ -15,7 +15,7 @@ FILE_FORMATS = {
 }
 
 ROWS_PER_INSERT = 1_000
-MOST_CONNECTIONS = 16
+MAX_CONNECTIONS = 16
 
 
 def export_files(rows: DataFrame, location: str, file_format: str = "csv") -> None:
@@ -28,7 +28,7 @@ def append_to_database(tables: Mapping[str, DataFrame], url: str, properties: Ma
 
     Inserts are batched and connections limited to spare the database. Empty tables are skipped.
     """
-    options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(MOST_CONNECTIONS), **(properties or {})}
+    options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(MAX_CONNECTIONS), **(properties or {})}
     for name, rows in tables.items():
         if rows.isEmpty():
             log.warning("%s is empty and was not sent to the database", name)

@@ -118,7 +118,7 @@ class UpsertTable:
     the size of the batch and not that of the table.
     """
 
-    FEWEST_CHANGES_TO_FOLD = 8
+    MIN_CHANGES_TO_FOLD = 8
 
     def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]):
         self.table = table
@@ -132,7 +132,7 @@ class UpsertTable:
         """Insert new keys and update stored ones. Offering a batch again changes nothing."""
         self.table.append(rows, batch)
         current = self.table.current_folders()
-        if len(current) > self.FEWEST_CHANGES_TO_FOLD:
+        if len(current) > self.MIN_CHANGES_TO_FOLD:
             base, *changes = (folders.size_in_bytes(self.table.spark, folder) for folder in current)
             if sum(changes) >= base:
                 self.table.replace(self.read())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.domain import READMISSION_DAYS
 from wardlens.functions.clinical import is_readmission
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup
@@ -111,7 +111,7 @@ def maintain_alerts(raw: DataFrame, folder: str) -> DataFrame:
         alerts.upsert(_verdicts(_stays_concerned(history.read(), batch), batch), batch)
 
     stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
-    catch_up(stays.where(filled("name", "date_of_admission")), revise, folder, "readmission_alerts")
+    catch_up(stays.where(all_present("name", "date_of_admission")), revise, folder, "readmission_alerts")
     return alerts.read().where(is_readmission(F.col("days_to_readmission"))).drop("batch")
 
 

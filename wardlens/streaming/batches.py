@@ -12,8 +12,8 @@ from wardlens.sources.raw import RawTable
 from wardlens.sources.tables import Table
 
 BACKLOG_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
-BYTES_WORTH_A_FILE = 2**19
+MAX_FILES_PER_BATCH = 10_000
+MIN_BYTES_PER_FILE = 2**19
 
 
 def read_stream(
@@ -28,10 +28,10 @@ def read_stream(
     if folders.is_file(spark, location):
         replay = Table(spark, folder, f"{table.name}_replay", table.schema)
         if not replay.exists():
-            worthwhile = math.ceil(folders.size_in_bytes(spark, location) / batches / BYTES_WORTH_A_FILE)
+            worthwhile = math.ceil(folders.size_in_bytes(spark, location) / batches / MIN_BYTES_PER_FILE)
             replay.replace(rows.repartition(batches * min(worthwhile, spark.sparkContext.defaultParallelism)))
         rows, (location,) = replay.read(), replay.current_folders()
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MOST_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 

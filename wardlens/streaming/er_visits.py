@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import percent
-from wardlens.functions.predicates import filled
+from wardlens.functions.predicates import all_present
 from wardlens.operators.dedupe import first_per_key
 from wardlens.plans.ingest.er_visits import clean_er_visits
 from wardlens.sources.raw import ER_VISITS
@@ -37,7 +37,7 @@ def _newest_reports(reports: DataFrame) -> DataFrame:
 def upsert_visits(raw: DataFrame, folder: str) -> DataFrame:
     """Keep one row per visit, from its most recently delivered report, with its number of reports."""
     visits = UpsertTable(Table(raw.sparkSession, folder, "er_visits_current"), _newest_reports)
-    reports = clean_er_visits(raw).where(filled("visit_id")).selectExpr("visit_id", *_REPORT, "1L AS reports")
+    reports = clean_er_visits(raw).where(all_present("visit_id")).selectExpr("visit_id", *_REPORT, "1L AS reports")
     catch_up(reports, lambda rows, batch: visits.upsert(_newest_reports(rows), batch), folder, "er_visits_current")
     return visits.read()
 
@@ -52,7 +52,7 @@ def track_daily_waits(raw: DataFrame, folder: str) -> DataFrame:
     days = UpsertTable(Table(raw.sparkSession, folder, "er_daily_waits"), _latest_figures)
     figures = (
         clean_er_visits(raw)
-        .where(filled("region", "urgency_level"))
+        .where(all_present("region", "urgency_level"))
         .groupBy(*_DAY)
         .agg(
             F.count("*").alias("visits"),
