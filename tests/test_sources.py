@@ -62,7 +62,10 @@ def test_upserts_are_applied_once_and_folded_when_they_pile_up(spark, tmp_path,
     for batch in (0, 1, 1, 2, 2, 3):
         totals.upsert(spark.range(0, 2, 1, 1).selectExpr("id", "1L AS n"), batch)
     assert sorted(map(tuple, totals.read().collect())) == [(0, 4), (1, 4)]
-    assert len(totals.table.current_folders()) == 2
+    assert [Path(folder).name for folder in totals.table.current_folders()] == [
+        "00000004-batch2-whole",
+        "00000005-batch3-added",
+    ]
 
 
 def test_outputs_default_to_the_shared_folder(spark):

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.catalog import AREAS, JOBS
@@ -131,7 +132,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.show(given.rows, truncate=False)
         if given.job == "quality_gate" and not result.first().safe_to_load:
             raise QualityGateError("The quality gate failed; the warehouse must not be loaded.")
-    except JobError as stop:
+    except (JobError, AnalysisException) as stop:
         log.error("%s", stop)
         return 1
     return 0

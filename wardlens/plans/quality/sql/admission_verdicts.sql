@@ -1,4 +1,4 @@
--- One row per clean admission and check: whether it is broken, and the value judged.
+-- One row per clean admission and check: whether it is broken, and the value tested.
 -- uses: ingest_admissions
 SELECT source_row, verdicts.* REPLACE (broken AND source_row IS NOT NULL AS broken)
 FROM (

@@ -113,12 +113,9 @@ def _resolve(fact: StarTable, clean: DataFrame, keyed: Dimensions, also: Sequenc
     # The visits carry a hospital_id of their source system, which the warehouse's own replaces.
     own = clean.drop(*(key.column for key in fact.foreign_keys))
     tables = {key.source: key.pairs(keyed[key.dimension.name]) for key in fact.foreign_keys}
-    judged = stage(
-        lookup(own, tables, spread_by="source_row").withColumn(
-            "failed_checks", broken_checks([*entry_checks(fact), *also])
-        )
-    )
-    counts = judged.selectExpr(
+    with_keys = lookup(own, tables, spread_by="source_row")
+    checked = stage(with_keys.withColumn("failed_checks", broken_checks([*entry_checks(fact), *also])))
+    counts = checked.selectExpr(
         "count_if(failed_checks = '') AS valid",
         "count_if(failed_checks != '') AS rejected",
         *(f"count_if(failed_checks = '' AND {key.column} IS NULL) AS {key.column}" for key in fact.foreign_keys),
@@ -127,8 +124,8 @@ def _resolve(fact: StarTable, clean: DataFrame, keyed: Dimensions, also: Sequenc
     if unmatched:
         raise ForeignKeyError(f"{fact.name} has keys without a dimension row: {', '.join(unmatched)}.")
     log.info("%s: %d rows meet the constraints, %d are rejected", fact.name, counts["valid"], counts["rejected"])
-    rejected = judged.where("failed_checks != ''").select(*own.columns, "failed_checks")
-    return _Resolved(fact, judged.where("failed_checks = ''"), counts["valid"], rejected)
+    rejected = checked.where("failed_checks != ''").select(*own.columns, "failed_checks")
+    return _Resolved(fact, checked.where("failed_checks = ''"), counts["valid"], rejected)
 
 
 def store_admissions_fact(admissions: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:

@@ -85,27 +85,28 @@ class Table:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*current)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of all earlier ones, and read them back as proof."""
-        self._write(rows, _WHOLE)
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store the rows in place of all earlier ones, and read them back as proof.
+
+        ``batch`` is the last batch of a stream that the rows include.
+        """
+        self._write(rows, _WHOLE, batch)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. A stream's ``batch`` that is offered again after a restart is added only once."""
-        if batch is None:
-            self._write(rows, _ADDED)
-        elif batch > self._last_batch():
-            self._write(rows, f"batch{batch}-{_ADDED}")
+        if batch is None or batch > self._last_batch():
+            self._write(rows, _ADDED, batch)
         else:
             # A stream saves its state only as a batch is computed, so even a repeat has to be.
             rows.write.format("noop").mode("append").save()
 
     def _last_batch(self) -> int:
-        labels = (re.search(rf"-batch(\d+)-{_ADDED}$", folder) for folder in self._versions.finished())
+        labels = (re.search(r"-batch(\d+)-\w+$", folder) for folder in self._versions.finished())
         return next((int(label[1]) for label in labels if label), -1)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self._versions.new(label) as folder:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        with self._versions.new(kind if batch is None else f"batch{batch}-{kind}") as folder:
             rows.write.parquet(folder)
         self.schema = rows.schema
 
@@ -135,4 +136,4 @@ class UpsertTable:
         if len(current) > self.MIN_CHANGES_TO_FOLD:
             base, *changes = (folders.size_in_bytes(self.table.spark, folder) for folder in current)
             if sum(changes) >= base:
-                self.table.replace(self.read())
+                self.table.replace(self.read(), batch)

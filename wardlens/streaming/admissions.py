@@ -77,7 +77,7 @@ def _stays_concerned(history: DataFrame, batch: int) -> DataFrame:
 
 
 def _verdicts(stays: DataFrame, batch: int) -> DataFrame:
-    """Judge the stays that are new in this batch or have got a new next stay.
+    """Decide on the stays that are new in this batch or have got a new next stay.
 
     A new stay that is no alert needs no verdict; an old one always does, as it may have been an alert
     until now.
@@ -103,11 +103,11 @@ def maintain_alerts(raw: DataFrame, folder: str) -> DataFrame:
     any number of stays. A batch reorders only the stays of the patients that it mentions.
     """
     spark = raw.sparkSession
-    history = Table(spark, folder, "stay_history")
+    history = UpsertTable(Table(spark, folder, "stay_history"), combine=lambda stays: stays)
     alerts = UpsertTable(Table(spark, folder, "readmission_alerts"), _latest_verdicts)
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        history.append(arrived.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        history.upsert(arrived.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         alerts.upsert(_verdicts(_stays_concerned(history.read(), batch), batch), batch)
 
     stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
