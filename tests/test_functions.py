@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import EM_SPACE, NBSP
 from wardlens.functions import arithmetic, clinical, csv_lines, parsing, student_t, text
-from wardlens.functions.predicates import quoted
+from wardlens.functions.sql_text import quoted
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -39,6 +39,11 @@ def test_tidy_text_treats_uncased_letters_as_part_of_a_word(spark):
     check(spark, text.tidy_text("x"), {"パエラABC def": "パエラabc Def", "~": "~", None: None})
 
 
+def test_tidy_text_restores_acronyms(spark):
+    check(spark, text.tidy_text("x", ["CT Scan"]), {" ct SCAN": "CT Scan", "ct scans": "Ct Scans"})
+    check(spark, text.tidy_text("x", keep_upper="AB"), {"ab+ ": "AB+", "type ab": "Type AB", "LAB": "Lab"})
+
+
 def test_white_space_is_what_python_strips_less_the_control_separators():
     expected = {chr(code) for code in range(0x10000) if chr(code).isspace()} - set("\x1c\x1d\x1e\x1f")
     assert set(text.WHITE_SPACE) == expected

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wardlens.catalog import JOBS
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.plans.ingest.admissions import admissions_table, read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.sources.raw import ADMISSIONS

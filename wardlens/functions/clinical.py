@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.predicates import quoted
-from wardlens.functions.text import mapped
+from wardlens.functions.sql_text import map_literal, quoted
 
 
 def band(column: str, lower_limits: Mapping[str, float], otherwise: str | None = None) -> Column:
@@ -33,7 +32,7 @@ def meets_triage_benchmark(
     urgency: str, minutes_to_doctor: str, limits: Mapping[str, int] = domain.MINUTES_TO_DOCTOR
 ) -> Column:
     """Whether the patient saw a doctor in time. An unknown urgency or wait does not count as met."""
-    return F.coalesce(F.col(minutes_to_doctor) <= mapped(urgency, limits), F.lit(False))
+    return F.expr(f"(`{minutes_to_doctor}` <= {map_literal(limits)}[`{urgency}`]) IS TRUE")
 
 
 def is_readmission(days_since_discharge: Column) -> Column:

@@ -1,9 +1,12 @@
-"""Conditions as SQL text, so that rules can be declared before a session exists."""
+"""Literals and conditions as SQL text.
+
+Text can be declared before a session exists, and a long expression reaches the JVM in one call.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(text: str) -> str:
@@ -11,6 +14,12 @@ def quoted(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
+def map_literal(mapping: Mapping[str | int, str | int]) -> str:
+    """The SQL map of a few texts or whole numbers. Indexing it with any other key gives null."""
+    items = (quoted(item) if isinstance(item, str) else str(item) for pair in mapping.items() for item in pair)
+    return f"map({', '.join(items)})"
+
+
 def one_of(column: str, labels: Iterable[str]) -> str:
     """The condition that a column holds one of the labels; null for a null value."""
     return f"`{column}` IN ({', '.join(map(quoted, labels))})"

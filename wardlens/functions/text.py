@@ -2,77 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import one_of, quoted
+from wardlens.functions.sql_text import map_literal, one_of, quoted
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+_NOT_WHITE_SPACE = r"\P{IsWhite_Space}"
+_WORDS_OR_SEPARATORS = r"[\p{L} ]++|[^\p{L} ]++"
+
 # Shortcuts for most texts: those that are tidy already, and those that ``initcap`` alone gets right.
 _TIDY_WORDS = r"^\p{Lu}\p{Ll}*+(?:[ &',.-]++\p{Lu}\p{Ll}*+)*+\z"
 _PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def title_case(text: Column | str) -> Column:
-    """Capitalise every run of letters, so that ``o'neil-SMITH`` gives ``O'Neil-Smith``.
-
-    ``initcap`` only starts a word after a space, so the text is first cut at all other non-letters.
-    """
-    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L} ]++|[^\p{L} ]++"), 0)
-    return F.array_join(F.transform(pieces, F.initcap), "")
+def _trimmed_sql(text: str) -> str:
+    return f"btrim({text}, {quoted(WHITE_SPACE)})"
 
 
-def mapped(key: Column | str, mapping: Mapping[str | int, str | int]) -> Column:
-    """The value that a small fixed mapping gives the key; null if it has none."""
-    items = (quoted(item) if isinstance(item, str) else str(item) for pair in mapping.items() for item in pair)
-    return F.try_element_at(F.expr(f"map({', '.join(items)})"), key)
+def _titled_sql(text: str) -> str:
+    """``initcap`` only starts a word after a space, so the text is first cut at all other non-letters."""
+    pieces = f"regexp_extract_all({_trimmed_sql(text)}, {quoted(_WORDS_OR_SEPARATORS)}, 0)"
+    return f"""
+        CASE
+            WHEN {text} RLIKE {quoted(_TIDY_WORDS)} THEN {text}
+            WHEN {text} RLIKE {quoted(_PLAIN_WORDS)} THEN initcap({text})
+            ELSE array_join(transform({pieces}, piece -> initcap(piece)), '')
+        END"""
 
 
-def _unless_usual(column: str, usual: Sequence[str], repaired: Column) -> Column:
+def _unless_usual(column: str, usual: Sequence[str], repaired: str) -> Column:
     """Null for blank text, the text itself if it is a usual label, and only otherwise the costly repair.
 
     The outer case is the only source of nulls, so the optimiser can answer ``IS NULL`` from it alone.
+    Text that starts with a printable ASCII character is not blank, which spares most rows the pattern.
     """
-    has_text = F.expr(rf"(`{column}` >= '!' AND `{column}` < '~') OR `{column}` RLIKE r'\P{{IsWhite_Space}}'")
-    value = F.call_function("if", F.expr(one_of(column, usual)), column, repaired) if usual else repaired
-    return F.when(has_text, F.coalesce(value, F.lit("")))
+    text = f"`{column}`"
+    has_text = f"({text} >= '!' AND {text} < '~') OR {text} RLIKE {quoted(_NOT_WHITE_SPACE)}"
+    value = f"IF({one_of(column, usual)}, {text}, {repaired})" if usual else repaired
+    return F.expr(f"CASE WHEN {has_text} THEN coalesce({value}, '') END")
 
 
-def tidy_text(
-    column: str, usual: Sequence[str] = (), respell: Callable[[Column], Column] = lambda titled: titled
-) -> Column:
-    """Trim and title-case a column; blank gives null.
+def tidy_text(column: str, usual: Sequence[str] = (), keep_upper: str | None = None) -> Column:
+    """Trim a column and capitalise every run of letters: `` o'neil-SMITH`` gives ``O'Neil-Smith``, blank gives null.
 
-    ``usual`` lists labels that most rows hold and that need no work. ``respell`` amends what
-    title-casing gets wrong in all other values.
+    ``usual`` lists labels that most rows hold. They are left as they are, and text that differs from one
+    only in case or padding becomes that label, so ``ct scan`` can give ``CT Scan``. ``keep_upper`` is an
+    abbreviation to write in capitals wherever a word starts with it.
     """
-    titled = F.coalesce(
-        F.when(F.rlike(column, F.lit(_TIDY_WORDS)), F.col(column)),
-        F.when(F.rlike(column, F.lit(_PLAIN_WORDS)), F.initcap(column)),
-        title_case(trimmed(column)),
-    )
-    return _unless_usual(column, usual, respell(titled))
+    tidied = _titled_sql(f"`{column}`")
+    irregular = {label.title(): label for label in usual if label.title() != label}
+    if keep_upper:
+        tidied = f"replace({tidied}, {quoted(keep_upper.title())}, {quoted(keep_upper)})"
+    if irregular:
+        tidied = f"coalesce({map_literal(irregular)}[{tidied}], {tidied})"
+    return _unless_usual(column, usual, tidied)
 
 
 def canonical_label(column: str, labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> Column:
     """Trim a column and spell it like the label or alias it equals, ignoring case; others stay, blank gives null."""
     spellings = {label: label for label in labels} | dict(aliases or {})
-    text = trimmed(column)
-    known = mapped(F.lower(text), {written.lower(): label for written, label in spellings.items()})
-    return _unless_usual(column, labels, F.coalesce(known, text))
+    known = map_literal({written.lower(): label for written, label in spellings.items()})
+    text = _trimmed_sql(f"`{column}`")
+    return _unless_usual(column, labels, f"coalesce({known}[lower({text})], {text})")
 
 
 def snake_case(header: Column | str) -> Column:
     """Turn a header such as `` Date of Admission*`` into the name ``date_of_admission``."""
-    return F.regexp_replace(F.translate(F.lower(trimmed(header)), " ", "_"), "[^a-z0-9_]", "")
+    words = F.lower(F.btrim(header, F.lit(WHITE_SPACE)))
+    return F.regexp_replace(F.translate(words, " ", "_"), "[^a-z0-9_]", "")

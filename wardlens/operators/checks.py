@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import one_of, quoted
+from wardlens.functions.sql_text import one_of, quoted
 from wardlens.operators.lookup import lookup
 from wardlens.operators.shaping import as_rows, record, summary_rows, union_all
 from wardlens.sources.scratch import materialize

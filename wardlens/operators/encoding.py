@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import quoted
+from wardlens.functions.sql_text import map_literal
 from wardlens.operators.lookup import lookup
 from wardlens.operators.ordering import number_within
 from wardlens.operators.profiling import value_counts
@@ -40,23 +40,20 @@ class CategoryCodes:
         return numbered.selectExpr("feature", "category", "CAST(position - 1 AS int) AS code", "row_count")
 
     @cached_property
-    def _inlined(self) -> dict[str, str] | None:
-        """Each feature's codes as an SQL map, unless there are too many."""
+    def _inlined(self) -> dict[str, Column] | None:
+        """Each feature's code as a lookup in a literal map, unless there are too many."""
         known = self.categories.orderBy("category").limit(self.MAX_INLINED + 1).collect()
         if len(known) > self.MAX_INLINED:
             return None
-        by_feature = {name: [row.category for row in known if row.feature == name] for name in self.features}
-        entries = {
-            name: ", ".join(f"{quoted(category)}, {code}" for code, category in enumerate(categories))
-            for name, categories in by_feature.items()
-        }
-        return {name: f"CAST(map({pairs}) AS map<string, int>)" for name, pairs in entries.items()}
+        codes = {name: {} for name in self.features}
+        for feature, category, _ in known:
+            codes[feature][category] = len(codes[feature])
+        return {name: F.expr(f"CAST({map_literal(codes[name])} AS map<string, int>)[`{name}`]") for name in codes}
 
     def encode(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace each feature's text by its code; null if it is null or unknown. ``key`` identifies a row."""
         if self._inlined is not None:
-            maps = self._inlined.items()
-            return rows.withColumns({name: F.try_element_at(F.expr(codes), name) for name, codes in maps})
+            return rows.withColumns(self._inlined)
 
         table = materialize(self.table)
         tables = {

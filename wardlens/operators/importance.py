@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import quoted
+from wardlens.functions.sql_text import quoted
 
 
 def _by_size(values: Mapping[str, str]) -> Column:

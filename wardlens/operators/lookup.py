@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.text import mapped
+from wardlens.functions.sql_text import map_literal
 from wardlens.session import run_together, shuffle_partitions
 
 SALTED_KEYS = 512
@@ -52,11 +52,11 @@ def _salts_per_key(rows: DataFrame, key: str) -> Column:
     frequent = dict(top.collect())
     parts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     total = sum(frequent.values())
-    split = {hashed: math.ceil(parts * count / total) for hashed, count in frequent.items() if parts * count > total}
+    split = {value: math.ceil(parts * count / total) for value, count in frequent.items() if parts * count > total}
     if not split:
         return F.lit(1)
-    is_split = F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, split))})")
-    return F.when(is_split, mapped(F.xxhash64(key), split)).otherwise(1)
+    hashed = f"xxhash64(`{key}`)"
+    return F.expr(f"IF({hashed} IN ({', '.join(map(str, split))}), {map_literal(split)}[{hashed}], 1)")
 
 
 def size_in_bytes(table: DataFrame) -> int:

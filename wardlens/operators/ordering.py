@@ -125,6 +125,7 @@ def running_totals(
     if slices.count == 1:
         return summed.drop(SLICE)
 
+    # This window sees one row per slice, so it stays small even without a group.
     in_group = Window.partitionBy(*by).orderBy(SLICE)
     earlier, all_slices = in_group.rowsBetween(_FIRST, -1), in_group.rowsBetween(_FIRST, _LAST)
     carried = sums(running, earlier, "sum({})") | sums(overall, all_slices, "sum({})")

@@ -14,6 +14,9 @@ from wardlens.sources.scratch import materialize
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# The tasks' sketches are first merged in this many groups, so that no one task receives them all.
+_SKETCH_MERGERS = 256
+
 
 def _values(rows: DataFrame) -> dict[str, Column]:
     """Each column as it is compared: a floating NaN is null, and negative zero is zero."""
@@ -62,15 +65,18 @@ def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """``column_name, non_null_rows, approx_distinct`` for every column. Only fixed-size sketches are shuffled."""
     # Sketches evaluate their input without generated code, so the hashes are computed beforehand.
     hashes = {column: F.when(F.isnotnull(value), F.xxhash64(value)) for column, value in _values(rows).items()}
+    sketches = (record(rows=F.count(name), sketch=F.hll_sketch_agg(name, _SKETCH_BITS)).alias(name) for name in hashes)
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    merged_in_part = with_columns_once(rows, **hashes).groupBy(merger).agg(*sketches)
     estimates = (
         record(
             column_name=column,
-            non_null_rows=F.count(column),
-            approx_distinct=F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS)),
+            non_null_rows=F.expr(f"coalesce(sum(`{column}`.rows), 0)"),
+            approx_distinct=F.expr(f"hll_sketch_estimate(hll_union_agg(`{column}`.sketch))"),
         )
         for column in hashes
     )
-    return summary_rows(with_columns_once(rows, **hashes), estimates)
+    return summary_rows(merged_in_part, estimates)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

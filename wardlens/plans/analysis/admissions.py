@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.distributions import QUARTILES, box_plot, describe, frequencies, histogram
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import with_overall

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, percent
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.inference import yearly_forecast, yearly_slopes
 from wardlens.operators.ordering import number_within
 from wardlens.plans.ingest.wait_times import read_clean_wait_times

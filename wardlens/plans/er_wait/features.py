@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import LeakageError
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.inference import correlations
 from wardlens.operators.metrics import regression_errors

@@ -25,10 +25,6 @@ _NEGATIVE_STAY = "(length_of_stay_days < 0) IS TRUE"
 _NEGATIVE_BILLING = "(billing_amount < 0) IS TRUE"
 
 
-def _restore_group_ab(blood_type: Column) -> Column:
-    return F.replace(blood_type, F.lit("Ab"), F.lit("AB"))
-
-
 def _typed(raw: DataFrame) -> DataFrame:
     typed = with_columns_once(
         raw,
@@ -44,7 +40,7 @@ def _tidied(typed: DataFrame) -> DataFrame:
         {
             "name": tidy_text("name"),
             "gender": tidy_text("gender", domain.GENDERS),
-            "blood_type": tidy_text("blood_type", domain.BLOOD_TYPES, _restore_group_ab),
+            "blood_type": tidy_text("blood_type", domain.BLOOD_TYPES, keep_upper="AB"),
             "medical_condition": tidy_text("medical_condition", domain.CONDITIONS),
             "insurance_provider": tidy_text("insurance_provider"),
             "admission_type": tidy_text("admission_type", domain.ADMISSION_TYPES),

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import percent
 from wardlens.functions.parsing import parse_figure, parse_year
-from wardlens.functions.text import canonical_label, mapped, tidy_text
+from wardlens.functions.text import canonical_label, tidy_text
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import WAIT_TIMES
@@ -21,11 +21,7 @@ log = logging.getLogger(__name__)
 CLEAN_TABLE = "wait_times_clean"
 
 # Procedure names whose acronyms do not survive title-casing.
-ACRONYMS = {"Cabg": "CABG", "Ct Scan": "CT Scan", "Mri Scan": "MRI Scan"}
-
-
-def _restore_acronyms(procedure: Column) -> Column:
-    return F.coalesce(mapped(procedure, ACRONYMS), procedure)
+ACRONYMS = ("CABG", "CT Scan", "MRI Scan")
 
 
 def _with_year(raw: DataFrame) -> DataFrame:
@@ -38,7 +34,7 @@ def _tidied(figures: DataFrame) -> DataFrame:
             "reporting_level": tidy_text("reporting_level", domain.REPORTING_LEVELS),
             "province": tidy_text("province"),
             "region": F.coalesce(tidy_text("region"), F.lit("Provincial")),
-            "indicator": tidy_text("indicator", [*domain.JOINT_REPLACEMENTS, *ACRONYMS.values()], _restore_acronyms),
+            "indicator": tidy_text("indicator", domain.JOINT_REPLACEMENTS + ACRONYMS),
             "metric": canonical_label("metric", domain.METRICS),
             "unit_of_measurement": canonical_label("unit_of_measurement", domain.UNITS, {"%": "Percent"}),
             "indicator_result": parse_figure("indicator_result"),

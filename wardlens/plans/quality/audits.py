@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.checks import max_length, non_negative, not_null, run_checks
 from wardlens.operators.keys import match_counts, repeated_rows
 from wardlens.operators.shaping import union_all, union_labelled

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.neighbours import nearest_neighbours
 from wardlens.operators.oversampling import NEIGHBOURS, synthetic_minority

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import finite
 from wardlens.functions.clinical import age_group, band
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.importance import mean_absolute_ranking, strongest
 from wardlens.operators.learners import LinearModel, Term, TrainingSet

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_mean, exact_percent, exact_ratio
-from wardlens.functions.predicates import all_present, quoted
+from wardlens.functions.sql_text import all_present, quoted
 from wardlens.operators.shaping import record, with_overall
 from wardlens.plans.ingest.admissions import read_clean_admissions
 from wardlens.plans.warehouse.dimensions import patients

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.ordering import number_rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.errors import ForeignKeyError
-from wardlens.functions.text import mapped
+from wardlens.functions.sql_text import map_literal
 from wardlens.operators.checks import Check, broken_checks, not_null, passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup
@@ -46,7 +46,7 @@ def entry_checks(fact: StarTable) -> list[Check]:
 def level_preference() -> Column:
     """Rank of a figure's reporting level, lowest best. Unknown levels share the last place."""
     ranks = {level: rank for rank, level in enumerate(domain.REPORTING_LEVELS)}
-    return F.coalesce(mapped("reporting_level", ranks), F.lit(len(ranks)))
+    return F.expr(f"coalesce({map_literal(ranks)}[reporting_level], {len(ranks)})")
 
 
 def with_entry_flags(admissions: DataFrame) -> DataFrame:

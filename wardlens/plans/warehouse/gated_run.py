@@ -8,7 +8,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.errors import QualityGateError
 from wardlens.plans.ingest.admissions import ingest_admissions
@@ -23,6 +22,7 @@ from wardlens.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
+RUN_LOG_FOLDER = "run_log"
 GATE, REFRESH = "quality_gate", "warehouse_full_refresh"
 INGEST_STAGES = {
     "ingest_admissions": ingest_admissions,
@@ -34,7 +34,7 @@ INGEST_STAGES = {
 def read_run_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """What became of each stage in each attempt of the run in a folder."""
     schema = "attempt int, stage string, status string, row_count bigint"
-    return spark.read.schema(schema).json(folders.join(out_dir, "run_log"))
+    return spark.read.schema(schema).json(folders.join(out_dir, RUN_LOG_FOLDER))
 
 
 class _Attempt:
@@ -42,14 +42,13 @@ class _Attempt:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self.folder = folders.join(out_dir, "run_log")
-        self.number = 1
+        self.folder = folders.join(out_dir, RUN_LOG_FOLDER)
+        earlier = [int(name.split("-")[0]) for name in folders.children(spark, self.folder) if name[0].isdigit()]
+        self.number = max(earlier, default=0) + 1
         self.finished: dict[str, int] = {}
-        if folders.exists(spark, self.folder):
-            result = F.expr("max(row_count) FILTER (WHERE status != 'skipped')")
-            stages = read_run_log(spark, out_dir).groupBy("stage").agg(F.max("attempt"), result).dropna().collect()
-            self.number += max((attempt for _, attempt, _ in stages), default=0)
-            self.finished = {stage: row_count for stage, _, row_count in stages}
+        if earlier:
+            ran = read_run_log(spark, out_dir).where("status != 'skipped'")
+            self.finished = dict(ran.select("stage", "row_count").collect())
 
     def record(self, stage: str, status: str, row_count: int) -> None:
         entry = {"attempt": self.number, "stage": stage, "status": status, "row_count": row_count}

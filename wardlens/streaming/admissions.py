@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.domain import READMISSION_DAYS
 from wardlens.functions.clinical import is_readmission
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.checks import passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import percent
-from wardlens.functions.predicates import all_present
+from wardlens.functions.sql_text import all_present
 from wardlens.operators.dedupe import first_per_key
 from wardlens.plans.ingest.er_visits import clean_er_visits
 from wardlens.sources.raw import ER_VISITS
