@@ -41,6 +41,14 @@ def test_rows_are_numbered_without_gaps(as_if_large, lopsided):
     assert sorted(map(tuple, numbered.collect())) == [(at, *row) for at, row in enumerate(in_order, 10)]
 
 
+def test_numbers_are_the_same_after_shuffle_output_is_lost(spark, as_if_large, lopsided):
+    numbered = ordering.number_rows(lopsided[0].repartition(3), ["team", "id"], "n")
+    before = sorted(numbered.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_running_and_overall_totals_cross_slices(as_if_large, lopsided):
     rows, in_order = lopsided
     summed = ordering.running_totals(rows, ["team"], ["id"], {"so_far": "amount"}, {"total": "amount"})
