@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, groupby
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wardlens.llm.tasks import ROWS_AT_ONCE, prepared_column
+from wardlens.llm.tasks import ROWS_AT_ONCE, prepared_column, row_by_row
 from wardlens.llm.vocabulary import read_tokenizer
 from wardlens.llm.words import covered, runs, text_or_empty
 from wardlens.operators.lookup import lookup
@@ -105,12 +106,12 @@ class ChatCodec:
 
 
 def _codec_column(
-    spark: SparkSession, tokenizer_path: str | None, template: ChatTemplate, method: str, returns: str, *arguments: str
+    spark: SparkSession, path: str | None, template: ChatTemplate, method: Callable, returns: str, *arguments: str
 ) -> Column:
-    definition = read_tokenizer(tokenizer_path)
+    definition = read_tokenizer(path)
     ChatCodec(definition, template)  # refuses an unfit template or tokenizer before any task runs
     shared = spark.sparkContext.broadcast(definition)
-    return prepared_column(lambda: getattr(ChatCodec(shared.value, template), method), returns, *arguments)
+    return prepared_column(lambda: row_by_row(partial(method, ChatCodec(shared.value, template))), returns, *arguments)
 
 
 def _with_parts(turns: DataFrame, order: list[str], part_bytes: int) -> DataFrame:
@@ -154,7 +155,9 @@ def format_conversations(
         (F.octet_length(role) + F.octet_length(text) + TURN_OVERHEAD).alias("size"),
     )
     returns = "input_ids array<int>, loss_mask array<boolean>, formatted string"
-    example = _codec_column(turns.sparkSession, tokenizer_path, template, "assemble", returns, "said.role", "said.text")
+    example = _codec_column(
+        turns.sparkSession, tokenizer_path, template, ChatCodec.assemble, returns, "said.role", "said.text"
+    )
     return (
         _with_parts(plain, order, part_bytes)
         .groupBy("conv_id", "part")
@@ -169,8 +172,11 @@ def read_back(
 ) -> DataFrame:
     """Add what the ids and the mask of each example say, unescaped: its ``turns`` and its ``loss_text``."""
     returns = "turns array<struct<role: string, text: string>>, loss_text string"
-    read = _codec_column(examples.sparkSession, tokenizer_path, template, "read", returns, "input_ids", "loss_mask")
-    return examples.withColumn("turns", read).withColumns({name: F.col("turns")[name] for name in ("turns", "loss_text")})
+    read = _codec_column(
+        examples.sparkSession, tokenizer_path, template, ChatCodec.read, returns, "input_ids", "loss_mask"
+    )
+    both = examples.withColumn("turns", read)
+    return both.withColumns({"turns": F.col("turns.turns"), "loss_text": F.col("turns.loss_text")})
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.identity import ROW_KEY, row_key, without_rows
-from wardlens.llm.tasks import computed_column
-from wardlens.llm.words import covered, hashes_of, runs, text_or_empty, tokens_of, window_hashes
+from wardlens.llm.tasks import batch_column, computed_column
+from wardlens.llm.words import Words, covered, runs, text_or_empty, window_hashes
 from wardlens.operators.lookup import lookup
 from wardlens.sources.scratch import materialize, stage
 
@@ -83,11 +84,11 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, shortest: int) -> list[tuple
 def _read_items(benchmark: DataFrame, shortest: int, min_coverage: float) -> DataFrame:
     """Each distinct item text, under its smallest id, with its tokens, its seeds and the tokens ``needed``."""
 
-    def cut(text: str) -> tuple[np.ndarray, np.ndarray]:
-        tokens = hashes_of(tokens_of(text))
-        return tokens, window_hashes(tokens, shortest)
+    def cut(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        tokens = Words.tokens(texts)
+        return [(item, window_hashes(item, shortest)) for item in np.split(tokens.hashes(), tokens.bounds[1:-1])]
 
-    pieces = computed_column(cut, "item_tokens array<long>, seeds array<long>", "text")
+    pieces = batch_column(cut, "item_tokens array<long>, seeds array<long>", "text")
     return stage(
         benchmark.groupBy(text_or_empty().alias("text"))
         .agg(F.min("item_id").alias("item_id"))
@@ -106,17 +107,19 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return words
 
 
-def _excerpt(text: str, seed_filter: np.ndarray, shortest: int) -> tuple[np.ndarray, ...] | None:
-    """The seeds that pass the filter, and the tokens under them with their positions and a gap between runs."""
-    tokens = hashes_of(tokens_of(text))
-    seeds = window_hashes(tokens, shortest)
+def _excerpts(texts: pa.Array, seed_filter: np.ndarray, shortest: int) -> list[tuple[np.ndarray, ...] | None]:
+    """Per text: the seeds that pass the filter, the tokens under them with a gap between runs, and their positions."""
+    tokens = Words.tokens(texts)
+    seeds = window_hashes(hashes := tokens.hashes(), shortest)
     words = seed_filter[seeds & (len(seed_filter) - 1)]
-    starts = np.flatnonzero(np.bitwise_and.reduce([words >> (seeds >> shift & 63) for shift in _FILTER_SHIFTS]) & 1)
-    if not len(starts):
-        return None
-    inside = covered(len(tokens), starts, starts + shortest)
-    positions = np.flatnonzero(inside | np.append(False, inside[:-1]))
-    return np.unique(seeds[starts]), np.where(inside, tokens, _GAP)[positions], positions
+    passed = np.bitwise_and.reduce([words >> (seeds >> shift & 63) for shift in _FILTER_SHIFTS]) & 1
+    excerpts = [None] * len(texts)
+    for text, starts in tokens.by_text(np.flatnonzero(passed.astype(bool) & tokens.fits(shortest))):
+        first, stop = tokens.bounds[text : text + 2]
+        inside = covered(stop - first, starts - first, starts - first + shortest)
+        positions = np.flatnonzero(inside | np.append(False, inside[:-1]))
+        excerpts[text] = np.unique(seeds[starts]), np.where(inside, hashes[first:stop], _GAP)[positions], positions
+    return excerpts
 
 
 def _seed_index(items: DataFrame, shortest: int) -> DataFrame:
@@ -156,8 +159,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, min_coverage: float, shortest:
         raise ValueError("min_coverage must lie above 0 and at most at 1, and a tile needs at least one token.")
     items = _read_items(benchmark, shortest, min_coverage)
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
-    excerpt = computed_column(
-        lambda text: _excerpt(text, seed_filter.value, shortest),
+    excerpt = batch_column(
+        lambda texts: _excerpts(texts, seed_filter.value, shortest),
         "seeds array<long>, tokens array<long>, positions array<long>",
         text_or_empty(),
     )

@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.tasks import computed_column
-from wardlens.llm.words import covered, utf8
+from wardlens.llm.tasks import batch_column, computed_column
+from wardlens.llm.words import Words, covered, utf8, window_hashes
 from wardlens.operators.lookup import lookup
 from wardlens.sources.scratch import materialize, stage
 
@@ -50,27 +51,36 @@ CUTOFF_STEPS = 1000
 # One rung each: how many bad texts a cutoff must catch to be worth one good text.
 LADDER_PRICES = (4096, 1024, 256, 64, 16, 4)
 
+# Which bytes begin a character of a word, and which are the counted characters.
+_BYTE_CLASSES = np.array(
+    [[value >> 6 != 0b10 and not bytes([value]).isspace() for value in range(256)]]
+    + [[chr(value) in characters for value in range(256)] for characters in COUNTED_CHARACTERS.values()],
+    np.int64,
+)
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    seen = Counter(windows)
-    if len(seen) == len(windows):
-        return 0
-    starts = np.flatnonzero([seen[window] > 1 for window in windows])
-    return int(covered(len(words), starts, starts + REPEAT_WINDOW).sum())
 
+def _repeated_words(words: Words) -> np.ndarray:
+    """How many words of each text lie in a window that the same text has twice."""
+    starts = np.flatnonzero(words.fits(REPEAT_WINDOW))
+    windows = window_hashes(words.hashes(), REPEAT_WINDOW)[starts] + words.owners[starts]
+    starts = starts[pd.Index(windows).duplicated(keep=False)]
+    repeated = covered(len(words.owners), starts, starts + REPEAT_WINDOW)
+    return np.bincount(words.owners[repeated], minlength=len(words.counts))
 
-def _signals(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    counted = (len(text) - len(text.translate(None, chars.encode())) for chars in COUNTED_CHARACTERS.values())
-    word_chars = len(b"".join(words).decode(errors="replace"))
-    return len(words), word_chars, len(lines), len(lines) - len(set(lines)), _repeated_words(words), *counted
+
+def _signals(texts: pa.Array) -> list[tuple[int, ...]]:
+    def measure(text: bytes, n_words: int, n_repeat_words: int) -> tuple[int, ...]:
+        lines = list(filter(bytes.strip, text.split(b"\n")))
+        word_chars, *counted = (_BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)).tolist()
+        return n_words, word_chars, len(lines), len(lines) - len(set(lines)), n_repeat_words, *counted
+
+    words = Words(plain := texts.to_pylist())
+    return list(map(measure, plain, words.counts.tolist(), _repeated_words(words).tolist()))
 
 
 def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Per row: ``doc_id``, ``stratum``, ``text_hash``, the counts in SIGNALS and ``base_failed``."""
-    counts = computed_column(_signals, ", ".join(f"{name} long" for name in SIGNALS), utf8())
+    counts = batch_column(_signals, ", ".join(f"{name} long" for name in SIGNALS), utf8())
     return (
         docs.select("doc_id", F.col(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash"), counts.alias("n"))
         .select("doc_id", "stratum", "text_hash", "n.*")

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-ROWS_AT_ONCE = 256
+# A function sees at most this much at once, or a single row, so its arrays stay small and in the cache.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 2**19
 
 
-def _python_columns(batch: pa.StructArray) -> Iterator[list[list]]:
-    """A batch's columns as Python values, a few rows at a time so that little of it is copied at once."""
-    for start in range(0, len(batch), ROWS_AT_ONCE):
-        yield [column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).flatten()]
+def _pieces(batch: pa.StructArray) -> Iterator[list[pa.Array]]:
+    if len(batch) > ROWS_AT_ONCE or len(batch) > 1 and batch.nbytes > BYTES_AT_ONCE:
+        yield from _pieces(batch[: len(batch) // 2])
+        yield from _pieces(batch[len(batch) // 2 :])
+    elif len(batch):
+        yield batch.flatten()
 
 
-def prepared_column(prepare: Callable[[], Callable[..., Any]], returns: str, *arguments: Column | str) -> Column:
-    """A column of type ``returns``. Each task calls ``prepare`` once and applies what it gives to every row."""
+def row_by_row(function: Callable[..., Any]) -> Callable[..., list]:
+    """A function of one row's Python values as a function of Arrow arrays."""
+    return lambda *columns: list(map(function, *(column.to_pylist() for column in columns)))
+
+
+def prepared_column(prepare: Callable[[], Callable[..., Sequence]], returns: str, *arguments: Column | str) -> Column:
+    """Like ``batch_column``, for a function that each task first has to build by calling ``prepare``."""
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -30,25 +37,29 @@ def prepared_column(prepare: Callable[[], Callable[..., Any]], returns: str, *ar
         function = None
         for batch in batches:
             function = function or prepare()
-            for columns in _python_columns(batch):
-                yield pa.array(list(map(function, *columns)), arrow_kind)
+            for columns in _pieces(batch):
+                yield pa.array(function(*columns), arrow_kind)
 
     return F.arrow_udf(compute, kind)(F.struct(*arguments))
 
 
+def batch_column(function: Callable[..., Sequence], returns: str, *arguments: Column | str) -> Column:
+    """A column of type ``returns``. ``function`` takes an Arrow array per argument and gives a value per row."""
+    return prepared_column(lambda: function, returns, *arguments)
+
+
 def computed_column(function: Callable[..., Any], returns: str, *arguments: Column | str) -> Column:
     """A column of type ``returns`` that holds ``function`` of each row's arguments."""
-    return prepared_column(lambda: function, returns, *arguments)
+    return batch_column(row_by_row(function), returns, *arguments)
 
 
-def expand_rows(rows: DataFrame, function: Callable[..., tuple[np.ndarray, ...] | None], returns: str) -> DataFrame:
-    """Replace each row by many. ``function`` gives one array per column of ``returns``, or None for no rows."""
+def expand_rows(rows: DataFrame, function: Callable[..., Sequence], returns: str) -> DataFrame:
+    """Replace rows by any number of others. ``function`` takes and gives one array per column."""
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in _python_columns(batch.to_struct_array()):
-                if made := list(filter(None, map(function, *columns))):
-                    yield pa.record_batch([np.concatenate(parts) for parts in zip(*made)], schema=schema)
+            for columns in _pieces(batch.to_struct_array()):
+                yield pa.record_batch(list(function(*columns)), schema=schema)
 
     return rows.mapInArrow(expand, returns)

@@ -10,8 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from functools import cache, lru_cache
-from itertools import filterfalse
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from wardlens.llm.words import text_or_empty, utf8
 
 # How byte-level tokenizers cut a text into pre-tokens.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PRE_TOKENS, LONGEST_REMEMBERED = 2**18, 64
+REMEMBERED_STRETCHES, LONGEST_REMEMBERED = 2**18, 64
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -78,8 +80,24 @@ def _pattern_cutter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return lambda text: by_pattern(text) if all(map(agreed, set(text))) else by_library(text)
 
 
-def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[str], tuple[int, int]]:
-    """A function that gives a text's number of tokens, and how many of them needed no merging."""
+def _stretches(texts: list[bytes], at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in stretches that can be counted alone, so that equal ones are counted once; and each text's first.
+
+    Under the byte-level pattern, a space beside a visible ASCII character always begins a pre-token.
+    """
+    data, origins = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    begins = np.zeros(len(data) + 1, bool)
+    if at_spaces:
+        visible = (data > 0x20) & (data < 0x7F)
+        begins[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    begins[origins] = True
+    offsets = np.flatnonzero(begins)
+    stretches = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return stretches.dictionary_encode(), offsets.searchsorted(origins)
+
+
+def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[pa.Array], list[tuple[int, int]]]:
+    """A function that gives each text's number of tokens, and how many of them needed no merging."""
     tokenizer = Tokenizer.from_str(definition)
     plain, symbols, merge = _is_plain_byte_level(tokenizer), _byte_symbols(), tokenizer.model.tokenize
     cut = _pattern_cutter(tokenizer) if plain else _library_cutter(tokenizer)
@@ -89,18 +107,28 @@ def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[st
     def merged_length(piece: str) -> int:
         return len(merge(piece.encode().decode("latin-1").translate(symbols) if plain else piece))
 
-    remembered = lru_cache(REMEMBERED_PRE_TOKENS)(merged_length)
-
     def count(text: str) -> tuple[int, int]:
         stretches = between_added(text)
         direct, merged = len(stretches) - 1, 0
-        for pieces in map(cut, filter(None, stretches)):
-            rest = list(filterfalse(whole_tokens.__contains__, pieces))
-            direct += len(pieces) - len(rest)
-            merged += sum(remembered(one) if len(one) <= LONGEST_REMEMBERED else merged_length(one) for one in rest)
+        for piece in chain.from_iterable(map(cut, stretches)):
+            if piece in whole_tokens:
+                direct += 1
+            else:
+                merged += merged_length(piece)
         return direct + merged, direct
 
-    return count
+    remembered = lru_cache(REMEMBERED_STRETCHES)(count)
+    at_spaces = plain and not any(" " in token for token in added)
+
+    def count_all(texts: pa.Array) -> list[tuple[int, int]]:
+        stretches, bounds = _stretches(texts.cast(pa.binary()).to_pylist(), at_spaces)
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        counted = (remembered(one) if len(one) <= LONGEST_REMEMBERED else count(one) for one in distinct)
+        counts = np.fromiter(chain.from_iterable(counted), np.int64).reshape(-1, 2).T
+        totals = (np.append(0, kind[stretches.indices.to_numpy()].cumsum()) for kind in counts)
+        return list(zip(*(np.diff(total[bounds]).tolist() for total in totals)))
+
+    return count_all
 
 
 def _refuse_unsupported(definition: str) -> None:

@@ -10,20 +10,23 @@ each passage a p-value that allows for the text's length, and the p-values make
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.identity import unused_name
-from wardlens.llm.tasks import computed_column
-from wardlens.llm.words import HASH_BASE, hashes_of, text_or_empty, token_spans, tokens_of, window_hashes
+from wardlens.llm.tasks import batch_column, expand_rows
+from wardlens.llm.words import HASH_BASE, Words, text_or_empty, utf8, window_hashes
 from wardlens.sources.scratch import materialize, stage
 
 THRESHOLD = 0.7
-STEM_LENGTH = 4
+# A stem is the first bytes of a token, which its other inflections share.
+STEM_BYTES = 4
 # A term enters the lexicon with at least these log-odds and this likelihood-ratio statistic.
 MIN_LOG_ODDS, MIN_G_STATISTIC = 1.5, 12.0
 SKETCH_SIZE, SKETCH_WINDOW = 4, 5
@@ -39,9 +42,9 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
     """
     # Each entry holds the running totals before and after it, and the nearest entry that began lower.
     found: list[tuple[int, int, float, float, int]] = []
-    total, previous = 0.0, -1
+    total, previous = 0.0, 0
     for position, score in hits:
-        first, before = position, total + background * (position - previous - 1)
+        first, before = position, total + background * (position - previous - 1) if found else 0.0
         total, previous = before + score, position
         lower = len(found) - 1
         while True:
@@ -56,30 +59,45 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
     return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
-def _scan(text: str, words: Mapping[str, float], stems: Mapping[str, float], background: float) -> tuple[int, list]:
-    tokens = tokens_of(text)
-    hits = [
-        (position, words.get(token) or stems[token[:STEM_LENGTH]])
-        for position, token in enumerate(tokens)
-        if token in words or token[:STEM_LENGTH] in stems
-    ]
-    spans = token_spans(text) if hits else []
-    segments = maximal_segments(hits, background)
-    return len(tokens), [(spans[first][0], spans[last][1], score) for first, last, score in segments]
+def _terms(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each token as two terms of 53 bits: itself, which is even, and its stem, which is odd."""
+    return tokens.hashes() >> 12 << 1, tokens.hashes(STEM_BYTES) >> 12 << 1 | 1
+
+
+def _scan(texts: pa.Array, log_odds: pd.Series, background: float) -> list[tuple[int, list]]:
+    tokens = Words.tokens(texts)
+    as_word, as_stem = map(log_odds.index.get_indexer, _terms(tokens))
+    entries, scores = np.where(as_word >= 0, as_word, as_stem), log_odds.to_numpy()
+    inner_bytes = np.flatnonzero(np.frombuffer(tokens.joined, np.uint8) >> 6 == 0b10)
+
+    def characters_before(byte: int) -> int:
+        return int(byte - inner_bytes.searchsorted(byte))
+
+    scans = [(count, []) for count in tokens.counts.tolist()]
+    for text, hits in tokens.by_text(np.flatnonzero(entries >= 0)):
+        origin = characters_before(tokens.origins[text])
+        for first, last, score in maximal_segments(zip(hits.tolist(), scores[entries[hits]].tolist()), background):
+            start, stop = characters_before(tokens.starts[first]), characters_before(tokens.stops[last])
+            scans[text][1].append((start - origin, stop - origin, score))
+    return scans
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-odds of whole tokens, of stems for the tokens not listed (other inflections), and of everything else."""
+    """Log-odds by term, and those of all other tokens. A token that is not listed itself is scored by its stem."""
 
-    words: dict[str, float]
-    stems: dict[str, float]
+    log_odds: pd.Series
     background: float
 
+    def score_of(self, token: str) -> float:
+        """What one token adds to a passage."""
+        ((_, passages),) = _scan(pa.array([token]), self.log_odds, self.background)
+        return passages[0][2] if passages else self.background
+
     def scan(self, spark: SparkSession) -> Column:
         """The number of tokens in ``text`` and all of its maximal segments, with spans in code points."""
-        tables = spark.sparkContext.broadcast((self.words, self.stems, self.background))
-        return computed_column(lambda text: _scan(text, *tables.value), _PASSAGES, text_or_empty())
+        table = spark.sparkContext.broadcast((self.log_odds, self.background))
+        return batch_column(lambda texts: _scan(texts, *table.value), _PASSAGES, text_or_empty())
 
 
 @dataclass(frozen=True)
@@ -149,11 +167,13 @@ class ToxicityModel:
         return scanned.where(self._probability(F.col(name)) < threshold).drop(name)
 
 
-def _sketch(text: str) -> list[int]:
-    """A few MinHash values, of which near copies almost surely share one."""
-    hashes = hashes_of(tokens_of(text) or [""])
-    length = min(SKETCH_WINDOW, len(hashes))
-    return [int(window_hashes(hashes, length, HASH_BASE + 2 * at).min()) for at in range(SKETCH_SIZE)]
+def _sketches(texts: pa.Array) -> list[list[int]]:
+    """A few MinHash values of each text, of which near copies almost surely share one."""
+    words = Words([text + b" ." * (SKETCH_WINDOW - len(text.split(None, SKETCH_WINDOW))) for text in texts.to_pylist()])
+    hashes, starts = words.hashes(), np.flatnonzero(words.fits(SKETCH_WINDOW))
+    orders = (window_hashes(hashes, SKETCH_WINDOW, HASH_BASE + 2 * at)[starts] for at in range(SKETCH_SIZE))
+    firsts = starts.searchsorted(words.bounds[:-1])
+    return np.column_stack([np.minimum.reduceat(order, firsts) for order in orders]).tolist()
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -168,7 +188,7 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     texts = stage(
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .withColumn("sketch", computed_column(_sketch, "array<long>", "text"))
+        .withColumn("sketch", batch_column(_sketches, "array<long>", utf8()))
     )
     first_everywhere = (
         texts.select("doc_id", "toxic", F.posexplode("sketch"))
@@ -181,17 +201,18 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return texts.join(F.broadcast(materialize(first_everywhere.select("doc_id"))), "doc_id").select("text", "toxic")
 
 
-def _terms(text: str) -> list[str]:
-    """A text's distinct tokens, and their distinct stems with a closing hyphen."""
-    tokens = set(tokens_of(text))
-    return [*tokens, *{f"{token[:STEM_LENGTH]}-" for token in tokens if len(token) >= STEM_LENGTH}]
+def _distinct_terms(texts: pa.Array, toxic: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once per text that has it, with that text's label."""
+    tokens = Words.tokens(texts)
+    pairs = pd.unique(np.concatenate([terms * len(texts) + tokens.owners for terms in _terms(tokens)]))
+    return pairs // len(texts), toxic.to_numpy(zero_copy_only=False)[pairs % len(texts)]
 
 
 def _fit_lexicon(counts: DataFrame, totals: tuple[int, int], prior: float, max_terms: int) -> Lexicon:
     """Each term has ``prior`` imagined occurrences, split like all occurrences, so no evidence means log-odds 0."""
     all_toxic, all_clean = totals
     if not (all_toxic and all_clean):
-        return Lexicon({}, {}, 0.0)
+        return Lexicon(pd.Series([], pd.Index([], "int64"), float), 0.0)
     share = all_toxic / (all_toxic + all_clean)
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
@@ -204,16 +225,13 @@ def _fit_lexicon(counts: DataFrame, totals: tuple[int, int], prior: float, max_t
         .where(f"log_odds >= {MIN_LOG_ODDS} AND g >= {MIN_G_STATISTIC}")
         .orderBy(F.desc("g"), "term")
         .limit(max_terms)
-        .collect()
-    )
-    words = [row for row in strongest if not row.term.endswith("-")]
-    other_in_toxic = 1 - sum(row.in_toxic for row in words) / (all_toxic + prior)
-    other_in_clean = 1 - sum(row.in_clean for row in words) / (all_clean + prior)
-    return Lexicon(
-        {row.term: row.log_odds for row in words},
-        {row.term[:-1]: row.log_odds for row in strongest if row.term.endswith("-")},
-        min(0.0, math.log(other_in_toxic / other_in_clean)),
+        .toArrow()
+        .to_pandas()
     )
+    words = strongest[strongest.term % 2 == 0]
+    other_in_toxic = 1 - words.in_toxic.sum() / (all_toxic + prior)
+    other_in_clean = 1 - words.in_clean.sum() / (all_clean + prior)
+    return Lexicon(strongest.set_index("term").log_odds, min(0.0, math.log(other_in_toxic / other_in_clean)))
 
 
 def _fit_curve(tallies: list[tuple[float, bool, int]]) -> tuple[float, float]:
@@ -257,11 +275,11 @@ def fit_toxicity(
     spark = docs.sparkSession
     texts = _training_texts(docs, labels, max_training_rows)
     counts = stage(
-        texts.select("toxic", F.explode(computed_column(_terms, "array<string>", "text")).alias("term"))
+        expand_rows(texts, _distinct_terms, "term long, toxic boolean")
         .groupBy("term")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
-    totals = tuple(counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first())
+    totals = tuple(counts.where("term % 2 = 0").agg(F.sum("in_toxic"), F.sum("in_clean")).first())
 
     def scan_left_out(toxic: bool, own: str) -> DataFrame:
         others = counts.where(F.col(own) > 0).withColumn(own, F.col(own) - 1)

@@ -7,10 +7,12 @@ letters and digits, for matching that should not depend on case or punctuation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Two odd 64-bit multipliers, each of which gives a family of window hashes.
 HASH_BASE, SECOND_HASH_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
-_TOKEN = regex.compile(r"\w+")
+_WIDE_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
+_BLANK_PUNCTUATION = bytes(value if value > 0x7F or chr(value).isalnum() else 0x20 for value in range(256))
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -37,23 +40,63 @@ def word_count(name: str = "text") -> Column:
     return F.regexp_count(text_or_empty(name), F.lit(WORD_PATTERN)).cast("long")
 
 
-def _folded(text: str) -> str:
-    # The dotted capital I is the one letter that grows when lower-cased, which would shift positions.
-    return text.replace("İ", "i").lower()
-
-
-def tokens_of(text: str) -> list[str]:
-    """The tokens of a text."""
-    return _TOKEN.findall(_folded(text))
-
-
-def token_spans(text: str) -> list[tuple[int, int]]:
-    """Where each token begins and ends, in code points from 0."""
-    return [found.span() for found in _TOKEN.finditer(_folded(text))]
-
-
-def hashes_of(items: Sequence[bytes | str]) -> np.ndarray:
-    """A signed 64-bit hash of each word or token."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble in which every bit depends on all others."""
+    for multiplier in (HASH_BASE, SECOND_HASH_BASE):
+        values = (values ^ values >> 32) * np.uint64(multiplier)
+    return values ^ values >> 32
+
+
+class Words:
+    """The words of several texts, as ranges of one byte string.
+
+    Word i runs from ``starts[i]`` to ``stops[i]`` and belongs to text ``owners[i]``. Text t begins at
+    byte ``origins[t]`` and has the words from ``bounds[t]`` up to ``bounds[t + 1]``.
+    """
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        self.joined = b" ".join([b"", *texts, b" " * 8])
+        data = np.frombuffer(self.joined, np.uint8)
+        blank = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
+        self.starts, self.stops = edges[::2] + 1, edges[1::2] + 1
+        self.origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        self.bounds = np.searchsorted(self.starts, self.origins)
+        self.counts = np.diff(self.bounds)
+        self.owners = np.repeat(np.arange(len(texts)), self.counts)
+
+    @classmethod
+    def tokens(cls, texts: pa.Array) -> Words:
+        """The tokens of texts. Every character keeps its place, so positions in characters hold for the original."""
+        folded = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+        return cls([text.translate(_BLANK_PUNCTUATION) for text in folded.cast(pa.binary()).to_pylist()])
+
+    def hashes(self, first_bytes: int = 2**31) -> np.ndarray:
+        """A signed 64-bit hash of each word, or of its start. Two 8-byte reads cover all but the longest words."""
+        eight_from = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=(1,))
+        lengths = np.minimum(self.stops - self.starts, first_bytes)
+        sizes = lengths.view(np.uint64)
+        hashes = _mixed((eight_from[self.starts] << 64 - 8 * np.minimum(sizes, 8)) + sizes * np.uint64(HASH_BASE))
+        longer = np.flatnonzero(lengths > 8)
+        hashes[longer] = _mixed(hashes[longer] ^ eight_from[self.starts[longer] + lengths[longer] - 8])
+        longest = longer[lengths[longer] > 16]
+        spans = zip(self.starts[longest].tolist(), lengths[longest].tolist())
+        hashes[longest] = [xxhash.xxh3_64_intdigest(self.joined[start : start + size]) for start, size in spans]
+        return hashes.view(np.int64)
+
+    def fits(self, length: int) -> np.ndarray:
+        """For each window of ``length`` consecutive words, whether it lies within one text."""
+        last_owners = self.owners[length - 1 :]
+        return self.owners[: len(last_owners)] == last_owners
+
+    def by_text(self, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Ascending word positions, split by text. Texts without any are left out."""
+        cuts = np.searchsorted(positions, self.bounds).tolist()
+        return ((text, positions[low:high]) for text, (low, high) in enumerate(pairwise(cuts)) if low < high)
+
+
+def hashes_of(items: Sequence[bytes]) -> np.ndarray:
+    """A signed 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items)).view(np.int64)
 
 
