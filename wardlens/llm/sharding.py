@@ -64,13 +64,11 @@ def _path(uri: str) -> str:
 
 
 def _is_plain_table(rows: DataFrame) -> bool:
-    """Whether the rows are exactly those of one Parquet file or folder."""
-    uris = rows.inputFiles()
-    parents = {uri.rpartition("/")[0] for uri in uris}
-    if len(parents) != 1 or not all(uri.endswith(".parquet") for uri in uris):
+    """Whether the rows are exactly those of one Parquet file or folder, with no column taken from a folder's name."""
+    if rows._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
         return False
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return any(rows.sameSemantics(reader.parquet(_path(place))) for place in [uris[0], *parents])
+    uris = rows.inputFiles()
+    return bool(uris) and all(uri.endswith(".parquet") and "=" not in uri.split("/")[-2] for uri in uris)
 
 
 @dataclass(frozen=True)
