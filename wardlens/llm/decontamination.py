@@ -123,28 +123,27 @@ def _excerpts(texts: pa.Array, seed_filter: np.ndarray, shortest: int) -> list[t
 
 
 def _seed_index(items: DataFrame, shortest: int) -> DataFrame:
-    """``seed``, ``item``, how many item tokens the seed can cover (``reach``) and how many are ``lacking``.
+    """A row per ``seed`` of each ``item``, and how many tokens these seeds must cover at least (``lacking``).
 
     Wording that many items share would pair each of them with every document that uses it. So each
     item leaves out its most widely shared seeds, as far as they alone cannot reach the coverage.
     """
+    sharers = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
-    shared = seeds.select("seed", "item").distinct().groupBy("seed").count().where("count > 1")
-    seeds = materialize(lookup(seeds, {"seed": materialize(shared)}, spread_by="item").fillna(1, "count"))
-    limits = (
-        seeds.withColumn("token", F.expr(f"explode(sequence(start, start + {shortest - 1}))"))
-        .groupBy("item", "needed", "token")
-        .agg(F.max("count").alias("sharers"))
-        .groupBy("item", "needed")
-        .agg(F.sort_array(F.collect_list("sharers"), asc=False).alias("sharers"))
-        .withColumn("most_sharers", F.expr("get(sharers, CAST(needed - 1 AS INT))"))
-        .selectExpr("item", "most_sharers", "needed - size(filter(sharers, n -> n > most_sharers)) AS lacking")
-    )
+    widest_over_token = f"t -> array_max(slice(counts, greatest(t - {shortest - 1}, 1), least(t, {shortest})))"
     return materialize(
-        seeds.join(limits, "item")
-        .where("count <= most_sharers")
-        .groupBy("seed", "item", "lacking")
-        .agg((F.count("*") * shortest).alias("reach"))
+        lookup(seeds, {"seed": materialize(sharers.where("count > 1"))}, spread_by="item")
+        .groupBy("item", "needed")
+        .agg(F.expr("sort_array(collect_list(struct(start, seed, coalesce(count, 1) AS count))) AS seeds"))
+        .withColumn("counts", F.col("seeds.count"))
+        .withColumn("widest", F.expr(f"transform(sequence(1, size(counts) + {shortest - 1}), {widest_over_token})"))
+        .withColumn("widest_kept", F.expr("get(sort_array(widest, false), CAST(needed - 1 AS INT))"))
+        .selectExpr(
+            "item",
+            "needed - size(filter(widest, count -> count > widest_kept)) AS lacking",
+            "filter(seeds, one -> one.count <= widest_kept).seed AS seed",
+        )
+        .withColumn("seed", F.explode("seed"))
     )
 
 
@@ -171,8 +170,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, min_coverage: float, shortest:
     candidates = materialize(
         lookup(doc_seeds, {"seed": _seed_index(items, shortest)}, spread_by=ROW_KEY)
         .groupBy(ROW_KEY, "item", "lacking")
-        .agg(F.sum("reach").alias("reach"))
-        .where("reach >= lacking")
+        .count()
+        .where(f"count * {shortest} >= lacking")
     )
     tiles = computed_column(_tile_excerpt, _TILES, "item_tokens", "tokens", "positions", F.lit(shortest))
     leaks = materialize(
