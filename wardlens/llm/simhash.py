@@ -100,19 +100,25 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Per row: its key, its fingerprint, and as ``leader`` the key of its group's first row, null ids last."""
-    if shingle_words < 1 or radius < 0:
-        raise ValueError("A shingle needs at least one word, and the radius must not be negative.")
-    rows = stage(docs.select(row_key(), fingerprint(shingle_words).alias("fingerprint")))
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
+    return stage(docs.select(row_key(), fingerprint(shingle_words).alias("fingerprint")))
+
+
+def _components(rows: DataFrame, radius: int) -> DataFrame:
+    """Each distinct fingerprint with its group's ``root`` and its own ``first`` row, where null ids come last."""
+    if radius < 0:
+        raise ValueError("The radius must not be negative.")
     rank = F.struct(F.isnull(f"{ROW_KEY}.doc_id").alias("unnamed"), ROW_KEY)
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    spread = distinct.select("fingerprint").repartition(shuffle_partitions(docs.sparkSession), "fingerprint")
+    spread = distinct.select("fingerprint").repartition(shuffle_partitions(rows.sparkSession), "fingerprint")
     roots = connected_components(spanning_links(spread, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
-    leaders = materialize(rooted.groupBy("root").agg(F.min("first")[ROW_KEY].alias("leader")))
-    led = materialize(lookup(rooted, {"root": leaders}, spread_by="fingerprint").select("fingerprint", "leader"))
-    return lookup(rows, {"fingerprint": led}, spread_by=ROW_KEY)
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(components: DataFrame) -> DataFrame:
+    return components.groupBy("root").agg(F.min("first")[ROW_KEY].alias("leader"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -122,11 +128,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     rows each get a row. A row with a null id joins its group but never names it. Other columns are
     ignored, and no rows give no rows.
     """
-    grouped = _with_leaders(docs, shingle_words, radius)
-    return grouped.selectExpr(f"{ROW_KEY}.doc_id", "fingerprint", "leader.doc_id AS component_id")
+    rows = _fingerprinted(docs, shingle_words)
+    components = materialize(_components(rows, radius))
+    led = lookup(components, {"root": materialize(_leaders(components))}, spread_by="fingerprint")
+    named = {"fingerprint": materialize(led.selectExpr("fingerprint", "leader.doc_id AS component_id"))}
+    return lookup(rows, named, spread_by=ROW_KEY).select(f"{ROW_KEY}.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each group, that with the smallest id, with its columns unchanged."""
-    leaders = _with_leaders(docs, shingle_words, radius).select(F.col("leader").alias(ROW_KEY)).distinct()
-    return take_copies(docs, leaders.withColumn("copies", F.lit(1)))
+    leaders = _leaders(_components(_fingerprinted(docs, shingle_words), radius))
+    return take_copies(docs, leaders.selectExpr(f"leader AS {ROW_KEY}", "1 AS copies"))
