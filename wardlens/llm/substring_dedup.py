@@ -18,18 +18,19 @@ from functools import partial
 from itertools import compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.tasks import computed_column, expand_rows
-from wardlens.llm.words import SECOND_HASH_BASE, covered, hashes_of, runs, utf8, window_hashes
+from wardlens.llm.tasks import batch_column, expand_rows
+from wardlens.llm.words import SECOND_HASH_BASE, Words, covered, runs, utf8, window_hashes
 from wardlens.sources.scratch import stage
 
 WINDOW = 35
 DOUBLINGS = 2
 
 _DOCUMENT = ["id_hash", "text_hash"]
-_PROBES = "id_hash long, text_hash long, probe long, check long, first int, stop int"
+_PROBES = "id_hash long, text_hash long, probe long, check long, range long"
 _RESULT = "text binary, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
 
 
@@ -48,32 +49,31 @@ def _lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return ranked & 0xFFFFFFFF
 
 
-def _candidates(n_words: int, window: int, struck: list[int]) -> np.ndarray:
-    """The starts of the windows outside the struck ranges, each of which is packed as first * 2**32 + stop."""
-    ranges = np.array(struck, np.int64)
-    return np.flatnonzero(~covered(max(n_words - window + 1, 0), ranges >> 32, ranges & 0xFFFFFFFF))
+def _candidates(words: Words, window: int, struck: pa.ListArray) -> np.ndarray:
+    """The starts of the windows outside each text's struck ranges, which are packed as first * 2**32 + stop."""
+    ranges, fits = struck.flatten().to_numpy(), words.fits(window)
+    origins = np.repeat(words.bounds[:-1], struck.value_lengths().to_numpy())
+    return np.flatnonzero(fits & ~covered(len(fits), origins + (ranges >> 32), origins + (ranges & 0xFFFFFFFF)))
 
 
 def _probes(
-    id_hash: int, text_hash: int, text: bytes, struck: list[int], window: int, lengths: Sequence[int]
-) -> tuple[np.ndarray, ...] | None:
-    """A document's probes at the last of ``lengths``, each with the range of candidates that it stands for."""
-    words = text.split()
-    candidates = _candidates(len(words), window, struck)
-    if not len(candidates):
-        return None
-    hashes = hashes_of(words)
+    id_hash: pa.Array, text_hash: pa.Array, texts: pa.Array, struck: pa.ListArray, window: int, lengths: Sequence[int]
+) -> tuple:
+    """The probes at the last of ``lengths``, each with its document and the range of candidates that it stands for."""
+    words = Words(texts.to_pylist())
+    hashes, candidates = words.hashes(), _candidates(words, window, struck)
     starts = _lowest_in_reach(window_hashes(hashes, lengths[0]), window - lengths[0] + 1)[candidates]
     for shorter, longer in pairwise(lengths):
         fits_to_the_right = starts + longer <= candidates + window
         starts = np.where(fits_to_the_right, starts, np.maximum(candidates, starts + shorter - longer))
 
-    opens = np.append(True, (np.diff(starts) != 0) | (np.diff(candidates) != 1))
+    opens = (np.diff(starts, prepend=-1) != 0) | (np.diff(candidates, prepend=-1) != 1)
     starts, first, stop = starts[opens], candidates[opens], candidates[np.roll(opens, -1)] + 1
+    owners = words.owners[first]
+    ranges = (first - words.bounds[owners] << 32) + stop - words.bounds[owners]
     # A chance collision only keeps a candidate alive, so just the last level needs a second hash.
     check = window_hashes(hashes, window, SECOND_HASH_BASE)[starts] if lengths[-1] == window else 0 * starts
-    owner = np.full(len(starts), id_hash), np.full(len(starts), text_hash)
-    return *owner, window_hashes(hashes, lengths[-1])[starts], check, first.astype(np.int32), stop.astype(np.int32)
+    return id_hash.take(owners), text_hash.take(owners), window_hashes(hashes, lengths[-1])[starts], check, ranges
 
 
 def _unrepeated(texts: DataFrame, window: int, lengths: Sequence[int]) -> DataFrame:
@@ -81,7 +81,6 @@ def _unrepeated(texts: DataFrame, window: int, lengths: Sequence[int]) -> DataFr
     emit = partial(_probes, window=window, lengths=lengths)
     return (
         expand_rows(texts.select(*_DOCUMENT, "text", "struck"), emit, _PROBES)
-        .withColumn("range", F.expr("shiftleft(CAST(first AS LONG), 32) + stop"))
         .groupBy("probe", "check")
         .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*_DOCUMENT, "range")))
         .where("occurrences = 1")
@@ -95,13 +94,18 @@ def _strike(texts: DataFrame, unrepeated: DataFrame) -> DataFrame:
     return joined.withColumn("struck", F.expr("coalesce(concat(struck, ranges), struck)")).drop("ranges")
 
 
-def _without_survivors(text: bytes, struck: list[int], window: int) -> tuple:
-    words = text.split()
-    repeated = _candidates(len(words), window, struck)
-    if not len(repeated):
-        return b" ".join(words), len(words), 0, []
-    removed = covered(len(words), repeated, repeated + window)
-    return b" ".join(compress(words, (~removed).tolist())), len(words), int(removed.sum()), runs(removed)
+def _without_survivors(texts: pa.Array, struck: pa.ListArray, window: int) -> list[tuple]:
+    words = Words(plain := texts.to_pylist())
+    survivors = dict(words.by_text(_candidates(words, window, struck)))
+
+    def clean(at: int, own: list[bytes]) -> tuple:
+        if at not in survivors:
+            return b" ".join(own), len(own), 0, []
+        starts = survivors[at] - words.bounds[at]
+        removed = covered(len(own), starts, starts + window)
+        return b" ".join(compress(own, (~removed).tolist())), len(own), int(removed.sum()), runs(removed)
+
+    return [clean(at, text.split()) for at, text in enumerate(plain)]
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, doublings: int = DOUBLINGS) -> DataFrame:
@@ -124,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, doublings: i
         unrepeated = _unrepeated(texts, window, lengths[:level])
         # The first level has by far the most to say, and every later one reads it.
         texts = _strike(texts, stage(unrepeated) if level == 1 else unrepeated)
-    result = computed_column(partial(_without_survivors, window=window), _RESULT, "text", "struck")
+    result = batch_column(partial(_without_survivors, window=window), _RESULT, "text", "struck")
     return (
         texts.select("doc_id", result.alias("result"))
         .select("doc_id", "result.*")

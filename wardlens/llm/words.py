@@ -95,11 +95,6 @@ class Words:
         return ((text, positions[low:high]) for text, (low, high) in enumerate(pairwise(cuts)) if low < high)
 
 
-def hashes_of(items: Sequence[bytes]) -> np.ndarray:
-    """A signed 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items)).view(np.int64)
-
-
 def window_hashes(hashes: np.ndarray, length: int, base: int = HASH_BASE) -> np.ndarray:
     """The Karp-Rabin hash of every ``length`` consecutive items, in time that does not depend on the length."""
     count = len(hashes) - length + 1
