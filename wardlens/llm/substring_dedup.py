@@ -78,9 +78,10 @@ def _probes(
 
 def _unrepeated(texts: DataFrame, window: int, lengths: Sequence[int]) -> DataFrame:
     """Per document, the ranges of candidates whose probe occurs nowhere else."""
-    emit = partial(_probes, window=window, lengths=lengths)
+    # Levels take the id along although they do not need it: only equal shuffles of the texts are shared.
+    columns = texts.select("doc_id", *_DOCUMENT, "text", "struck")
     return (
-        expand_rows(texts.select(*_DOCUMENT, "text", "struck"), emit, _PROBES)
+        expand_rows(columns, lambda _, *arrays: _probes(*arrays, window, lengths), _PROBES)
         .groupBy("probe", "check")
         .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in (*_DOCUMENT, "range")))
         .where("occurrences = 1")
