@@ -88,14 +88,19 @@ def ranking_metrics(counts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def regression_errors(actual: str, predicted: str, weight: str = "1") -> dict[str, Column]:
-    """Aggregates ``mae, rmse, r2`` where each row stands for ``weight`` rows. A constant target has no ``r2``."""
+def regression_errors(actual: str, predicted: str, weighted: tuple[str, str] | None = None) -> dict[str, Column]:
+    """Aggregates ``mae, rmse, r2``. A constant target has no ``r2``.
+
+    Where a row stands for several, ``weighted`` names their number and the overall mean of ``actual``,
+    on which the values are centred so that large ones keep their precision.
+    """
+    weight, centre = weighted or ("1", None)
 
     def mean(term: str) -> str:
         return f"(sum({weight} * double({term})) / sum({weight}))"
 
     squared_error = mean(f"pow({predicted} - {actual}, 2)")
-    variance = f"{mean(f'pow({actual}, 2)')} - pow({mean(actual)}, 2)"
+    variance = mean(f"pow({actual} - {centre}, 2)") if weighted else f"var_pop({actual})"
     return {
         "mae": F.expr(mean(f"abs({predicted} - {actual})")),
         "rmse": F.expr(f"sqrt({squared_error})"),

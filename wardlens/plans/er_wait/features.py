@@ -54,10 +54,12 @@ def er_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def er_wait_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting plain group means: the bar that a wait model has to clear."""
     columns = sorted({column for group in BASELINES.values() for column in group})
-    predicted = waits = materialize(complete_visits(spark, data_dir).groupBy(*columns, TARGET).count())
+    waits = materialize(complete_visits(spark, data_dir).groupBy(*columns, TARGET).count())
+    mean = f"sum({TARGET} * count) / sum(count)"
+    predicted = waits.withColumn("overall", F.lit(waits.selectExpr(mean).first()[0]).cast("double"))
     for name, group in BASELINES.items():
-        means = waits.groupBy(*group).agg(F.expr(f"sum({TARGET} * count) / sum(count) AS {name}"))
+        means = waits.groupBy(*group).agg(F.expr(f"{mean} AS {name}"))
         predicted = predicted.join(means, group)
     visits = F.expr("coalesce(sum(count), 0)")
-    results = (record(baseline=name, visits=visits, **regression_errors(TARGET, name, "count")) for name in BASELINES)
-    return summary_rows(predicted, results)
+    errors = {name: regression_errors(TARGET, name, ("count", "overall")) for name in BASELINES}
+    return summary_rows(predicted, (record(baseline=name, visits=visits, **errors[name]) for name in BASELINES))
