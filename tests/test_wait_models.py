@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from tests import made_up
 from tests.comparing import twin_frame
 from wardlens.errors import LeakageError
-from wardlens.operators.learners import TrainingSet, TreeSettings
+from wardlens.operators.learners import Bins, TrainingSet, TreeSettings
 from wardlens.operators.shapley import with_shapley_values
 from wardlens.plans.er_wait import features, study
 from wardlens.plans.er_wait.features import KEY, TARGET
@@ -86,37 +86,62 @@ def test_residuals_per_half_hour(results):
     np.testing.assert_allclose(summary.bias_min, errors.mean())
 
 
-def test_merging_alike_rows_does_not_change_the_boosted_model(spark):
+def test_binning_few_values_does_not_change_the_boosted_model(spark):
     rows = spark.range(3000).selectExpr("id", "pmod(hash(id, 1), 5) AS a", "pmod(hash(id, 2), 7) AS b")
     rows = rows.selectExpr("*", "a * b + pmod(hash(id, 3), 20) AS y")
     settings = TreeSettings(trees=4)
-    merged = TrainingSet(rows, ["a", "b"], "y", "id").fit_boosted_regressor(settings).predict(rows, "merged")
-    one_by_one = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(merged)
-    both = GBTRegressor(labelCol="y", **settings.boosting(3000)).fit(one_by_one).transform(one_by_one)
-    assert both.where("abs(prediction - merged) > 1e-9").count() == 0
+    binned = TrainingSet(rows, ["a", "b"], "y", "id").fit_boosted_regressor(settings).predict(rows, "binned")
+    one_by_one = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(binned)
+    both = GBTRegressor(labelCol="y", **settings.boosting()).fit(one_by_one).transform(one_by_one)
+    assert both.where("abs(prediction - binned) > 1e-9").count() == 0
+
+
+def test_the_full_model_learns_an_urgency_level_of_one_visit_in_a_hundred(spark, tmp_path):
+    draw, typical = np.random.default_rng(0), {"Critical": 10, "High": 200, "Medium": 260, "Low": 320}
+    levels = ["Critical" if at % 100 == 0 else list(typical)[1 + at % 3] for at in range(3000)]
+    visits = [
+        made_up.visit(at, urgency_level=level, total_wait_time_min=typical[level] + noise, facility_beds=beds)
+        for at, (level, noise, beds) in enumerate(zip(levels, draw.integers(0, 20, 3000), draw.integers(10, 500, 3000)))
+    ]
+    data_dir = made_up.data_folder(tmp_path, visits=visits)
+    rows = with_features(study.er_wait_visit_explanations(spark, data_dir), data_dir)
+    training = rows[~rows.is_test]
+    baseline = training[TARGET] - training.groupby("urgency_level")[TARGET].transform("mean")
+    assert np.linalg.norm(training.predicted_wait_min - training[TARGET]) <= 1.02 * np.linalg.norm(baseline)
+
+    np.testing.assert_allclose(rows.base_wait_min, training.predicted_wait_min.mean())
+    np.testing.assert_allclose(rows.base_wait_min + rows.filter(like="_contribution").sum(axis=1), rows.predicted_wait_min)
+    assert (rows.season_contribution == 0).all() and rows.urgency_level_contribution.iloc[0] < -200
+
+
+def test_rare_values_get_their_own_bins_among_many_rows(spark):
+    rows = spark.range(300_000).selectExpr("IF(id < 90, id, 90) AS code", "IF(id = 7, 5, id % 2) AS few", "id AS many")
+    bins = Bins.fit(rows, rows.columns, categories=["code"])
+    assert bins.sizes == [91, 3, 32] and bins.unordered == {"code"}
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(spark):
     names = ["a", "b", "c", "unused"]
     drawn = spark.range(400).selectExpr("id", *(f"pmod(hash(id, '{name}'), 6) AS {name}" for name in "abc"))
-    rows = drawn.selectExpr("*", "1 AS unused", "a * b + IF(c > 2, a * a, 0) AS y")
-    model = TrainingSet(rows, names, "y", "id").fit_boosted_regressor(TreeSettings(trees=3))
+    rows = drawn.selectExpr("*", "1 AS unused", "a * b + IF(c IN (1, 4), a * a, 0) AS y")
+    model = TrainingSet(rows, names, "y", "id", ["c", "unused"]).fit_boosted_regressor(TreeSettings(trees=3))
     training = model.bins.assign(rows).orderBy("id").select(*model.bins.columns.values()).toPandas().to_numpy()
 
     def plain(node, reaching):
         """A fitted node as a number, or as its test, its left share of the training rows and its children."""
         if node.numDescendants() == 0:
             return node.prediction()
-        at, threshold = node.split().featureIndex(), node.split().threshold()
-        left = reaching[:, at] <= threshold
+        at = node.split().featureIndex()
+        leftwards = list(node.split().leftCategories() if names[at] == "c" else range(int(node.split().threshold()) + 1))
+        left = np.isin(reaching[:, at], leftwards)
         children = plain(node.leftChild(), reaching[left]), plain(node.rightChild(), reaching[~left])
-        return at, threshold, left.mean(), *children
+        return at, leftwards, left.mean(), *children
 
     def expectation(node, point, known):
         if isinstance(node, float):
             return node
-        at, threshold, share, left, right = node
-        share = float(point[at] <= threshold) if at in known else share
+        at, leftwards, share, left, right = node
+        share = float(point[at] in leftwards) if at in known else share
         return share * expectation(left, point, known) + (1 - share) * expectation(right, point, known)
 
     roots = [plain(tree._java_obj.rootNode(), training) for tree in model.fitted.trees]

@@ -13,18 +13,19 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.sampling import SEED, uniform
+from wardlens.operators.ordering import running_totals
+from wardlens.operators.sampling import SEED
 from wardlens.sources.scratch import materialize, output_folder
 
-MAX_BINS = 32
-BIN_SAMPLE_ROWS = 20_000
-BOOTSTRAP_LOTS = 64
+BIN_STEPS = 32
+# MLlib looks for the bins in use among as many rows as the square of its bin limit: here a billion.
+MLLIB_BIN_LIMIT = 2**15
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -34,27 +35,20 @@ FOREST_PASS_MB = 2
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the tree ensembles.
-
-    MLlib does not shrink the values of small leaves, so boosting would learn single rows by heart. A leaf
-    must therefore weigh as much as ``leaf_rows`` average rows or, on little data, ``leaf_share`` of it.
-    """
+    """The size of the tree ensembles, which is the same for any number of rows."""
 
     trees: int = 200
     boosting_depth: int = 4
     learning_rate: float = 0.1
-    leaf_rows: int = 200
-    leaf_share: float = 0.02
     forest_depth: int = 6
     seed: int = SEED
 
-    def boosting(self, training_rows: int) -> dict[str, float]:
+    def boosting(self) -> dict[str, float]:
         """The settings as MLlib's boosting parameters."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.boosting_depth,
             "stepSize": self.learning_rate,
-            "minWeightFractionPerNode": min(self.leaf_rows / training_rows, self.leaf_share),
             "seed": self.seed,
         }
 
@@ -95,26 +89,41 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Bins:
-    """Each feature's range in at most ``MAX_BINS`` bins. Trees only ever split between bins."""
+    """Each feature's range in bins. Trees only ever split between bins, and in any way those of ``unordered``."""
 
     bucketizer: Bucketizer
+    unordered: frozenset[str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], key: str, size: int) -> Bins:
-        """Place the edges at quantiles of a repeatable sample of bounded size, or between its few values."""
-        drawn = rows.where(uniform(key, "bins") < BIN_SAMPLE_ROWS / size)
-        sample = drawn.orderBy(key).limit(2 * BIN_SAMPLE_ROWS)
-        shares = ", ".join(f"{at / MAX_BINS}D" for at in range(MAX_BINS))
-        starts = (
-            f"IF(size(collect_set({value})) <= {MAX_BINS}, collect_set({value}), "
-            f"percentile_approx({value}, array({shares})))"
-            for value in (f"double(`{name}`)" for name in features)
+    def fit(cls, rows: DataFrame, features: Sequence[str], categories: Sequence[str] = ()) -> Bins:
+        """Place the edges by the exact counts of all values.
+
+        A bin begins at every ``BIN_STEPS``-th part of the rows, at every such part of the distinct
+        values, and at every code of a category. So few values get a bin each, however rare they are.
+        """
+        values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
+        counts = materialize(rows.select(values.alias("at", "value")).groupBy("at", "value").count())
+        ranked = running_totals(
+            counts, ["at"], ["value"], {"rows": "count", "rank": "1"}, {"all_rows": "count", "all_values": "1"}
         )
-        distinct = (sorted(set(values)) for values in sample.selectExpr(*starts).first())
+        is_code = F.col("at").isin([features.index(name) for name in categories]) & F.expr("value = floor(value)")
+        by_rows, by_values = f"(rows - count) * {BIN_STEPS} DIV all_rows", f"(rank - 1) * {BIN_STEPS} DIV all_values"
+        steps = ranked.groupBy("at", F.expr(by_rows), F.expr(by_values), F.when(is_code, F.col("value")))
+        starts = [[] for _ in features]
+        for at, *_, start in steps.agg(F.min("value")).collect():
+            starts[at].append(start)
         # The first bin needs no lower edge, but a constant feature must still have two bins.
-        splits = [[-math.inf, *(edges[1:] or edges), math.inf] for edges in distinct]
+        splits = [[-math.inf, *(sorted(edges)[1:] or edges), math.inf] for edges in starts]
         outputs = [f"_bin_{name}" for name in features]
-        return cls(Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outputs))
+        # Synthetic rows lie between the codes of a category, which gives it an order.
+        codes_only = (name for name, edges in zip(features, starts) if edges[1:] and all(map(float.is_integer, edges)))
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outputs)
+        return cls(bucketizer, frozenset(categories).intersection(codes_only))
+
+    @property
+    def sizes(self) -> list[int]:
+        """The number of bins of each feature."""
+        return [len(splits) - 1 for splits in self.bucketizer.getSplitsArray()]
 
     @property
     def columns(self) -> dict[str, str]:
@@ -125,6 +134,12 @@ class Bins:
         """Add each feature's bin number."""
         return self.bucketizer.transform(rows)
 
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features`` of bin numbers, in which MLlib takes only the unordered ones as categories."""
+        ordered = [column for name, column in self.columns.items() if name not in self.unordered]
+        unmarked = self.assign(rows).withColumns({column: F.col(column) + 0.0 for column in ordered})
+        return VectorAssembler(inputCols=list(self.columns.values()), outputCol="features").transform(unmarked)
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -135,9 +150,8 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's chance of label 1, or a regressor's prediction."""
-        binned = self.bins.assign(rows).withColumn("features", _vector(self.bins.columns.values()))
         result = vector_to_array("probability")[1] if self.fitted.hasParam("probabilityCol") else F.col("prediction")
-        return self.fitted.transform(binned).select(*rows.columns, result.alias(name))
+        return self.fitted.transform(self.bins.assemble(rows)).select(*rows.columns, result.alias(name))
 
 
 def _vector(values: Iterable[str]) -> Column:
@@ -147,8 +161,9 @@ def _vector(values: Iterable[str]) -> Column:
 class TrainingSet:
     """Complete numeric rows to fit on. ``key`` identifies a row. Materialize ``rows`` if they are costly."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str, key: str):
-        self.rows, self.features, self.label, self.key = rows, features, label, key
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str, key: str, categories: Sequence[str] = ()):
+        """``categories`` are the features that hold category codes."""
+        self.rows, self.features, self.label, self.key, self.categories = rows, features, label, key, categories
         scales = (f"struct(avg(double(`{name}`)), stddev_pop(`{name}`))" for name in features)
         self.size, self.positives, *scaling = rows.selectExpr("count(*)", f"count_if(`{label}` = 1)", *scales).first()
         self._standardised = [Term(name, mean, std) for name, (mean, std) in zip(features, scaling)]
@@ -172,19 +187,18 @@ class TrainingSet:
     def fit_boosted_classifier(self, settings: TreeSettings, weighted: bool = True) -> TreeModel:
         """Boosted trees with log loss. If ``weighted``, all positives together weigh as much as the negatives."""
         weight = self._class_weight(1.0, (self.size - self.positives) / self.positives if weighted else 1.0)
-        return self._fit_trees(GBTClassifier(**settings.boosting(self.size)), weight, F.col(self.label))
+        return self._fit_trees(GBTClassifier(**settings.boosting()), weight)
 
     def fit_boosted_regressor(self, settings: TreeSettings) -> TreeModel:
         """Boosted trees with squared error."""
-        return self._fit_trees(GBTRegressor(**settings.boosting(self.size)), F.lit(1.0))
+        return self._fit_trees(GBTRegressor(**settings.boosting()), F.lit(1.0))
 
     def fit_forest(self, settings: TreeSettings) -> TreeModel:
-        """A class-balanced random forest. Rows that are alike enter its bootstrap in many separate lots."""
+        """A class-balanced random forest."""
         estimator = RandomForestClassifier(
             numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed, maxMemoryInMB=FOREST_PASS_MB
         )
-        lot = F.floor(uniform(self.key, "lot", settings.seed) * BOOTSTRAP_LOTS)
-        model = self._fit_trees(estimator, self._balancing_weight(), F.col(self.label), lot)
+        model = self._fit_trees(estimator, self._balancing_weight())
         # A fresh forest carries a training summary that holds the session, which cannot always be sent to
         # executors. A forest that is loaded back has none.
         folder = output_folder(self.rows.sparkSession, None)
@@ -204,22 +218,12 @@ class TrainingSet:
         pairs = zip(self._standardised, fitted.coefficients.toArray().tolist())
         return LinearModel(fitted.intercept, tuple(replace(term, coefficient=size) for term, size in pairs))
 
-    def _fit_trees(self, estimator: Predictor, weight: Column, *kept_apart_by: Column) -> TreeModel:
-        """Fit on one weighted row per combination of bins, which gives the same splits as the rows themselves.
-
-        Trees pass over their input hundreds of times, and the number of combinations stops growing long
-        before the data does. MLlib samples by position, so the layout is fixed to make fits repeatable.
-        """
-        bins = Bins.fit(self.rows, self.features, self.key, self.size)
-        apart = (column.alias(f"apart_{at}") for at, column in enumerate(kept_apart_by))
-        alike = bins.assign(self.rows).groupBy(*bins.columns.values(), *apart)
-        merged = materialize(alike.agg(F.avg(self.label).alias("label"), F.count("*").alias("rows")))
-
-        size, cores = merged.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-        instances = (
-            merged.repartition(tasks, *merged.columns)
-            .sortWithinPartitions(*merged.columns)
-            .select(_vector(bins.columns.values()).alias("features"), "label", (weight * F.col("rows")).alias("weight"))
-        )
-        return TreeModel(estimator.setWeightCol("weight").setMaxBins(MAX_BINS).fit(materialize(instances)), bins)
+    def _fit_trees(self, estimator: Predictor, weight: Column) -> TreeModel:
+        """Fit on every row. MLlib draws rows by position, so their layout is fixed to make fits repeatable."""
+        bins = Bins.fit(self.rows, self.features, self.categories)
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
+        laid_out = bins.assemble(self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key))
+        instances = laid_out.select("features", F.col(self.label).cast("double").alias("label"))
+        estimator.setWeightCol("weight").setMaxBins(max(MLLIB_BIN_LIMIT, *bins.sizes))
+        return TreeModel(estimator.fit(materialize(instances.withColumn("weight", weight))), bins)

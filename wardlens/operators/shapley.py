@@ -22,20 +22,20 @@ from wardlens.sources import folders
 from wardlens.sources.scratch import output_folder
 
 
-class _Range(NamedTuple):
-    """The values of one feature that lead to a leaf, and the share of training rows its tests let through."""
+class _Test(NamedTuple):
+    """Which bins of one feature lead to a leaf, and the share of training rows that its splits let through."""
 
-    above: float = -math.inf
-    up_to: float = math.inf
-    share: float = 1.0
+    bins: np.ndarray
+    share: float
 
 
-def _leaves(spark: SparkSession, model: TreeModel) -> Iterator[tuple[float, dict[int, _Range]]]:
+def _leaves(spark: SparkSession, model: TreeModel) -> Iterator[tuple[float, dict[int, _Test]]]:
     """Each leaf's weighted value and path, from the node table that MLlib saves."""
     folder = output_folder(spark, None)
     model.fitted.save(folder)
     saved = spark.read.parquet(folders.join(folder, "data")).select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}
+    bins = [np.arange(size) for size in model.bins.sizes]
     for tree, weight in enumerate(model.fitted.treeWeights):
         pending = [(nodes[tree, 0], {})]
         while pending:
@@ -43,12 +43,12 @@ def _leaves(spark: SparkSession, model: TreeModel) -> Iterator[tuple[float, dict
             if node.leftChild < 0:
                 yield weight * node.prediction, path
                 continue
-            feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-            above, up_to, share = path.get(feature, _Range())
-            left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
-            lower = _Range(above, min(up_to, threshold), share * left.impurityStats[0] / node.impurityStats[0])
-            upper = _Range(max(above, threshold), up_to, share * right.impurityStats[0] / node.impurityStats[0])
-            pending += [(left, path | {feature: lower}), (right, path | {feature: upper})]
+            feature, split = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            goes_left = np.isin(bins[feature], split) if node.split.numCategories > 0 else bins[feature] <= split[0]
+            open_bins, share = path.get(feature, (True, 1.0))
+            for child, leads in ((nodes[tree, node.leftChild], goes_left), (nodes[tree, node.rightChild], ~goes_left)):
+                passed = _Test(open_bins & leads, share * child.rawCount / node.rawCount)
+                pending.append((child, path | {feature: passed}))
 
 
 @cache
@@ -60,7 +60,7 @@ def _coalitions(players: int) -> tuple[np.ndarray, np.ndarray]:
     return members.astype(bool), (2 * members - 1) / orderings
 
 
-def _credits(value: float, path: dict[int, _Range]) -> np.ndarray:
+def _credits(value: float, path: dict[int, _Test]) -> np.ndarray:
     """A leaf's credit to each feature on its path (rows) for each pattern of passed tests (columns)."""
     members, weights = _coalitions(len(path))
     shares = np.array([tested.share for tested in path.values()])
@@ -74,18 +74,17 @@ def with_shapley_values(rows: DataFrame, model: TreeModel) -> DataFrame:
     spark = rows.sparkSession
     leaves = list(_leaves(spark, model))
     baseline = sum(value * math.prod(tested.share for tested in path.values()) for value, path in leaves)
-    tables = spark.sparkContext.broadcast(
-        [([(at, *tested[:2]) for at, tested in path.items()], _credits(value, path)) for value, path in leaves if path]
-    )
+    tests_of = [[(at, tested.bins.tobytes()) for at, tested in path.items()] for _, path in leaves]
+    tables = spark.sparkContext.broadcast([(tests, _credits(*leaf)) for tests, leaf in zip(tests_of, leaves) if tests])
     features = list(model.bins.columns)
 
     def explain(batch: pd.DataFrame) -> pd.DataFrame:
-        values = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
-        shares = np.zeros_like(values)
-        passes = cache(lambda at, above, up_to: ((above < values[at]) & (values[at] <= up_to)).astype(np.uint16))
+        values = np.ascontiguousarray(batch.to_numpy(dtype=np.intp).T)
+        shares = np.zeros(values.shape)
+        passes = cache(lambda at, bins: np.frombuffer(bins, bool).astype(np.uint16)[values[at]])
         for tests, credits in tables.value:
             pattern = sum(passes(*test) << bit for bit, test in enumerate(tests)).astype(np.intp)
-            for (at, _, _), credit in zip(tests, credits):
+            for (at, _), credit in zip(tests, credits):
                 shares[at] += credit[pattern]
         return pd.DataFrame(shares.T, columns=features)
 

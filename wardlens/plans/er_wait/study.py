@@ -13,7 +13,7 @@ from wardlens.operators.metrics import regression_errors
 from wardlens.operators.sampling import holdout
 from wardlens.operators.shaping import record, summary_rows
 from wardlens.operators.shapley import with_shapley_values
-from wardlens.plans.er_wait.features import FEATURES, KEY, TARGET, er_wait_features
+from wardlens.plans.er_wait.features import CATEGORIES, FEATURES, KEY, TARGET, er_wait_features
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
 
@@ -31,7 +31,7 @@ class WaitStudy:
         stored = materialize(features)
         self.settings = settings
         self.rows = stored.withColumn("is_test", holdout(stored, KEY))
-        self.training = TrainingSet(self.rows.where("NOT is_test"), FEATURES, TARGET, KEY)
+        self.training = TrainingSet(self.rows.where("NOT is_test"), FEATURES, TARGET, KEY, CATEGORIES)
 
     def predict(self, rows: DataFrame, model: str) -> DataFrame:
         """Fit one of ``MODELS`` and add its predictions to the rows, under the model's name."""
@@ -72,11 +72,13 @@ class WaitStudy:
         )
 
     def attributions(self) -> DataFrame:
-        """All rows with ``baseline`` and a struct ``shapley``, which add up to the boosted model's prediction."""
+        """All rows with ``baseline`` and a struct ``shapley``, which add up to the boosted ``predicted_wait_min``."""
         if self.training.size == 0:
             unknown = F.lit(None).cast("double")
-            return self.rows.withColumns({"baseline": unknown, "shapley": record(**dict.fromkeys(FEATURES, unknown))})
-        return with_shapley_values(self.rows, self.training.fit_boosted_regressor(self.settings))
+            shares = record(**dict.fromkeys(FEATURES, unknown))
+            return self.rows.withColumns({"predicted_wait_min": unknown, "baseline": unknown, "shapley": shares})
+        model = self.training.fit_boosted_regressor(self.settings)
+        return model.predict(with_shapley_values(self.rows, model), "predicted_wait_min")
 
 
 def _study(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> WaitStudy:
@@ -111,3 +113,11 @@ def er_wait_tree_attribution(
     ranking = mean_absolute_ranking(_study(spark, data_dir, trees).attributions(), shares)
     labelled = ranking.withColumns({"model": F.lit(MODEL_NAME), "is_top_feature": F.col("importance_rank") == 1})
     return Table(spark, out_dir, "er_wait_importance").replace(labelled)
+
+
+def er_wait_visit_explanations(spark: SparkSession, data_dir: str, trees: TreeSettings = STANDARD_TREES) -> DataFrame:
+    """Explain every visit's predicted wait by the minutes that each feature adds to the average or takes off."""
+    study = _study(spark, data_dir, trees)
+    shares = (f"shapley.{feature} AS {feature}_contribution" for feature in FEATURES)
+    explained = study.attributions().where(F.lit(study.training.size > 0))
+    return explained.selectExpr(KEY, "is_test", "predicted_wait_min", "baseline AS base_wait_min", *shares)
