@@ -1,6 +1,8 @@
 """The shape of the physical plans: what is read, how often rows are shuffled, and what stays in the JVM."""
 
 import re
+from collections import Counter
+from itertools import takewhile
 
 import pytest
 
@@ -72,3 +74,32 @@ def test_scans_and_shuffles(spark, sample_data, plan_of, name, scans, keyed_shuf
     plan = plan_of(JOBS[name](spark, sample_data))
     assert (operators(plan).count("Scan"), plan.count("hashpartitioning(")) == (scans, keyed_shuffles)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(operators(plan)))
+
+
+def raw_scans(spark, work):
+    """How often each raw table is scanned by all the statements that ``work`` runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def statements():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    before = next((one.executionId() for one in statements()), -1)
+    work()
+    plans = (one.physicalPlanDescription() for one in takewhile(lambda one: one.executionId() > before, statements()))
+    return Counter(re.findall(r"^Location: .*/(\w+)_raw\.parquet", "\n".join(plans), re.MULTILINE))
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("warehouse_full_refresh", ["admissions", "er_visits", "wait_times"]),
+        ("load_fact_admissions", ["admissions", "er_visits"]),
+        ("yearly_admission_kpis", ["admissions"]),
+        ("billing_by_condition", ["admissions"]),
+        ("daily_patient_flow", ["admissions", "er_visits"]),
+    ],
+)
+def test_a_whole_job_reads_each_raw_table_once(spark, sample_data, name, tables):
+    assert raw_scans(spark, lambda: JOBS[name](spark, sample_data).collect()) == Counter(tables)

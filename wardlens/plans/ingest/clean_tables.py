@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.ingest import admissions, er_visits, wait_times
 from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS, WAIT_TIMES
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Table
 
 TABLE_NAMES = {
@@ -17,16 +21,25 @@ TABLE_NAMES = {
 
 CleanTables = dict[str, DataFrame]
 
+_READERS = {
+    "admissions": lambda *where: admissions.read_clean_admissions(*where).drop("received_at"),
+    "er_visits": er_visits.read_clean_er_visits,
+    "wait_times": lambda *where: wait_times.read_clean_wait_times(*where).drop("received_at"),
+}
+
 
 def clean_rows(spark: SparkSession, data_dir: str) -> CleanTables:
     """The clean rows straight from the raw tables, without generated ids."""
-    frames = run_together(
-        spark,
-        lambda: admissions.read_clean_admissions(spark, data_dir).drop("received_at"),
-        lambda: er_visits.read_clean_er_visits(spark, data_dir),
-        lambda: wait_times.read_clean_wait_times(spark, data_dir).drop("received_at"),
-    )
-    return dict(zip(TABLE_NAMES, frames))
+    return dict(zip(_READERS, run_together(spark, *(partial(read, spark, data_dir) for read in _READERS.values()))))
+
+
+def staged_clean_rows(spark: SparkSession, data_dir: str, **columns: Sequence[str]) -> CleanTables:
+    """The given columns of the named data sets, cleaned once for a job that reads them many times."""
+
+    def clean_once(dataset: str) -> DataFrame:
+        return stage(_READERS[dataset](spark, data_dir).select(*columns[dataset]))
+
+    return dict(zip(columns, run_together(spark, *(partial(clean_once, dataset) for dataset in columns))))
 
 
 def numbered_clean_rows(spark: SparkSession, data_dir: str) -> CleanTables:

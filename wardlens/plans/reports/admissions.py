@@ -10,7 +10,6 @@ from wardlens.functions.arithmetic import exact_mean, exact_percent, exact_ratio
 from wardlens.functions.sql_text import all_present, quoted
 from wardlens.operators.shaping import record, with_overall
 from wardlens.plans.ingest.admissions import read_clean_admissions
-from wardlens.plans.warehouse.dimensions import patients
 from wardlens.plans.warehouse.facts import accepted_admissions, with_entry_flags
 
 HIGH_RISK_POINTS = 5
@@ -133,12 +132,14 @@ def risk_by_age_and_type(totals: DataFrame, min_admissions: int = 100) -> DataFr
 
 def yearly_admission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive summary: one line of admission figures per year."""
-    return kpis_by_year(accepted_admissions(read_clean_admissions(spark, data_dir)))
+    columns = ["date_of_admission", "billing_amount", "length_of_stay_days", "test_results"]
+    return kpis_by_year(accepted_admissions(read_clean_admissions(spark, data_dir), columns))
 
 
 def billing_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which conditions cost most, within each admission type."""
-    return ranked_billing(accepted_admissions(read_clean_admissions(spark, data_dir)))
+    columns = ["medical_condition", "admission_type", "billing_amount", "length_of_stay_days"]
+    return ranked_billing(accepted_admissions(read_clean_admissions(spark, data_dir), columns))
 
 
 def patient_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import percent
+from wardlens.operators.checks import passes
 from wardlens.operators.ordering import running_totals
 from wardlens.operators.shaping import as_rows, record, union_all
 from wardlens.plans.ingest.admissions import read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.readmission.labels import LABEL, with_readmission_label
 from wardlens.plans.warehouse import dimensions
-from wardlens.plans.warehouse.facts import accepted_admissions, accepted_visits, of_known_patients, with_entry_flags
-from wardlens.sources.scratch import materialize
+from wardlens.plans.warehouse.facts import (
+    accepted_visits,
+    entry_checks,
+    flagged_admissions,
+    of_known_patients,
+    with_entry_flags,
+)
+from wardlens.plans.warehouse.schema import FACT_ER_VISITS
+from wardlens.session import run_together
+from wardlens.sources.scratch import materialize, stage
 
 
 def scorecard(hospitals: DataFrame, stays: DataFrame, visits: DataFrame) -> DataFrame:
@@ -76,6 +85,11 @@ def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_patient_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges, occupied beds and emergency visits per day, for capacity planning."""
-    admissions, visits = read_clean_admissions(spark, data_dir), read_clean_er_visits(spark, data_dir)
-    calendar = dimensions.calendar_days(admissions, visits)
-    return patient_flow(calendar, accepted_admissions(admissions), accepted_visits(visits, ["visit_date"]))
+    valid = passes(entry_checks(FACT_ER_VISITS)).alias("valid")
+    stays, reports = run_together(
+        spark,
+        lambda: flagged_admissions(read_clean_admissions(spark, data_dir), ["date_of_admission", "discharge_date"]),
+        lambda: stage(read_clean_er_visits(spark, data_dir).select("visit_id", "source_row", "visit_date", valid)),
+    )
+    visits = reports.where("valid").groupBy("visit_id").agg(F.min_by("visit_date", "source_row").alias("visit_date"))
+    return patient_flow(dimensions.calendar_days(stays, reports), of_known_patients(stays), visits)

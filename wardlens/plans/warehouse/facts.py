@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +17,10 @@ from wardlens.operators.checks import Check, broken_checks, not_null, passes
 from wardlens.operators.dedupe import first_per_key
 from wardlens.operators.lookup import lookup
 from wardlens.operators.ordering import number_rows
-from wardlens.plans.ingest.admissions import admissions_table, clean_admissions
-from wardlens.plans.ingest.clean_tables import CleanTables, clean_rows
-from wardlens.plans.ingest.er_visits import read_clean_er_visits
-from wardlens.plans.ingest.wait_times import read_clean_wait_times
+from wardlens.plans.ingest.clean_tables import CleanTables, staged_clean_rows
 from wardlens.plans.warehouse import dimensions, schema
 from wardlens.plans.warehouse.schema import FACT_ADMISSIONS, FACT_ER_VISITS, FACT_WAIT_TIMES, StarTable
 from wardlens.session import run_together
-from wardlens.sources.raw import ADMISSIONS
 from wardlens.sources.scratch import materialize, output_folder, stage
 from wardlens.sources.tables import Table
 
@@ -67,9 +63,14 @@ def of_known_patients(flagged: DataFrame) -> DataFrame:
     return flagged.where("plausible AND valid").unionByName(doubtful.where("vouched_for").drop("vouched_for"))
 
 
-def accepted_admissions(admissions: DataFrame) -> DataFrame:
-    """The clean admissions that the fact holds, for reports that need no keys."""
-    return of_known_patients(with_entry_flags(admissions))
+def flagged_admissions(admissions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What :func:`of_known_patients` needs, and the given columns, from one pass over the admissions."""
+    return stage(with_entry_flags(admissions).select("source_row", "name", "valid", "plausible", *columns))
+
+
+def accepted_admissions(admissions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of the clean admissions that the fact holds, for reports that need no keys."""
+    return of_known_patients(flagged_admissions(admissions, columns)).select(*columns)
 
 
 def accepted_visits(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,38 +101,46 @@ class _Resolved:
         """Replace the fact with ``rows`` and its table of rejected rows beside it."""
         spark = rows.sparkSession
         folder = output_folder(spark, folder)
-        stored, _ = run_together(
+        stored, rejected = run_together(
             spark,
-            lambda: Table(spark, folder, self.fact.name).replace(self.fact.conform(rows)),
+            lambda: self.fact.stored(spark, folder).replace(self.fact.conform(rows)),
             lambda: Table(spark, folder, f"{self.fact.name}_rejected").replace(self.rejected.hint("rebalance")),
         )
+        log.info("%s: %d rows meet the constraints, %d are rejected", self.fact.name, self.valid_count, rejected.count())
         return stored
 
 
 def _resolve(fact: StarTable, clean: DataFrame, keyed: Dimensions, also: Sequence[Check] = ()) -> _Resolved:
-    """Look up all keys, and stop if a row that is otherwise fine finds no dimension row."""
+    """Look up all keys, and stop if a row that is otherwise fine finds no dimension row.
+
+    That check reads only the columns of keys and constraints. ``clean`` should be a stored table.
+    """
     # The visits carry a hospital_id of their source system, which the warehouse's own replaces.
     own = clean.drop(*(key.column for key in fact.foreign_keys))
     tables = {key.source: key.pairs(keyed[key.dimension.name]) for key in fact.foreign_keys}
-    with_keys = lookup(own, tables, spread_by="source_row")
-    checked = stage(with_keys.withColumn("failed_checks", broken_checks([*entry_checks(fact), *also])))
-    counts = checked.selectExpr(
-        "count_if(failed_checks = '') AS valid",
-        "count_if(failed_checks != '') AS rejected",
-        *(f"count_if(failed_checks = '' AND {key.column} IS NULL) AS {key.column}" for key in fact.foreign_keys),
-    ).first()
+    # Rejected rows need only the lookups that decide on them.
+    deciding = {check.column: tables.pop(check.column) for check in also}
+    failures = broken_checks([*entry_checks(fact), *also])
+    checked = lookup(own, deciding, spread_by="source_row").withColumn("failed_checks", failures)
+    valid = lookup(checked.where(passes([*entry_checks(fact), *also])), tables, spread_by="source_row")
+    missing = (f"count_if({key.column} IS NULL) AS {key.column}" for key in fact.foreign_keys)
+    counts = valid.selectExpr("count(*) AS valid", *missing).first()
     unmatched = [f"{key.column} ({counts[key.column]} rows)" for key in fact.foreign_keys if counts[key.column]]
     if unmatched:
         raise ForeignKeyError(f"{fact.name} has keys without a dimension row: {', '.join(unmatched)}.")
-    log.info("%s: %d rows meet the constraints, %d are rejected", fact.name, counts["valid"], counts["rejected"])
-    rejected = checked.where("failed_checks != ''").select(*own.columns, "failed_checks")
-    return _Resolved(fact, checked.where("failed_checks = ''"), counts["valid"], rejected)
+    return _Resolved(fact, valid, counts["valid"], checked.where(failures != "").select(*own.columns, "failed_checks"))
 
 
 def store_admissions_fact(admissions: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:
-    """Store the fact from numbered clean admissions and return its stored rows."""
-    resolved = _resolve(FACT_ADMISSIONS, admissions, keyed, also=[_KNOWN_PATIENT])
-    return resolved.store(resolved.valid, folder)
+    """Store the fact from clean admissions, numbering them if they are not yet, and return its stored rows."""
+    if "admission_id" in admissions.columns:
+        resolved = _resolve(FACT_ADMISSIONS, admissions, keyed, also=[_KNOWN_PATIENT])
+        return resolved.store(resolved.valid, folder)
+    numbered = number_rows(admissions, ["source_row"], "admission_id")
+    resolved = _resolve(FACT_ADMISSIONS, numbered, keyed, also=[_KNOWN_PATIENT])
+    # The ids of the few rejected rows take a shuffle of one column only.
+    rejected = numbered.select("admission_id", "source_row").join(resolved.rejected.drop("admission_id"), "source_row")
+    return replace(resolved, rejected=rejected.select(*resolved.rejected.columns)).store(resolved.valid, folder)
 
 
 def store_visits_fact(visits: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:
@@ -151,36 +160,38 @@ def store_wait_times_fact(wait_times: DataFrame, keyed: Dimensions, folder: str
     return stored
 
 
+def _keyed(table: StarTable, members: DataFrame) -> DataFrame:
+    return materialize(dimensions.with_keys(table, members))
+
+
 def _dimensions_of(spark: SparkSession, fact: StarTable, clean: CleanTables) -> Dimensions:
     """The dimensions that a fact points at, with the keys that their own loads give them."""
     tables = {key.dimension.name: key.dimension for key in fact.foreign_keys}
-    steps = (partial(dimensions.with_keys, table, dimensions.members(table, clean)) for table in tables.values())
+    steps = (partial(_keyed, table, dimensions.members(table, clean)) for table in tables.values())
     return dict(zip(tables, run_together(spark, *steps)))
 
 
 def load_fact_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the admissions fact, with patient, hospital, condition and both dates as keys."""
-    raw = ADMISSIONS.read(spark, data_dir)
-    clean = {"admissions": clean_admissions(raw), "er_visits": read_clean_er_visits(spark, data_dir)}
-    numbered, keyed = run_together(
-        spark, lambda: admissions_table(raw), lambda: _dimensions_of(spark, FACT_ADMISSIONS, clean)
-    )
-    return store_admissions_fact(numbered, keyed, out_dir)
+    described = ["source_row", "hospital_name", "region", "facility_beds", "visit_date"]
+    clean = staged_clean_rows(spark, data_dir, admissions=["*"], er_visits=described)
+    return store_admissions_fact(clean["admissions"], _dimensions_of(spark, FACT_ADMISSIONS, clean), out_dir)
 
 
 def load_fact_er_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the emergency-visit fact, one row per visit, with hospital, region and date as keys."""
-    clean = clean_rows(spark, data_dir)
+    described = ["hospital", "date_of_admission", "discharge_date"]
+    clean = staged_clean_rows(spark, data_dir, admissions=described, er_visits=["*"], wait_times=["province"])
     return store_visits_fact(clean["er_visits"], _dimensions_of(spark, FACT_ER_VISITS, clean), out_dir)
 
 
 def load_fact_wait_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the procedure-wait fact, preferring provincial figures to regional and national ones."""
-    wait_times = read_clean_wait_times(spark, data_dir).drop("received_at")
+    wait_times = staged_clean_rows(spark, data_dir, wait_times=["*"])["wait_times"]
     # Provinces take the first region keys, so the visits' regions are not needed to know them.
     procedures, provinces = run_together(
         spark,
-        lambda: dimensions.with_keys(schema.DIM_PROCEDURE, dimensions.procedures(wait_times)),
-        lambda: dimensions.with_keys(schema.DIM_REGION, dimensions.provinces(wait_times)),
+        lambda: _keyed(schema.DIM_PROCEDURE, dimensions.procedures(wait_times)),
+        lambda: _keyed(schema.DIM_REGION, dimensions.provinces(wait_times)),
     )
     return store_wait_times_fact(wait_times, {"dim_procedure": procedures, "dim_region": provinces}, out_dir)

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.lookup import lookup
 from wardlens.operators.shaping import union_labelled
-from wardlens.plans.ingest.admissions import admissions_table
-from wardlens.plans.ingest.clean_tables import CleanTables
-from wardlens.plans.ingest.er_visits import read_clean_er_visits
-from wardlens.plans.ingest.wait_times import read_clean_wait_times
+from wardlens.plans.ingest.clean_tables import CleanTables, staged_clean_rows
 from wardlens.plans.warehouse import dimensions, facts, schema
 from wardlens.plans.warehouse.schema import StarTable
 from wardlens.session import run_together
 from wardlens.sources import folders
-from wardlens.sources.raw import ADMISSIONS
 from wardlens.sources.scratch import materialize, output_folder
-from wardlens.sources.tables import Table, Versions
+from wardlens.sources.tables import Versions
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +26,15 @@ WAREHOUSE_FOLDER = "warehouse"
 class Warehouse:
     """The nine tables of the last refresh that finished in a folder."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, years: Sequence[int] | None = None):
+        """With ``years``, only the facts' folders of those years are ever opened."""
         self.spark = spark
+        self.years = years
         self.folder = Versions(spark, folders.join(out_dir, WAREHOUSE_FOLDER)).latest()
 
     def read(self, table: StarTable) -> DataFrame:
         """A table's stored rows."""
-        return Table(self.spark, self.folder, table.name, table.schema).read()
+        return table.stored(self.spark, self.folder).read(self.years if table.year else None)
 
     def described(self, fact: StarTable, *names: str) -> DataFrame:
         """A fact with the names behind some of its keys, under their column names in the clean table."""
@@ -84,9 +83,5 @@ def refresh(spark: SparkSession, clean: CleanTables, out_dir: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the raw tables, without consulting the gate; count what was stored."""
-    clean = {
-        "admissions": admissions_table(ADMISSIONS.read(spark, data_dir)),
-        "er_visits": read_clean_er_visits(spark, data_dir),
-        "wait_times": read_clean_wait_times(spark, data_dir).drop("received_at"),
-    }
+    clean = staged_clean_rows(spark, data_dir, admissions=["*"], er_visits=["*"], wait_times=["*"])
     return refresh(spark, clean, output_folder(spark, out_dir))

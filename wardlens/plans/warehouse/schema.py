@@ -8,21 +8,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import domain
 from wardlens.operators.checks import Check, at_least, between, in_set, non_negative, not_null
+from wardlens.sources.tables import Partitioning, Table
 
 
 @dataclass(frozen=True)
 class StarTable:
-    """A table's typed columns, of which the first is the primary key, and the rules for its rows."""
+    """A table's typed columns, of which the first is the primary key, and the rules for its rows.
+
+    A fact is stored in one folder per ``year``, which is SQL over its columns.
+    """
 
     name: str
     columns: dict[str, str]
     natural_key: tuple[str, ...]
     constraints: Sequence[Check]
     foreign_keys: Sequence[ForeignKey] = ()
+    year: str | None = None
 
     @property
     def primary_key(self) -> str:
@@ -34,6 +39,10 @@ class StarTable:
         """The schema in DDL form."""
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def stored(self, spark: SparkSession, folder: str | None) -> Table:
+        """The table as it lies in a folder."""
+        return Table(spark, folder, self.name, self.schema, Partitioning("year", self.year) if self.year else None)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, in their order and types."""
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()))
@@ -173,6 +182,7 @@ FACT_ADMISSIONS = StarTable(
         ForeignKey("admission_date_id", "date_of_admission", DIM_DATE),
         ForeignKey("discharge_date_id", "discharge_date", DIM_DATE),
     ],
+    year="admission_date_id DIV 10000",
 )
 
 FACT_ER_VISITS = StarTable(
@@ -214,6 +224,7 @@ FACT_ER_VISITS = StarTable(
         ForeignKey("region_id", "region", DIM_REGION, among="province IS NULL"),
         ForeignKey("visit_date_id", "visit_date", DIM_DATE),
     ],
+    year="visit_year",
 )
 
 FACT_WAIT_TIMES = StarTable(
@@ -238,6 +249,7 @@ FACT_WAIT_TIMES = StarTable(
         ForeignKey("procedure_id", "indicator", DIM_PROCEDURE),
         ForeignKey("region_id", "province", DIM_REGION, among="province IS NOT NULL"),
     ],
+    year="data_year",
 )
 
 DIMENSIONS = (DIM_DATE, DIM_PATIENT, DIM_HOSPITAL, DIM_CONDITION, DIM_REGION, DIM_PROCEDURE)

@@ -8,8 +8,9 @@ nothing is ever deleted. Superseded folders are left to the storage's retention
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,14 +55,30 @@ class Versions:
         folders.create_file(self.spark, folders.join(folder, _MARKER))
 
 
+class Partitioning(NamedTuple):
+    """Subfolders ``name=value`` by a whole number that SQL derives from each row, with rows sorted inside."""
+
+    name: str
+    value: str
+    sort_by: tuple[str, ...] = ()
+
+
 class Table:
     """A stored table: its last complete replacement plus the rows added since."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, name: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        name: str,
+        schema: StructType | str | None = None,
+        partitioning: Partitioning | None = None,
+    ):
         """The table ``name`` in ``folder``, or in a fresh part of the shared folder without one."""
         self.spark = spark
         self.location = folders.join(output_folder(spark, folder), name)
         self.schema = schema
+        self.partitioning = partitioning
         self._versions = Versions(spark, self.location)
 
     def current_folders(self) -> list[str]:
@@ -77,13 +94,17 @@ class Table:
         """Whether any write has finished."""
         return any(self._versions.finished())
 
-    def read(self) -> DataFrame:
-        """The table's rows. It is an error if no write has finished."""
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows, or only those of some partitions. It is an error if no write has finished."""
         current = self.current_folders()
         if not current:
             raise MissingInputError(f"No finished table is stored at {self.location}.")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*current)
+        if partitions is not None:
+            wanted = {f"{self.partitioning.name}={value}" for value in partitions}
+            present = ((folder, wanted.intersection(folders.children(self.spark, folder))) for folder in current)
+            current = [folders.join(folder, name) for folder, names in present for name in sorted(names)]
+        return reader.parquet(*current, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store the rows in place of all earlier ones, and read them back as proof.
@@ -107,7 +128,12 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         with self._versions.new(kind if batch is None else f"batch{batch}-{kind}") as folder:
-            rows.write.parquet(folder)
+            if self.partitioning:
+                name, value, sort_by = self.partitioning
+                arranged = rows.selectExpr("*", f"{value} AS {name}").sortWithinPartitions(name, *sort_by)
+                arranged.write.partitionBy(name).parquet(folder)
+            else:
+                rows.write.parquet(folder)
         self.schema = rows.schema
 
 
@@ -129,8 +155,8 @@ class UpsertTable:
         """The current row of every key."""
         return self.combine(self.table.read())
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert new keys and update stored ones. Offering a batch again changes nothing."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert new keys and update stored ones. Offering a stream's batch again changes nothing."""
         self.table.append(rows, batch)
         current = self.table.current_folders()
         if len(current) > self.MIN_CHANGES_TO_FOLD:
