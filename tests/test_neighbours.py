@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from wardlens.operators import neighbours as search_module
 from wardlens.operators.neighbours import KdPartition, nearest_neighbours
 from wardlens.operators.oversampling import synthetic_minority
 from wardlens.plans.readmission import features as readmission
@@ -44,6 +45,22 @@ def test_search_is_exact_when_cells_have_fewer_rows_than_neighbours_wanted(spark
     assert_exact(*search(spark, np.random.default_rng(size).integers(0, 4, (size, 3))), k=5)
 
 
+def test_no_task_holds_more_rows_than_a_cell_may_with_eleven_features(spark, monkeypatch):
+    limit, unwatched = 120, search_module._search
+
+    def bounded_search(seekers, residents, k):
+        if max(len(seekers), len(residents)) > limit:
+            raise MemoryError(f"{len(seekers)} seekers and {len(residents)} residents")
+        return unwatched(seekers, residents, k)
+
+    monkeypatch.setattr(search_module, "MAX_ROWS_PER_CELL", limit)
+    monkeypatch.setattr(search_module, "HALVINGS_PER_PASS", 2)
+    monkeypatch.setattr(search_module, "_search", bounded_search)
+    points = pd.DataFrame(np.random.default_rng(0).random((1200, 11)), columns=list(FEATURES))
+    rows = spark.createDataFrame(points.reset_index(names="key"))
+    assert_exact(nearest_neighbours(rows, "key", FEATURES, 5).toPandas(), points, k=5)
+
+
 def test_identical_rows_are_spread_evenly_and_visit_no_other_part():
     points, ties = np.ones((4096, 3)), np.random.default_rng(0).random(4096)
     parts = KdPartition(points, ties, 4)
