@@ -111,15 +111,10 @@ def test_imported_rows_keep_file_order_when_a_file_is_read_in_blocks(spark, tmp_
 def test_refused_files_and_malformed_lines_are_reported(spark, odd_data, caplog):
     caplog.set_level("INFO", "wardlens")
     deliveries.read_admissions_files(spark, odd_data)
-    assert "refused short.csv, which lacks age,name" in caplog.text
     assert "18 malformed lines" in caplog.text
-
-
-def test_very_many_refused_files_are_listed_in_a_table(spark, odd_data, caplog, monkeypatch):
-    monkeypatch.setattr(deliveries, "REFUSED_FILES_IN_LOG", 1)
-    deliveries.read_admissions_files(spark, odd_data)
     location = Path(caplog.text.split("3 files refused, listed at ")[1].split()[0])
-    assert Table(spark, location.parent, location.name).read().count() == 3
+    refused = dict(Table(spark, location.parent, location.name).read().collect())
+    assert len(refused) == 3 and refused["short.csv"] == "age,name"
 
 
 def test_database_export_keeps_order_and_skips_empty_tables(spark):

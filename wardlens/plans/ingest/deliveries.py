@@ -19,23 +19,17 @@ from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-REFUSED_FILES_IN_LOG = 1_000
-
 
 def _lines_of(landing: DataFrame, feed: Feed) -> DataFrame:
     return landing.where(F.col("feed") == feed.name).select("line_id", "file_name", "line_text")
 
 
 def _report_refused_files(headers: DataFrame, feed: Feed) -> None:
-    """Name every refused file: in the log, or in a stored table if there are too many for that."""
-    refused = headers.where("missing_columns != ''").select("file_name", "missing_columns")
-    named = refused.limit(REFUSED_FILES_IN_LOG + 1).collect()
-    if len(named) > REFUSED_FILES_IN_LOG:
-        table = Table(headers.sparkSession, None, f"{feed.name}_refused_files")
-        log.warning("%s: %d files refused, listed at %s", feed.name, table.replace(refused).count(), table.location)
-        return
-    for file_name, missing in sorted(named):
-        log.warning("%s: refused %s, which lacks %s", feed.name, file_name, missing)
+    """Store the refused files with the columns they lack, however many they are, and log where."""
+    table = Table(headers.sparkSession, None, f"{feed.name}_refused_files")
+    refused = table.replace(headers.where("missing_columns != ''").select("file_name", "missing_columns")).count()
+    level = logging.WARNING if refused else logging.INFO
+    log.log(level, "%s: %d files refused, listed at %s", feed.name, refused, table.location)
 
 
 def read_feed(lines: DataFrame, feed: Feed) -> DataFrame:
