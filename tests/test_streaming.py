@@ -11,7 +11,12 @@ from tests.comparing import assert_matches_twin, run_twin
 from tests.made_up import admission, request
 from wardlens.sources import raw
 from wardlens.sources.tables import Table
-from wardlens.streaming.admissions import STREAMED_TABLE, stream_admissions_ingest, stream_readmission_alerts
+from wardlens.streaming.admissions import (
+    STREAMED_TABLE,
+    stay_history,
+    stream_admissions_ingest,
+    stream_readmission_alerts,
+)
 from wardlens.streaming.er_visits import stream_er_daily_waits, stream_er_visit_upsert
 from wardlens.streaming.scoring import stream_risk_scoring
 
@@ -100,3 +105,28 @@ def test_a_long_stay_is_revised_but_not_past_a_short_one_within_it(spark, tmp_pa
     deliver(raw.ADMISSIONS, [admission(4, name="One"), admission(5, name="Two")], data_dir)
     alerts = stream_readmission_alerts(spark, data_dir, out_dir).collect()
     assert [(alert.source_row, alert.days_to_readmission) for alert in alerts] == [(1, 30)]
+
+
+def test_a_small_batch_with_a_very_late_stay_opens_only_the_months_around_it(spark, tmp_path, monkeypatch):
+    data_dir, out_dir = str(tmp_path / "raw"), str(tmp_path / "out")
+
+    def stay(row, month, first, last):
+        return admission(row, name=f"Of {month}", date_of_admission=f"{month}-{first}", discharge_date=f"{month}-{last}")
+
+    months = [f"{year}-{month:02}" for year in range(2019, 2025) for month in range(1, 13)]
+    deliver(raw.ADMISSIONS, [stay(row, month, 10, 12) for row, month in enumerate(months)], data_dir)
+    stream_readmission_alerts(spark, data_dir, out_dir)
+
+    opened, read = set(), Table.read
+
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        opened.update(file.split("/")[-2] for file in rows.inputFiles() if "stay_history" in file)
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    deliver(raw.ADMISSIONS, [stay(100, "2019-06", 20, 21), stay(101, "2024-12", 15, 16)], data_dir)
+    alerts = stream_readmission_alerts(spark, data_dir, out_dir).collect()
+    assert sorted((alert.source_row, alert.next_source_row) for alert in alerts) == [(5, 100), (71, 101)]
+    assert len(opened) == 9
+    assert [spark.read.parquet(folder).count() for folder in stay_history(spark, out_dir).current_folders()] == [72, 2]

@@ -16,7 +16,7 @@ from wardlens.plans.warehouse.dimensions import patients
 from wardlens.plans.warehouse.facts import WAIT_GRAIN, entry_checks, level_preference
 from wardlens.plans.warehouse.schema import FACT_WAIT_TIMES
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import Table
+from wardlens.sources.tables import Table, UpsertTable
 
 _FIGURE_COLUMNS = ("reporting_level", "unit_of_measurement", "indicator_result", "source_row", "received_at")
 
@@ -32,12 +32,19 @@ def add_patients(table: Table, admissions: DataFrame, load_number: int) -> None:
     table.append(numbered.withColumn("load_number", F.lit(load_number)))
 
 
-def upsert_release(table: Table, wait_times: DataFrame) -> None:
-    """Merge clean figures into the table: the best reporting level wins, and within it the latest release."""
+def _winning_figures(figures: DataFrame) -> DataFrame:
+    return first_per_key(figures, WAIT_GRAIN, [level_preference(), latest_first("received_at"), "source_row"])
+
+
+def current_figures(spark: SparkSession, out_dir: str | None) -> UpsertTable:
+    """The stored figures, one per grain: the best reporting level wins, and within it the latest release."""
+    return UpsertTable(Table(spark, out_dir, "wait_times_current"), _winning_figures)
+
+
+def upsert_release(table: UpsertTable, wait_times: DataFrame) -> None:
+    """Merge a release's clean figures into the table. Only the release itself is shuffled and written."""
     figures = wait_times.where(passes(entry_checks(FACT_WAIT_TIMES))).select(*WAIT_GRAIN, *_FIGURE_COLUMNS)
-    if table.exists():
-        figures = figures.unionByName(table.read())
-    table.replace(first_per_key(figures, WAIT_GRAIN, [level_preference(), latest_first("received_at"), "source_row"]))
+    table.upsert(_winning_figures(figures))
 
 
 def _split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +66,7 @@ def merge_wait_time_releases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = datetime(2021, 1, 1)
 ) -> DataFrame:
     """Load the releases delivered before the cutoff, then merge in the later and restated figures."""
-    table = Table(spark, out_dir, "wait_times_current")
+    table = current_figures(spark, out_dir)
     for release in _split_at(read_clean_wait_times(spark, data_dir), cutoff):
         upsert_release(table, release)
     return table.read()

@@ -17,11 +17,17 @@ from wardlens.plans.quality.suites import STAY_CHECKS
 from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS
 from wardlens.sources.scratch import materialize, output_folder
-from wardlens.sources.tables import Table, UpsertTable
+from wardlens.sources.tables import Partitioning, Table, UpsertTable
 from wardlens.streaming.batches import catch_up, read_stream
 
 STREAMED_TABLE = "admissions_streamed"
+# The watch of nearly every stay ends at most this many calendar months after its admission.
+WATCHED_MONTHS = 3
 
+_LONG_STAYS = -1
+_STAY_SCHEMA = (
+    "source_row bigint, name string, date_of_admission date, discharge_date date, watched_until date, batch bigint"
+)
 _COUNTS = ("rows_in", "rows_dropped", "rows_out", "rows_failing")
 
 
@@ -57,62 +63,68 @@ def ingest_stream(raw: DataFrame, folder: str) -> DataFrame:
     return account.read()
 
 
-def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    return first_per_key(verdicts, ["source_row"], [-F.col("batch")])
+def _month(day: str) -> str:
+    return f"(year({day}) * 12 + month({day}) - 1)"
 
 
-def _stays_concerned(history: DataFrame, batch: int) -> DataFrame:
-    """The stays of the batch's patients, as far back as a verdict can change.
-
-    A stay that ended over 30 days before the batch's earliest admission cannot be affected. The date
-    filters skip old files, so the work follows how late the batch is and not how long the history.
-    """
-    arrived = history.where(F.col("batch") == batch)
-    since = arrived.agg(F.min(F.unix_date("date_of_admission"))).first()[0] or 0
-    open_then = history.where(F.col("discharge_date") >= F.date_from_unix_date(F.lit(since - READMISSION_DAYS)))
-    since = open_then.agg(F.least(F.min(F.unix_date("date_of_admission")), F.lit(since))).first()[0]
-    recent = history.where(F.col("date_of_admission") >= F.date_from_unix_date(F.lit(since)))
-    mentioned = materialize(arrived.select("name").distinct().withColumn("mentioned", F.lit(True)))
-    return materialize(lookup(recent, {"name": mentioned}, spread_by="source_row").where("mentioned"))
+def stay_history(spark: SparkSession, folder: str) -> Table:
+    """All stays so far, by month of admission and sorted by name. The few that are watched for long lie apart."""
+    admitted = _month("date_of_admission")
+    month = f"IF({_month('watched_until')} - {admitted} > {WATCHED_MONTHS}, {_LONG_STAYS}, {admitted})"
+    return Table(spark, folder, "stay_history", _STAY_SCHEMA, Partitioning("month", month, ("name",)))
 
 
-def _verdicts(stays: DataFrame, batch: int) -> DataFrame:
-    """Decide on the stays that are new in this batch or have got a new next stay.
+def stays_concerned(history: Table, arrived: DataFrame) -> DataFrame:
+    """The stored stays that can lie next to an arrived one within a watch.
 
-    A new stay that is no alert needs no verdict; an old one always does, as it may have been an alert
-    until now.
+    Only the months around the arrived stays are opened, so one very late stay adds its own few months
+    and not those since. The list of months is bounded by the calendar.
     """
+    around = f"explode(sequence({_month('date_of_admission')} - {WATCHED_MONTHS}, {_month('watched_until')}))"
+    months = [month for (month,) in arrived.selectExpr(around).distinct().collect()]
+    spans = arrived.groupBy("name").agg(F.min("date_of_admission").alias("since"), F.max("watched_until").alias("until"))
+    nearby = lookup(history.read([_LONG_STAYS, *months]), {"name": materialize(spans)}, spread_by="source_row")
+    return nearby.where("watched_until >= since AND date_of_admission <= until")
+
+
+def _followers(stays: DataFrame, batch: int) -> DataFrame:
+    """Each stay with the next of these, where that begins within its watch and one of the two is new."""
     followed = with_next_row(stays, ["name"], ["date_of_admission", "source_row", "batch"], "next", "source_row")
-    gap = F.datediff("next.date_of_admission", "discharge_date")
-    changed = F.when(F.col("batch") == batch, is_readmission(gap)).otherwise(F.col("next.batch") == batch)
-    return followed.where(changed).select(
+    return followed.where(f"next.date_of_admission <= watched_until AND {batch} IN (batch, next.batch)").selectExpr(
         "source_row",
         "name",
         "discharge_date",
-        F.col("next.source_row").alias("next_source_row"),
-        F.col("next.date_of_admission").alias("next_admission_date"),
-        gap.alias("days_to_readmission"),
-        F.lit(batch).cast("bigint").alias("batch"),
+        "next.source_row AS next_source_row",
+        "next.date_of_admission AS next_admission_date",
+        "datediff(next.date_of_admission, discharge_date) AS days_to_readmission",
     )
 
 
+def _earliest_followers(followers: DataFrame) -> DataFrame:
+    return first_per_key(followers, ["source_row"], ["next_admission_date", "next_source_row"])
+
+
 def maintain_alerts(raw: DataFrame, folder: str) -> DataFrame:
     """Keep the list of 30-day readmissions current; a late stay revises or withdraws an earlier alert.
 
-    The history lies in a table and not in per-patient state, because one placeholder name can hold
-    any number of stays. A batch reorders only the stays of the patients that it mentions.
+    A stay is *watched* from its admission until 30 days after its discharge. Of the stays found to
+    follow it in that time the earliest counts, so the order of arrival does not matter. The history
+    lies in a table and not in per-patient state, because one placeholder name can hold any number of stays.
     """
     spark = raw.sparkSession
-    history = UpsertTable(Table(spark, folder, "stay_history"), combine=lambda stays: stays)
-    alerts = UpsertTable(Table(spark, folder, "readmission_alerts"), _latest_verdicts)
+    history = UpsertTable(stay_history(spark, folder), combine=lambda stays: stays)
+    followers = UpsertTable(Table(spark, folder, "readmission_alerts"), _earliest_followers)
 
-    def revise(arrived: DataFrame, batch: int) -> None:
-        history.upsert(arrived.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        alerts.upsert(_verdicts(_stays_concerned(history.read(), batch), batch), batch)
+    def revise(stays: DataFrame, batch: int) -> None:
+        by_month = stays.withColumn("month", F.expr(_month("date_of_admission"))).hint("rebalance", "month")
+        arrived = materialize(by_month.drop("month").withColumn("batch", F.lit(batch).cast("bigint")))
+        history.upsert(arrived, batch)
+        followers.upsert(_followers(materialize(stays_concerned(history.table, arrived)), batch), batch)
 
-    stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date")
+    watched_until = F.expr(f"coalesce(discharge_date + {READMISSION_DAYS}, date_of_admission) AS watched_until")
+    stays = clean_admissions(raw).select("source_row", "name", "date_of_admission", "discharge_date", watched_until)
     catch_up(stays.where(all_present("name", "date_of_admission")), revise, folder, "readmission_alerts")
-    return alerts.read().where(is_readmission(F.col("days_to_readmission"))).drop("batch")
+    return followers.read().where(is_readmission(F.col("days_to_readmission")))
 
 
 def stream_admissions_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
