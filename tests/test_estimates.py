@@ -26,17 +26,26 @@ def student_975(degrees: int) -> float:
     return math.sqrt(degrees) * math.tan(np.interp(0.95, mass / mass[-1], angles[1:]))
 
 
-def assert_forecasts(result, points: pd.DataFrame, by: list[str]):
+def terms(years, bend):
+    """The design matrix of a line, or of two lines that meet in the year ``bend``."""
+    years = np.atleast_1d(years)
+    return np.column_stack([np.ones(len(years)), years - 2016, *([np.maximum(years - bend, 0)] if bend else [])])
+
+
+def assert_forecasts(result, points: pd.DataFrame, by: list[str], bend=None):
     expected = {}
     for key, series in points.groupby(by):
         x, y = series.data_year.to_numpy(float), series.indicator_result.to_numpy(float)
         if len(set(x)) < 3:
             continue
-        line = np.polynomial.Polynomial.fit(x, y, 1)
-        margin = student_975(len(x) - 2) * math.sqrt(((y - line(x)) ** 2).sum() / (len(x) - 2))
+        at = bend if bend and min(len(set(x[x < bend])), len(set(x[x > bend]))) >= 2 else None
+        solve = np.linalg.pinv(terms(x, at))
+        degrees = len(x) - len(solve)
+        margin = student_975(degrees) * math.sqrt(((y - terms(x, at) @ solve @ y) ** 2).sum() / degrees)
         for year in {*x, *(x.max() + ahead for ahead in (1, 2, 3))}:
-            half = margin * math.sqrt(1 + 1 / len(x) + (year - x.mean()) ** 2 / (x.var() * len(x)))
-            expected[*key, year, year > x.max()] = pytest.approx((line(year), line(year) - half, line(year) + half))
+            (weights,) = terms(year, at) @ solve
+            trend, half = weights @ y, margin * math.sqrt(1 + weights @ weights)
+            expected[*key, year, year > x.max()] = pytest.approx((trend, trend - half, trend + half))
     assert {(*row[:-4], row.is_forecast): row[-4:-1] for row in result.collect()} == expected
 
 
@@ -51,7 +60,24 @@ def test_provincial_forecasts(spark, data_dir):
 
 def test_national_forecast(spark, data_dir):
     points = twin_frame("national_medians", data_dir).rename(columns={"p50_wait_days": "indicator_result"})
-    assert_forecasts(wait_series.national_wait_forecast(spark, data_dir), points, ["procedure_name"])
+    assert_forecasts(wait_series.national_wait_forecast(spark, data_dir), points, ["procedure_name"], bend=2020)
+
+
+def test_bends_equal_fitting_every_candidate_year(spark, data_dir):
+    points = medians(data_dir).dropna(subset="province")
+    points = points[points.reporting_level == np.where(points.province == "Canada", "National", "Provincial")]
+    expected = {}
+    for key, series in points.groupby(["indicator", "province"]):
+        x, y = series.data_year.to_numpy(float), series.indicator_result.to_numpy(float)
+        if not (candidates := sorted(set(x))[2:-2]):
+            continue
+        fits = {bend: np.linalg.lstsq(terms(x, bend), y)[0] for bend in [None, *candidates]}
+        errors = {bend: math.sqrt(((terms(x, bend) @ fit - y) ** 2).mean()) for bend, fit in fits.items()}
+        bend = next(year for year in candidates if errors[year] <= min(errors.values()) + 0.001)
+        (_, slope, turn), (ahead,) = fits[bend], terms(x.max() + 3, bend) @ fits[bend]
+        figures = len(x), bend, slope, slope + turn, errors[bend], errors[None], x.max() + 3, ahead
+        expected[key] = pytest.approx(figures, rel=1e-6, abs=1e-4)
+    assert {row[:2]: row[2:] for row in wait_series.wait_trend_changepoints(spark, data_dir).collect()} == expected
 
 
 def test_a_straight_series_is_continued_and_stored(spark, tmp_path):

@@ -1,15 +1,20 @@
-"""Hypothesis tests, correlations and straight-line trends, from sums that combine before the shuffle."""
+"""Hypothesis tests, correlations and yearly trends, from sums that combine before the shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.arithmetic import ratio_or_zero
 from wardlens.functions.student_t import critical_value, two_sided_p_value
 from wardlens.operators.shaping import record, summary_rows
 
+# A trend may only bend in a year that has this many observed years on either side.
+YEARS_BESIDE_BEND = 2
+
 
 def welch_test(rows: DataFrame, value: str, first: Column, second: Column, by: Sequence[str] = ()) -> DataFrame:
     """Welch's two-sided t-test between the rows that meet ``first`` and those that meet ``second``.
@@ -75,43 +80,119 @@ def yearly_slopes(points: DataFrame, by: Sequence[str], year: str, value: str) -
     )
 
 
-def yearly_forecast(
-    points: DataFrame, by: Sequence[str], year: str, value: str, horizon: int = 3, confidence: float = 0.95
-) -> DataFrame:
-    """Each series' least-squares line with a prediction interval, for its years and ``horizon`` more.
+def _summed(by: Sequence[str], term: str) -> Column:
+    """A sum over the series. It has one row per year, so this window stays small."""
+    return F.sum(F.expr(term)).over(Window.partitionBy(*by))
 
-    Gives ``year, yhat, yhat_lower, yhat_upper, is_forecast``. A series needs three distinct years.
-    All series are fitted at once, on one row per year, so the windows below stay small.
-    """
-    series = Window.partitionBy(*by)
-
-    def summed(term: str) -> Column:
-        return F.sum(F.expr(term)).over(series)
 
+def _straight_lines(points: DataFrame, by: Sequence[str], year: str, value: str, min_years: int) -> DataFrame:
+    """Per series and year: the series' least-squares line, the centred year ``u`` and the year's mean ``miss``."""
+    summed = partial(_summed, by)
     centred = _yearly(points, by, year, value).withColumns(
         {
             "years": summed("1"),
-            "last_x": F.max("x").over(series),
+            "last_x": F.max("x").over(Window.partitionBy(*by)),
             "points": summed("n"),
-            "mean_x": summed("n * x") / summed("n"),
+            "u": F.col("x") - summed("n * x") / summed("n"),
             "mean_y": summed("total").cast("double") / summed("n"),
             "y": F.expr("CAST(total AS double) / n"),
         }
     )
-    spread_x = summed("n * pow(x - mean_x, 2)")
-    sloped = centred.where("years >= 3").withColumns(
-        {"spread_x": spread_x, "slope": summed("n * (x - mean_x) * (y - mean_y)") / spread_x}
+    spread = summed("n * u * u")
+    sloped = centred.where(F.col("years") >= min_years).withColumns(
+        {"spread": spread, "slope": summed("n * u * (y - mean_y)") / spread}
     )
-    squared_error = summed("n * (variance + pow(y - mean_y - slope * (x - mean_x), 2))")
-    degrees = F.col("points") - 2
-    fitted = sloped.withColumn("margin", critical_value(degrees, confidence) * F.sqrt(squared_error / degrees))
+    return sloped.withColumn("miss", F.expr("y - mean_y - slope * u"))
+
+
+def _kink(year: str) -> str:
+    """The years past the bend, less what a straight line explains of them. Its fit leaves the line's terms alone."""
+    return f"(greatest({year} - bend, 0) - past_mean - past_slope * ({year} - x + u))"
+
+
+def _bent_lines(lines: DataFrame, by: Sequence[str], bend: Column) -> DataFrame:
+    """Add the change of slope in the year ``bend``, as ``turn``, and the ``squared_error``. Null leaves it straight."""
+    summed, past = partial(_summed, by), "greatest(x - bend, 0)"
+    kink_spread = summed(f"n * pow({_kink('x')}, 2)")
+    return (
+        lines.withColumn("bend", bend)
+        .withColumns({"past_mean": summed(f"n * {past} / points"), "past_slope": summed(f"n * u * {past} / spread")})
+        .withColumns({"kink_spread": kink_spread, "turn": ratio_or_zero(summed(f"n * {_kink('x')} * miss"), kink_spread)})
+        .withColumn("squared_error", summed(f"n * (variance + pow(miss - turn * {_kink('x')}, 2))"))
+    )
+
+
+def _trend(year: str) -> str:
+    return f"mean_y + slope * ({year} - x + u) + turn * {_kink(year)}"
+
+
+def yearly_forecast(
+    points: DataFrame,
+    by: Sequence[str],
+    year: str,
+    value: str,
+    horizon: int = 3,
+    confidence: float = 0.95,
+    bend: int | None = None,
+) -> DataFrame:
+    """Each series' least-squares trend with a prediction interval, for its years and ``horizon`` more.
+
+    Gives ``year, yhat, yhat_lower, yhat_upper, is_forecast``. A series needs three distinct years.
+    Its trend is one line, or two that meet in the year ``bend`` if it has two years on either side.
+    """
+    at = F.lit(bend).cast("int")
+    sides = (F.count_if(side).over(Window.partitionBy(*by)) for side in (F.col("x") < at, F.col("x") > at))
+    lines = _straight_lines(points, by, year, value, min_years=3)
+    trends = _bent_lines(lines, by, F.when(F.least(*sides) >= YEARS_BESIDE_BEND, at))
+    degrees = F.expr("points - IF(bend IS NULL, 2, 3)")
+    fitted = trends.withColumn("margin", critical_value(degrees, confidence) * F.sqrt(F.col("squared_error") / degrees))
     years = fitted.withColumn("year", F.explode(F.expr(f"sequence(x, IF(x = last_x, x + {horizon}, x))")))
-    half_width = "margin * sqrt(1 + 1 / points + pow(year - mean_x, 2) / spread_x)"
+    from_bend = f"coalesce(try_divide(pow({_kink('year')}, 2), kink_spread), 0)"
+    half_width = f"margin * sqrt(1 + 1 / points + pow(year - x + u, 2) / spread + {from_bend})"
     return years.selectExpr(
         *by,
         "year",
-        "mean_y + slope * (year - mean_x) AS yhat",
+        f"{_trend('year')} AS yhat",
         f"yhat - {half_width} AS yhat_lower",
         f"yhat + {half_width} AS yhat_upper",
         "year > last_x AS is_forecast",
     )
+
+
+def yearly_bends(
+    points: DataFrame, by: Sequence[str], year: str, value: str, horizon: int = 3, tolerance: float = 0.001
+) -> DataFrame:
+    """Per series, the best trend of two lines that meet in an observed year, and where it leads.
+
+    Of years whose errors are within ``tolerance`` of the lowest, the earliest wins. What a bend gains
+    follows from a few sums over the years after it, so all years are tried in one ordered pass.
+    """
+    series = Window.partitionBy(*by)
+    from_here = series.orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, 0)
+    rank, n, u, uu, miss, u_miss = (
+        F.sum(F.expr(term)).over(from_here) for term in ("1", "n", "n * u", "n * u * u", "n * miss", "n * u * miss")
+    )
+    here, size = F.col("u"), F.col("points")
+    past, past_u = u - here * n, uu - here * u
+    kink_spread = past_u - here * past - past * past / size - past_u * past_u / F.col("spread")
+    inner = rank.between(YEARS_BESIDE_BEND + 1, F.col("years") - YEARS_BESIDE_BEND)
+    tried = _straight_lines(points, by, year, value, min_years=2 * YEARS_BESIDE_BEND + 1).withColumns(
+        {
+            "straight_error": _summed(by, "n * (variance + miss * miss)"),
+            "gain": F.when(inner, F.try_divide((u_miss - here * miss) ** 2, kink_spread)),
+        }
+    )
+    error = F.expr("sqrt(abs(straight_error - gain) / points)")
+    good = tried.withColumn("good", error <= F.min(error).over(series) + tolerance)
+    chosen = _bent_lines(good, by, F.min(F.when(F.col("good"), F.col("x"))).over(series)).where("x = bend")
+    return chosen.selectExpr(
+        *by,
+        "points",
+        "bend AS bend_year",
+        "slope - turn * past_slope AS slope_before",
+        "slope_before + turn AS slope_after",
+        "sqrt(squared_error / points) AS bent_rmse",
+        "sqrt(straight_error / points) AS straight_rmse",
+        f"last_x + {horizon} AS forecast_year",
+        f"{_trend('forecast_year')} AS forecast",
+    )

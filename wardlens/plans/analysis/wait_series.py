@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
+from wardlens.errors import MissingInputError
 from wardlens.functions.arithmetic import exact_mean, percent
 from wardlens.functions.sql_text import all_present
-from wardlens.operators.inference import yearly_forecast, yearly_slopes
+from wardlens.operators.inference import yearly_bends, yearly_forecast, yearly_slopes
 from wardlens.operators.ordering import number_within
+from wardlens.operators.shaping import union_labelled
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, output_folder
 from wardlens.sources.tables import Table
 
 FIRST_YEAR, LAST_YEAR = 2008, 2024
@@ -21,6 +23,9 @@ FIRST_YEAR, LAST_YEAR = 2008, 2024
 # Planned surgery was largely suspended in this year, so it belongs to no trend.
 DISRUPTED_YEAR = 2020
 
+# Fitted figures smaller than this are rounding noise.
+NEGLIGIBLE_DAYS = 0.0001
+
 FORECAST_TABLE = "national_wait_forecast"
 
 
@@ -39,7 +44,7 @@ def is_province() -> Column:
     return F.col("province") != domain.COUNTRY
 
 
-def _medians(wait_times: DataFrame, level: str, among: Column) -> DataFrame:
+def _medians(wait_times: DataFrame, level: Column | str, among: Column) -> DataFrame:
     reported = wait_times.where(is_median() & (F.col("reporting_level") == level) & among)
     return reported.where(all_present("indicator", "indicator_result")).selectExpr(
         "source_row", "indicator", "province", "data_year", "indicator_result AS p50_wait_days"
@@ -116,18 +121,58 @@ def national_wait_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_wait_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the national hip and knee trends, three years ahead and with 95% intervals, for the dashboard."""
+    """Store the national hip and knee trends, three years ahead and with 95% intervals, for the dashboard.
+
+    A trend may bend in the disrupted year, so the forecast follows the years since then.
+    """
     points = national_medians(read_clean_wait_times(spark, data_dir))
-    forecast = yearly_forecast(points, ["procedure_name"], "data_year", "p50_wait_days")
+    forecast = yearly_forecast(points, ["procedure_name"], "data_year", "p50_wait_days", bend=DISRUPTED_YEAR)
     return Table(spark, out_dir, FORECAST_TABLE).replace(forecast)
 
 
-def stored_forecast(spark: SparkSession, out_dir: str, procedure: str) -> tuple[DataFrame, DataFrame]:
-    """One procedure's stored national forecast, as its fitted past and its predicted future."""
-    rows = Table(spark, out_dir, FORECAST_TABLE).read().where(F.col("procedure_name") == procedure)
+def stored_forecast(spark: SparkSession, out_dir: str, procedure: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored national forecast, of all procedures or of one, as its fitted past and its predicted future."""
+    table = Table(spark, out_dir, FORECAST_TABLE)
+    if not table.exists():
+        raise MissingInputError(f"No forecast is stored at {table.location}; run national_wait_forecast first.")
+    rows = table.read() if procedure is None else table.read().where(F.col("procedure_name") == procedure)
     return rows.where("NOT is_forecast"), rows.where("is_forecast")
 
 
+def forecast_outlook(
+    spark: SparkSession, out_dir: str, target_days: int = domain.JOINT_REPLACEMENT_TARGET_DAYS
+) -> DataFrame:
+    """The ends of the stored forecast's past and future, and their years above the target. Nothing is fitted."""
+    past, future = stored_forecast(spark, out_dir)
+    segments = union_labelled({"history": past.drop("yhat_lower", "yhat_upper"), "forecast": future}, "segment")
+    return segments.groupBy("procedure_name", "segment").agg(
+        F.count("*").cast("int").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("yhat", "year").alias("first_yhat"),
+        *(F.max_by(name, "year").alias(f"last_{name}") for name in ("yhat", "yhat_lower", "yhat_upper")),
+        F.lit(target_days).alias("target_days"),
+        F.count_if(F.col("yhat") > target_days).cast("int").alias("years_over_target"),
+    )
+
+
+def stored_forecast_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the national forecast, then read its past and its future back and set both against the target."""
+    out_dir = output_folder(spark, out_dir)
+    national_wait_forecast(spark, data_dir, out_dir)
+    return forecast_outlook(spark, out_dir)
+
+
+def wait_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each national and provincial wait trend bends, and where the trend since then leads."""
+    own_level = F.when(is_province(), "Provincial").when(~is_province(), "National")
+    points = _medians(read_clean_wait_times(spark, data_dir), own_level, F.lit(True))
+    bends = yearly_bends(points, ["indicator", "province"], "data_year", "p50_wait_days")
+    figures = (name for name, kind in bends.dtypes if kind == "double")
+    tidy = bends.withColumns({name: F.expr(f"IF(abs({name}) < {NEGLIGIBLE_DAYS}D, 0, {name})") for name in figures})
+    return tidy.withColumnRenamed("forecast", "forecast_days")
+
+
 def provincial_wait_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line forecasts, three years ahead and with 95% intervals, for every province and procedure."""
     points = provincial_medians(read_clean_wait_times(spark, data_dir))
