@@ -106,29 +106,33 @@ def running_totals(
     order: Sequence[str],
     running: Mapping[str, str],
     overall: Mapping[str, str] | None = None,
+    highest: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add named sums of SQL values: ``running`` over the group's rows up to this one, ``overall`` over all.
 
-    ``order`` must be unique within a group, and running values must not be null. Materialize ``rows``
-    if they are costly.
+    ``highest`` adds running maxima, which skip nulls. ``order`` must be unique within a group, and
+    running values must not be null. Materialize ``rows`` if they are costly.
     """
-    overall = overall or {}
+    overall, highest = overall or {}, highest or {}
     slices = Slices.of(rows, [*by, *order])
     sliced = slices.assign(rows)
 
     def sums(values: Mapping[str, str], window: WindowSpec, of: str = "{}") -> dict[str, Column]:
         return {name: F.sum(F.expr(of.format(value))).over(window) for name, value in values.items()}
 
+    def maxima(window: WindowSpec, of: str = "{}") -> dict[str, Column]:
+        return {name: F.max(F.expr(of.format(value))).over(window) for name, value in highest.items()}
+
     in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far, all_rows = in_slice.rowsBetween(_FIRST, 0), in_slice.rowsBetween(_FIRST, _LAST)
-    summed = sliced.withColumns(sums(running, so_far) | sums(overall, all_rows))
+    summed = sliced.withColumns(sums(running, so_far) | sums(overall, all_rows) | maxima(so_far))
     if slices.count == 1:
         return summed.drop(SLICE)
 
     # This window sees one row per slice, so it stays small even without a group.
     in_group = Window.partitionBy(*by).orderBy(SLICE)
     earlier, all_slices = in_group.rowsBetween(_FIRST, -1), in_group.rowsBetween(_FIRST, _LAST)
-    carried = sums(running, earlier, "sum({})") | sums(overall, all_slices, "sum({})")
+    carried = sums(running, earlier, "sum({})") | sums(overall, all_slices, "sum({})") | maxima(earlier, "max({})")
     place = F.struct(*by, SLICE).alias("_place")
     # Only a slice's first and last group can cross a cut, so this has at most two rows per slice.
     carries = (
@@ -144,6 +148,7 @@ def running_totals(
             *rows.columns,
             *(F.expr(f"{name} + coalesce(_carried.{name}, 0) AS {name}") for name in running),
             *(F.expr(f"coalesce(_carried.{name}, {name}) AS {name}") for name in overall),
+            *(F.expr(f"greatest(_carried.{name}, {name}) AS {name}") for name in highest),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import finite
@@ -77,6 +77,10 @@ class RiskModel:
             return dict.fromkeys(FEATURES, "double(NULL)")
         return {term.feature: term.contribution() for term in self.logistic.terms}
 
+    def probability(self) -> Column:
+        """An encoded row's chance of readmission; null without a fitted model."""
+        return self.logistic.probability() if self.logistic else F.lit(None).cast("double")
+
     def score(self, requests: DataFrame) -> DataFrame:
         """Encode requests and add ``patient_age_group, unseen_categories, probability, risk_tier``.
 
@@ -91,8 +95,8 @@ class RiskModel:
                 **{feature: finite(F.col(feature)) for feature in NUMBERS},
             }
         )
-        probability = self.logistic.probability() if self.logistic else F.lit(None).cast("double")
-        return encoded.withColumn("probability", probability).withColumn("risk_tier", band("probability", RISK_TIERS))
+        scored = encoded.withColumn("probability", self.probability())
+        return scored.withColumn("risk_tier", band("probability", RISK_TIERS))
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """The features that moved each scored request most; a positive contribution raises the risk."""
@@ -140,14 +144,14 @@ def readmission_feature_importance(spark: SparkSession, data_dir: str, out_dir:
     return ranking
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once. A request that is delivered again is an identical row."""
     return SCORING_REQUESTS.read(spark, data_dir).distinct()
 
 
 def readmission_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each submitted patient profile its chance of readmission and risk tier under the stored model."""
-    scored = stored_risk_model(spark, data_dir, out_dir).score(_requests(spark, data_dir))
+    scored = stored_risk_model(spark, data_dir, out_dir).score(distinct_requests(spark, data_dir))
     return scored.selectExpr(
         "request_id", "patient_age_group AS age_group", "unseen_categories", "probability", "risk_tier"
     )
@@ -155,4 +159,4 @@ def readmission_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str |
 
 def readmission_score_explanations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain each risk score by the eight features that moved it most from the average patient's."""
-    return stored_risk_model(spark, data_dir, out_dir).explain(_requests(spark, data_dir))
+    return stored_risk_model(spark, data_dir, out_dir).explain(distinct_requests(spark, data_dir))
