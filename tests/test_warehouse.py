@@ -10,8 +10,9 @@ from tests.made_up import admission, figure, visit
 from wardlens.errors import ForeignKeyError, MissingInputError, QualityGateError
 from wardlens.plans.ingest.admissions import ingest_admissions, read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
+from wardlens.plans.ingest.wait_times import read_clean_wait_times
 from wardlens.plans.quality.audits import stored_integrity, warehouse_integrity_audit
-from wardlens.plans.reports.stored import STORED_REPORTS
+from wardlens.plans.reports.stored import STORED_REPORTS, publish_reports, report_cells
 from wardlens.plans.warehouse import facts, gated_run, merges, schema
 from wardlens.plans.warehouse.refresh import Warehouse, warehouse_full_refresh
 from wardlens.sources.tables import Table
@@ -60,6 +61,19 @@ def test_reports_on_the_stored_warehouse(warehouse, odd_data, name):
     assert_matches_twin(STORED_REPORTS[name](warehouse), twin, odd_data)
 
 
+def test_a_report_on_one_year_opens_only_that_years_files(spark, warehouse, loaded):
+    one_year = Warehouse(spark, loaded[0], years=[2023])
+    assert {file.split("/")[-2] for file in one_year.read(schema.FACT_ADMISSIONS).inputFiles()} == {"year=2023"}
+    kpis = STORED_REPORTS["yearly_admission_kpis"]
+    assert kpis(one_year).collect() == kpis(warehouse).where("admission_year = 2023").collect()
+
+
+def test_reports_can_be_published_again_without_reloading(spark, warehouse, loaded, odd_data):
+    publish_reports(spark, loaded[0])
+    assert_matches_twin(report_cells(publish_reports(spark, loaded[0])), "stored_warehouse_reports", odd_data)
+    assert Warehouse(spark, loaded[0]).folder == warehouse.folder
+
+
 def test_every_admission_is_either_loaded_or_set_aside_with_a_reason(spark, warehouse, odd_data):
     rejected = Table(spark, warehouse.folder, "fact_admissions_rejected").read().collect()
     loaded = [row.admission_id for row in warehouse.read(schema.FACT_ADMISSIONS).collect()]
@@ -130,3 +144,13 @@ def test_merged_releases_depend_on_neither_cutoff_nor_repeats(spark, odd_data, t
     for cutoff in (datetime(2022, 1, 1), datetime(2000, 1, 1)):
         merged = merges.merge_wait_time_releases(spark, odd_data, str(tmp_path), cutoff)
         assert_matches_twin(merged, "merge_wait_time_releases", odd_data)
+
+
+def test_a_small_release_writes_only_its_own_rows(spark, tmp_path):
+    figures = [figure(at, province=f"Province {at}") for at in range(200)]
+    restated = figure(999, province="Province 7", indicator_result="1", received_at=datetime(2030, 1, 1))
+    table = merges.current_figures(spark, str(tmp_path / "out"))
+    for name, release in (("first", figures), ("second", [restated])):
+        merges.upsert_release(table, read_clean_wait_times(spark, made_up.data_folder(tmp_path / name, figures=release)))
+    assert [spark.read.parquet(folder).count() for folder in table.table.current_folders()] == [200, 1]
+    assert sorted(row.indicator_result for row in table.read().collect()) == [1] + [100] * 199

@@ -21,6 +21,7 @@ from wardlens.plans.analysis.profiles import (
     approx_column_cardinality,
     clean_value_counts,
     raw_column_profile,
+    raw_table_preview,
     raw_value_counts,
 )
 from wardlens.plans.analysis.wait_series import (
@@ -30,6 +31,8 @@ from wardlens.plans.analysis.wait_series import (
     national_wait_slopes,
     provincial_wait_forecasts,
     provincial_wait_series,
+    stored_forecast_outlook,
+    wait_trend_changepoints,
 )
 from wardlens.plans.er_wait.features import er_leakage_check, er_wait_error_metrics, er_wait_features
 from wardlens.plans.er_wait.study import (
@@ -38,6 +41,7 @@ from wardlens.plans.er_wait.study import (
     er_wait_model_comparison,
     er_wait_residual_summary,
     er_wait_tree_attribution,
+    er_wait_visit_explanations,
 )
 from wardlens.plans.ingest.admissions import admissions_ingest_report, ingest_admissions
 from wardlens.plans.ingest.deliveries import landing_file_check, read_admissions_files, read_er_files, read_wait_sheets
@@ -64,7 +68,13 @@ from wardlens.plans.readmission.features import (
     readmission_oversampling,
     readmission_stratified_split,
 )
+from wardlens.plans.readmission.history import patient_history_features
 from wardlens.plans.readmission.labels import readmission_class_balance, readmission_labels
+from wardlens.plans.readmission.monitoring import (
+    readmission_calibration,
+    readmission_fairness_audit,
+    scoring_drift_report,
+)
 from wardlens.plans.readmission.risk import (
     readmission_feature_importance,
     readmission_model_export,
@@ -85,9 +95,14 @@ from wardlens.plans.reports.admissions import (
     patient_risk_profile,
     yearly_admission_kpis,
 )
-from wardlens.plans.reports.emergency import er_performance_by_region, er_wait_heatmap
+from wardlens.plans.reports.emergency import er_outcomes_by_wait, er_performance_by_region, er_wait_heatmap
 from wardlens.plans.reports.operations import daily_patient_flow, hospital_scorecard
-from wardlens.plans.reports.wait_times import national_wait_vs_target, provincial_wait_trends
+from wardlens.plans.reports.stored import stored_warehouse_reports
+from wardlens.plans.reports.wait_times import (
+    national_wait_vs_target,
+    procedure_access_scorecard,
+    provincial_wait_trends,
+)
 from wardlens.plans.warehouse.dimensions import (
     load_dim_condition,
     load_dim_date,
@@ -152,14 +167,18 @@ AREAS = {
         provincial_wait_trends,
         patient_risk_profile,
         er_wait_heatmap,
+        er_outcomes_by_wait,
         national_wait_vs_target,
+        procedure_access_scorecard,
         hospital_scorecard,
         daily_patient_flow,
         condition_top_medication,
+        stored_warehouse_reports,
     ),
     "Analysis": (
         raw_column_profile,
         raw_value_counts,
+        raw_table_preview,
         er_wait_summary_stats,
         billing_summary_stats,
         billing_histogram,
@@ -175,6 +194,8 @@ AREAS = {
         national_wait_slopes,
         national_wait_forecast,
         provincial_wait_forecasts,
+        stored_forecast_outlook,
+        wait_trend_changepoints,
         approx_column_cardinality,
         approx_billing_quartiles,
         clean_value_counts,
@@ -184,6 +205,7 @@ AREAS = {
         readmission_labels,
         readmission_class_balance,
         readmission_features,
+        patient_history_features,
         readmission_stratified_split,
         readmission_minority_neighbours,
         readmission_oversampling,
@@ -201,6 +223,9 @@ AREAS = {
         readmission_threshold_sweep,
         readmission_class_report,
         readmission_ranking_metrics,
+        readmission_calibration,
+        readmission_fairness_audit,
+        scoring_drift_report,
     ),
     "Emergency wait models": (
         er_wait_features,
@@ -209,6 +234,7 @@ AREAS = {
         er_wait_linear_model,
         er_wait_boosted_trees,
         er_wait_tree_attribution,
+        er_wait_visit_explanations,
         er_wait_error_metrics,
         er_wait_residual_summary,
     ),

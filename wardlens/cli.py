@@ -15,7 +15,7 @@ from wardlens.errors import JobError, QualityGateError
 from wardlens.operators.profiling import drop_empty_columns, preview
 from wardlens.plans.ingest.deliveries import import_files
 from wardlens.plans.quality.audits import stored_integrity
-from wardlens.plans.reports.stored import STORED_REPORTS
+from wardlens.plans.reports.stored import STORED_REPORTS, publish_reports, report_cells
 from wardlens.plans.warehouse.gated_run import gated_run
 from wardlens.plans.warehouse.refresh import Warehouse
 from wardlens.session import build_session
@@ -55,7 +55,12 @@ def _nightly(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run a report on the stored warehouse."""
-    return STORED_REPORTS[given.report](Warehouse(spark, given.out))
+    return STORED_REPORTS[given.report](Warehouse(spark, given.out, given.year))
+
+
+def _reports(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Produce the five business reports from the stored warehouse, and store them beside it."""
+    return report_cells(publish_reports(spark, given.out))
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -102,7 +107,10 @@ def _parser() -> argparse.ArgumentParser:
     previewing.add_argument("--last", action="store_true", help="show the last rows")
     nightly = add("nightly", _nightly, data=True, out=True)
     nightly.add_argument("--override-gate", action="store_true", help="load even though checks fail")
-    add("report", _report, out=True).add_argument("report", choices=STORED_REPORTS)
+    reporting = add("report", _report, out=True)
+    reporting.add_argument("report", choices=STORED_REPORTS)
+    reporting.add_argument("--year", type=int, action="append", help="read only this year's facts; may be repeated")
+    add("reports", _reports, out=True)
     add("sql", _sql, out=True).add_argument("statement")
     add("verify", _verify, out=True)
     add("publish", _publish, out=True).add_argument("jdbc_url")

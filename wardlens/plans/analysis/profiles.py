@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.operators.profiling import approximate_cardinality, column_profile, rank_by_frequency, value_counts
-from wardlens.operators.shaping import union_labelled
+from wardlens.operators.profiling import (
+    approximate_cardinality,
+    column_profile,
+    preview,
+    rank_by_frequency,
+    value_counts,
+)
+from wardlens.operators.shaping import as_rows, record, union_labelled
 from wardlens.plans.ingest.clean_tables import clean_rows
 from wardlens.sources.raw import ADMISSIONS, ER_VISITS, WAIT_TIMES, RawTable
 
@@ -15,6 +22,8 @@ RAW_CATEGORIES = (
     (WAIT_TIMES, ("province", "indicator", "metric", "data_year")),
 )
 
+PREVIEWED_RECORDS = ((ADMISSIONS, 3), (ER_VISITS, 5), (WAIT_TIMES, 5))
+
 CLEAN_CATEGORIES = {
     "admissions": ("age_group", "blood_type"),
     "er_visits": ("wait_time_category", "urgency_level"),
@@ -50,3 +59,30 @@ def clean_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_rows(spark, data_dir)
     counts = {dataset: value_counts(clean[dataset], columns) for dataset, columns in CLEAN_CATEGORIES.items()}
     return rank_by_frequency(union_labelled(counts, "dataset"), ["dataset", "column_name"])
+
+
+def _edge_fields(rows: DataFrame, table: RawTable, size: int, from_end: bool) -> DataFrame:
+    """The records at one end of a table, numbered from that end inwards, with a row per field."""
+
+    def field(name: str) -> Column:
+        value, is_text = F.col("record")[name], table.columns[name] == "string"
+        text = value if is_text else F.lit(None)
+        number = F.lit(None) if is_text else F.nanvl(value.cast("double"), F.lit(None))
+        return record(column_name=name, text_value=text.cast("string"), number_value=number.cast("double"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("source_row", *table.source_columns)), asc=not from_end)
+    taken = preview(rows, "source_row", size, from_end).agg(in_order.alias("records"))
+    return taken.select(F.posexplode("records").alias("at", "record")).select(
+        (F.col("at") + 1).alias("edge_position"), "record.source_row", as_rows(map(field, table.source_columns))
+    )
+
+
+def raw_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at a delivery: the first and the last records of each raw table, field by field."""
+
+    def both_edges(table: RawTable, size: int) -> DataFrame:
+        rows = table.read(spark, data_dir)
+        edges = {edge: _edge_fields(rows, table, size, edge == "last") for edge in ("first", "last")}
+        return union_labelled(edges, "edge")
+
+    return union_labelled({table.name: both_edges(table, size) for table, size in PREVIEWED_RECORDS}, "table_name")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.arithmetic import exact_mean, exact_percent
+from wardlens.functions.arithmetic import exact_mean, exact_percent, percent
 from wardlens.operators.shaping import label_rows
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.warehouse.facts import accepted_visits
@@ -55,6 +55,20 @@ def wait_grid(visits: DataFrame) -> DataFrame:
     return week.join(F.broadcast(grid), "day_of_week", "left").fillna(0, "measured_visits")
 
 
+def outcomes_by_wait(visits: DataFrame) -> DataFrame:
+    """How visits ended and how they were rated, per urgency and wait category."""
+    named = {"admitted": "Admitted", "discharged": "Discharged", "left_unseen": "Left Without Being Seen"}
+    total, ended = F.count("*"), {name: F.count_if(F.col("patient_outcome") == text) for name, text in named.items()}
+    return visits.groupBy("urgency_level", "wait_time_category").agg(
+        total.alias("visits"),
+        *(count.alias(name) for name, count in ended.items()),
+        (total - sum(ended.values())).alias("other_outcomes"),
+        percent(ended["left_unseen"], total).alias("pct_left_unseen"),
+        F.count("patient_satisfaction").alias("rated_visits"),
+        F.avg("patient_satisfaction").alias("avg_satisfaction"),
+    )
+
+
 def er_performance_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where, and for which patients, emergency departments miss their targets."""
     columns = ["region", "urgency_level", "total_wait_time_min", "time_to_doctor_min", "benchmark_met"]
@@ -65,3 +79,9 @@ def er_wait_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week emergency waits are longest."""
     columns = ["day_of_week", "time_of_day", "total_wait_time_min"]
     return wait_grid(accepted_visits(read_clean_er_visits(spark, data_dir), columns))
+
+
+def er_outcomes_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How emergency visits end as waits grow: patients who leave unseen, admissions and satisfaction."""
+    columns = ["urgency_level", "wait_time_category", "patient_outcome", "patient_satisfaction"]
+    return outcomes_by_wait(accepted_visits(read_clean_er_visits(spark, data_dir), columns))

@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.operators.lookup import lookup
+from wardlens.operators.shaping import as_rows, record, union_labelled
 from wardlens.plans.reports import admissions, emergency, operations, wait_times
-from wardlens.plans.warehouse.refresh import Warehouse
+from wardlens.plans.warehouse.refresh import Warehouse, warehouse_full_refresh
 from wardlens.plans.warehouse.schema import DIM_DATE, DIM_PATIENT, FACT_ADMISSIONS, FACT_ER_VISITS, FACT_WAIT_TIMES
+from wardlens.session import run_together
+from wardlens.sources import folders
+from wardlens.sources.scratch import output_folder
+from wardlens.sources.tables import Table
+
+REPORTS_FOLDER = "reports"
+
+# The five business reports, each with the columns that identify one of its rows.
+BUSINESS_REPORTS = {
+    "yearly_admission_kpis": ("admission_year",),
+    "er_performance_by_region": ("region", "urgency_level"),
+    "billing_by_condition": ("condition_name", "admission_type"),
+    "provincial_wait_trends": ("province", "procedure_name", "data_year"),
+    "patient_risk_profile": ("age_group", "admission_type"),
+}
 
 
 def _patient_risk_profile(warehouse: Warehouse) -> DataFrame:
@@ -38,6 +56,41 @@ STORED_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "provincial_wait_trends": lambda stored: wait_times.year_on_year_trends(
         stored.described(FACT_WAIT_TIMES, "indicator", "province")
     ),
+    "er_outcomes_by_wait": lambda stored: emergency.outcomes_by_wait(stored.read(FACT_ER_VISITS)),
+    "procedure_access_scorecard": lambda stored: wait_times.access_scorecard(
+        stored.described(FACT_WAIT_TIMES, "indicator", "province")
+    ),
     "daily_patient_flow": _daily_patient_flow,
     "row_counts": Warehouse.row_counts,
 }
+
+
+def publish_reports(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """Answer the business reports from the warehouse stored in a folder, and replace their tables beside it."""
+    warehouse = Warehouse(spark, out_dir)
+
+    def publish(name: str) -> DataFrame:
+        return Table(spark, folders.join(out_dir, REPORTS_FOLDER), name).replace(STORED_REPORTS[name](warehouse))
+
+    return dict(zip(BUSINESS_REPORTS, run_together(spark, *(partial(publish, name) for name in BUSINESS_REPORTS))))
+
+
+def _cells(report: DataFrame, key: Sequence[str]) -> DataFrame:
+    def cell(name: str, kind: str) -> Column:
+        number, text = (F.lit(None), F.col(name)) if kind == "string" else (F.col(name), F.lit(None))
+        return record(column_name=name, number_value=number.cast("decimal(22,2)"), text_value=text.cast("string"))
+
+    values = (cell(name, kind) for name, kind in report.dtypes if name not in key)
+    return report.select(F.concat_ws("|", *key).alias("row_key"), as_rows(values))
+
+
+def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Business reports as one table, with a row per report, row and column."""
+    return union_labelled({name: _cells(rows, BUSINESS_REPORTS[name]) for name, rows in reports.items()}, "report")
+
+
+def stored_warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, then produce and store the five business reports from its tables alone."""
+    out_dir = output_folder(spark, out_dir)
+    warehouse_full_refresh(spark, data_dir, out_dir)
+    return report_cells(publish_reports(spark, out_dir))

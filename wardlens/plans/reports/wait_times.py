@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from wardlens import domain
 from wardlens.functions.arithmetic import exact_ratio
 from wardlens.operators.dedupe import first_per_key
+from wardlens.operators.lookup import lookup
+from wardlens.operators.ordering import running_totals
 from wardlens.plans.analysis.wait_series import is_joint_replacement, is_median, is_province, national_medians
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
 from wardlens.plans.warehouse.facts import accepted_wait_figures
+from wardlens.sources.scratch import materialize
 
 SIGNIFICANT_CHANGE_DAYS = 30
 
+_METRIC_COLUMNS = dict(zip(domain.METRICS, ("p50_wait_days", "p90_wait_days", "volume", "pct_meeting_benchmark")))
+
 
 def year_on_year_trends(figures: DataFrame) -> DataFrame:
     """Each province's median waits against its previous reported year; missing years are not filled."""
@@ -43,6 +48,32 @@ def year_on_year_trends(figures: DataFrame) -> DataFrame:
     )
 
 
+def access_scorecard(figures: DataFrame) -> DataFrame:
+    """All four metrics per procedure, province and year, with the gap to the national median and a rank."""
+    cells = (
+        F.max(F.when(F.col("metric") == metric, F.col("indicator_result"))).alias(name)
+        for metric, name in _METRIC_COLUMNS.items()
+    )
+    grid = materialize(
+        figures.where(F.col("metric").isin(*domain.METRICS))
+        .groupBy(F.col("indicator").alias("procedure_name"), "province", "data_year")
+        .agg(*cells)
+    )
+    contest = ["procedure_name", "data_year"]
+    provinces, result = grid.where(is_province()), F.struct(*contest, "p50_wait_days").alias("result")
+    national = grid.where(~is_province()).selectExpr(*contest, "p50_wait_days AS national_p50_wait_days")
+    # Ranks come from the counts of distinct waits, so neither a large contest nor a large tie fills one task.
+    counts = materialize(provinces.groupBy(*contest, "p50_wait_days").count())
+    ranked = running_totals(counts, contest, ["p50_wait_days"], {"up_to": "IF(p50_wait_days IS NULL, 0, count)"})
+    standings = ranked.join(national, contest, "left").select(
+        result,
+        "national_p50_wait_days",
+        F.expr("p50_wait_days - national_p50_wait_days AS days_over_national"),
+        F.expr("CAST(IF(p50_wait_days IS NULL, NULL, up_to - count + 1) AS int) AS wait_rank"),
+    )
+    return lookup(provinces.select("*", result), {"result": materialize(standings)}, spread_by="province").drop("result")
+
+
 def provincial_wait_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which provinces and years hip and knee waits moved by more than a month."""
     return year_on_year_trends(accepted_wait_figures(read_clean_wait_times(spark, data_dir)))
@@ -63,3 +94,8 @@ def national_wait_vs_target(
         (wait - target_days).cast("decimal(11,2)").alias("days_over_target"),
         (wait <= target_days).alias("within_target"),
     )
+
+
+def procedure_access_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the provinces compare, with each other and with the country, for every procedure and year."""
+    return access_scorecard(accepted_wait_figures(read_clean_wait_times(spark, data_dir)))
