@@ -107,19 +107,30 @@ def _step(share: str) -> Column:
     return F.expr(f"CAST(least(greatest(ceil(({share}) * {CUTOFF_STEPS}), 0), {CUTOFF_STEPS}) AS INT)")
 
 
+def _propose_steps(bad: np.ndarray, good: np.ndarray) -> list[int]:
+    """For each price, a rule's most gainful cutoff, given how many bad and good texts lie at each step."""
+    if not good.any():
+        return [CUTOFF_STEPS] * len(LADDER_PRICES)
+    steps = np.arange(CUTOFF_STEPS + 1)
+    beyond_mean = steps - np.average(steps, weights=good)
+    spread = 1 + math.sqrt(np.average(beyond_mean**2, weights=good))
+    # Unseen good texts lie a little beyond the seen ones, so their tail is taken as exponential at the least.
+    lost = np.maximum(good.sum() - good.cumsum(), good.sum() * np.exp(-beyond_mean.clip(0) / spread))
+
+    def best_step(gain: np.ndarray) -> int:
+        about_as_good = np.flatnonzero(gain > gain.max() - 0.5)
+        return int(about_as_good[len(about_as_good) // 2]) if gain.max() > 0.5 else CUTOFF_STEPS
+
+    return [best_step(bad.sum() - bad.cumsum() - price * lost) for price in LADDER_PRICES]
+
+
 def _propose_ladder(labelled: DataFrame, rules: Mapping[str, str]) -> dict[str, list[int]]:
-    """For each rule and price, the step that gains most; of equally good ones the middle, for margin."""
+    """Each rule's cutoff on every rung. What is collected is one count per rule, label and step."""
     steps = labelled.select("good", F.posexplode(F.array(*map(_step, rules.values()))).alias("rule", "step"))
     counts = np.zeros((len(rules), 2, CUTOFF_STEPS + 1), np.int64)
     for rule, good, step, count in steps.groupBy("rule", "good", "step").count().collect():
         counts[rule, int(good), step] = count
-    above = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
-
-    def best_step(gain: np.ndarray) -> int:
-        best = np.flatnonzero(gain == gain.max())
-        return int(best[len(best) // 2]) if gain.max() > 0 else CUTOFF_STEPS
-
-    return {name: [best_step(bad - price * good) for price in LADDER_PRICES] for name, (bad, good) in zip(rules, above)}
+    return {name: _propose_steps(*by_label) for name, by_label in zip(rules, counts)}
 
 
 def _broken_rules(rules: Mapping[str, str], ladder: Mapping[str, list[int]], rung: Column) -> Column:
