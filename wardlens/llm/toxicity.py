@@ -178,13 +178,11 @@ def _sketches(texts: pa.Array) -> list[list[int]]:
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Labelled texts without their near copies, whose harmless rare words would otherwise all look toxic."""
-    drawn = (
-        labels.where("toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("max(CAST(toxic AS INT)) = 1 AS toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    verdicts = labels.where("toxic IS NOT NULL").selectExpr("doc_id", "CAST(toxic AS INT) = 1 AS toxic")
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(2**63)
+    # Only about twice as many labels as there are places compete for them, so the sort stays small.
+    competing = verdicts.where(lot * verdicts.count() < 2 * max_rows)
+    drawn = competing.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(lot, "doc_id").limit(max_rows)
     texts = stage(
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(drawn), "doc_id")
