@@ -27,7 +27,8 @@ def codec():
 @given(st.lists(st.tuples(st.just("assistant") | HOSTILE, HOSTILE), min_size=1, max_size=4))
 def test_no_content_can_forge_a_mark_or_get_lost(codec, turns):
     ids, mask, formatted = codec.assemble(*zip(*turns))
-    assert codec.read(ids.tolist(), mask.tolist()) == (turns, "".join(text for role, text in turns if role == "assistant"))
+    trained = "".join(text for role, text in turns if role == "assistant")
+    assert codec.read(ids.tolist(), mask.tolist()) == (turns, trained)
     assert [formatted.count(mark) for mark in (*codec.marks, "<|endoftext|>")] == [len(turns)] * 3 + [0]
     assert ids[ids >= 50256].tolist() == [50257, 50258, 50259] * len(turns)
 

@@ -109,7 +109,8 @@ def test_every_decision_of_the_pipeline_takes_effect(results):
     assert final.columns == [*tables.DOCUMENTS.columns, "shard", "slot"]
     copies = Counter(row.doc_id for row in final.select("doc_id").collect())
     assert set(copies.values()) == {1, 2}
-    assert not copies.keys() & (ids(jobs.toxicity_scores, "predicted = 1") | ids(jobs.benchmark_contamination, "contaminated"))
+    assert not copies.keys() & ids(jobs.toxicity_scores, "predicted = 1")
+    assert not copies.keys() & ids(jobs.benchmark_contamination, "contaminated")
     prints = dict(results[jobs.simhash_groups].select("doc_id", "fingerprint").collect())
     assert len({prints[doc_id] for doc_id in copies}) == len(copies) > len(prints) / 2
 

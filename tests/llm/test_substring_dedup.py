@@ -26,11 +26,12 @@ def assert_exact(spark, rows, window, doublings=2):
 
 
 def test_lengths_double_up_to_the_window():
-    assert [probe_lengths(*given) for given in [(35, 2), (32, 3), (2, 4), (7, 0)]] == [[9, 18, 35], [4, 8, 16, 32], [1, 2], [7]]
+    lengths = [probe_lengths(*given) for given in [(35, 2), (32, 3), (2, 4), (7, 0)]]
+    assert lengths == [[9, 18, 35], [4, 8, 16, 32], [1, 2], [7]]
 
 
 def test_passages_at_the_limit_hot_passages_and_odd_rows(spark):
-    exact, short, own, hot = (prose(name, size) for name, size in [("exact", 35), ("short", 34), ("own", 40), ("hot", 60)])
+    exact, short, own, hot = prose("exact", 35), prose("short", 34), prose("own", 40), prose("hot", 60)
     rows = [
         *odd_documents(),
         (1, f"{prose(1, 10)} {exact} a {short} b"),

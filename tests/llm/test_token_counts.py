@@ -38,7 +38,8 @@ def test_letters_of_recent_unicode_versions(both_counts):
 
 
 def test_an_entry_that_the_merges_never_build_is_not_trusted():
-    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}, [("a", "b"), ("b", "c"), ("a", "bc")]))
+    vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     whole = prove_whole_tokens(tokenizer.to_str())
     assert whole == {"a", "b", "c", "ab", "bc"}
@@ -46,7 +47,8 @@ def test_an_entry_that_the_merges_never_build_is_not_trusted():
 
 
 def test_odd_rows(spark):
-    rows, library = [*odd_documents(), (1, "x" * 50_000), (2, "the cat<|endoftext|>")], Tokenizer.from_str(read_tokenizer())
+    rows = [*odd_documents(), (1, "x" * 50_000), (2, "the cat<|endoftext|>")]
+    library = Tokenizer.from_str(read_tokenizer())
     counted = count_tokens(documents(spark, rows).selectExpr("*", "'own' AS n_tokens")).collect()
     expected = [(row[0], len((row[1] or "").encode()), len(library.encode(row[1] or ""))) for row in rows]
     assert in_order((row.doc_id, row.n_bytes, row.n_tokens) for row in counted) == in_order(expected)

@@ -52,7 +52,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("http://test/", "test", "/", None, ALLOW),
         *[(url, "", "", None, ALLOW) for url in ("example.com/en/", "", None, None)],
     ]
-    pages = frame(spark, [(case[0], "own", 1, 2, 3) for case in cases], "url string, host string, path int, rule int, x int")
+    clashing = "url string, host string, path int, rule int, x int"
+    pages = frame(spark, [(case[0], "own", 1, 2, 3) for case in cases], clashing)
     judged = judge_urls(pages, [*SITE_RULES, *site_rules([(BLOCK, "te*st", "")]), *GLOB_RULES])
     assert list(map(tuple, judged.where("x = 3").drop("x").collect())) == cases
 

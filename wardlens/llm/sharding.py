@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -195,8 +195,8 @@ def _rewrite(files: DataFrame, destinations: Mapping[str, list[int]], folder: st
     rows, by_block, row_index = _with_file_values(files, destinations)
     shard, uri = unused_name(files, "shard"), unused_name(files, "file_uri")
     routed = rows.withColumn(shard, by_block[(row_index % F.size(by_block)).cast("int")])
-    in_order = routed.sortWithinPartitions(shard, uri, row_index).select(*(f"`{name}`" for name in files.columns), shard)
-    in_order.write.partitionBy(shard).parquet(folder)
+    in_order = routed.sortWithinPartitions(shard, uri, row_index)
+    in_order.select(*(f"`{name}`" for name in files.columns), shard).write.partitionBy(shard).parquet(folder)
     written = _measure(files.sparkSession.read.parquet(folder))
     return [ShardFile(int(uri.split("/")[-2].rpartition("=")[2]), uri, rows, size) for uri, rows, size in written]
 

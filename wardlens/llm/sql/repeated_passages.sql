@@ -6,7 +6,7 @@ WITH windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
 ), judged AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING) AS removed
-    FROM (SELECT doc_id, position, word, size = 35 AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows)
+    FROM (SELECT *, size = 35 AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows)
 )
 SELECT
     doc_id,

@@ -20,6 +20,8 @@ WITH RECURSIVE sources AS (
     FROM levels
     WHERE pass <= (SELECT count(*) FROM sources)
 )
-SELECT doc_id, len(words) AS size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+SELECT
+    doc_id, len(words) AS size, source_size,
+    least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
 FROM document_words
 JOIN sources ON sources.source IS NOT DISTINCT FROM document_words.source

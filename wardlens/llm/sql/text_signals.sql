@@ -1,7 +1,9 @@
 -- The signals behind the base quality rule.
 -- uses: document_words
 WITH windows AS (
-    SELECT doc_id, position, list(word) OVER (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+    SELECT
+        doc_id, position,
+        list(word) OVER (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM document_words)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT position) AS covered

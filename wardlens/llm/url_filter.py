@@ -116,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW,
 
     Columns of those names are replaced and all others kept. A null URL, or one without ``://``, has
     an empty host and path. URLs of any length are matched whole. Each row is judged on its own and
-    nothing is shuffled. The automaton, which is broadcast, takes about 70 bytes per character of the rules.
+    nothing is shuffled. The automaton that the tasks receive takes about 70 bytes per character of the rules.
     """
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is {ALLOW} or {BLOCK}.")
