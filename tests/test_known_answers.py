@@ -174,8 +174,8 @@ def test_delivered_files_are_checked(answer):
         "good.csv": ["A title", header, 'a,"b,c",d,e,f,g,h,i', "too,few", "", 'a,"unclosed,c,d,e,f,g,h'],
         "short.csv": ["A title", header.replace("Region,", "").replace("Metric,", ""), "a,b,c,d,e,f"],
     }
-    texts = [(name, text) for name, lines in files.items() for text in lines]
-    lines = [dict(line_id=at, feed="wait_times", file_name=name, line_text=text) for at, (name, text) in enumerate(texts)]
+    texts = enumerate((name, text) for name, lines in files.items() for text in lines)
+    lines = [{"line_id": at, "feed": "wait_times", "file_name": name, "line_text": text} for at, (name, text) in texts]
     assert answer("landing_file_check", lines=lines) == [
         ("wait_times", "good.csv", "", True, 4, 1, 3),
         ("wait_times", "short.csv", "metric,region", False, 1, 0, None),
@@ -183,8 +183,9 @@ def test_delivered_files_are_checked(answer):
 
 
 def test_figures_that_share_a_grain(answer):
-    rows = [{}, {}, {"reporting_level": "regional", "indicator_result": "90"}, {"indicator_result": "--"}, *waits({2016: 1})]
-    assert answer("wait_grain_duplicates", figures=rows) == [(HIP, "Eastmark", 2015, "50th Percentile", 4, 3, 1, 2, 90, 100)]
+    rows = [{}, {}, {"reporting_level": "regional", "indicator_result": "90"}, {"indicator_result": "--"}]
+    found = answer("wait_grain_duplicates", figures=rows + waits({2016: 1}))
+    assert found == [(HIP, "Eastmark", 2015, "50th Percentile", 4, 3, 1, 2, 90, 100)]
 
 
 def test_ratings_change_just_above_means_of_60_and_120(answer):
@@ -201,7 +202,8 @@ def test_ratings_change_just_above_means_of_60_and_120(answer):
 def test_equal_mean_bills_share_a_rank_but_equal_rounded_ones_do_not(answer):
     bills = {"Asthma": [10.0, 30.0], "Cancer": [20.0], "Diabetes": [20.0, 20.0, 20.01], "Obesity": [5.0]}
     rows = [{"medical_condition": name, "billing_amount": bill} for name, each in bills.items() for bill in each]
-    ranks = answer("billing_by_condition", "condition_name", "avg_billing_cad", "billing_rank_within_type", admissions=rows)
+    columns = "condition_name", "avg_billing_cad", "billing_rank_within_type"
+    ranks = answer("billing_by_condition", *columns, admissions=rows)
     assert ranks == [("Asthma", 20, 2), ("Cancer", 20, 2), ("Diabetes", 20, 1), ("Obesity", 5, 4)]
 
 
@@ -240,7 +242,11 @@ OPERATIONS = {
         stay("03-01", "03-06", name="Bo Reed", billing_amount=500.0),
         stay("03-02", "03-06", name="Never Plausible", age=None),
     ],
-    "visits": [{}, {"visit_id": "V1", "total_wait_time_min": 999}, {"time_to_doctor_min": 31, "total_wait_time_min": 45}],
+    "visits": [
+        {},
+        {"visit_id": "V1", "total_wait_time_min": 999},
+        {"time_to_doctor_min": 31, "total_wait_time_min": 45},
+    ],
 }
 
 
@@ -261,7 +267,8 @@ def test_beds_are_occupied_until_the_day_of_discharge(answer):
 
 
 def test_a_value_on_the_fence_is_a_whisker_and_one_beyond_it_an_outlier(answer):
-    rows = [stay("03-01", f"03-{1 + size:02}", billing_amount=float(size)) for size in (3, 9, 10, 11, 12, 13, 14, 15, 20)]
+    sizes = 3, 9, 10, 11, 12, 13, 14, 15, 20
+    rows = [stay("03-01", f"03-{1 + size:02}", billing_amount=float(size)) for size in sizes]
     box = (9, 10, 12, 14, 9, 20, 1)
     assert answer("billing_box_by_admission_type", admissions=rows) == [("Urgent", *box)]
     assert answer("stay_length_box_by_condition", admissions=rows) == [("Asthma", *box)]
@@ -278,7 +285,8 @@ def test_the_density_of_two_waits(answer):
 
 def test_restated_hip_waits_are_averaged(answer):
     rows = waits({2008: 70, 2024: 60}) + waits({2008: 90}) + waits({2008: 0, 2024: 5}, province="Northfold")
-    rows += waits({2010: 7}, province="Westmere") + waits({2008: 1, 2024: 1}, **NATIONAL) + waits({2024: 9}, indicator=KNEE)
+    rows += waits({2010: 7}, province="Westmere") + waits({2008: 1, 2024: 1}, **NATIONAL)
+    rows += waits({2024: 9}, indicator=KNEE)
     assert answer("hip_wait_change", figures=rows) == [("Eastmark", 80, 60, -20, -25), ("Northfold", 0, 5, 5, None)]
     grid = answer("hip_wait_pivot", "province", "wait_2008", "wait_2010", figures=rows)
     assert grid == [("Eastmark", 80, None), ("Northfold", 0, None), ("Westmere", None, 7)]
@@ -351,7 +359,8 @@ def test_history_holds_only_what_was_over_by_the_day_of_admission(answer):
 
 
 def test_risk_tiers_begin_at_15_and_30_percent(spark):
-    scored = spark.sql("SELECT * FROM VALUES (0.1499D, 0), (0.15D, 0), (0.2999D, 1), (0.3D, 1) t(probability, readmitted_30d)")
+    cases = "(0.1499D, 0), (0.15D, 0), (0.2999D, 1), (0.3D, 1)"
+    scored = spark.sql(f"SELECT * FROM VALUES {cases} t(probability, readmitted_30d)")
     tiers = [tier for (tier,) in scored.select(band("probability", RISK_TIERS)).collect()]
     assert tiers == ["Low Risk", "Medium Risk", "Medium Risk", "High Risk"]
     assert list(map(tuple, monitoring.calibration(scored.offset(1)).orderBy("tier_order").collect())) == [

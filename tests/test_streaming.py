@@ -111,7 +111,8 @@ def test_a_small_batch_with_a_very_late_stay_opens_only_the_months_around_it(spa
     data_dir, out_dir = str(tmp_path / "raw"), str(tmp_path / "out")
 
     def stay(row, month, first, last):
-        return admission(row, name=f"Of {month}", date_of_admission=f"{month}-{first}", discharge_date=f"{month}-{last}")
+        dates = {"date_of_admission": f"{month}-{first}", "discharge_date": f"{month}-{last}"}
+        return admission(row, name=f"Of {month}", **dates)
 
     months = [f"{year}-{month:02}" for year in range(2019, 2025) for month in range(1, 13)]
     deliver(raw.ADMISSIONS, [stay(row, month, 10, 12) for row, month in enumerate(months)], data_dir)

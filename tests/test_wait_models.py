@@ -110,7 +110,8 @@ def test_the_full_model_learns_an_urgency_level_of_one_visit_in_a_hundred(spark,
     assert np.linalg.norm(training.predicted_wait_min - training[TARGET]) <= 1.02 * np.linalg.norm(baseline)
 
     np.testing.assert_allclose(rows.base_wait_min, training.predicted_wait_min.mean())
-    np.testing.assert_allclose(rows.base_wait_min + rows.filter(like="_contribution").sum(axis=1), rows.predicted_wait_min)
+    explained = rows.base_wait_min + rows.filter(like="_contribution").sum(axis=1)
+    np.testing.assert_allclose(explained, rows.predicted_wait_min)
     assert (rows.season_contribution == 0).all() and rows.urgency_level_contribution.iloc[0] < -200
 
 
@@ -131,8 +132,8 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(spark):
         """A fitted node as a number, or as its test, its left share of the training rows and its children."""
         if node.numDescendants() == 0:
             return node.prediction()
-        at = node.split().featureIndex()
-        leftwards = list(node.split().leftCategories() if names[at] == "c" else range(int(node.split().threshold()) + 1))
+        at = (split := node.split()).featureIndex()
+        leftwards = list(split.leftCategories() if names[at] == "c" else range(int(split.threshold()) + 1))
         left = np.isin(reaching[:, at], leftwards)
         children = plain(node.leftChild(), reaching[left]), plain(node.rightChild(), reaching[~left])
         return at, leftwards, left.mean(), *children

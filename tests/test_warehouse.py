@@ -151,6 +151,7 @@ def test_a_small_release_writes_only_its_own_rows(spark, tmp_path):
     restated = figure(999, province="Province 7", indicator_result="1", received_at=datetime(2030, 1, 1))
     table = merges.current_figures(spark, str(tmp_path / "out"))
     for name, release in (("first", figures), ("second", [restated])):
-        merges.upsert_release(table, read_clean_wait_times(spark, made_up.data_folder(tmp_path / name, figures=release)))
+        data_dir = made_up.data_folder(tmp_path / name, figures=release)
+        merges.upsert_release(table, read_clean_wait_times(spark, data_dir))
     assert [spark.read.parquet(folder).count() for folder in table.table.current_folders()] == [200, 1]
     assert sorted(row.indicator_result for row in table.read().collect()) == [1] + [100] * 199

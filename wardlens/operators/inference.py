@@ -114,10 +114,11 @@ def _bent_lines(lines: DataFrame, by: Sequence[str], bend: Column) -> DataFrame:
     """Add the change of slope in the year ``bend``, as ``turn``, and the ``squared_error``. Null leaves it straight."""
     summed, past = partial(_summed, by), "greatest(x - bend, 0)"
     kink_spread = summed(f"n * pow({_kink('x')}, 2)")
+    turn = ratio_or_zero(summed(f"n * {_kink('x')} * miss"), kink_spread)
     return (
         lines.withColumn("bend", bend)
         .withColumns({"past_mean": summed(f"n * {past} / points"), "past_slope": summed(f"n * u * {past} / spread")})
-        .withColumns({"kink_spread": kink_spread, "turn": ratio_or_zero(summed(f"n * {_kink('x')} * miss"), kink_spread)})
+        .withColumns({"kink_spread": kink_spread, "turn": turn})
         .withColumn("squared_error", summed(f"n * (variance + pow(miss - turn * {_kink('x')}, 2))"))
     )
 

@@ -20,7 +20,9 @@ WITH profiles AS (
 ), counts AS (
     SELECT request_month, feature, bucket, count(*) AS size
     FROM (
-        SELECT request_month, feature, IF(isfinite(number), len([e FOR e IN edges IF e < number])::VARCHAR, NULL) AS bucket
+        SELECT
+            request_month, feature,
+            IF(isfinite(number), len([e FOR e IN edges IF e < number])::VARCHAR, NULL) AS bucket
         FROM numbers JOIN deciles USING (feature)
         UNION ALL
         SELECT
@@ -33,7 +35,9 @@ WITH profiles AS (
     )
     GROUP BY ALL
 ), trained AS (
-    SELECT feature, bucket, size / sum(size) OVER (PARTITION BY feature) AS share FROM counts WHERE request_month IS NULL
+    SELECT feature, bucket, size / sum(size) OVER (PARTITION BY feature) AS share
+    FROM counts
+    WHERE request_month IS NULL
 ), months AS (
     SELECT request_month, feature, sum(size)::BIGINT AS requests
     FROM counts SEMI JOIN trained USING (feature)

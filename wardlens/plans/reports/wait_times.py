@@ -71,7 +71,8 @@ def access_scorecard(figures: DataFrame) -> DataFrame:
         F.expr("p50_wait_days - national_p50_wait_days AS days_over_national"),
         F.expr("CAST(IF(p50_wait_days IS NULL, NULL, up_to - count + 1) AS int) AS wait_rank"),
     )
-    return lookup(provinces.select("*", result), {"result": materialize(standings)}, spread_by="province").drop("result")
+    placed = lookup(provinces.select("*", result), {"result": materialize(standings)}, spread_by="province")
+    return placed.drop("result")
 
 
 def provincial_wait_trends(spark: SparkSession, data_dir: str) -> DataFrame:

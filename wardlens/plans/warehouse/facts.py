@@ -106,7 +106,7 @@ class _Resolved:
             lambda: self.fact.stored(spark, folder).replace(self.fact.conform(rows)),
             lambda: Table(spark, folder, f"{self.fact.name}_rejected").replace(self.rejected.hint("rebalance")),
         )
-        log.info("%s: %d rows meet the constraints, %d are rejected", self.fact.name, self.valid_count, rejected.count())
+        log.info("%s: %d rows are valid, %d are rejected", self.fact.name, self.valid_count, rejected.count())
         return stored
 
 

@@ -82,8 +82,9 @@ def stays_concerned(history: Table, arrived: DataFrame) -> DataFrame:
     """
     around = f"explode(sequence({_month('date_of_admission')} - {WATCHED_MONTHS}, {_month('watched_until')}))"
     months = [month for (month,) in arrived.selectExpr(around).distinct().collect()]
-    spans = arrived.groupBy("name").agg(F.min("date_of_admission").alias("since"), F.max("watched_until").alias("until"))
-    nearby = lookup(history.read([_LONG_STAYS, *months]), {"name": materialize(spans)}, spread_by="source_row")
+    ends = F.min("date_of_admission").alias("since"), F.max("watched_until").alias("until")
+    spans = materialize(arrived.groupBy("name").agg(*ends))
+    nearby = lookup(history.read([_LONG_STAYS, *months]), {"name": spans}, spread_by="source_row")
     return nearby.where("watched_until >= since AND date_of_admission <= until")
 
 
