@@ -70,7 +70,7 @@ def test_what_sql_can_state_agrees_with_it(results, sample_data, job, statement,
 
 def test_good_documents_are_kept_and_most_bad_ones_not(results, docs):
     kept = results[jobs.quality_rules].toPandas().merge(docs).groupby("quality").kept.mean()
-    assert kept[1] > 0.9 and kept[0] < 0.5
+    assert kept[1] > 0.9 and kept[0] < 0.3
 
 
 def test_held_out_toxicity(results, docs):

@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-A third of the labelled texts proposes a ladder of rule cutoffs, from lenient to strict. The rest is
-the holdout: in each stratum it gives every rung an exact binomial upper bound on the share of good
+A third of the labelled texts proposes each stratum a ladder of rule cutoffs, from lenient to strict.
+The rest is the holdout: it gives every rung an exact binomial upper bound on the share of good
 texts that the rules together reject. A stratum climbs the ladder until a bound exceeds the limit.
 Testing in that fixed sequence, with the error level divided among the strata, makes the limit hold
 in all strata at once (Angelopoulos et al., "Learn then Test", 2021).
@@ -51,6 +51,7 @@ CUTOFF_STEPS = 1000
 # One rung each: how many bad texts a cutoff must catch to be worth one good text.
 LADDER_PRICES = (4096, 1024, 256, 64, 16, 4)
 
+_STRATUM = "stratum_key"
 # Which bytes begin a character of a word, and which are the counted characters.
 _BYTE_CLASSES = np.array(
     [[value >> 6 != 0b10 and not bytes([value]).isspace() for value in range(256)]]
@@ -109,8 +110,6 @@ def _step(share: str) -> Column:
 
 def _propose_steps(bad: np.ndarray, good: np.ndarray) -> list[int]:
     """For each price, a rule's most gainful cutoff, given how many bad and good texts lie at each step."""
-    if not good.any():
-        return [CUTOFF_STEPS] * len(LADDER_PRICES)
     steps = np.arange(CUTOFF_STEPS + 1)
     beyond_mean = steps - np.average(steps, weights=good)
     spread = 1 + math.sqrt(np.average(beyond_mean**2, weights=good))
@@ -124,41 +123,57 @@ def _propose_steps(bad: np.ndarray, good: np.ndarray) -> list[int]:
     return [best_step(bad.sum() - bad.cumsum() - price * lost) for price in LADDER_PRICES]
 
 
-def _propose_ladder(labelled: DataFrame, rules: Mapping[str, str]) -> dict[str, list[int]]:
-    """Each rule's cutoff on every rung. What is collected is one count per rule, label and step."""
-    steps = labelled.select("good", F.posexplode(F.array(*map(_step, rules.values()))).alias("rule", "step"))
-    counts = np.zeros((len(rules), 2, CUTOFF_STEPS + 1), np.int64)
-    for rule, good, step, count in steps.groupBy("rule", "good", "step").count().collect():
-        counts[rule, int(good), step] = count
-    return {name: _propose_steps(*by_label) for name, by_label in zip(rules, counts)}
+def _propose_ladders(labelled: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Per stratum, the cutoff ``steps`` of all rules on every rung. All that is gathered is a count per rule and step.
+
+    A stratum's own good texts are set against the bad texts of all strata, since junk looks alike
+    everywhere and few strata have enough of it.
+    """
+    places = F.posexplode(F.array(*map(_step, rules.values()))).alias("rule", "step")
+    counts = materialize(labelled.select(_STRATUM, "good", places).groupBy(_STRATUM, "good", "rule", "step").count())
+    pooled = np.zeros((2, len(rules), CUTOFF_STEPS + 1))
+    for good, rule, step, count in counts.groupBy("good", "rule", "step").sum("count").collect():
+        pooled[int(good), rule, step] = count
+
+    def propose(own_counts: list[dict]) -> list[tuple[int, ...]]:
+        own = np.zeros_like(pooled[1])
+        for counted in own_counts:
+            own[counted["rule"], counted["step"]] = counted["count"]
+        return list(zip(*map(_propose_steps, pooled[0], own * pooled[1].sum() / own.sum())))
+
+    by_stratum = counts.where("good").groupBy(_STRATUM).agg(F.expr("collect_list(struct(rule, step, count)) AS own"))
+    return materialize(by_stratum.select(_STRATUM, computed_column(propose, "array<array<int>>", "own").alias("steps")))
 
 
-def _broken_rules(rules: Mapping[str, str], ladder: Mapping[str, list[int]], rung: Column) -> Column:
-    names = (F.when(_step(share) > F.get(F.lit(ladder[name]), rung), name) for name, share in rules.items())
+def _broken_rules(rules: Mapping[str, str], steps: Column) -> Column:
+    names = (F.when(_step(share) > steps[at], name) for at, (name, share) in enumerate(rules.items()))
     return F.array_compact(F.array(*names))
 
 
+def _with_stratum_key(signals: DataFrame) -> DataFrame:
+    """Add a key under which the null stratum joins like any other."""
+    return signals.withColumn(_STRATUM, F.to_json(F.struct("stratum")))
+
+
 @dataclass(frozen=True)
 class Cutoffs:
-    """The ladder of steps per rule, and the rung that each stratum may use.
+    """The rules, and the cutoffs that each stratum has earned.
 
-    ``certificates`` has one row per stratum that earned a rung: ``stratum``, ``rung``, ``n_good``,
-    ``n_rejected``, ``upper_bound`` and the map ``cutoffs``.
+    ``certificates`` has one row per such ``stratum``: its ``steps``, which are the rules' cutoffs in
+    thousandths, and the proof, that is ``n_good``, ``n_rejected`` and ``upper_bound``.
     """
 
     rules: Mapping[str, str]
-    ladder: Mapping[str, list[int]]
     certificates: DataFrame
 
     def apply(self, signals: DataFrame) -> DataFrame:
         """Add ``failed_rules``, ``kept`` and ``false_rejection_bound``, which is null without a certificate."""
-        key = F.to_json(F.struct("stratum")).alias("stratum_key")
-        rungs = self.certificates.select(key, "rung", F.col("upper_bound").alias("false_rejection_bound"))
+        earned = self.certificates.selectExpr(_STRATUM, "steps", "upper_bound AS false_rejection_bound")
         return (
-            lookup(signals.select("*", key), {"stratum_key": rungs}, spread_by="doc_id")
-            .withColumn("failed_rules", _broken_rules(self.rules, self.ladder, F.col("rung")))
+            lookup(_with_stratum_key(signals), {_STRATUM: earned}, spread_by="doc_id")
+            .withColumn("failed_rules", _broken_rules(self.rules, F.col("steps")))
             .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-            .drop("stratum_key", "rung")
+            .drop(_STRATUM, "steps")
         )
 
 
@@ -178,29 +193,28 @@ def calibrate_cutoffs(
     if not (0 < max_false_rejection < 1 and 0 < error_level < 0.5):
         raise ValueError("max_false_rejection must lie between 0 and 1, and error_level between 0 and 0.5.")
     verdicts = labels.where("quality IS NOT NULL").selectExpr("doc_id", "CAST(quality AS INT) = 1 AS good")
-    labelled = materialize(signals.where("NOT base_failed").join(verdicts, "doc_id").drop("doc_id").distinct())
+    passing = _with_stratum_key(signals.where("NOT base_failed"))
+    labelled = materialize(passing.join(verdicts, "doc_id").drop("doc_id").distinct())
     proposes = F.pmod("text_hash", F.lit(3)) == 0
-    ladder = _propose_ladder(labelled.where(proposes), rules)
+    ladders = _propose_ladders(labelled.where(proposes), rules)
 
-    rejected = (F.count_if(F.size(_broken_rules(rules, ladder, F.lit(at))) > 0) for at in range(len(LADDER_PRICES)))
-    holdout = materialize(
-        labelled.where(~proposes & F.col("good"))
-        .groupBy("stratum")
-        .agg(F.count("*").alias("n_good"), F.array(*rejected).alias("rejected"))
-    )
-    bound = partial(binomial_upper_bound, error_level=error_level / max(holdout.count(), 1))
-    cutoffs = (item for name in rules for item in (F.lit(name), F.get(F.lit(ladder[name]), "rung") / CUTOFF_STEPS))
+    rungs = (F.col("steps")[rung] for rung in range(len(LADDER_PRICES)))
+    rejected = F.array(*(F.count_if(F.size(_broken_rules(rules, steps)) > 0) for steps in rungs))
+    bound = partial(binomial_upper_bound, error_level=error_level / max(ladders.count(), 1))
     certificates = (
-        holdout.select("stratum", "n_good", F.posexplode("rejected").alias("rung", "n_rejected"))
+        lookup(labelled.where(~proposes & F.col("good")), {_STRATUM: ladders}, spread_by="text_hash")
+        .groupBy(_STRATUM, "stratum", "steps")
+        .agg(F.count("*").alias("n_good"), rejected.alias("rejected"))
+        .select(_STRATUM, "stratum", "n_good", "rejected", F.posexplode("steps").alias("rung", "steps"))
+        .withColumn("n_rejected", F.get("rejected", "rung"))
         .withColumn("upper_bound", computed_column(bound, "double", "n_rejected", "n_good"))
-        .withColumn("worst_so_far", F.max("upper_bound").over(Window.partitionBy("stratum").orderBy("rung")))
+        .withColumn("worst_so_far", F.max("upper_bound").over(Window.partitionBy(_STRATUM).orderBy("rung")))
         .where(F.col("worst_so_far") <= max_false_rejection)
-        .groupBy("stratum")
-        .agg(F.max(F.struct("rung", "n_good", "n_rejected", "upper_bound")).alias("strictest"))
-        .select("stratum", "strictest.*")
-        .withColumn("cutoffs", F.create_map(*cutoffs))
+        .groupBy(_STRATUM, "stratum")
+        .agg(F.max_by(F.struct("steps", "n_good", "n_rejected", "upper_bound"), "rung").alias("strictest"))
+        .select(_STRATUM, "stratum", "strictest.*")
     )
-    return Cutoffs(rules, ladder, materialize(certificates))
+    return Cutoffs(rules, materialize(certificates))
 
 
 def judge_quality(
