@@ -87,4 +87,5 @@ def test_odd_rows_are_all_placed(spark):
 def test_filtered_rows_are_not_mistaken_for_their_files(spark, tmp_path):
     frame(spark, [(at, "x") for at in range(10)], DOCUMENT).coalesce(1).write.parquet(str(tmp_path / "all"))
     docs = spark.read.parquet(str(tmp_path / "all")).where("doc_id < 4")
-    assert_holds(balance_shards(docs, 2), docs)
+    assert_holds(shards := balance_shards(docs, 2, str(tmp_path / "own")), docs)
+    assert all("/own/" in file.uri for file in shards.files)

@@ -27,7 +27,7 @@ from wardlens.llm.identity import unused_name
 from wardlens.llm.words import utf8
 from wardlens.operators.shaping import literal_rows
 from wardlens.sources import folders
-from wardlens.sources.scratch import output_folder, stage
+from wardlens.sources.scratch import output_folder
 
 ROW_OVERHEAD = 8
 MOVE_COST = 100
@@ -80,11 +80,14 @@ class ShardSet:
     files: Sequence[ShardFile]
 
     @classmethod
-    def adopt(cls, rows: DataFrame, shards: int) -> ShardSet:
+    def adopt(cls, rows: DataFrame, shards: int, output_dir: str | None = None) -> ShardSet:
         """Deal the files of a plain table to the shards in turn, where they lie. Computed rows are stored first."""
-        stored = rows if _is_plain_table(rows) else stage(rows)
-        files = [ShardFile(at % shards, *measured) for at, measured in enumerate(_measure(stored))]
-        return cls(rows.sparkSession, stored.schema, files)
+        spark = rows.sparkSession
+        if not _is_plain_table(rows):
+            rows.write.parquet(folder := folders.join(output_folder(spark, output_dir), "adopted"))
+            rows = spark.read.schema(rows.schema).parquet(folder)
+        files = [ShardFile(at % shards, *measured) for at, measured in enumerate(_measure(rows))]
+        return cls(spark, rows.schema, files)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ShardSet:
@@ -236,5 +239,5 @@ def balance_shards(rows: DataFrame, shards: int, output_dir: str | None = None)
     """Turn a table into shards of near equal size."""
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    old = ShardSet.adopt(rows, shards)
+    old = ShardSet.adopt(rows, shards, output_dir)
     return reshard(old, even_capacities(old.sizes().total(), shards), output_dir)
