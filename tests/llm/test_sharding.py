@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENT, documents, frame, in_order, odd_documents, prose
 from wardlens.errors import JobError
+from wardlens.llm import sharding
 from wardlens.llm.sharding import MOVE_COST, ShardSet, balance_shards, even_capacities, plan_transfers, reshard
 
 SHARD = st.integers(0, 2)
@@ -79,6 +80,18 @@ def test_growing_moves_little_and_leaves_whole_files_alone(spark, tmp_path):
     assert reshard(shrunk, [total, total]).files == shrunk.files
 
 
+def test_many_files_are_read_in_scans_with_bounded_lists(spark, tmp_path, monkeypatch):
+    rows = [(at, prose(at, 20)) for at in range(300)]
+    frame(spark, rows, DOCUMENT).repartition(7).write.parquet(table := str(tmp_path / "table"))
+    old = ShardSet.adopt(docs := spark.read.parquet(table), 1)
+    in_one_scan = in_order(old.read().collect())
+
+    monkeypatch.setattr(sharding, "FILES_PER_SCAN", 3)
+    assert in_order(old.read().collect()) == in_one_scan
+    assert old.read()._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 3
+    assert_holds(reshard(old, even_capacities(old.sizes().total(), 4)), docs)
+
+
 def test_odd_rows_are_all_placed(spark):
     docs = documents(spark, odd_documents())
     assert {row.shard for row in assert_holds(balance_shards(docs, 24), docs)} <= set(range(24))

@@ -14,6 +14,8 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -32,6 +34,8 @@ from wardlens.sources.scratch import output_folder
 ROW_OVERHEAD = 8
 MOVE_COST = 100
 BLOCKS_PER_SHARD = 256
+# One scan covers at most this many files, which bounds the list of files that its tasks receive.
+FILES_PER_SCAN = 10_000
 
 
 class ShardFile(NamedTuple):
@@ -114,27 +118,32 @@ class ShardSet:
         """The rows of some of the files."""
         return self.spark.read.schema(self.schema).parquet(*(_path(file.uri) for file in files))
 
+    def scan_with(self, values: Mapping[ShardFile, list[int]]) -> tuple[DataFrame, Column, Column, Column]:
+        """The rows of some files, and columns for each row's file, the numbers listed for it and its position there."""
+        empty = self.scan([])
+        uri, numbers, position = (unused_name(empty, name) for name in ("file_uri", "file_values", "file_position"))
+
+        def with_values(files: Sequence[ShardFile]) -> DataFrame:
+            listed = ({uri: file.uri, numbers: values[file]} for file in files)
+            table, rows = literal_rows(self.spark, listed, f"{uri} string, {numbers} array<long>"), self.scan(files)
+            placed = rows.withColumns({uri: _origin(rows)["file_path"], position: _origin(rows)["row_index"]})
+            return placed.join(F.broadcast(table), uri, "left")
+
+        scans = map(with_values, list(batched(values, FILES_PER_SCAN)) or [()])
+        return reduce(DataFrame.union, scans), F.col(uri), F.col(numbers), F.col(position)
+
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and their gapless ``slot`` in it, which replace columns of those names."""
         filled: Counter[int] = Counter()
         starts = {}
         for file in self.files:
-            starts[file.uri] = [file.shard, filled[file.shard]]
+            starts[file] = [file.shard, filled[file.shard]]
             filled[file.shard] += file.rows
-        rows, start, row_index = _with_file_values(self.scan(self.files), starts)
+        rows, _, start, row_index = self.scan_with(starts)
         others = (rows[f"`{name}`"] for name in self.schema.names if name.lower() not in ("shard", "slot"))
         return rows.select(*others, start[0].cast("int").alias("shard"), (start[1] + row_index).alias("slot"))
 
 
-def _with_file_values(files: DataFrame, values: Mapping[str, list[int]]) -> tuple[DataFrame, Column, Column]:
-    """Give each row the numbers listed for its file, and its position there. The list has one entry per file."""
-    uri, numbers, position = (unused_name(files, name) for name in ("file_uri", "file_values", "file_position"))
-    listed = ({uri: key, numbers: value} for key, value in values.items())
-    table = literal_rows(files.sparkSession, listed, f"{uri} string, {numbers} array<long>")
-    placed = files.withColumns({uri: _origin(files)["file_path"], position: _origin(files)["row_index"]})
-    return placed.join(F.broadcast(table), uri, "left"), F.col(numbers), F.col(position)
-
-
 def even_capacities(total: int, shards: int) -> list[int]:
     """Capacities at most one apart that add up to the total, so that every shard is filled."""
     return [(total + shard) // shards for shard in reversed(range(shards))]
@@ -177,12 +186,11 @@ def plan_transfers(
 
 def _route_blocks(
     old: ShardSet, opened: Sequence[ShardFile], unfilled: Mapping[int, Counter[int]], block_size: int
-) -> dict[str, list[int]]:
+) -> dict[ShardFile, list[int]]:
     """The new shard of each block of each opened file. The largest block takes the route that lacks most."""
     counts = {file.uri: min(file.rows, -(-file.size // block_size)) for file in opened}
-    rows, count, row_index = _with_file_values(old.scan(opened), {uri: [count] for uri, count in counts.items()})
-    uri = unused_name(old.scan(opened), "file_uri")
-    blocks = rows.groupBy(uri, row_index % count[0]).agg(F.sum(row_size())).collect()
+    rows, origin, count, row_index = old.scan_with({file: [counts[file.uri]] for file in opened})
+    blocks = rows.groupBy(origin, row_index % count[0]).agg(F.sum(row_size())).collect()
 
     shard_of = {file.uri: file.shard for file in opened}
     routes = {shard: sorted((-lacking, new) for new, lacking in wanted.items()) for shard, wanted in unfilled.items()}
@@ -191,16 +199,16 @@ def _route_blocks(
         minus_lacking, new = routes[shard_of[uri]][0]
         heapq.heapreplace(routes[shard_of[uri]], (minus_lacking + size, new))
         destinations[uri][block] = new
-    return destinations
+    return {file: destinations[file.uri] for file in opened}
 
 
-def _rewrite(files: DataFrame, destinations: Mapping[str, list[int]], folder: str) -> list[ShardFile]:
-    rows, by_block, row_index = _with_file_values(files, destinations)
-    shard, uri = unused_name(files, "shard"), unused_name(files, "file_uri")
+def _rewrite(old: ShardSet, destinations: Mapping[ShardFile, list[int]], folder: str) -> list[ShardFile]:
+    rows, uri, by_block, row_index = old.scan_with(destinations)
+    shard = unused_name(rows, "shard")
     routed = rows.withColumn(shard, by_block[(row_index % F.size(by_block)).cast("int")])
     in_order = routed.sortWithinPartitions(shard, uri, row_index)
-    in_order.select(*(f"`{name}`" for name in files.columns), shard).write.partitionBy(shard).parquet(folder)
-    written = _measure(files.sparkSession.read.parquet(folder))
+    in_order.select(*(f"`{name}`" for name in old.schema.names), shard).write.partitionBy(shard).parquet(folder)
+    written = _measure(old.spark.read.parquet(folder))
     return [ShardFile(int(uri.split("/")[-2].rpartition("=")[2]), uri, rows, size) for uri, rows, size in written]
 
 
@@ -229,7 +237,7 @@ def reshard(
     if opened := [file for file in old.files if file not in staying]:
         block_size = max(old.sizes().total() // (len(capacities) * blocks_per_shard), 1)
         destinations = _route_blocks(old, opened, unfilled, block_size)
-        files += _rewrite(old.scan(opened), destinations, folders.join(folder, "data"))
+        files += _rewrite(old, destinations, folders.join(folder, "data"))
     new = replace(old, files=files)
     new.save(folder)
     return new
