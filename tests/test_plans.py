@@ -54,16 +54,14 @@ def test_only_the_needed_columns_are_read(spark, sample_data, plan_of, name, col
     assert columns_read(plan_of(JOBS[name](spark, sample_data))) == columns
 
 
-def test_the_feed_filter_reaches_the_scan(spark, sample_data, plan_of):
-    assert "EqualTo(feed,er_visits)" in plan_of(JOBS["read_er_files"](spark, sample_data))
-
-
 @pytest.mark.parametrize(
     "name, scans, keyed_shuffles",
     [
         ("admissions_ingest_report", 1, 0),
         ("warehouse_constraint_audit", 3, 0),
+        ("admissions_quality_suite", 2, 1),
         ("er_quality_suite", 2, 1),
+        ("wait_times_quality_suite", 2, 1),
         ("patient_risk_profile", 1, 2),
         ("readmission_class_balance", 1, 1),
         ("readmission_labels", 1, 2),
@@ -76,8 +74,8 @@ def test_scans_and_shuffles(spark, sample_data, plan_of, name, scans, keyed_shuf
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(operators(plan)))
 
 
-def raw_scans(spark, work):
-    """How often each raw table is scanned by all the statements that ``work`` runs."""
+def plans_run_by(spark, work):
+    """The plans of all the statements that ``work`` runs."""
     history = spark._jsparkSession.sharedState().statusStore()
 
     def statements():
@@ -87,8 +85,23 @@ def raw_scans(spark, work):
 
     before = next((one.executionId() for one in statements()), -1)
     work()
-    plans = (one.physicalPlanDescription() for one in takewhile(lambda one: one.executionId() > before, statements()))
-    return Counter(re.findall(r"^Location: .*/(\w+)_raw\.parquet", "\n".join(plans), re.MULTILINE))
+    return [one.physicalPlanDescription() for one in takewhile(lambda one: one.executionId() > before, statements())]
+
+
+def raw_scans(spark, work):
+    """How often ``work`` scans each raw table."""
+    return Counter(re.findall(r"^Location: .*/(\w+)_raw\.parquet", "\n".join(plans_run_by(spark, work)), re.MULTILINE))
+
+
+def test_a_feed_is_scanned_for_its_headers_and_once_for_its_records(spark, sample_data):
+    plans = plans_run_by(spark, lambda: JOBS["read_er_files"](spark, sample_data).collect())
+    reading_lines = [plan for plan in plans if "landing_lines.parquet" in plan]
+    assert len(reading_lines) == 2 and all("EqualTo(feed,er_visits)" in plan for plan in reading_lines)
+
+
+def test_the_gate_scans_each_table_once_for_its_content_and_once_for_its_key(spark, sample_data):
+    scans = raw_scans(spark, lambda: JOBS["quality_gate"](spark, sample_data).collect())
+    assert scans == {"admissions": 2, "er_visits": 2, "wait_times": 2}
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.plans.ingest import admissions, er_visits, wait_times
 from wardlens.session import run_together
@@ -26,6 +27,7 @@ _READERS = {
     "er_visits": er_visits.read_clean_er_visits,
     "wait_times": lambda *where: wait_times.read_clean_wait_times(*where).drop("received_at"),
 }
+_GENERATED_IDS = {"admissions": "admission_id", "wait_times": "wait_time_id"}
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> CleanTables:
@@ -33,6 +35,15 @@ def clean_rows(spark: SparkSession, data_dir: str) -> CleanTables:
     return dict(zip(_READERS, run_together(spark, *(partial(read, spark, data_dir) for read in _READERS.values()))))
 
 
+def keyed_clean_rows(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """One data set's clean rows, with ``source_row`` standing in for its generated id.
+
+    The id is the rank of ``source_row``, so it is a sound key exactly if that is one. Checks thus need no numbering.
+    """
+    rows = _READERS[dataset](spark, data_dir)
+    return rows.withColumn(_GENERATED_IDS[dataset], F.col("source_row")) if dataset in _GENERATED_IDS else rows
+
+
 def staged_clean_rows(spark: SparkSession, data_dir: str, **columns: Sequence[str]) -> CleanTables:
     """The given columns of the named data sets, cleaned once for a job that reads them many times."""
 

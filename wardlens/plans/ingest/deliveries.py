@@ -14,7 +14,7 @@ from wardlens.session import run_together
 from wardlens.sources import feeds, folders
 from wardlens.sources.feeds import Feed
 from wardlens.sources.raw import LANDING_LINES
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, stage
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,13 @@ def _report_refused_files(headers: DataFrame, feed: Feed) -> None:
 
 
 def read_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Read one feed's lines into its raw columns, reporting refused files and malformed lines."""
+    """Parse one feed's lines once into its raw columns, reporting refused files and malformed lines."""
     headers = feeds.file_headers(lines, feed)
     _report_refused_files(headers, feed)
-    split = feeds.data_lines(lines, headers)
-    malformed = split.where("missing_columns = '' AND NOT readable").count()
-    log.info("%s: %d malformed lines left out", feed.name, malformed)
-    return feeds.typed_records(split, feed, [column for column in lines.columns if column != "line_text"])
+    accepted = feeds.data_lines(lines, headers.where("missing_columns = ''"))
+    parsed = stage(feeds.typed_records(accepted, feed, [*lines.drop("line_text").columns, "readable"]))
+    log.info("%s: %d malformed lines left out", feed.name, parsed.where("NOT readable").count())
+    return parsed.where("readable").drop("readable")
 
 
 def check_files(lines: DataFrame, feed: Feed) -> DataFrame:

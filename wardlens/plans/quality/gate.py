@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.checks import failing_rows, run_checks, unexpected_values
 from wardlens.operators.profiling import null_counts
 from wardlens.operators.shaping import union_labelled, with_overall
-from wardlens.plans.ingest.clean_tables import CleanTables, clean_rows, numbered_clean_rows
+from wardlens.plans.ingest.clean_tables import CleanTables, clean_rows, keyed_clean_rows, numbered_clean_rows
 from wardlens.plans.quality.suites import SUITES
 from wardlens.session import run_together
 from wardlens.sources.scratch import materialize, output_folder
@@ -43,7 +43,8 @@ def gate_verdict(results: DataFrame) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all fifty checks and say whether the warehouse may be loaded."""
-    return gate_verdict(check_all(numbered_clean_rows(spark, data_dir)))
+    clean = run_together(spark, *(partial(keyed_clean_rows, spark, data_dir, dataset) for dataset in SUITES))
+    return gate_verdict(check_all(dict(zip(SUITES, clean))))
 
 
 def quality_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import domain
 from wardlens.operators.checks import at_least, between, in_set, not_null, run_checks, unique
-from wardlens.plans.ingest.admissions import admissions_table
-from wardlens.plans.ingest.er_visits import read_clean_er_visits
-from wardlens.plans.ingest.wait_times import wait_times_table
-from wardlens.sources.raw import ADMISSIONS, WAIT_TIMES
+from wardlens.plans.ingest.clean_tables import keyed_clean_rows
 
 # The checks on an admission's own content, which also apply before it has an id.
 STAY_CHECKS = [
@@ -50,16 +47,20 @@ SUITES = {
 }
 
 
+def _run_suite(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return run_checks(keyed_clean_rows(spark, data_dir, dataset), SUITES[dataset])
+
+
 def admissions_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 21 checks on clean admissions."""
-    return run_checks(admissions_table(ADMISSIONS.read(spark, data_dir)), SUITES["admissions"])
+    return _run_suite(spark, data_dir, "admissions")
 
 
 def er_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 19 checks on clean emergency visits."""
-    return run_checks(read_clean_er_visits(spark, data_dir), SUITES["er_visits"])
+    return _run_suite(spark, data_dir, "er_visits")
 
 
 def wait_times_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 10 checks on clean procedure waits."""
-    return run_checks(wait_times_table(WAIT_TIMES.read(spark, data_dir)), SUITES["wait_times"])
+    return _run_suite(spark, data_dir, "wait_times")

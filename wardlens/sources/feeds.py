@@ -143,8 +143,8 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def typed_records(split: DataFrame, feed: Feed, kept: list[str]) -> DataFrame:
-    """The readable rows of :func:`data_lines` in the raw table's types, after the ``kept`` columns."""
+    """The ``kept`` columns of :func:`data_lines`, then its fields in the raw table's types, or nulls if unreadable."""
     wanted = F.transform("positions", lambda position: field_value(F.element_at("fields", position)))
-    texts = with_columns_once(split.where("readable"), texts=wanted)
+    texts = with_columns_once(split, texts=F.when(F.col("readable"), wanted))
     typed = (_PARSERS[feed.table.columns[name]](F.get("texts", at)).alias(name) for at, name in enumerate(feed.headers))
     return texts.select(*kept, *typed)
