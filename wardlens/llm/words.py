@@ -3,6 +3,9 @@
 A *word* is a run of characters other than space, tab, line feed, vertical tab, form feed and
 carriage return, which is also how ``bytes.split`` cuts UTF-8. A *token* is a lower-cased run of
 letters and digits, for matching that should not depend on case or punctuation.
+
+Crawled text may hold bytes that are no UTF-8. Work on bytes takes them as they are, and work on
+characters reads them as U+FFFD, so that one damaged row cannot stop a job.
 """
 
 from __future__ import annotations
@@ -25,19 +28,23 @@ _WIDE_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
 _BLANK_PUNCTUATION = bytes(value if value > 0x7F or chr(value).isalnum() else 0x20 for value in range(256))
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column with null read as the empty text."""
+def _stored_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_or_empty(name: str = "text") -> Column:
+    """A text column as valid characters, with null read as the empty text."""
+    return F.make_valid_utf8(_stored_text(name))
+
+
 def utf8(name: str = "text") -> Column:
     """A text column as bytes; none for null."""
-    return text_or_empty(name).cast("binary")
+    return _stored_text(name).cast("binary")
 
 
 def word_count(name: str = "text") -> Column:
     """The number of words in a text column; 0 for null."""
-    return F.regexp_count(text_or_empty(name), F.lit(WORD_PATTERN)).cast("long")
+    return F.regexp_count(_stored_text(name), F.lit(WORD_PATTERN)).cast("long")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
