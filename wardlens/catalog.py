@@ -32,6 +32,7 @@ from wardlens.plans.analysis.wait_series import (
     provincial_wait_forecasts,
     provincial_wait_series,
     stored_forecast_outlook,
+    wait_forecast_backtest,
     wait_trend_changepoints,
 )
 from wardlens.plans.er_wait.features import er_leakage_check, er_wait_error_metrics, er_wait_features
@@ -68,7 +69,7 @@ from wardlens.plans.readmission.features import (
     readmission_oversampling,
     readmission_stratified_split,
 )
-from wardlens.plans.readmission.history import patient_history_features
+from wardlens.plans.readmission.history import patient_history_features, readmission_history_model
 from wardlens.plans.readmission.labels import readmission_class_balance, readmission_labels
 from wardlens.plans.readmission.monitoring import (
     readmission_calibration,
@@ -196,6 +197,7 @@ AREAS = {
         provincial_wait_forecasts,
         stored_forecast_outlook,
         wait_trend_changepoints,
+        wait_forecast_backtest,
         approx_column_cardinality,
         approx_billing_quartiles,
         clean_value_counts,
@@ -211,6 +213,7 @@ AREAS = {
         readmission_oversampling,
         explanation_sample,
         readmission_model_comparison,
+        readmission_history_model,
         readmission_logistic,
         readmission_boosted_trees,
         readmission_random_forest,

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import ratio_or_zero
 from wardlens.functions.student_t import critical_value, two_sided_p_value
-from wardlens.operators.shaping import record, summary_rows
+from wardlens.operators.shaping import record, summary_rows, union_labelled
+from wardlens.sources.scratch import materialize
 
 # A trend may only bend in a year that has this many observed years on either side.
 YEARS_BESIDE_BEND = 2
+YEARS_TO_FORECAST_FROM = 3
 
 
 def welch_test(rows: DataFrame, value: str, first: Column, second: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -85,10 +87,10 @@ def _summed(by: Sequence[str], term: str) -> Column:
     return F.sum(F.expr(term)).over(Window.partitionBy(*by))
 
 
-def _straight_lines(points: DataFrame, by: Sequence[str], year: str, value: str, min_years: int) -> DataFrame:
+def _straight_lines(yearly: DataFrame, by: Sequence[str], min_years: int) -> DataFrame:
     """Per series and year: the series' least-squares line, the centred year ``u`` and the year's mean ``miss``."""
     summed = partial(_summed, by)
-    centred = _yearly(points, by, year, value).withColumns(
+    centred = yearly.withColumns(
         {
             "years": summed("1"),
             "last_x": F.max("x").over(Window.partitionBy(*by)),
@@ -141,13 +143,17 @@ def yearly_forecast(
     Gives ``year, yhat, yhat_lower, yhat_upper, is_forecast``. A series needs three distinct years.
     Its trend is one line, or two that meet in the year ``bend`` if it has two years on either side.
     """
+    return _forecast(_yearly(points, by, year, value), by, f"last_x + {horizon}", confidence, bend)
+
+
+def _forecast(yearly: DataFrame, by: Sequence[str], until: str, confidence: float, bend: int | None) -> DataFrame:
     at = F.lit(bend).cast("int")
     sides = (F.count_if(side).over(Window.partitionBy(*by)) for side in (F.col("x") < at, F.col("x") > at))
-    lines = _straight_lines(points, by, year, value, min_years=3)
+    lines = _straight_lines(yearly, by, YEARS_TO_FORECAST_FROM)
     trends = _bent_lines(lines, by, F.when(F.least(*sides) >= YEARS_BESIDE_BEND, at))
     degrees = F.expr("points - IF(bend IS NULL, 2, 3)")
     fitted = trends.withColumn("margin", critical_value(degrees, confidence) * F.sqrt(F.col("squared_error") / degrees))
-    years = fitted.withColumn("year", F.explode(F.expr(f"sequence(x, IF(x = last_x, x + {horizon}, x))")))
+    years = fitted.withColumn("year", F.explode(F.expr(f"sequence(x, IF(x = last_x, {until}, x))")))
     from_bend = f"coalesce(try_divide(pow({_kink('year')}, 2), kink_spread), 0)"
     half_width = f"margin * sqrt(1 + 1 / points + pow(year - x + u, 2) / spread + {from_bend})"
     return years.selectExpr(
@@ -160,6 +166,45 @@ def yearly_forecast(
     )
 
 
+def yearly_backtest(
+    points: DataFrame, by: Sequence[str], year: str, value: str, bend: int, held_out: int = 2, confidence: float = 0.95
+) -> DataFrame:
+    """Per series and ``method``, how well the earlier years forecast the means of its last ``held_out`` ones.
+
+    The methods are the ``straight`` and the ``bent`` trend of :func:`yearly_forecast`, and the
+    ``last_value``, which a trend has to beat and which has no interval. A positive ``bias`` means
+    forecasts that were too high. A series needs three earlier years, and missing years are skipped.
+    """
+    series = Window.partitionBy(*by)
+    placed = _yearly(points, by, year, value).withColumns(
+        {
+            "from_end": F.row_number().over(series.orderBy(F.desc("x"))),
+            "final_x": F.max("x").over(series),
+            "actual": F.expr("CAST(total AS double) / n"),
+            "observed": _summed(by, "1"),
+        }
+    )
+    yearly = materialize(placed.where(F.col("observed") >= held_out + YEARS_TO_FORECAST_FROM))
+    earlier, latest = yearly.where(f"from_end > {held_out}"), yearly.where(f"from_end = {held_out + 1}")
+    forecasts = {
+        "straight": _forecast(earlier, by, "final_x", confidence, None),
+        "bent": _forecast(earlier, by, "final_x", confidence, bend),
+        "last_value": latest.selectExpr(*by, "explode(sequence(x, final_x)) AS year", "actual AS yhat"),
+    }
+    tested = yearly.where(f"from_end <= {held_out}").selectExpr(*by, "x AS year", "actual")
+    return (
+        union_labelled(forecasts, "method")
+        .join(tested, [*by, "year"])
+        .groupBy(*by, "method")
+        .agg(
+            F.min("year").alias("first_tested_year"),
+            F.expr("avg(abs(yhat - actual)) AS mae"),
+            F.expr("avg(yhat - actual) AS bias"),
+            F.expr("avg(int(actual BETWEEN yhat_lower - 1e-9 AND yhat_upper + 1e-9)) AS share_in_interval"),
+        )
+    )
+
+
 def yearly_bends(
     points: DataFrame, by: Sequence[str], year: str, value: str, horizon: int = 3, tolerance: float = 0.001
 ) -> DataFrame:
@@ -177,7 +222,7 @@ def yearly_bends(
     past, past_u = u - here * n, uu - here * u
     kink_spread = past_u - here * past - past * past / size - past_u * past_u / F.col("spread")
     inner = rank.between(YEARS_BESIDE_BEND + 1, F.col("years") - YEARS_BESIDE_BEND)
-    tried = _straight_lines(points, by, year, value, min_years=2 * YEARS_BESIDE_BEND + 1).withColumns(
+    tried = _straight_lines(_yearly(points, by, year, value), by, min_years=2 * YEARS_BESIDE_BEND + 1).withColumns(
         {
             "straight_error": _summed(by, "n * (variance + miss * miss)"),
             "gain": F.when(inner, F.try_divide((u_miss - here * miss) ** 2, kink_spread)),

@@ -11,7 +11,7 @@ from wardlens import domain
 from wardlens.errors import MissingInputError
 from wardlens.functions.arithmetic import exact_mean, percent
 from wardlens.functions.sql_text import all_present
-from wardlens.operators.inference import yearly_bends, yearly_forecast, yearly_slopes
+from wardlens.operators.inference import yearly_backtest, yearly_bends, yearly_forecast, yearly_slopes
 from wardlens.operators.ordering import number_within
 from wardlens.operators.shaping import union_labelled
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
@@ -62,6 +62,12 @@ def provincial_medians(wait_times: DataFrame) -> DataFrame:
     return _medians(wait_times, "Provincial", is_province())
 
 
+def all_medians(wait_times: DataFrame) -> DataFrame:
+    """Every reported median of any procedure for the country or a whole province, restatements included."""
+    own_level = F.when(is_province(), "Provincial").when(~is_province(), "National")
+    return _medians(wait_times, own_level, F.lit(True))
+
+
 def waits_by_year(medians: DataFrame, procedure: str, years: Sequence[int]) -> DataFrame:
     """A row per province and a column ``wait_<year>`` per year, with the exact mean of its restatements."""
     cells = (
@@ -165,14 +171,19 @@ def stored_forecast_outlook(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def wait_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which each national and provincial wait trend bends, and where the trend since then leads."""
-    own_level = F.when(is_province(), "Provincial").when(~is_province(), "National")
-    points = _medians(read_clean_wait_times(spark, data_dir), own_level, F.lit(True))
+    points = all_medians(read_clean_wait_times(spark, data_dir))
     bends = yearly_bends(points, ["indicator", "province"], "data_year", "p50_wait_days")
     figures = (name for name, kind in bends.dtypes if kind == "double")
     tidy = bends.withColumns({name: F.expr(f"IF(abs({name}) < {NEGLIGIBLE_DAYS}D, 0, {name})") for name in figures})
     return tidy.withColumnRenamed("forecast", "forecast_days")
 
 
+def wait_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days each forecasting method would have missed the last two years of every wait series."""
+    points = all_medians(read_clean_wait_times(spark, data_dir))
+    return yearly_backtest(points, ["indicator", "province"], "data_year", "p50_wait_days", DISRUPTED_YEAR)
+
+
 def provincial_wait_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line forecasts, three years ahead and with 95% intervals, for every province and procedure."""
     points = provincial_medians(read_clean_wait_times(spark, data_dir))

@@ -1,4 +1,4 @@
-"""What was known about a patient's earlier stays on each day of admission."""
+"""What was known about a patient's earlier stays on each day of admission, and what a model gains from it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.sql_text import all_present
+from wardlens.operators.encoding import CategoryCodes
+from wardlens.operators.learners import TrainingSet
+from wardlens.operators.metrics import class_counts, ranking_metrics
 from wardlens.operators.ordering import running_totals
-from wardlens.operators.shaping import union_all
+from wardlens.operators.shaping import literal_rows, union_all
 from wardlens.plans.ingest.admissions import admissions_table
+from wardlens.plans.readmission.features import CATEGORIES, FEATURES, KEY, split
 from wardlens.plans.readmission.labels import LABEL, with_readmission_label
+from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS
-from wardlens.sources.scratch import stage
+from wardlens.sources.scratch import materialize, stage
 
 _TOTALS = {
     "prior_admissions": "stays",
@@ -19,6 +24,9 @@ _TOTALS = {
     "prior_conditions": "new_conditions",
     "prior_readmissions": "returns",
 }
+# How history enters a linear model. Logarithms tame the totals of a name that many patients share.
+_MODEL_INPUTS = {name: f"log1p({name})" for name in _TOTALS} | {"recency": "30 / (30 + days_since_last_discharge)"}
+_GAIN_SCHEMA = "model string, positives bigint, negatives bigint, roc_auc double, average_precision double"
 
 
 def _events(labelled: DataFrame) -> DataFrame:
@@ -66,8 +74,33 @@ def history_features(labelled: DataFrame) -> DataFrame:
     return union_all([features, labelled.where(f"NOT ({known})").select("admission_id")])
 
 
+def _labelled_stays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    labelled = with_readmission_label(admissions_table(ADMISSIONS.read(spark, data_dir)))
+    dates = ("date_of_admission", "discharge_date", "next_admission_date")
+    return stage(labelled.select(KEY, "name", *dates, LABEL, *columns))
+
+
 def patient_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's earlier stays, conditions and readmissions, as of the day of each admission."""
-    labelled = with_readmission_label(admissions_table(ADMISSIONS.read(spark, data_dir)))
-    stay = ("admission_id", "name", "date_of_admission", "discharge_date", "length_of_stay_days", "medical_condition")
-    return history_features(stage(labelled.select(*stay, "next_admission_date", LABEL)))
+    return history_features(_labelled_stays(spark, data_dir, "length_of_stay_days", "medical_condition"))
+
+
+def readmission_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the logistic readmission model ranks the same test admissions without and with patient history.
+
+    One row each for the models ``stay_only`` and ``with_history``; none if the training rows lack a class.
+    """
+    labelled = _labelled_stays(spark, data_dir, *FEATURES)
+    cases = labelled.where(all_present(*FEATURES)).select(KEY, *FEATURES, LABEL)
+    inputs = (f"coalesce({value}, 0) AS {name}" for name, value in _MODEL_INPUTS.items())
+    history = history_features(labelled).selectExpr(KEY, *inputs)
+    rows = split(stage(CategoryCodes.fit(cases, CATEGORIES).encode(cases, KEY).join(history, KEY)))
+
+    features = {"stay_only": FEATURES, "with_history": (*FEATURES, *_MODEL_INPUTS)}
+    trainings = [TrainingSet(rows.where("NOT is_test"), used, LABEL, KEY) for used in features.values()]
+    if not trainings[0].has_both_classes:
+        return literal_rows(spark, [], _GAIN_SCHEMA)
+    models = run_together(spark, *(training.fit_logistic for training in trainings))
+    chances = {name: model.probability() for name, model in zip(features, models)}
+    scores = rows.where("is_test").withColumns(chances).unpivot(LABEL, list(features), "model", "score")
+    return ranking_metrics(materialize(scores.groupBy("model", "score").agg(*class_counts(LABEL))), "model")
