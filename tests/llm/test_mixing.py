@@ -9,6 +9,7 @@ from tests.conftest import treated_as_large
 from tests.llm.corpus import documents, frame, in_order, odd_documents, prose, words_of
 from wardlens.llm.jobs import production_mix
 from wardlens.llm.mixing import measure_documents, mix_sources
+from wardlens.operators import ordering
 
 BLOCK, BLOCKS_PER_SHARD = 10, 25
 WEIGHTS = {"hot": 1, "rare": 5, "tied": 1, None: 2}
@@ -79,3 +80,17 @@ def test_odd_rows_come_out_whole_and_at_most_twice(spark):
     copies = Counter(map(tuple, production_mix(docs).documents(docs).collect()))
     assert set(copies) == {tuple(row) for row in docs.collect() if words_of(row.text)}
     assert max(copies.values()) == 2
+
+
+def test_a_mix_cut_into_thousands_of_slices_takes_the_same_words(spark, monkeypatch):
+    sizes = measure_documents(documents(spark, ROWS))
+    weights = frame(spark, WEIGHTS.items(), "source string, weight int")
+
+    def taken():
+        word_by_word = mix_sources(sizes, weights, 1.2, 2, block_size=1)
+        return sorted(word_by_word.per_document().select("doc_id", "taken").collect())
+
+    expected = taken()
+    monkeypatch.setattr(ordering, "SLICES_PER_PARTITION", 1024)
+    with treated_as_large(spark):
+        assert taken() == expected
