@@ -1,4 +1,4 @@
-"""Model fitting with MLlib: linear models as plain coefficients, tree ensembles as MLlib models."""
+"""Model fitting: linear models as plain coefficients, tree ensembles by MLlib or, for many rows, from histograms."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -20,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import running_totals
-from wardlens.operators.sampling import SEED
+from wardlens.operators.sampling import SEED, draw
+from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, boost, total_value
 from wardlens.sources.scratch import materialize, output_folder
 
 BIN_STEPS = 32
@@ -28,6 +31,9 @@ BIN_STEPS = 32
 MLLIB_BIN_LIMIT = 2**15
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 1_000_000
+# A pass over packed rows takes longer to start than one of MLlib's, but far less time per row.
+MIN_ROWS_TO_PACK = 250_000
+MAX_PACKED_ROWS_PER_TASK = 4_000_000
 
 # A forest grows fastest when the split statistics of one pass fit the processor's cache.
 FOREST_PASS_MB = 2
@@ -130,6 +136,15 @@ class Bins:
         """For each feature, the column in which :meth:`assign` puts its bin."""
         return dict(zip(self.bucketizer.getInputCols(), self.bucketizer.getOutputCols()))
 
+    @property
+    def packing(self) -> Packing:
+        """How the bins of several features share a code."""
+        return Packing(self.sizes, [name in self.unordered for name in self.columns])
+
+    def codes(self) -> list[Column]:
+        """The packed codes of rows that have been assigned their bins."""
+        return self.packing.codes(list(self.columns.values()))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each feature's bin number."""
         return self.bucketizer.transform(rows)
@@ -154,6 +169,29 @@ class TreeModel:
         return self.fitted.transform(self.bins.assemble(rows)).select(*rows.columns, result.alias(name))
 
 
+@dataclass(frozen=True)
+class PackedTreeModel:
+    """A tree ensemble grown on packed bins. Its leaves add up to the result, or to ``half_log_odds``."""
+
+    trees: list[Tree]
+    bins: Bins
+    half_log_odds: bool = False
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a classifier's chance of label 1, or a regressor's prediction."""
+        packing, trees = self.bins.packing, self.trees
+
+        def add_leaves(codes: pd.DataFrame) -> pd.Series:
+            return pd.Series(total_value(packing, trees, np.ascontiguousarray(codes.to_numpy(np.intp).T)))
+
+        total = F.pandas_udf(add_leaves, "double")(F.struct(*self.bins.codes()))
+        result = 1 / (1 + F.exp(-2 * total)) if self.half_log_odds else total
+        return self.bins.assign(rows).select(*rows.columns, result.alias(name))
+
+
+Ensemble = TreeModel | PackedTreeModel
+
+
 def _vector(values: Iterable[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
 
@@ -184,16 +222,20 @@ class TrainingSet:
         """Ordinary least squares, from normal equations gathered in one pass."""
         return self._fit_linear(LinearRegression(solver="normal", maxIter=1000, tol=1e-14), F.lit(1.0))
 
-    def fit_boosted_classifier(self, settings: TreeSettings, weighted: bool = True) -> TreeModel:
+    def fit_boosted_classifier(self, settings: TreeSettings, weighted: bool = True) -> Ensemble:
         """Boosted trees with log loss. If ``weighted``, all positives together weigh as much as the negatives."""
-        weight = self._class_weight(1.0, (self.size - self.positives) / self.positives if weighted else 1.0)
-        return self._fit_trees(GBTClassifier(**settings.boosting()), weight)
+        weights = 1.0, (self.size - self.positives) / self.positives if weighted else 1.0
+        if self._is_worth_packing(settings.boosting_depth):
+            return self._boost_packed(settings, weights)
+        return self._fit_trees(GBTClassifier(**settings.boosting()), self._class_weight(*weights))
 
-    def fit_boosted_regressor(self, settings: TreeSettings) -> TreeModel:
+    def fit_boosted_regressor(self, settings: TreeSettings) -> Ensemble:
         """Boosted trees with squared error."""
+        if self._is_worth_packing(settings.boosting_depth):
+            return self._boost_packed(settings, [1.0])
         return self._fit_trees(GBTRegressor(**settings.boosting()), F.lit(1.0))
 
-    def fit_forest(self, settings: TreeSettings) -> TreeModel:
+    def fit_forest(self, settings: TreeSettings) -> Ensemble:
         """A class-balanced random forest."""
         estimator = RandomForestClassifier(
             numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed, maxMemoryInMB=FOREST_PASS_MB
@@ -208,8 +250,11 @@ class TrainingSet:
     def _class_weight(self, of_negatives: float, of_positives: float) -> Column:
         return F.when(F.col("label") == 1, of_positives).otherwise(of_negatives)
 
+    def _balancing_weights(self) -> tuple[float, float]:
+        return self.size / (2 * (self.size - self.positives)), self.size / (2 * self.positives)
+
     def _balancing_weight(self) -> Column:
-        return self._class_weight(self.size / (2 * (self.size - self.positives)), self.size / (2 * self.positives))
+        return self._class_weight(*self._balancing_weights())
 
     def _fit_linear(self, estimator: Predictor, weight: Column) -> LinearModel:
         values = _vector(term.contribution() for term in self._standardised)
@@ -218,6 +263,25 @@ class TrainingSet:
         pairs = zip(self._standardised, fitted.coefficients.toArray().tolist())
         return LinearModel(fitted.intercept, tuple(replace(term, coefficient=size) for term, size in pairs))
 
+    def _is_worth_packing(self, depth: int) -> bool:
+        return self.size >= MIN_ROWS_TO_PACK and 0 < depth <= MAX_DEPTH
+
+    def _packed(self, seed: int) -> tuple[DataFrame, Bins]:
+        """Every row's codes, label and random draw, in a fixed layout so that sums round alike on every run."""
+        bins = Bins.fit(self.rows, self.features, self.categories)
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.size / (cores * MAX_PACKED_ROWS_PER_TASK))
+        tasks = min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores * waves)
+        coded = bins.assign(self.rows).select(self.key, *bins.codes(), F.col(self.label).cast("double").alias("_label"))
+        laid_out = coded.repartition(tasks, self.key).sortWithinPartitions(self.key)
+        return laid_out.withColumn("_draw", draw(self.key, "bootstrap", seed)).drop(self.key), bins
+
+    def _boost_packed(self, settings: TreeSettings, class_weights: Sequence[float]) -> PackedTreeModel:
+        rows, bins = self._packed(settings.seed)
+        shape = settings.trees, settings.boosting_depth
+        trees = boost(rows, bins.packing, class_weights, *shape, settings.learning_rate)
+        return PackedTreeModel(trees, bins, half_log_odds=len(class_weights) > 1)
+
     def _fit_trees(self, estimator: Predictor, weight: Column) -> TreeModel:
         """Fit on every row. MLlib draws rows by position, so their layout is fixed to make fits repeatable."""
         bins = Bins.fit(self.rows, self.features, self.categories)

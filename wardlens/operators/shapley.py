@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.learners import TreeModel
+from wardlens.operators.learners import Ensemble, PackedTreeModel, TreeModel
 from wardlens.sources import folders
 from wardlens.sources.scratch import output_folder
 
@@ -51,6 +51,24 @@ def _leaves(spark: SparkSession, model: TreeModel) -> Iterator[tuple[float, dict
                 pending.append((child, path | {feature: passed}))
 
 
+def _packed_leaves(model: PackedTreeModel) -> Iterator[tuple[float, dict[int, _Test]]]:
+    """Each leaf's value and path."""
+    spans = model.bins.packing.spans
+    for tree in model.trees:
+        pending = [(1, {})]
+        while pending:
+            node, path = pending.pop()
+            feature = int(tree.feature[node])
+            if feature < 0:
+                yield float(tree.value[node]), path
+                continue
+            goes_right = (tree.turns[spans[feature]] >> node & 1).astype(bool)
+            open_bins, share = path.get(feature, (True, 1.0))
+            for child, leads in ((2 * node, ~goes_right), (2 * node + 1, goes_right)):
+                passed = _Test(open_bins & leads, share * float(tree.rows[child] / tree.rows[node]))
+                pending.append((child, path | {feature: passed}))
+
+
 @cache
 def _coalitions(players: int) -> tuple[np.ndarray, np.ndarray]:
     """All subsets of the players as rows of flags, and the weight of each subset in each Shapley value."""
@@ -69,10 +87,10 @@ def _credits(value: float, path: dict[int, _Test]) -> np.ndarray:
     return np.ascontiguousarray((value * reaches @ weights).T)
 
 
-def with_shapley_values(rows: DataFrame, model: TreeModel) -> DataFrame:
+def with_shapley_values(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``baseline``, the average training prediction, and a struct ``shapley`` that shares out the rest."""
     spark = rows.sparkSession
-    leaves = list(_leaves(spark, model))
+    leaves = list(_packed_leaves(model) if isinstance(model, PackedTreeModel) else _leaves(spark, model))
     baseline = sum(value * math.prod(tested.share for tested in path.values()) for value, path in leaves)
     tests_of = [[(at, tested.bins.tobytes()) for at, tested in path.items()] for _, path in leaves]
     tables = spark.sparkContext.broadcast([(tests, _credits(*leaf)) for tests, leaf in zip(tests_of, leaves) if tests])
