@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.operators import distributions, inference, ordering, profiling, sampling
+from wardlens.operators import distributions, inference, metrics, ordering, profiling, sampling
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.lookup import lookup
 
@@ -176,3 +176,10 @@ def test_running_totals_over_thousands_of_slices_need_only_a_small_plan(spark, a
     summed = ordering.running_totals(rows, [], ["id"], {"total": "id"})
     assert len(summed._jdf.queryExecution().analyzed().toString()) < 20_000
     assert summed.where("total = id * (id + 1) DIV 2").count() == 15_000
+
+
+def test_the_roc_area_is_exact_over_thousands_of_slices(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICES_PER_PARTITION", 1024)
+    scores = spark.range(10_000).selectExpr("'alternating' AS model", "id AS score")
+    counts = scores.selectExpr("*", "score % 2 AS positives", "1 - score % 2 AS negatives")
+    assert metrics.ranking_metrics(counts, "model").first().roc_auc == pytest.approx(5001 / 10_000)
