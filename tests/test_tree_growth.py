@@ -1,6 +1,7 @@
 """Trees grown on packed rows against MLlib's."""
 
 import numpy as np
+import pytest
 
 from wardlens.operators import learners
 from wardlens.operators.learners import PackedTreeModel, TrainingSet, TreeSettings
@@ -51,3 +52,20 @@ def test_boosting_packed_rows_gives_mllibs_regressor_and_shapley_values(spark, m
     explained = (with_shapley_values(model.predict(training.rows, "predicted"), model) for model in models)
     plain, packed = (rows.select("id", "predicted", "baseline", "shapley.*").toPandas() for rows in explained)
     np.testing.assert_allclose(packed, plain, atol=1e-9)
+
+
+def test_a_packed_forest_fits_like_mllibs_whatever_the_layout(spark, monkeypatch):
+    training = TrainingSet(cases(spark), FEATURES, "late", "id", CATEGORIES)
+    reseeded = training.fit_forest(TreeSettings(trees=40, seed=1)).predict(training.rows, "reseeded")
+    plain, packed = by_mllib_and_packed(monkeypatch, lambda: training.fit_forest(TreeSettings(trees=40)))
+    chances = predictions(reseeded, plain, packed)
+    # The forests draw differently, so they can only be as close as two of MLlib's own are.
+    assert (chances.packed - chances.plain).abs().mean() < 1.5 * (chances.reseeded - chances.plain).abs().mean()
+    assert ((chances.packed - chances.late) ** 2).mean() < 1.05 * ((chances.plain - chances.late) ** 2).mean()
+    drawn = [tree.rows[1] for tree in packed.trees]
+    assert np.mean(drawn) == pytest.approx(6000, rel=0.01) and np.std(drawn) == pytest.approx(6000**0.5, rel=0.4)
+
+    monkeypatch.setattr(learners, "MIN_ROWS_PER_TASK", 6000)
+    monkeypatch.setattr("wardlens.operators.tree_growth.HISTOGRAM_CELLS_PER_PASS", 100_000)
+    again = training.fit_forest(TreeSettings(trees=40))
+    np.testing.assert_array_equal([tree.value for tree in again.trees], [tree.value for tree in packed.trees])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import running_totals
 from wardlens.operators.sampling import SEED, draw
-from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, boost, total_value
+from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, total_value
 from wardlens.sources.scratch import materialize, output_folder
 
 BIN_STEPS = 32
@@ -237,6 +237,10 @@ class TrainingSet:
 
     def fit_forest(self, settings: TreeSettings) -> Ensemble:
         """A class-balanced random forest."""
+        if self._is_worth_packing(settings.forest_depth):
+            rows, bins = self._packed(settings.seed)
+            shape = settings.trees, settings.forest_depth
+            return PackedTreeModel(bag(rows, bins.packing, self._balancing_weights(), *shape, settings.seed), bins)
         estimator = RandomForestClassifier(
             numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed, maxMemoryInMB=FOREST_PASS_MB
         )

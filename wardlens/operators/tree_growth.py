@@ -14,6 +14,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_DEPTH = 6
 MAX_CODES = 4_096
 ROWS_PER_BLOCK = 130_000
+HISTOGRAM_CELLS_PER_PASS = 2_000_000
 TREES_PER_LINEAGE = 40
 
 # The codes and labels of some rows, and their random draws or their predictions so far.
@@ -244,3 +246,44 @@ def boost(
             for predictions in held:
                 predictions.unpersist()
     return trees
+
+
+def _forest_histograms(packing: Packing, trees: Sequence[Tree], salts: np.ndarray, block: Block) -> np.ndarray:
+    """Rows per tree, pair of nodes, class and bin. A tree takes each row a Poisson number of times, once on average."""
+    codes, labels, draws = block[0].astype(np.intp), *block[1:]
+    shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    poisson = np.searchsorted(shares, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    histograms = []
+    for tree, salt in zip(trees, salts):
+        chosen, pair, pairs = tree.rows_to_count(packing, codes)
+        times = poisson.take((draws[chosen] * salt >> np.uint64(48)).view(np.int64), mode="clip").astype(float)
+        counts = packing.histogram([code[chosen] for code in codes], 2 * pair + labels[chosen], 2 * pairs, times)
+        histograms.append(counts.reshape(pairs, 1, 2, -1))
+    return np.stack(histograms)
+
+
+def bag(
+    rows: DataFrame, packing: Packing, class_weights: Sequence[float], count: int, depth: int, seed: int
+) -> list[Tree]:
+    """A random forest whose leaves add up to the chance of class 1, from rows like those of :func:`boost`.
+
+    Each node chooses among a random set of features, as many as the square root of their number.
+    """
+    trees, weights, features = [], np.array(class_weights), len(packing.sizes)
+    with _blocks(rows, packing, 2) as blocks:
+        for numbers in batched(range(count), max(HISTOGRAM_CELLS_PER_PASS // (packing.bins << depth - 1), 1)):
+            dice = [np.random.default_rng([seed % 2**64, number]) for number in numbers]
+            salts = np.array([die.integers(2**64, dtype=np.uint64) for die in dice]) | np.uint64(1)
+            growing, known = [Tree(packing.bins, depth) for _ in numbers], [None] * len(numbers)
+            for level in range(depth):
+                counted = blocks.map(partial(_forest_histograms, packing, growing, salts)).treeReduce(operator.add)
+                for at, (tree, die) in enumerate(zip(growing, dice)):
+                    known[at] = tree.with_siblings(counted[at], known[at])
+                    counts = known[at][:, 0]
+                    allowed = die.random((1 << level, features)).argsort(axis=1) < math.ceil(math.sqrt(features))
+                    sums = np.stack([counts.sum(axis=1), weights @ counts, weights[1] * counts[:, 1]])
+                    tree.grow(packing, sums, allowed)
+            trees += growing
+    for tree in trees:
+        tree.value /= count
+    return trees
