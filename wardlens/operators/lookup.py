@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.sql_text import map_literal
 from wardlens.session import run_together, shuffle_partitions
+from wardlens.sources.scratch import stage_by
 
 SALTED_KEYS = 512
 SALTS_PER_PARTITION = 32
@@ -21,25 +22,34 @@ MIN_SAMPLED_ROWS_TO_SALT = 5
 _BYTES_PER_VALUE = 8
 
 
-def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str, buckets: int | None = None) -> DataFrame:
     """Left-join each table on the column it is listed under, which must be unique in that table.
 
     Each table is measured first and broadcast only within the session's broadcast threshold. A larger
     one is joined by shuffle, with the rows of the most frequent keys spread over all tasks according
     to ``spread_by``, a column that differs from row to row. Materialize tables that are costly.
+
+    For wide rows or a result that is read repeatedly, give ``buckets``: both sides of such a join are
+    then stored in that many, in place of the shuffle.
     """
-    prepare = (partial(_prepare_join, rows, key, table, spread_by) for key, table in tables.items())
+    prepare = (partial(_prepare_join, rows, key, table, spread_by, buckets) for key, table in tables.items())
     return reduce(lambda joined, join: join(joined), run_together(rows.sparkSession, *prepare), rows)
 
 
-def _prepare_join(rows: DataFrame, key: str, table: DataFrame, spread_by: str) -> Callable[[DataFrame], DataFrame]:
+def _prepare_join(
+    rows: DataFrame, key: str, table: DataFrame, spread_by: str, buckets: int | None
+) -> Callable[[DataFrame], DataFrame]:
     if size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return lambda left: left.join(F.broadcast(table), key, "left")
 
-    salts = _salts_per_key(rows, key)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
-    own_salt = F.pmod(F.hash(spread_by), salts)
-    return lambda left: left.withColumn("_salt", own_salt).join(copies, [key, "_salt"], "left").drop("_salt")
+    salts, keys = _salts_per_key(rows, key), [key, "_salt"]
+    copies = stage_by(table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), keys, buckets)
+
+    def join(left: DataFrame) -> DataFrame:
+        salted = stage_by(left.withColumn("_salt", F.pmod(F.hash(spread_by), salts)), keys, buckets)
+        return salted.join(copies.hint("merge"), keys, "left").drop("_salt")
+
+    return join
 
 
 def _salts_per_key(rows: DataFrame, key: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from wardlens.operators.shaping import record
 from wardlens.session import shuffle_partitions
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, stage_by
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 16
@@ -86,15 +86,21 @@ def _sorted_constants(spark: SparkSession, items: Sequence[str], kind: DataType)
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, guide: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    first: int = 1,
+    guide: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number all rows without gaps by a unique ``order``, in a new first column.
 
     The rows are counted per slice beforehand, so materialize them if they are costly. ``guide`` is a
-    cheaper frame with similar keys to take the cuts from.
+    cheaper frame with similar keys to take the cuts from. With ``buckets``, wide rows are stored in
+    that many in place of the shuffle.
     """
     slices = Slices.of(rows if guide is None else guide, order)
-    sliced = slices.assign(rows)
+    sliced = stage_by(slices.assign(rows), [SLICE], buckets if slices.count > 1 else None)
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
     before = accumulate((sizes.get(at, 0) for at in range(1, slices.count)), initial=first - 1)
     offsets = _sorted_constants(rows.sparkSession, list(map(str, before)), LongType())

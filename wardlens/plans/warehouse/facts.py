@@ -21,7 +21,7 @@ from wardlens.plans.ingest.clean_tables import CleanTables, staged_clean_rows
 from wardlens.plans.warehouse import dimensions, schema
 from wardlens.plans.warehouse.schema import FACT_ADMISSIONS, FACT_ER_VISITS, FACT_WAIT_TIMES, StarTable
 from wardlens.session import run_together
-from wardlens.sources.scratch import materialize, output_folder, stage
+from wardlens.sources.scratch import buckets_for, materialize, output_folder, stage
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -96,6 +96,7 @@ class _Resolved:
     valid: DataFrame
     valid_count: int
     rejected: DataFrame
+    buckets: int
 
     def store(self, rows: DataFrame, folder: str | None) -> DataFrame:
         """Replace the fact with ``rows`` and its table of rejected rows beside it."""
@@ -121,47 +122,50 @@ def _resolve(fact: StarTable, clean: DataFrame, keyed: Dimensions, also: Sequenc
     # Rejected rows need only the lookups that decide on them.
     deciding = {check.column: tables.pop(check.column) for check in also}
     failures = broken_checks([*entry_checks(fact), *also])
-    checked = lookup(own, deciding, spread_by="source_row").withColumn("failed_checks", failures)
-    valid = lookup(checked.where(passes([*entry_checks(fact), *also])), tables, spread_by="source_row")
+    buckets = buckets_for(clean)
+    checked = lookup(own, deciding, "source_row", buckets).withColumn("failed_checks", failures)
+    needed = (column for column in checked.columns if column in {"source_row", *tables, *fact.columns})
+    valid = lookup(checked.where(passes([*entry_checks(fact), *also])).select(*needed), tables, "source_row", buckets)
     missing = (f"count_if({key.column} IS NULL) AS {key.column}" for key in fact.foreign_keys)
     counts = valid.selectExpr("count(*) AS valid", *missing).first()
     unmatched = [f"{key.column} ({counts[key.column]} rows)" for key in fact.foreign_keys if counts[key.column]]
     if unmatched:
         raise ForeignKeyError(f"{fact.name} has keys without a dimension row: {', '.join(unmatched)}.")
-    return _Resolved(fact, valid, counts["valid"], checked.where(failures != "").select(*own.columns, "failed_checks"))
+    rejected = checked.where(failures != "").select(*own.columns, "failed_checks")
+    return _Resolved(fact, valid, counts["valid"], rejected, buckets)
 
 
 def store_admissions_fact(admissions: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:
     """Store the fact from clean admissions, numbering them if they are not yet, and return its stored rows."""
-    if "admission_id" in admissions.columns:
-        resolved = _resolve(FACT_ADMISSIONS, admissions, keyed, also=[_KNOWN_PATIENT])
-        return resolved.store(resolved.valid, folder)
-    numbered = number_rows(admissions, ["source_row"], "admission_id")
-    resolved = _resolve(FACT_ADMISSIONS, numbered, keyed, also=[_KNOWN_PATIENT])
-    # The ids of the few rejected rows take a shuffle of one column only.
-    rejected = numbered.select("admission_id", "source_row").join(resolved.rejected.drop("admission_id"), "source_row")
-    return replace(resolved, rejected=rejected.select(*resolved.rejected.columns)).store(resolved.valid, folder)
+    if "admission_id" not in admissions.columns:
+        admissions = number_rows(admissions, ["source_row"], "admission_id", buckets=buckets_for(admissions))
+    resolved = _resolve(FACT_ADMISSIONS, admissions, keyed, also=[_KNOWN_PATIENT])
+    return resolved.store(resolved.valid, folder)
 
 
 def store_visits_fact(visits: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:
     """Store the fact from clean visits, the first valid report of each, and return its stored rows."""
     resolved = _resolve(FACT_ER_VISITS, visits, keyed)
     reports = resolved.valid.select("source_row", *FACT_ER_VISITS.columns)
-    return resolved.store(first_per_key(reports, ["visit_id"], ["source_row"]), folder)
+    # Only the reports of visits that have several need to meet.
+    repeated = stage(reports.groupBy("visit_id").count().where("count > 1"))
+    counted = lookup(reports, {"visit_id": repeated}, "source_row", resolved.buckets)
+    firsts = first_per_key(counted.where("count IS NOT NULL"), ["visit_id"], ["source_row"])
+    return resolved.store(counted.where("count IS NULL").unionByName(firsts), folder)
 
 
 def store_wait_times_fact(wait_times: DataFrame, keyed: Dimensions, folder: str | None) -> DataFrame:
     """Store the fact from clean figures, the best one per grain, and return its stored rows."""
     resolved = _resolve(FACT_WAIT_TIMES, wait_times.drop("wait_time_id"), keyed)
     figures = resolved.valid.select("source_row", *list(FACT_WAIT_TIMES.columns)[1:])
-    best = materialize(_best_figures(figures, FACT_WAIT_TIMES.natural_key))
+    best = stage(_best_figures(figures, FACT_WAIT_TIMES.natural_key))
     stored = resolved.store(number_rows(best, ["preference", "source_row"], "wait_time_id"), folder)
     log.info("%s: %d rows lost to a better one", FACT_WAIT_TIMES.name, resolved.valid_count - stored.count())
     return stored
 
 
 def _keyed(table: StarTable, members: DataFrame) -> DataFrame:
-    return materialize(dimensions.with_keys(table, members))
+    return stage(dimensions.with_keys(table, members))
 
 
 def _dimensions_of(spark: SparkSession, fact: StarTable, clean: CleanTables) -> Dimensions:

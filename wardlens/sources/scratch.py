@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from wardlens.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+ROWS_PER_BUCKET = 1_000_000
+# Every task writes a file per bucket. With more buckets than this, a plain shuffle is the cheaper way.
+MAX_BUCKETS = 512
+
 _setting_up = threading.Lock()
 
 
@@ -51,3 +57,26 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = output_folder(rows.sparkSession, None)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """Over how many buckets :func:`stage_by` should spread a table, which should be cheap to count."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_BUCKET))
+
+
+def stage_by(rows: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFrame:
+    """Compute rows once into Parquet bucketed by ``keys``, so that joins and windows on these need no shuffle.
+
+    A wide table takes far fewer bytes in columns than in a shuffle, and any number of passes can read them.
+    Without ``buckets``, or with too many, the rows are left as they are.
+    """
+    if buckets is None or buckets > MAX_BUCKETS:
+        return rows
+    spark, name = rows.sparkSession, f"wardlens_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=output_folder(spark, None), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes: the files of an external table stay, and the frame knows their layout.
+        spark.sql(f"DROP TABLE {name}")
