@@ -22,3 +22,8 @@ def test_admissions_get_their_keys_without_a_shuffle_of_whole_rows(spark, as_if_
 def test_visits_get_their_keys_without_a_shuffle_of_whole_rows(spark, as_if_large, odd_data):
     wide = [step for step in shuffles_of(spark, "load_fact_er_visits", odd_data) if "patient_outcome#" in step]
     assert not wide
+
+
+def test_ingest_numbers_rows_without_shuffling_them(spark, as_if_large, odd_data):
+    assert not [step for step in shuffles_of(spark, "ingest_admissions", odd_data) if "doctor#" in step]
+    assert not [step for step in shuffles_of(spark, "ingest_wait_times", odd_data) if "metric#" in step]

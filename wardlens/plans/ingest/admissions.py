@@ -15,6 +15,7 @@ from wardlens.functions.text import tidy_text
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import ADMISSIONS
+from wardlens.sources.scratch import buckets_for
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -71,17 +72,17 @@ def read_clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_admissions(ADMISSIONS.read(spark, data_dir))
 
 
-def admissions_table(raw: DataFrame) -> DataFrame:
+def admissions_table(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """The rows and columns of the clean table, with ``admission_id`` counting them in source order."""
     kept = _typed(raw).where(is_possible_stay()).drop("received_at")
-    return _tidied(number_rows(kept, ["source_row"], "admission_id", guide=raw))
+    return _tidied(number_rows(kept, ["source_row"], "admission_id", guide=raw, buckets=buckets))
 
 
 def ingest_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and number the raw admissions, replace the clean table and return its stored rows."""
     raw = ADMISSIONS.read(spark, data_dir)
     table = Table(spark, out_dir, CLEAN_TABLE)
-    stored = table.replace(admissions_table(raw))
+    stored = table.replace(admissions_table(raw, buckets_for(raw)))
     read, kept = raw.count(), stored.count()
     log.info("Admissions: %d read, %d kept, %d dropped; stored at %s", read, kept, read - kept, table.location)
     return stored

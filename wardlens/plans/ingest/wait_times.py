@@ -14,6 +14,7 @@ from wardlens.functions.text import canonical_label, tidy_text
 from wardlens.operators.ordering import number_rows
 from wardlens.operators.shaping import with_columns_once
 from wardlens.sources.raw import WAIT_TIMES
+from wardlens.sources.scratch import buckets_for
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,17 +56,17 @@ def read_clean_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_wait_times(WAIT_TIMES.read(spark, data_dir))
 
 
-def wait_times_table(raw: DataFrame) -> DataFrame:
+def wait_times_table(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """The rows and columns of the clean table, with ``wait_time_id`` counting them in source order."""
     kept = _with_year(raw).where(F.isnotnull("data_year")).drop("received_at")
-    return _tidied(number_rows(kept, ["source_row"], "wait_time_id", guide=raw))
+    return _tidied(number_rows(kept, ["source_row"], "wait_time_id", guide=raw, buckets=buckets))
 
 
 def ingest_wait_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and number the raw procedure waits, replace the clean table and return its stored rows."""
     raw = WAIT_TIMES.read(spark, data_dir)
     table = Table(spark, out_dir, CLEAN_TABLE)
-    stored = table.replace(wait_times_table(raw))
+    stored = table.replace(wait_times_table(raw, buckets_for(raw)))
     kept, results = stored.agg(F.count("*"), F.count("indicator_result")).first()
     log.info(
         "Procedure waits: %d kept, %d dropped, %d without a result; stored at %s",
