@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from wardlens.operators import learners
+from wardlens.operators import learners, shapley
 from wardlens.operators.learners import PackedTreeModel, TrainingSet, TreeSettings
 from wardlens.operators.shapley import with_shapley_values
 
@@ -69,3 +69,17 @@ def test_a_packed_forest_fits_like_mllibs_whatever_the_layout(spark, monkeypatch
     monkeypatch.setattr("wardlens.operators.tree_growth.HISTOGRAM_CELLS_PER_PASS", 100_000)
     again = training.fit_forest(TreeSettings(trees=40))
     np.testing.assert_array_equal([tree.value for tree in again.trees], [tree.value for tree in packed.trees])
+
+
+def test_leaves_on_the_same_features_share_credit_tables_of_bounded_size(monkeypatch):
+    bins = np.arange(8)
+    below = [shapley._Test(bins < cut, cut / 8) for cut in range(1, 8)]
+    leaves = [(first.share - 3 * second.share, {2: first, 0: second}) for first in below for second in below]
+    expected = sum(shapley._credits(*leaf)[::-1, leaf[1][2].bins + 2 * leaf[1][0].bins[:, None]] for leaf in leaves)
+    assert len(list(shapley._credit_tables(leaves))) == 1
+    for limit in (64, 20):
+        monkeypatch.setattr(shapley, "MAX_TABLE_CELLS", limit)
+        tables = list(shapley._credit_tables(leaves))
+        assert max(credits.shape[1] for _, credits in tables) <= limit
+        summed = sum(credits[:, steps[0][:, None] + steps[2]] for steps, credits in tables)
+        np.testing.assert_allclose(summed, expected, atol=1e-12)

@@ -2,13 +2,15 @@
 
 A model is a sum of leaves, and a leaf only tests the few features on its path. What it credits to
 each of them therefore depends only on which of those tests a row passes. These credits are worked
-out once per leaf; the executors then look them up for whole batches of rows.
+out once per leaf and added up over leaves that test the same features; the executors then look them
+up for whole batches of rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -21,6 +23,8 @@ from wardlens.operators.learners import Ensemble, PackedTreeModel, TreeModel
 from wardlens.sources import folders
 from wardlens.sources.scratch import output_folder
 
+MAX_TABLE_CELLS = 8_192
+
 
 class _Test(NamedTuple):
     """Which bins of one feature lead to a leaf, and the share of training rows that its splits let through."""
@@ -87,23 +91,46 @@ def _credits(value: float, path: dict[int, _Test]) -> np.ndarray:
     return np.ascontiguousarray((value * reaches @ weights).T)
 
 
+def _credit_tables(leaves: Sequence[tuple[float, dict[int, _Test]]]) -> Iterator[tuple[dict, np.ndarray]]:
+    """Sum the credits of leaves that test the same features, in tables of bounded size.
+
+    Bins that pass the same tests share a place in a table. Each table comes with what every bin of its
+    features adds to a row's cell number, and has a row of credits per feature.
+    """
+    alike = defaultdict(list)
+    for value, path in leaves:
+        if path:
+            alike[tuple(sorted(path))].append((value, dict(sorted(path.items()))))
+    for features, group in alike.items():
+        outcomes = (np.array([path[at].bins for _, path in group], np.intp) for at in features)
+        passed, places = zip(*(np.unique(outcome, axis=1, return_inverse=True) for outcome in outcomes))
+        shape = [kinds.shape[1] for kinds in passed]
+        if math.prod(shape) > MAX_TABLE_CELLS and len(group) > 1:
+            yield from _credit_tables(group[: len(group) // 2])
+            yield from _credit_tables(group[len(group) // 2 :])
+            continue
+        credits = np.zeros((len(features), math.prod(shape)))
+        for number, leaf in enumerate(group):
+            pattern = sum(np.ix_(*(kinds[number] << bit for bit, kinds in enumerate(passed))))
+            credits += _credits(*leaf)[:, pattern.ravel()]
+        yield {at: places[axis].ravel() * math.prod(shape[axis + 1 :]) for axis, at in enumerate(features)}, credits
+
+
 def with_shapley_values(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``baseline``, the average training prediction, and a struct ``shapley`` that shares out the rest."""
     spark = rows.sparkSession
     leaves = list(_packed_leaves(model) if isinstance(model, PackedTreeModel) else _leaves(spark, model))
     baseline = sum(value * math.prod(tested.share for tested in path.values()) for value, path in leaves)
-    tests_of = [[(at, tested.bins.tobytes()) for at, tested in path.items()] for _, path in leaves]
-    tables = spark.sparkContext.broadcast([(tests, _credits(*leaf)) for tests, leaf in zip(tests_of, leaves) if tests])
+    tables = spark.sparkContext.broadcast(list(_credit_tables(leaves)))
     features = list(model.bins.columns)
 
     def explain(batch: pd.DataFrame) -> pd.DataFrame:
         values = np.ascontiguousarray(batch.to_numpy(dtype=np.intp).T)
         shares = np.zeros(values.shape)
-        passes = cache(lambda at, bins: np.frombuffer(bins, bool).astype(np.uint16)[values[at]])
-        for tests, credits in tables.value:
-            pattern = sum(passes(*test) << bit for bit, test in enumerate(tests)).astype(np.intp)
-            for (at, _), credit in zip(tests, credits):
-                shares[at] += credit[pattern]
+        for steps, credits in tables.value:
+            cell = sum(step.take(values[at], mode="clip") for at, step in steps.items())
+            for at, credit in zip(steps, credits):
+                shares[at] += credit.take(cell, mode="clip")
         return pd.DataFrame(shares.T, columns=features)
 
     shares = F.pandas_udf(explain, ", ".join(f"`{name}` double" for name in features))
