@@ -121,10 +121,11 @@ class Tree:
         left = np.where(self._right_is_smaller()[:, None, None, None], parents - counted, counted)
         return np.stack([left, parents - left], axis=1).reshape(-1, *counted.shape[1:])
 
-    def grow(self, packing: Packing, sums: np.ndarray, allowed: np.ndarray | None = None) -> None:
+    def grow(self, packing: Packing, sums: np.ndarray, allowed: np.ndarray | None = None, by_mean: bool = True) -> None:
         """Split each lowest node where that removes the most variance, which for 0/1 targets is Gini's choice too.
 
         ``sums`` holds rows, weights and weighted targets per node and bin; ``allowed`` flags features per node.
+        Categories are ranked ``by_mean`` target, or else by its sum, as in MLlib's trees for two classes.
         """
         first = 1 << self.levels
         level, best = np.arange(first), np.zeros(first)
@@ -132,8 +133,8 @@ class Tree:
         children, turns = np.stack([whole, np.zeros_like(whole)], axis=2), np.zeros((first, packing.bins), np.uint64)
         for at, span in enumerate(packing.spans):
             own = sums[:, :, span]
-            means = np.divide(own[2], own[1], out=np.full(own[1].shape, np.inf), where=own[0] > 0)
-            order = np.argsort(means if packing.unordered[at] else np.zeros_like(means), axis=1, kind="stable")
+            ranks = np.divide(own[2], own[1] if by_mean else 1, out=np.full(own[1].shape, np.inf), where=own[0] > 0)
+            order = np.argsort(ranks if packing.unordered[at] else np.zeros_like(ranks), axis=1, kind="stable")
             own = own[:, level[:, None], order]
             left, right = own.cumsum(axis=2)[:, :, :-1], own[:, :, ::-1].cumsum(axis=2)[:, :, -2::-1]
             gains = _gains(left, right) * (1 if allowed is None else allowed[:, at, None])
@@ -282,7 +283,7 @@ def bag(
                     counts = known[at][:, 0]
                     allowed = die.random((1 << level, features)).argsort(axis=1) < math.ceil(math.sqrt(features))
                     sums = np.stack([counts.sum(axis=1), weights @ counts, weights[1] * counts[:, 1]])
-                    tree.grow(packing, sums, allowed)
+                    tree.grow(packing, sums, allowed, by_mean=False)
             trees += growing
     for tree in trees:
         tree.value /= count
