@@ -183,3 +183,11 @@ def test_the_roc_area_is_exact_over_thousands_of_slices(spark, as_if_large, monk
     scores = spark.range(10_000).selectExpr("'alternating' AS model", "id AS score")
     counts = scores.selectExpr("*", "score % 2 AS positives", "1 - score % 2 AS negatives")
     assert metrics.ranking_metrics(counts, "model").first().roc_auc == pytest.approx(5001 / 10_000)
+
+
+def test_only_the_cuts_of_a_sample_are_collected(spark, monkeypatch):
+    rows, collected = spark.range(200_000), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: collected.extend(found := collect(frame)) or found)
+    slices = ordering.Slices.of(rows, ["id"])
+    assert slices.count > 50 and len(collected) == slices.count - 1

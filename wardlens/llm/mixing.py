@@ -97,7 +97,9 @@ def _select_blocks(sizes: DataFrame, quotas: DataFrame, max_epochs: int, block_s
     drawn = sizes.where("size > 0").select("*", _source_key(), F.xxhash64(F.lit(seed), ROW_KEY).alias("draw"))
     ring = running_totals(drawn, ["source_key"], ["draw", "doc_id"], {"ring_end": "size"}, {"ring_size": "size"})
     first_block = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.expr(f"(ring_size - 1) DIV {block_size} + 1"))
-    seated = quotas.selectExpr("shard", "source_key", "explode(sequence(first_block, first_block + quota - 1)) block")
+    # The few rows of quotas stand for all blocks of the mix, so they are spread before they are expanded.
+    spread = quotas.repartition(sizes.sparkSession.sparkContext.defaultParallelism, "shard", "source_key")
+    seated = spread.selectExpr("shard", "source_key", "explode(sequence(first_block, first_block + quota - 1)) block")
     return (
         ring.withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(max_epochs))))
         .withColumn("origin", F.expr("ring_end - size + lap * ring_size") - first_block * block_size)
