@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.measuring import stages_run
 from wardlens.operators import distributions, inference, metrics, ordering, profiling, sampling
 from wardlens.operators.encoding import CategoryCodes
 from wardlens.operators.lookup import lookup
@@ -191,3 +192,11 @@ def test_only_the_cuts_of_a_sample_are_collected(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "collect", lambda frame: collected.extend(found := collect(frame)) or found)
     slices = ordering.Slices.of(rows, ["id"])
     assert slices.count > 50 and len(collected) == slices.count - 1
+
+
+def test_running_totals_of_many_small_groups_shuffle_each_row_once(spark):
+    rows = spark.range(90_000).selectExpr("id", "nullif(id DIV 3, 0) AS patient")
+    summed = ordering.running_totals(rows, ["patient"], ["id"], {"stays": "1"}, {"all_stays": "1"})
+    with stages_run(spark) as stages:
+        assert summed.where("stays = id % 3 + 1 AND all_stays = 3").count() == 90_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 95_000

@@ -78,6 +78,14 @@ class Slices:
             searched = searched.withColumn(SLICE, found + F.call_function("if", reaches_cut, F.lit(2**bit), F.lit(0)))
         return searched.drop("_key")
 
+    def in_cut_groups(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows of the groups in which a cut lies, ``by`` being the first keys. No other group spans two slices."""
+        if not by:
+            return rows
+        cuts = rows.sparkSession.range(0, 1, 1, 1).select(self.cuts.alias("cuts")).select(F.inline("cuts"))
+        groups = cuts.select(F.struct(*by).alias("_cut_group"))
+        return rows.join(F.broadcast(groups), F.struct(*by) == F.col("_cut_group"), "left_semi")
+
 
 def _sorted_constants(spark: SparkSession, items: Sequence[str], kind: DataType) -> Column:
     """JSON values as a sorted array. A long one comes from a subquery, which tasks receive once and compactly."""
@@ -146,7 +154,8 @@ def running_totals(
     place = F.struct(*by, SLICE).alias("_place")
     # Only a slice's first and last group can cross a cut, so this has at most two rows per slice.
     carries = (
-        sliced.groupBy(*by, SLICE)
+        slices.assign(slices.in_cut_groups(rows, by))
+        .groupBy(*by, SLICE)
         .agg(F.count(SLICE).over(all_slices).alias("_slices"), record(**carried).alias("_carried"))
         .where("_slices > 1")
         .select(place, "_carried")
