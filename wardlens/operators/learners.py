@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import running_totals
+from wardlens.operators.binning import bin_starts
 from wardlens.operators.sampling import SEED, draw
 from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, total_value
 from wardlens.sources.scratch import materialize, output_folder
@@ -107,19 +107,9 @@ class Bins:
         A bin begins at every ``BIN_STEPS``-th part of the rows, at every such part of the distinct
         values, and at every code of a category. So few values get a bin each, however rare they are.
         """
-        values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
-        counts = materialize(rows.select(values.alias("at", "value")).groupBy("at", "value").count())
-        ranked = running_totals(
-            counts, ["at"], ["value"], {"rows": "count", "rank": "1"}, {"all_rows": "count", "all_values": "1"}
-        )
-        is_code = F.col("at").isin([features.index(name) for name in categories]) & F.expr("value = floor(value)")
-        by_rows, by_values = f"(rows - count) * {BIN_STEPS} DIV all_rows", f"(rank - 1) * {BIN_STEPS} DIV all_values"
-        steps = ranked.groupBy("at", F.expr(by_rows), F.expr(by_values), F.when(is_code, F.col("value")))
-        starts = [[] for _ in features]
-        for at, *_, start in steps.agg(F.min("value")).collect():
-            starts[at].append(start)
+        starts = bin_starts(rows, features, categories, BIN_STEPS)
         # The first bin needs no lower edge, but a constant feature must still have two bins.
-        splits = [[-math.inf, *(sorted(edges)[1:] or edges), math.inf] for edges in starts]
+        splits = [[-math.inf, *(edges[1:] or edges), math.inf] for edges in starts]
         outputs = [f"_bin_{name}" for name in features]
         # Synthetic rows lie between the codes of a category, which gives it an order.
         codes_only = (name for name, edges in zip(features, starts) if edges[1:] and all(map(float.is_integer, edges)))
