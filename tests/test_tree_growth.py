@@ -6,6 +6,7 @@ import pytest
 from wardlens.operators import learners, shapley
 from wardlens.operators.learners import PackedTreeModel, TrainingSet, TreeSettings
 from wardlens.operators.shapley import with_shapley_values
+from wardlens.session import run_together
 
 FEATURES, CATEGORIES = ["amount", "age", "ward", "shift", "constant"], ["ward", "shift", "constant"]
 
@@ -83,3 +84,12 @@ def test_leaves_on_the_same_features_share_credit_tables_of_bounded_size(monkeyp
         assert max(credits.shape[1] for _, credits in tables) <= limit
         summed = sum(credits[:, steps[0][:, None] + steps[2]] for steps, credits in tables)
         np.testing.assert_allclose(summed, expected, atol=1e-12)
+
+
+def test_models_fitted_side_by_side_share_their_bins(spark, monkeypatch):
+    monkeypatch.setattr(learners, "MIN_ROWS_TO_PACK", 0)
+    training, settings = TrainingSet(cases(spark), FEATURES, "late", "id", CATEGORIES), TreeSettings(trees=1)
+    boosted, forest = run_together(
+        spark, lambda: training.fit_boosted_classifier(settings), lambda: training.fit_forest(settings)
+    )
+    assert boosted.bins is forest.bins
