@@ -27,3 +27,8 @@ def test_visits_get_their_keys_without_a_shuffle_of_whole_rows(spark, as_if_larg
 def test_ingest_numbers_rows_without_shuffling_them(spark, as_if_large, odd_data):
     assert not [step for step in shuffles_of(spark, "ingest_admissions", odd_data) if "doctor#" in step]
     assert not [step for step in shuffles_of(spark, "ingest_wait_times", odd_data) if "metric#" in step]
+
+
+def test_patients_are_shuffled_to_find_them_and_not_again_to_number_them(spark, as_if_large, odd_data):
+    shuffles = shuffles_of(spark, "load_dim_patient", odd_data)
+    assert shuffles and not [step for step in shuffles if "patient_name#" in step and "_slice#" in step]

@@ -16,7 +16,7 @@ from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.plans.ingest.wait_times import read_clean_wait_times
 from wardlens.plans.warehouse import schema
 from wardlens.plans.warehouse.schema import StarTable
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import buckets_for, stage
 from wardlens.sources.tables import Table
 
 PATIENT_ATTRIBUTES = ("age", "age_group", "gender", "blood_type")
@@ -120,13 +120,13 @@ def members(table: StarTable, clean: CleanTables) -> DataFrame:
 
 def with_keys(table: StarTable, rows: DataFrame) -> DataFrame:
     """Turn members into the dimension. Dates carry their own key; provinces precede other regions."""
-    rows = materialize(rows)
+    rows = stage(rows)
     if table.primary_key in rows.columns:
         return table.conform(rows)
     order = [table.natural_key[0]]
     if table is schema.DIM_REGION:
         rows, order = rows.withColumn("no_province", F.isnull("province")), ["no_province", *order]
-    return table.conform(number_rows(rows, order, table.primary_key))
+    return table.conform(number_rows(rows, order, table.primary_key, buckets=buckets_for(rows)))
 
 
 def store_dimension(table: StarTable, rows: DataFrame, folder: str | None) -> DataFrame:
