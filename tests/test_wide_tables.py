@@ -32,3 +32,8 @@ def test_ingest_numbers_rows_without_shuffling_them(spark, as_if_large, odd_data
 def test_patients_are_shuffled_to_find_them_and_not_again_to_number_them(spark, as_if_large, odd_data):
     shuffles = shuffles_of(spark, "load_dim_patient", odd_data)
     assert shuffles and not [step for step in shuffles if "patient_name#" in step and "_slice#" in step]
+
+
+def test_stored_admissions_meet_their_patients_without_a_shuffle(spark, as_if_large, odd_data):
+    shuffles = shuffles_of(spark, "stored_warehouse_reports", odd_data)
+    assert shuffles and not [step for step in shuffles if "hashpartitioning(patient_id#" in step]

@@ -15,7 +15,7 @@ from wardlens.plans.warehouse.refresh import Warehouse, warehouse_full_refresh
 from wardlens.plans.warehouse.schema import DIM_DATE, DIM_PATIENT, FACT_ADMISSIONS, FACT_ER_VISITS, FACT_WAIT_TIMES
 from wardlens.session import run_together
 from wardlens.sources import folders
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import buckets_for, output_folder
 from wardlens.sources.tables import Table
 
 REPORTS_FOLDER = "reports"
@@ -32,7 +32,9 @@ BUSINESS_REPORTS = {
 
 def _patient_risk_profile(warehouse: Warehouse) -> DataFrame:
     age_groups = {"patient_id": warehouse.read(DIM_PATIENT).select("patient_id", "age_group")}
-    stays = lookup(warehouse.read(FACT_ADMISSIONS), age_groups, spread_by="admission_id")
+    measures = ("admission_type", "test_results", "billing_amount", "length_of_stay_days")
+    fact = warehouse.read(FACT_ADMISSIONS).select("admission_id", "patient_id", *measures)
+    stays = lookup(fact, age_groups, "admission_id", buckets_for(fact))
     return admissions.risk_by_age_and_type(admissions.with_risk_measures(stays))
 
 
