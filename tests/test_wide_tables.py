@@ -3,6 +3,7 @@
 from tests.comparing import assert_matches_twin
 from tests.test_plans import plans_run_by
 from wardlens.catalog import JOBS
+from wardlens.plans.ingest.clean_tables import staged_clean_rows
 
 
 def shuffles_of(spark, name, data_dir):
@@ -37,3 +38,9 @@ def test_patients_are_shuffled_to_find_them_and_not_again_to_number_them(spark,
 def test_stored_admissions_meet_their_patients_without_a_shuffle(spark, as_if_large, odd_data):
     shuffles = shuffles_of(spark, "stored_warehouse_reports", odd_data)
     assert shuffles and not [step for step in shuffles if "hashpartitioning(patient_id#" in step]
+
+
+def test_clean_rows_and_facts_are_stored_compactly(spark, odd_data):
+    clean = staged_clean_rows(spark, odd_data, admissions=["*"])["admissions"]
+    for rows in (clean, JOBS["load_fact_er_visits"](spark, odd_data)):
+        assert {name.split(".")[-2] for name in rows.inputFiles()} == {"zstd"}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.plans.ingest import admissions, er_visits, wait_times
 from wardlens.session import run_together
 from wardlens.sources.raw import ADMISSIONS, WAIT_TIMES
-from wardlens.sources.scratch import stage
+from wardlens.sources.scratch import COMPACT, stage
 from wardlens.sources.tables import Table
 
 TABLE_NAMES = {
@@ -48,7 +48,7 @@ def staged_clean_rows(spark: SparkSession, data_dir: str, **columns: Sequence[st
     """The given columns of the named data sets, cleaned once for a job that reads them many times."""
 
     def clean_once(dataset: str) -> DataFrame:
-        return stage(_READERS[dataset](spark, data_dir).select(*columns[dataset]))
+        return stage(_READERS[dataset](spark, data_dir).select(*columns[dataset]), COMPACT)
 
     return dict(zip(columns, run_together(spark, *(partial(clean_once, dataset) for dataset in columns))))
 

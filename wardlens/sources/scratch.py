@@ -16,6 +16,7 @@ from wardlens.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+COMPACT = "zstd"
 ROWS_PER_BUCKET = 1_000_000
 # Every task writes a file per bucket. With more buckets than this, a plain shuffle is the cheaper way.
 MAX_BUCKETS = 512
@@ -52,10 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, for a wide table whose passes each read a few columns."""
     folder = output_folder(rows.sparkSession, None)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -74,7 +75,7 @@ def stage_by(rows: DataFrame, keys: Sequence[str], buckets: int | None) -> DataF
         return rows
     spark, name = rows.sparkSession, f"wardlens_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(buckets, *keys)
-    writer.saveAsTable(name, "parquet", path=output_folder(spark, None), compression="zstd")
+    writer.saveAsTable(name, "parquet", path=output_folder(spark, None), compression=COMPACT)
     try:
         return spark.table(name)
     finally:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.errors import MissingInputError
 from wardlens.sources import folders
-from wardlens.sources.scratch import output_folder
+from wardlens.sources.scratch import COMPACT, output_folder
 
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"\d{8}-.+")
@@ -131,7 +131,7 @@ class Table:
             if self.partitioning:
                 name, value, sort_by = self.partitioning
                 arranged = rows.selectExpr("*", f"{value} AS {name}").sortWithinPartitions(name, *sort_by)
-                arranged.write.partitionBy(name).parquet(folder)
+                arranged.write.partitionBy(name).parquet(folder, compression=COMPACT)
             else:
                 rows.write.parquet(folder)
         self.schema = rows.schema
