@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from wardlens.operators import learners, shapley
+from wardlens.operators import learners, shapley, tree_growth
 from wardlens.operators.learners import PackedTreeModel, TrainingSet, TreeSettings
 from wardlens.operators.shapley import with_shapley_values
 from wardlens.session import run_together
@@ -93,3 +93,21 @@ def test_models_fitted_side_by_side_share_their_bins(spark, monkeypatch):
         spark, lambda: training.fit_boosted_classifier(settings), lambda: training.fit_forest(settings)
     )
     assert boosted.bins is forest.bins
+
+
+@pytest.mark.parametrize("label, depth", [("wait", 4), ("late", 4), ("wait", 5)])
+def test_one_pass_grows_the_two_levels_that_two_passes_would(spark, monkeypatch, label, depth):
+    passes, summed = [], tree_growth._summed
+    monkeypatch.setattr(tree_growth, "_summed", lambda histograms: passes.append(1) or summed(histograms))
+    monkeypatch.setattr(learners, "MIN_ROWS_TO_PACK", 0)
+    training = TrainingSet(cases(spark, 70_000), FEATURES, label, "id", CATEGORIES)
+    fit = training.fit_boosted_regressor if label == "wait" else training.fit_boosted_classifier
+    crossed = fit(TreeSettings(trees=4, boosting_depth=depth))
+    assert len(passes) == 4 * ((depth + 1) // 2)
+
+    passes.clear()
+    monkeypatch.setattr(tree_growth, "MAX_CROSSED_GROUPS", 0)
+    monkeypatch.setattr(tree_growth, "RESULTS_SUMMED_AT_ONCE", 0)
+    both = predictions(training.rows, fit(TreeSettings(trees=4, boosting_depth=depth)), crossed)
+    assert len(passes) == 4 * depth
+    np.testing.assert_allclose(both.packed, both.plain, atol=1e-9)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.binning import bin_starts
 from wardlens.operators.sampling import SEED, draw
-from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, total_value
+from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, packing_to_boost, total_value
 from wardlens.sources.scratch import materialize, output_folder
 
 BIN_STEPS = 32
@@ -231,8 +231,8 @@ class TrainingSet:
     def fit_forest(self, settings: TreeSettings) -> Ensemble:
         """A class-balanced random forest."""
         if self._is_worth_packing(settings.forest_depth):
-            rows, bins = self._packed(settings.seed)
-            shape = settings.trees, settings.forest_depth
+            bins = self._shared_bins()
+            rows, shape = self._packed(bins.packing, settings.seed), (settings.trees, settings.forest_depth)
             return PackedTreeModel(bag(rows, bins.packing, self._balancing_weights(), *shape, settings.seed), bins)
         estimator = RandomForestClassifier(
             numTrees=settings.trees, maxDepth=settings.forest_depth, seed=settings.seed, maxMemoryInMB=FOREST_PASS_MB
@@ -270,20 +270,21 @@ class TrainingSet:
     def _is_worth_packing(self, depth: int) -> bool:
         return self.size >= MIN_ROWS_TO_PACK and 0 < depth <= MAX_DEPTH
 
-    def _packed(self, seed: int) -> tuple[DataFrame, Bins]:
+    def _packed(self, packing: Packing, seed: int) -> DataFrame:
         """Every row's codes, label and random draw, in a fixed layout so that sums round alike on every run."""
         bins = self._shared_bins()
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         waves = math.ceil(self.size / (cores * MAX_PACKED_ROWS_PER_TASK))
         tasks = min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores * waves)
-        coded = bins.assign(self.rows).select(self.key, *bins.codes(), F.col(self.label).cast("double").alias("_label"))
+        codes = packing.codes(list(bins.columns.values()))
+        coded = bins.assign(self.rows).select(self.key, *codes, F.col(self.label).cast("double").alias("_label"))
         laid_out = coded.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return laid_out.withColumn("_draw", draw(self.key, "bootstrap", seed)).drop(self.key), bins
+        return laid_out.withColumn("_draw", draw(self.key, "bootstrap", seed)).drop(self.key)
 
     def _boost_packed(self, settings: TreeSettings, class_weights: Sequence[float]) -> PackedTreeModel:
-        rows, bins = self._packed(settings.seed)
-        shape = settings.trees, settings.boosting_depth
-        trees = boost(rows, bins.packing, class_weights, *shape, settings.learning_rate)
+        bins = self._shared_bins()
+        packing, shape = packing_to_boost(bins.packing, len(class_weights)), (settings.trees, settings.boosting_depth)
+        trees = boost(self._packed(packing, settings.seed), packing, class_weights, *shape, settings.learning_rate)
         return PackedTreeModel(trees, bins, half_log_odds=len(class_weights) > 1)
 
     def _fit_trees(self, estimator: Predictor, weight: Column) -> TreeModel:

@@ -4,6 +4,9 @@ MLlib keeps several objects per row and visits every feature of every row at eac
 several features share one short code, the executors cache those codes in columnar blocks, and a pass
 counts only the smaller child of each split, since its sibling is the rest of their parent. Splits and
 leaves follow MLlib's rules. Nothing but histograms, whose size does not depend on the rows, is collected.
+
+Where the features have few bins, boosting counts all pairs of bins. Those give the histograms of a node's
+children whichever way it is split, so one pass over the rows grows two levels.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Each split of a tree has one bit of a 64-bit word.
 MAX_DEPTH = 6
 MAX_CODES = 4_096
+MAX_CROSSED_CODES = 256
+MAX_CROSSED_GROUPS = 5
+MAX_CROSSED_CELLS = 300_000
+RESULTS_SUMMED_AT_ONCE = 64
 ROWS_PER_BLOCK = 130_000
 HISTOGRAM_CELLS_PER_PASS = 2_000_000
 TREES_PER_LINEAGE = 40
@@ -41,16 +48,17 @@ Entries = tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]
 class Packing:
     """Features in groups whose bins combine into one code. Histograms list the bins of all features in a row."""
 
-    def __init__(self, sizes: Sequence[int], unordered: Sequence[bool]):
+    def __init__(self, sizes: Sequence[int], unordered: Sequence[bool], max_codes: int = MAX_CODES):
         self.sizes, self.unordered, self.bins = list(sizes), list(unordered), sum(sizes)
         self.spans = [slice(sum(sizes[:at]), sum(sizes[: at + 1])) for at in range(len(sizes))]
         self.groups: list[list[int]] = []
         for at in sorted(range(len(sizes)), key=lambda at: -sizes[at]):
-            roomy = [group for group in self.groups if self._codes_in(group) * sizes[at] <= MAX_CODES]
+            roomy = [group for group in self.groups if self._codes_in(group) * sizes[at] <= max_codes]
             if roomy:
                 roomy[0].append(at)
             else:
                 self.groups.append([at])
+        self.widths = [self._codes_in(group) for group in self.groups]
 
     def _codes_in(self, group: Sequence[int]) -> int:
         return math.prod(self.sizes[at] for at in group)
@@ -65,7 +73,7 @@ class Packing:
 
     def histogram(self, entries: Iterable[Entries], parts: int, kind: type = complex) -> np.ndarray:
         """The sum of the weights per part of the rows and bin."""
-        joints = [np.zeros(self._codes_in(group) * parts, kind) for group in self.groups]
+        joints = [np.zeros(width * parts, kind) for width in self.widths]
         for codes, part, weights in entries:
             for joint, code in zip(joints, codes):
                 np.add.at(joint, _cells(len(joint), code, parts, part), weights)
@@ -78,6 +86,61 @@ class Packing:
         return sums
 
 
+class CrossedPacking(Packing):
+    """Groups so narrow that the codes of any two can be counted together."""
+
+    def __init__(self, sizes: Sequence[int], unordered: Sequence[bool]):
+        super().__init__(sizes, unordered, MAX_CROSSED_CODES)
+        self.crossings = list(combinations(range(len(self.groups)), 2))
+
+    def is_small(self, classes: int) -> bool:
+        """Whether counting the pairs of groups costs less than the passes that it saves."""
+        cells = classes * sum(self.widths[first] * self.widths[second] for first, second in self.crossings)
+        return 1 < len(self.groups) <= MAX_CROSSED_GROUPS and max(cells, self.bins**2) <= MAX_CROSSED_CELLS
+
+    def _members(self, group: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The bins of a group, and a row for each that flags the codes which contain it."""
+        digits = np.indices([self.sizes[at] for at in group]).reshape(len(group), -1)
+        flags = [np.arange(self.sizes[at])[:, None] == digit for at, digit in zip(group, digits)]
+        return np.r_[*(self.spans[at] for at in group)], np.vstack(flags).astype(float)
+
+    def _possible_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        feature = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.nonzero((feature[:, None] < feature) | np.eye(self.bins, dtype=bool))
+
+    def crossed_histogram(self, entries: Iterable[Entries], parts: int) -> np.ndarray:
+        """The sum of the weights per part of the rows and pair of bins that a row can have."""
+        joints = [np.zeros((self.widths[one], parts, self.widths[other]), complex) for one, other in self.crossings]
+        for codes, part, weights in entries:
+            parted = [_cells(width * parts, code, parts, part) for width, code in zip(self.widths[:-1], codes)]
+            for joint, (one, other) in zip(joints, self.crossings):
+                np.add.at(joint.reshape(-1), _cells(joint.size, parted[one], self.widths[other], codes[other]), weights)
+        bins, flags = zip(*map(self._members, self.groups))
+        table, margins = np.zeros((parts, self.bins, self.bins), complex), {}
+        for joint, (one, other) in zip(joints, self.crossings):
+            halfway = (flags[one] @ joint.reshape(len(joint), -1).view(float)).view(complex)
+            both = halfway.reshape(-1, parts, self.widths[other]).swapaxes(0, 1) @ flags[other].T
+            table[:, bins[one][:, None], bins[other]] = table[:, bins[other], bins[one][:, None]] = both
+            if one == 0:
+                margins[other] = joint.sum(axis=0)
+        for at, margin in (margins | {0: joints[0].sum(axis=2).T}).items():
+            table[:, bins[at][:, None], bins[at]] = (flags[at] * margin[:, None]) @ flags[at].T
+        return table[:, *self._possible_pairs()]
+
+    def squared(self, crossed: np.ndarray) -> np.ndarray:
+        """Crossed histograms as symmetric tables of bin by bin, whose diagonals are the plain histograms."""
+        one, other = self._possible_pairs()
+        table = np.zeros((*crossed.shape[:-1], self.bins, self.bins), complex)
+        table[..., one, other] = table[..., other, one] = crossed
+        return table
+
+
+def packing_to_boost(packing: Packing, classes: int) -> Packing:
+    """The packing of the same features that boosts fastest. The trees do not depend on it."""
+    crossed = CrossedPacking(packing.sizes, packing.unordered)
+    return crossed if crossed.is_small(classes) else packing
+
+
 def _cells(count: int, high: np.ndarray, base: int, low: np.ndarray) -> np.ndarray:
     """The numbers of two digits, in the narrowest type that holds ``count``."""
     cells = np.multiply(high, base, dtype=np.promote_types(high.dtype, np.min_scalar_type(count)))
@@ -124,6 +187,20 @@ class Tree:
         chosen = np.flatnonzero((sides >> pair ^ nodes) & 1 == 0)
         return chosen, pair[chosen]
 
+    @property
+    def largest(self) -> int:
+        """The place on the lowest level of the node with the most rows."""
+        return int(self.rows[1 << self.levels : 2 << self.levels].argmax())
+
+    def rows_beside_largest(self, packing: Packing, codes: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        """The rows outside the largest node, and the place of their node among the others. At first, all rows."""
+        if not self.levels:
+            return self.rows_to_count(packing, codes)
+        places = self.nodes(packing, codes).astype(np.uint8) - (1 << self.levels)
+        chosen = np.flatnonzero(places != self.largest)
+        places = places[chosen]
+        return chosen, places - (places > self.largest)
+
     def _right_is_smaller(self) -> np.ndarray:
         left, right = self.rows[1 << self.levels : 2 << self.levels].reshape(-1, 2).T
         return right < left
@@ -195,7 +272,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack(packing: Packing, classes: int, packed: Sequence[bytes]) -> Block:
     *columns, labels, draws = packed
     codes = np.stack([np.frombuffer(column, np.int32) for column in columns])
-    code_type, label_type = np.min_scalar_type(max(MAX_CODES, *packing.sizes)), np.uint8 if classes > 1 else float
+    code_type, label_type = np.min_scalar_type(max(packing.widths) - 1), np.uint8 if classes > 1 else float
     return codes.astype(code_type), np.frombuffer(labels).astype(label_type), np.frombuffer(draws, np.uint64)
 
 
@@ -221,7 +298,8 @@ def _predicted(packing: Packing, trees: Sequence[Tree], afresh: bool, block: Blo
 
 def _boosting_entries(packing: Packing, tree: Tree, classes: int, is_first: bool, block: Block) -> Entries:
     """The rows to count with their targets. The first tree fits the labels, later ones the gradient."""
-    chosen, node = tree.rows_to_count(packing, block[0])
+    choose = tree.rows_beside_largest if isinstance(packing, CrossedPacking) else tree.rows_to_count
+    chosen, node = choose(packing, block[0])
     codes, labels, predicted = [code[chosen] for code in block[0]], block[1][chosen], block[2][chosen]
     weights = np.ones(len(labels), complex)
     if classes == 1:
@@ -240,6 +318,53 @@ def _boosting_histogram(
     yield packing.histogram(entries, tree.pairs * classes).reshape(tree.pairs, classes, -1)
 
 
+def _crossed_histogram(
+    packing: CrossedPacking, tree: Tree, classes: int, is_first: bool, blocks: Iterator[Block]
+) -> Iterator[np.ndarray]:
+    """Rows and targets per counted node, class and pair of bins."""
+    entries = map(partial(_boosting_entries, packing, tree, classes, is_first), blocks)
+    nodes = max((1 << tree.levels) - 1, 1)
+    yield packing.crossed_histogram(entries, nodes * classes).reshape(nodes, classes, -1)
+
+
+def _summed(histograms: RDD) -> np.ndarray:
+    few = histograms.getNumPartitions() <= RESULTS_SUMMED_AT_ONCE
+    return histograms.reduce(operator.add) if few else histograms.treeReduce(operator.add)
+
+
+def _weighted(histograms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    counts, targets = histograms.real, histograms.imag * (histograms.real > 0)
+    return np.stack([counts.sum(axis=1), weights @ counts, weights @ targets])
+
+
+def _grow_by_levels(blocks: RDD, packing: Packing, weights: np.ndarray, depth: int, is_first: bool) -> Tree:
+    tree, known = Tree(packing.bins, depth), None
+    for _ in range(depth):
+        counted = _summed(blocks.mapPartitions(partial(_boosting_histogram, packing, tree, len(weights), is_first)))
+        known = tree.with_siblings(counted, known)
+        tree.grow(packing, _weighted(known, weights))
+    return tree
+
+
+def _grow_by_two_levels(blocks: RDD, packing: CrossedPacking, weights: np.ndarray, depth: int, is_first: bool) -> Tree:
+    tree, root = Tree(packing.bins, depth), None
+    while tree.levels < depth:
+        crossed = _summed(blocks.mapPartitions(partial(_crossed_histogram, packing, tree, len(weights), is_first)))
+        if root is None:
+            root = crossed[0]
+        else:
+            crossed = np.insert(crossed, tree.largest, root - crossed.sum(axis=0), axis=0)
+        tables = packing.squared(crossed)
+        parents = tables.diagonal(axis1=2, axis2=3)
+        tree.grow(packing, _weighted(parents, weights))
+        if tree.levels < depth:
+            sent_right = (table[:, tree.turns >> node & 1 == 1] for node, table in enumerate(tables, len(tables)))
+            right = np.stack([lines.sum(axis=1) for lines in sent_right])
+            children = np.stack([parents - right, right], axis=1).reshape(-1, *right.shape[1:])
+            tree.grow(packing, _weighted(children, weights))
+    return tree
+
+
 def boost(
     rows: DataFrame, packing: Packing, class_weights: Sequence[float], count: int, depth: int, rate: float
 ) -> list[Tree]:
@@ -248,6 +373,7 @@ def boost(
     ``rows`` has the codes, a double label and a random bigint. One class weight means regression.
     """
     trees, classes, weights = [], len(class_weights), np.array(class_weights)
+    grow = _grow_by_two_levels if isinstance(packing, CrossedPacking) else _grow_by_levels
     with _blocks(rows, packing, classes) as blocks:
         held: list[RDD] = []
         try:
@@ -256,14 +382,9 @@ def boost(
                 afresh = at % TREES_PER_LINEAGE == 0
                 source, pending = (blocks, trees[:]) if afresh else (held[-1], trees[-1:])
                 held.append(_cached(source.map(partial(_predicted, packing, pending, afresh))))
-                tree, known = Tree(packing.bins, depth), None
-                for _ in range(depth):
-                    histograms = held[-1].mapPartitions(partial(_boosting_histogram, packing, tree, classes, at == 0))
-                    known = tree.with_siblings(histograms.reduce(operator.add), known)
-                    counts, targets = known.real, known.imag * (known.real > 0)
-                    tree.grow(packing, np.stack([counts.sum(axis=1), weights @ counts, weights @ targets]))
-                    while len(held) > 1:
-                        held.pop(0).unpersist()
+                tree = grow(held[-1], packing, weights, depth, at == 0)
+                while len(held) > 1:
+                    held.pop(0).unpersist()
                 tree.value *= rate if at else 1.0
                 trees.append(tree)
         finally:
