@@ -8,6 +8,7 @@ import pytest
 
 from wardlens.catalog import JOBS
 from wardlens.functions.sql_text import all_present
+from wardlens.operators.learners import TreeSettings
 from wardlens.plans.ingest.admissions import admissions_table, read_clean_admissions
 from wardlens.plans.ingest.er_visits import read_clean_er_visits
 from wardlens.sources.raw import ADMISSIONS
@@ -116,3 +117,8 @@ def test_the_gate_scans_each_table_once_for_its_content_and_once_for_its_key(spa
 )
 def test_a_whole_job_reads_each_raw_table_once(spark, sample_data, name, tables):
     assert raw_scans(spark, lambda: JOBS[name](spark, sample_data).collect()) == Counter(tables)
+
+
+def test_the_wait_study_cleans_the_visits_once(spark, sample_data):
+    study = JOBS["er_wait_model_comparison"]
+    assert raw_scans(spark, lambda: study(spark, sample_data, TreeSettings(trees=1)).collect()) == {"er_visits": 1}

@@ -14,7 +14,7 @@ from wardlens.operators.inference import correlations
 from wardlens.operators.metrics import regression_errors
 from wardlens.operators.shaping import record, summary_rows
 from wardlens.plans.ingest.er_visits import WAIT_COLUMNS, read_clean_er_visits
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, stage
 
 KEY = "source_row"
 TARGET = "total_wait_time_min"
@@ -42,7 +42,7 @@ def complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def er_wait_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric table that the wait models learn from: nine features and the total wait."""
-    visits = complete_visits(spark, data_dir)
+    visits = stage(complete_visits(spark, data_dir))
     return CategoryCodes.fit(visits, CATEGORIES).encode(visits, KEY)
 
 

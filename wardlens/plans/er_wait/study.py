@@ -14,7 +14,7 @@ from wardlens.operators.sampling import holdout
 from wardlens.operators.shaping import record, summary_rows
 from wardlens.operators.shapley import with_shapley_values
 from wardlens.plans.er_wait.features import CATEGORIES, FEATURES, KEY, TARGET, er_wait_features
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import stage
 from wardlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ class WaitStudy:
     """Feature rows split 80/20. Every model is fitted on the training part; without one it predicts null."""
 
     def __init__(self, features: DataFrame, settings: TreeSettings = STANDARD_TREES):
-        stored = materialize(features)
+        stored = stage(features)
         self.settings = settings
         self.rows = stored.withColumn("is_test", holdout(stored, KEY))
         self.training = TrainingSet(self.rows.where("NOT is_test"), FEATURES, TARGET, KEY, CATEGORIES)
