@@ -111,3 +111,12 @@ def test_one_pass_grows_the_two_levels_that_two_passes_would(spark, monkeypatch,
     both = predictions(training.rows, fit(TreeSettings(trees=4, boosting_depth=depth)), crossed)
     assert len(passes) == 4 * depth
     np.testing.assert_allclose(both.packed, both.plain, atol=1e-9)
+
+
+def test_scoring_lays_out_a_tree_once_for_all_batches(monkeypatch):
+    packing, tree = tree_growth.Packing([3], [False]), tree_growth.Tree(3, 1)
+    tree.grow(packing, np.array([[[1, 1, 1]], [[1, 1, 1]], [[2, 2, 8]]], float))
+    laid_out, routes = [], tree.routes
+    monkeypatch.setattr(tree, "routes", lambda packing: laid_out.append(1) or routes(packing))
+    totals = tree_growth.total_values(packing, [tree], [np.array([[0, 2]]), np.array([[1]])])
+    assert [total.tolist() for total in totals] == [[2, 8], [2]] and len(laid_out) == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.binning import bin_starts
 from wardlens.operators.sampling import SEED, draw
-from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, packing_to_boost, total_value
+from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, packing_to_boost, total_values
 from wardlens.sources.scratch import materialize, output_folder
 
 BIN_STEPS = 32
@@ -172,8 +172,9 @@ class PackedTreeModel:
         """Add a classifier's chance of label 1, or a regressor's prediction."""
         packing, trees = self.bins.packing, self.trees
 
-        def add_leaves(codes: pd.DataFrame) -> pd.Series:
-            return pd.Series(total_value(packing, trees, np.ascontiguousarray(codes.to_numpy(np.intp).T)))
+        def add_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            codes = (np.ascontiguousarray(batch.to_numpy(np.intp).T) for batch in batches)
+            return map(pd.Series, total_values(packing, trees, codes))
 
         total = F.pandas_udf(add_leaves, "double")(F.struct(*self.bins.codes()))
         result = 1 / (1 + F.exp(-2 * total)) if self.half_log_odds else total

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import operator
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import batched, combinations
@@ -160,14 +160,21 @@ class Tree:
         self.feature = np.full(2 << depth, -1)
         self.value, self.rows = np.zeros(2 << depth), np.zeros(2 << depth)
 
-    def nodes(self, packing: Packing, codes: np.ndarray) -> np.ndarray:
+    @property
+    def _word(self) -> np.dtype:
+        return np.min_scalar_type(2**2**self.levels - 1)
+
+    def routes(self, packing: Packing) -> dict[int, np.ndarray]:
+        """The turns that each code takes, for the groups of features that the tree tests."""
+        turns = self.turns.astype(self._word)
+        by_code = (reduce(np.bitwise_or.outer, (turns[packing.spans[at]] for at in group)) for group in packing.groups)
+        return {group: table for group, table in enumerate(by_code) if table.any()}
+
+    def nodes(self, routes: Mapping[int, np.ndarray], codes: np.ndarray) -> np.ndarray:
         """The node of the lowest level that each row reaches."""
-        word = np.min_scalar_type(2**2**self.levels - 1)
-        turns, nodes = np.zeros(codes.shape[1], word), np.ones(codes.shape[1], word)
-        for group, code in zip(packing.groups, codes):
-            by_code = reduce(np.bitwise_or.outer, (self.turns[packing.spans[at]].astype(word) for at in group))
-            if by_code.any():
-                turns |= by_code.take(code, mode="clip")
+        turns, nodes = np.zeros(codes.shape[1], self._word), np.ones(codes.shape[1], self._word)
+        for group, table in routes.items():
+            turns |= table.take(codes[group], mode="clip")
         for _ in range(self.levels):
             nodes += nodes + (turns >> nodes & 1)
         return nodes
@@ -181,7 +188,7 @@ class Tree:
         """The rows in the smaller child of each pair, and the pair of each. At first, all rows."""
         if not self.levels:
             return slice(None), np.zeros(codes.shape[1], np.uint8)
-        nodes, pairs = self.nodes(packing, codes).astype(np.uint8), self.pairs
+        nodes, pairs = self.nodes(self.routes(packing), codes).astype(np.uint8), self.pairs
         pair = (nodes >> 1) - pairs
         sides = np.min_scalar_type(2**pairs - 1).type(self._right_is_smaller() @ (1 << np.arange(pairs)))
         chosen = np.flatnonzero((sides >> pair ^ nodes) & 1 == 0)
@@ -196,7 +203,7 @@ class Tree:
         """The rows outside the largest node, and the place of their node among the others. At first, all rows."""
         if not self.levels:
             return self.rows_to_count(packing, codes)
-        places = self.nodes(packing, codes).astype(np.uint8) - (1 << self.levels)
+        places = self.nodes(self.routes(packing), codes).astype(np.uint8) - (1 << self.levels)
         chosen = np.flatnonzero(places != self.largest)
         places = places[chosen]
         return chosen, places - (places > self.largest)
@@ -251,12 +258,14 @@ def _gains(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _ratio(left[1] * right[1], left[1] + right[1]) * gap**2 * (gap > 1e-9 * np.abs(left_mean))
 
 
-def total_value(packing: Packing, trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
-    """The sum of the leaves that each row reaches."""
-    total = np.zeros(codes.shape[1])
-    for tree in trees:
-        total += tree.value.take(tree.nodes(packing, codes).astype(np.intp), mode="clip")
-    return total
+def total_values(packing: Packing, trees: Sequence[Tree], batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each batch of codes, the sum of the leaves that each row reaches."""
+    routed = [(tree, tree.routes(packing)) for tree in trees]
+    for codes in batches:
+        total = np.zeros(codes.shape[1])
+        for tree, routes in routed:
+            total += tree.value.take(tree.nodes(routes, codes).astype(np.intp), mode="clip")
+        yield total
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +301,7 @@ def _blocks(rows: DataFrame, packing: Packing, classes: int) -> Iterator[RDD]:
 
 def _predicted(packing: Packing, trees: Sequence[Tree], afresh: bool, block: Block) -> Block:
     codes, labels, so_far = block
-    added = total_value(packing, trees, codes)
+    (added,) = total_values(packing, trees, [codes])
     return codes, labels, added if afresh else so_far + added
 
 
