@@ -120,3 +120,9 @@ def test_scoring_lays_out_a_tree_once_for_all_batches(monkeypatch):
     monkeypatch.setattr(tree, "routes", lambda packing: laid_out.append(1) or routes(packing))
     totals = tree_growth.total_values(packing, [tree], [np.array([[0, 2]]), np.array([[1]])])
     assert [total.tolist() for total in totals] == [[2, 8], [2]] and len(laid_out) == 1
+
+
+def test_a_regression_caches_one_number_per_row_beside_its_codes():
+    block = np.zeros((1, 3), np.uint8), np.array([5.0, 7.0, 9.0]), np.zeros(3, np.uint64)
+    _, labels, errors = tree_growth._predicted(tree_growth.Packing([3], [False]), [], 1, True, block)
+    assert labels.nbytes == 0 and errors.tolist() == [-5, -7, -9]

@@ -39,7 +39,7 @@ ROWS_PER_BLOCK = 130_000
 HISTOGRAM_CELLS_PER_PASS = 2_000_000
 TREES_PER_LINEAGE = 40
 
-# The codes and labels of some rows, and their random draws or their predictions so far.
+# The codes and labels of some rows, and their random draws, or their predictions or errors so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # The codes, parts and weights of rows to count. A complex weight sums a count and a target in one step.
 Entries = tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]
@@ -299,9 +299,12 @@ def _blocks(rows: DataFrame, packing: Packing, classes: int) -> Iterator[RDD]:
         blocks.unpersist()
 
 
-def _predicted(packing: Packing, trees: Sequence[Tree], afresh: bool, block: Block) -> Block:
+def _predicted(packing: Packing, trees: Sequence[Tree], classes: int, afresh: bool, block: Block) -> Block:
+    """Add trees to the predictions. A regression needs only their errors, which halves what each pass has to read."""
     codes, labels, so_far = block
     (added,) = total_values(packing, trees, [codes])
+    if afresh and classes == 1:
+        return codes, labels[:0], added - labels
     return codes, labels, added if afresh else so_far + added
 
 
@@ -309,13 +312,14 @@ def _boosting_entries(packing: Packing, tree: Tree, classes: int, is_first: bool
     """The rows to count with their targets. The first tree fits the labels, later ones the gradient."""
     choose = tree.rows_beside_largest if isinstance(packing, CrossedPacking) else tree.rows_to_count
     chosen, node = choose(packing, block[0])
-    codes, labels, predicted = [code[chosen] for code in block[0]], block[1][chosen], block[2][chosen]
-    weights = np.ones(len(labels), complex)
+    codes, so_far = [code[chosen] for code in block[0]], block[2][chosen]
+    weights = np.ones(len(so_far), complex)
     if classes == 1:
-        part, weights.imag = node, labels if is_first else 2 * (labels - predicted)
+        part, weights.imag = node, so_far * (-1 if is_first else -2)
     else:
+        labels = block[1][chosen]
         sign = 2.0 * labels - 1
-        part, weights.imag = 2 * node + labels, sign if is_first else 4 * sign / (1 + np.exp(2 * sign * predicted))
+        part, weights.imag = 2 * node + labels, sign if is_first else 4 * sign / (1 + np.exp(2 * sign * so_far))
     return codes, part, weights
 
 
@@ -390,7 +394,7 @@ def boost(
                 # Starting again from the blocks now and then keeps the lineage short without writing anything.
                 afresh = at % TREES_PER_LINEAGE == 0
                 source, pending = (blocks, trees[:]) if afresh else (held[-1], trees[-1:])
-                held.append(_cached(source.map(partial(_predicted, packing, pending, afresh))))
+                held.append(_cached(source.map(partial(_predicted, packing, pending, classes, afresh))))
                 tree = grow(held[-1], packing, weights, depth, at == 0)
                 while len(held) > 1:
                     held.pop(0).unpersist()
