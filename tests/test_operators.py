@@ -75,6 +75,17 @@ def test_a_huge_group_is_cut_into_even_slices(spark):
     assert largest_share(slices.assign(rows), ordering.SLICE) < 0.08
 
 
+def test_only_groups_larger_than_a_slice_are_cut_to_find_next_rows(spark):
+    name = "CASE WHEN id < 100000 THEN 'placeholder' WHEN id >= 150000 THEN CAST(id DIV 2 AS string) END AS name"
+    rows = spark.range(300_000).selectExpr(name, "id")
+    assert ordering.Slices.of(rows.where("id >= 150000"), ["name", "id"], "id", ["name"]).count == 1
+    sliced = ordering.Slices.of(rows, ["name", "id"], "id", ["name"]).assign(rows)
+    assert sliced.groupBy("name", ordering.SLICE).count().agg(F.max("count")).first()[0] < 15_000
+    followed = ordering.with_next_row(rows, ["name"], ["id"], "next", "id")
+    is_last = "id IN (99999, 149999) OR (id >= 150000 AND id % 2 = 1)"
+    assert followed.where(f"next.id <=> IF({is_last}, NULL, id + 1)").count() == 300_000
+
+
 def test_a_small_table_is_broadcast(spark):
     found = lookup(spark.range(100), {"id": spark.range(10).withColumn("label", F.lit("x"))}, "id")
     assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,7 @@ _WORDS_OR_SEPARATORS = r"[\p{L} ]++|[^\p{L} ]++"
 
 # Shortcuts for most texts: those that are tidy already, and those that ``initcap`` alone gets right.
 _TIDY_WORDS = r"^\p{Lu}\p{Ll}*+(?:[ &',.-]++\p{Lu}\p{Ll}*+)*+\z"
-_PLAIN_WORDS = r"^[A-Za-z]++(?: [A-Za-z]++)*+\z"
+_PLAIN_WORDS = r"^\p{L}++(?: \p{L}++)*+\z"
 
 
 def _trimmed_sql(text: str) -> str:

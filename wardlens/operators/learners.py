@@ -6,6 +6,7 @@ import math
 import threading
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.binning import bin_starts
+from wardlens.operators.logistic import fit_by_newton
 from wardlens.operators.sampling import SEED, draw
 from wardlens.operators.tree_growth import MAX_DEPTH, Packing, Tree, bag, boost, packing_to_boost, total_values
 from wardlens.sources.scratch import materialize, output_folder
@@ -194,9 +196,7 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str, key: str, categories: Sequence[str] = ()):
         """``categories`` are the features that hold category codes."""
         self.rows, self.features, self.label, self.key, self.categories = rows, features, label, key, categories
-        scales = (f"struct(avg(double(`{name}`)), stddev_pop(`{name}`))" for name in features)
-        self.size, self.positives, *scaling = rows.selectExpr("count(*)", f"count_if(`{label}` = 1)", *scales).first()
-        self._standardised = [Term(name, mean, std) for name, (mean, std) in zip(features, scaling)]
+        self.size, self.positives = rows.selectExpr("count(*)", f"count_if(`{label}` = 1)").first()
         self._bins: Bins | None = None
         self._binning = threading.Lock()
 
@@ -207,6 +207,9 @@ class TrainingSet:
 
     def fit_logistic(self) -> LinearModel:
         """Class-balanced logistic regression that adds half the squared coefficients to the summed loss."""
+        if self.size >= MIN_ROWS_TO_PACK:
+            means, stds, model = fit_by_newton(self.rows, self.features, self.label, self._balancing_weights())
+            return LinearModel(model[0], tuple(map(Term, self.features, means, stds, model[1:])))
         estimator = LogisticRegression(
             weightCol="weight", regParam=1 / self.size, standardization=False, maxIter=1000, tol=1e-7
         )
@@ -254,6 +257,12 @@ class TrainingSet:
     def _balancing_weight(self) -> Column:
         return self._class_weight(*self._balancing_weights())
 
+    @cached_property
+    def _standardised(self) -> list[Term]:
+        scales = (f"struct(avg(double(`{name}`)), stddev_pop(`{name}`))" for name in self.features)
+        scaling = self.rows.selectExpr(*scales).first()
+        return [Term(name, mean, std) for name, (mean, std) in zip(self.features, scaling)]
+
     def _fit_linear(self, estimator: Predictor, weight: Column) -> LinearModel:
         values = _vector(term.contribution() for term in self._standardised)
         instances = self.rows.select(values.alias("features"), F.col(self.label).cast("double").alias("label"))

@@ -8,9 +8,10 @@ ones they replace. Orders are ascending with nulls first.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from wardlens.sources.scratch import materialize, stage_by
 SLICE = "_slice"
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 65_536
+FEW_SLICES = 32
 MIN_ROWS_PER_SLICE = 2_000
 SAMPLED_ROWS_PER_SLICE = 20
 MAX_LITERAL_ITEMS = 256
@@ -44,11 +46,12 @@ class Slices:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Slices:
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str | None = None, by: Sequence[str] = ()) -> Slices:
         """Cut at the keys of sampled rows. The sample is bounded by the shuffle setting, whatever the data's size.
 
         Rows are drawn by a hash of their keys, or better of a stored ``row_id``: that test moves down to
-        the scan, so that derived keys are only computed for the rows drawn.
+        the scan, so that derived keys are only computed for the rows drawn. Where rows are also spread by
+        their first keys, name these in ``by``: of many cuts, only those in groups larger than a slice are then kept.
         """
         size = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
         hashed = f"xxhash64({row_id or ', '.join(keys)})"
@@ -63,6 +66,9 @@ class Slices:
         sample = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.posexplode("keys"))
         chosen = sample.where(f"pos > 0 AND pos % {SAMPLED_ROWS_PER_SLICE} = 0")
         cuts = [_LOWEST_KEY, *(key for (key,) in chosen.select(F.to_json("col", _LOSSLESS_JSON)).collect())]
+        if by and len(cuts) > FEW_SLICES:
+            groups = ([key.get(name) for name in by] for key in map(json.loads, cuts))
+            cuts = [_LOWEST_KEY, *(cut for cut, (before, own) in zip(cuts[1:], pairwise(groups)) if own == before)]
         key_type = drawn.schema["key"].dataType
         return cls(tuple(keys), _sorted_constants(rows.sparkSession, cuts, key_type), len(cuts))
 
@@ -72,7 +78,9 @@ class Slices:
         The steps must not be aliases within one projection: the plan for such a chain multiplies with each link.
         """
         found = F.col(SLICE)
-        searched = rows.withColumns({"_key": F.struct(*self.keys), SLICE: F.lit(0)})
+        # The fields of a cut may be null. A key whose fields may not would be converted anew at every step.
+        key = F.struct(*self.keys).cast(rows.select(*self.keys).schema.toNullable())
+        searched = rows.withColumns({"_key": key, SLICE: F.lit(0)})
         for bit in reversed(range(self.count.bit_length())):
             reaches_cut = F.get(self.cuts, found + (2**bit - 1)) <= F.col("_key")
             searched = searched.withColumn(SLICE, found + F.call_function("if", reaches_cut, F.lit(2**bit), F.lit(0)))
@@ -183,7 +191,7 @@ def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     ``order`` must include the unique ``row_id``. The row after a slice's last one is the very row at
     which the next slice was cut, so one shuffle is enough.
     """
-    slices = Slices.of(rows, [*by, *order], row_id)
+    slices = Slices.of(rows, [*by, *order], row_id, by)
     in_slice = F.lead(F.struct(*order)).over(Window.partitionBy(*by, SLICE).orderBy(*order))
     cut = F.get(slices.cuts, SLICE)
     group_goes_on = cut.isNotNull() & (F.struct(*(cut[key].alias(key) for key in by)) == F.struct(*by))

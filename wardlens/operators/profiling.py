@@ -81,9 +81,9 @@ def approximate_cardinality(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, value, row_count`` for every distinct non-null value of the text columns."""
-    cells = as_rows(record(column_name=column, value=F.col(column)) for column in columns)
-    counted = rows.select(cells).where("value IS NOT NULL").groupBy("column_name", "value")
-    return counted.agg(F.count("*").alias("row_count"))
+    cells = F.posexplode(F.array(*columns)).alias("at", "value")
+    counted = rows.select(cells).where("value IS NOT NULL").groupBy("at", "value").agg(F.count("*").alias("row_count"))
+    return counted.select(F.lit(list(columns))[F.col("at")].alias("column_name"), "value", "row_count")
 
 
 def rank_by_frequency(counts: DataFrame, by: Sequence[str]) -> DataFrame:
